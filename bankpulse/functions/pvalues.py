@@ -13,6 +13,7 @@ already aggregated rows (one per test), never to fact rows.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+# Ship this module's code with the tasks, so executors need no installed copy
+# of the library to evaluate the p-value UDFs.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 _EPS = 1e-15
 _TINY = 1e-300
 

@@ -32,13 +32,16 @@ def linked_accounts(bridge: DataFrame, seed_accounts: DataFrame, hops: int = 2)
     """Walk account -> owners -> their accounts, ``hops`` times (J14).
 
     ``bridge`` has (account_ref, user_ref); ``seed_accounts`` has account_ref.
-    Each hop is a pair of semi joins on distinct keys, so a household never
-    fans out into repeated rows. Returns the distinct ownership pairs of every
-    account reached.
+    Each step is a semi join on distinct keys, so a household never fans out
+    into repeated rows. Returns the distinct ownership pairs traversed by the
+    last step: every account of every owner reached. A lone owner gives one
+    pair; a couple with one account each and one shared account gives four.
     """
     pairs = bridge.select("account_ref", "user_ref").distinct()
     accounts = seed_accounts.select("account_ref").distinct()
-    for _ in range(hops):
+    owners = None
+    for step in range(hops):
         owners = pairs.join(accounts, "account_ref", "left_semi").select("user_ref").distinct()
-        accounts = pairs.join(owners, "user_ref", "left_semi").select("account_ref").distinct()
-    return pairs.join(accounts, "account_ref", "left_semi")
+        if step < hops - 1:
+            accounts = pairs.join(owners, "user_ref", "left_semi").select("account_ref").distinct()
+    return pairs.join(owners, "user_ref", "left_semi")
