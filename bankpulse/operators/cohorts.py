@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, as_ts, is_true, month_start
@@ -95,12 +95,14 @@ def day_n_values(customer_days: DataFrame, users: DataFrame, horizons=(7, 14, 30
     )
 
 
-MILESTONES = {
-    "applied_date": F.col("applied_date"),
-    "first_account_open_date": F.col("first_account_open_date"),
-    "first_card_activation_ts": F.to_date("first_card_activation_ts"),
-    "first_deposit_ts": F.to_date("first_deposit_ts"),
-}
+def milestone_dates() -> dict[str, Column]:
+    """Enrollment milestones of the users table, as dates."""
+    return {
+        "applied_date": F.col("applied_date"),
+        "first_account_open_date": F.col("first_account_open_date"),
+        "first_card_activation_ts": F.to_date("first_card_activation_ts"),
+        "first_deposit_ts": F.to_date("first_deposit_ts"),
+    }
 
 
 def converted_within(users: DataFrame, anchor: str = "created_date", horizons=(7, 14, 30)) -> DataFrame:
@@ -112,7 +114,7 @@ def converted_within(users: DataFrame, anchor: str = "created_date", horizons=(7
         "user_ref",
         F.col(anchor).alias("anchor"),
         F.explode(
-            F.array(*[F.struct(F.lit(k).alias("milestone"), v.alias("reached")) for k, v in MILESTONES.items()])
+            F.array(*[F.struct(F.lit(k).alias("milestone"), v.alias("reached")) for k, v in milestone_dates().items()])
         ).alias("m"),
     ).select("user_ref", "anchor", "m.milestone", "m.reached")
     reached = F.col("reached")

@@ -7,7 +7,7 @@ false.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, is_true, month_start, pct, ratio
@@ -103,15 +103,17 @@ def tenured_recipients(
     )
 
 
-PRODUCT_FLAGS = {
-    "has_protected_account": F.col("has_protected_account"),
-    "has_shared_account": F.col("has_shared_account"),
-    "loan": F.col("num_loan_accounts") > 0,
-    "expense_goal": F.col("num_expense_goals") > 0,
-    "standard_goal": F.col("num_standard_goals") > 0,
-    "multi_account": F.col("num_open_accounts") > 1,
-    "swiped": F.col("swipe_count") > 0,
-}
+def product_flags() -> dict[str, Column]:
+    """Product-adoption flags of a customer-day row."""
+    return {
+        "has_protected_account": F.col("has_protected_account"),
+        "has_shared_account": F.col("has_shared_account"),
+        "loan": F.col("num_loan_accounts") > 0,
+        "expense_goal": F.col("num_expense_goals") > 0,
+        "standard_goal": F.col("num_standard_goals") > 0,
+        "multi_account": F.col("num_open_accounts") > 1,
+        "swiped": F.col("swipe_count") > 0,
+    }
 
 
 def recipient_product_profile(
@@ -134,9 +136,9 @@ def recipient_product_profile(
         customer_days.filter(F.col("date") == as_date(on_date))
         .join(recipients, "user_ref", "left_semi")
         .dropDuplicates(["user_ref"])
-        .select("user_ref", *[e.cast("boolean").alias(k) for k, e in PRODUCT_FLAGS.items()])
+        .select("user_ref", *[e.cast("boolean").alias(k) for k, e in product_flags().items()])
     )
-    long = snapshot.unpivot(["user_ref"], list(PRODUCT_FLAGS), "flag", "value").filter(F.col("value").isNotNull())
+    long = snapshot.unpivot(["user_ref"], list(product_flags()), "flag", "value").filter(F.col("value").isNotNull())
     return long.groupBy("flag").agg(
         F.count(F.lit(1)).alias("recipients"),
         (F.avg(F.col("value").cast("double")) * 100).alias("percent"),
