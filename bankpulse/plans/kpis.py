@@ -481,3 +481,26 @@ def kpi_profitability_status_job(spark: SparkSession, data_dir: str) -> DataFram
 def cohort_transaction_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return cohort_transaction_rate(t.users, t.customer_days, t.transactions)
+
+
+def kpi_snapshot_archive(
+    spark: SparkSession, data_dir: str, archive_path: str, run_date=AS_OF, refresh: bool = False
+) -> DataFrame:
+    """The customer-count report archived under ``run_date``.
+
+    The first run for a date computes the report and stores it in the
+    date-partitioned archive (replacing only that date); later runs replay the
+    stored partition. Columns: snapshot_date, month, customer_count.
+    """
+    from bankpulse.sources.archive import replay_or_compute
+
+    return replay_or_compute(
+        spark, archive_path, run_date, lambda: kpi_customer_count_job(spark, data_dir), refresh=refresh
+    )
+
+
+def kpi_snapshot_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bankpulse.sources.storage import job_path
+
+    archive = job_path(spark, "kpi_archive", "customer_count", data_dir.strip("/"))
+    return kpi_snapshot_archive(spark, data_dir, archive, AS_OF)
