@@ -66,24 +66,26 @@ def merchant_decline_profile(
     )
 
 
-def hourly_first_approvals(
-    authorizations: DataFrame, merchants: DataFrame, since, now
-) -> DataFrame:
-    """Distinct cards whose first approval at the given merchants falls in each hour.
-
-    Every hour from ``since`` to the hour before ``now`` has a row (zero-filled).
-    The hour spine is bounded by the calendar, not by the data.
-    """
-    firsts = (
+def first_approvals(authorizations: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Each card's earliest approved authorization at the given merchants: card_id, first_ts."""
+    return (
         authorizations.filter((F.col("response_code") == "approved") & F.col("card_id").isNotNull())
         .join(merchants.select("merchant"), "merchant", "left_semi")
         .groupBy("card_id")
         .agg(F.min("created_ts").alias("first_ts"))
     )
+
+
+def hourly_card_counts(firsts: DataFrame, since, now) -> DataFrame:
+    """Distinct cards whose first approval falls in each hour: hour_ts, cards.
+
+    Every hour from ``since`` to the hour before ``now`` has a row (zero-filled).
+    The hour spine is bounded by the calendar, not by the data.
+    """
     counts = firsts.groupBy(F.date_trunc("hour", "first_ts").cast("timestamp_ntz").alias("hour_ts")).agg(
         F.count(F.lit(1)).alias("cards")
     )
-    spark = authorizations.sparkSession
+    spark = firsts.sparkSession
     start = F.date_trunc("hour", as_ts(since)).cast("timestamp_ntz")
     last = as_ts(now) - F.expr("INTERVAL 1 HOUR")
     hours = spark.range(1).select(F.explode(F.sequence(start, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
@@ -92,6 +94,29 @@ def hourly_first_approvals(
     )
 
 
+def hourly_first_approvals(authorizations: DataFrame, merchants: DataFrame, since, now) -> DataFrame:
+    """Distinct cards whose first approval at the given merchants falls in each hour."""
+    return hourly_card_counts(first_approvals(authorizations, merchants), since, now)
+
+
+def rolling_alerts(spine: DataFrame, hours: int = 12, threshold: int = 50) -> DataFrame:
+    """Add rolling and alert to an hourly spine (hour_ts, cards).
+
+    rolling sums the hour and the ``hours - 1`` before it; the alert repeats
+    the rolling value, except 0 when it and the maximum rolling value of the
+    previous ``hours - 1`` hours are both at or above ``threshold`` (the alert
+    already fired). The spine is a calendar of hours (a few thousand rows), so
+    one ordered window over it is the right tool.
+    """
+    order = F.col("hour_ts")
+    with_roll = spine.withColumn("rolling", rolling_sum(F.col("cards"), [], order, hours).cast("long"))
+    with_prior = with_roll.withColumn("prior", prior_max(F.col("rolling"), [], order, hours - 1))
+    alert = F.when(
+        (F.col("rolling") >= threshold) & (F.coalesce(F.col("prior"), F.lit(-1)) >= threshold), F.lit(0)
+    ).otherwise(F.col("rolling"))
+    return with_prior.withColumn("alert", alert.cast("long")).select("hour_ts", "cards", "rolling", "alert")
+
+
 def card_testing_alert(
     authorizations: DataFrame,
     cards: DataFrame,
@@ -104,25 +129,15 @@ def card_testing_alert(
 ) -> DataFrame:
     """Hourly rolling count of newly approved cards at high-failure merchants (P5).
 
-    rolling sums the hour and the ``hours - 1`` before it; the alert repeats
-    the rolling value, except 0 when it and the maximum rolling value of the
-    previous ``hours - 1`` hours are both at or above ``threshold`` (the alert
-    already fired). Rows cover the last ``report_hours`` hours; rank 1 is the
-    newest. The windows run over the hour spine, a table of at most a few
-    thousand rows, so a single ordered window is the right tool here.
+    Merchants come from ``merchant_decline_profile`` with the same ``since``.
+    Rows cover the last ``report_hours`` hours before ``now``; rank 1 is the
+    newest. See ``rolling_alerts`` for the alert rule.
     """
     merchants = merchant_decline_profile(authorizations, cards, since, min_fails)
-    spine = hourly_first_approvals(authorizations, merchants, since, now)
-    order = F.col("hour_ts")
-    with_roll = spine.withColumn("rolling", rolling_sum(F.col("cards"), [], order, hours).cast("long"))
-    with_prior = with_roll.withColumn("prior", prior_max(F.col("rolling"), [], order, hours - 1))
-    alert = F.when(
-        (F.col("rolling") >= threshold) & (F.coalesce(F.col("prior"), F.lit(-1)) >= threshold), F.lit(0)
-    ).otherwise(F.col("rolling"))
+    scored = rolling_alerts(hourly_first_approvals(authorizations, merchants, since, now), hours, threshold)
     report_from = as_ts(now) - F.expr(f"INTERVAL {report_hours} HOURS")
     return (
-        with_prior.withColumn("alert", alert.cast("long"))
-        .filter(F.col("hour_ts") >= report_from)
+        scored.filter(F.col("hour_ts") >= report_from)
         .withColumn("rank", F.row_number().over(Window.orderBy(F.col("hour_ts").desc())).cast("int"))
         .select("hour_ts", "cards", "rolling", "alert", "rank")
     )
