@@ -55,7 +55,6 @@ def shared_account_rate(customer_days: DataFrame) -> DataFrame:
             F.count_if("is_open").alias("total_users"),
             F.count_if(F.col("is_open") & F.col("is_shared")).alias("shared_users"),
         )
-        .filter(F.col("total_users") > 0)
         .withColumn("shared_freq", pct("shared_users", "total_users"))
     )
 
@@ -504,3 +503,79 @@ def kpi_snapshot_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     archive = job_path(spark, "kpi_archive", "customer_count", data_dir.strip("/"))
     return kpi_snapshot_archive(spark, data_dir, archive, AS_OF)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the monthly reports return; the tests compare the reports with it.
+
+CUSTOMER_COUNT_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, count(DISTINCT user_ref) AS customer_count
+FROM customer_days WHERE num_open_accounts > 0 GROUP BY 1
+"""
+
+SHARED_ACCOUNT_RATE_SQL = """
+WITH per_user AS (
+  SELECT date_trunc('month', date)::DATE AS month, user_ref,
+         bool_or(num_open_accounts > 0) AS is_open, bool_or(coalesce(has_shared_account, false)) AS is_shared
+  FROM customer_days GROUP BY 1, 2)
+SELECT month, count(*) FILTER (WHERE is_open) AS total_users,
+       count(*) FILTER (WHERE is_open AND is_shared) AS shared_users,
+       100.0 * count(*) FILTER (WHERE is_open AND is_shared) / nullif(count(*) FILTER (WHERE is_open), 0) AS shared_freq
+FROM per_user GROUP BY 1
+"""
+
+ENROLLMENTS_SQL = """
+SELECT date_trunc('month', first_account_open_date)::DATE AS month, count(*) AS users
+FROM users WHERE first_account_open_date IS NOT NULL GROUP BY 1
+"""
+
+AVERAGE_DEPOSITS_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, round(30 * avg(deposit_amount), 2) AS average_deposits
+FROM customer_days
+WHERE num_open_accounts > 0 AND last_day(date) < DATE '2025-01-01'
+GROUP BY 1
+"""
+
+AVERAGE_SWIPES_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, 30 * avg(swipe_count) AS avg_swipe_ct
+FROM customer_days WHERE num_open_accounts > 0 GROUP BY 1
+"""
+
+AVERAGE_DAILY_BALANCE_SQL = """
+WITH adb AS (
+  SELECT date_trunc('month', date)::DATE AS month, user_ref, avg(balance_eod::DOUBLE) AS adb
+  FROM customer_days WHERE balance_eod IS NOT NULL GROUP BY 1, 2)
+SELECT month, avg(adb) AS average_balance, quantile_cont(adb, 0.5) AS median_balance FROM adb GROUP BY 1
+"""
+
+BALANCE_BY_ACCOUNT_TYPE_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, type AS account_type, avg(ledger_balance_eod::DOUBLE) AS avg_balance
+FROM account_days GROUP BY 1, 2
+"""
+
+TOTAL_BALANCE_BY_TYPE_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, type AS account_type,
+       sum(ledger_balance_eod) AS total_balance, sum(ledger_balance_eod)::DOUBLE / 1e6 AS total_millions
+FROM account_days WHERE date = last_day(date) GROUP BY 1, 2
+"""
+
+PROTECTED_GOAL_RATE_SQL = """
+SELECT date_trunc('month', date)::DATE AS month,
+       100.0 * count(DISTINCT user_ref) FILTER (WHERE has_protected_account) / count(DISTINCT user_ref)
+         AS percent_with_protected_goal
+FROM customer_days WHERE num_open_accounts > 0 GROUP BY 1
+"""
+
+MONTHLY_NPS_SQL = """
+SELECT date_trunc('month', recorded_ts)::DATE AS month_date, avg(nps) AS nps_score FROM nps_scores GROUP BY 1
+"""
+
+DEPOSIT_RATE_30D_SQL = """
+WITH enrolled AS (SELECT user_ref, first_account_open_date AS opened FROM users WHERE first_account_open_date IS NOT NULL),
+deposited AS (
+  SELECT DISTINCT e.user_ref FROM enrolled e JOIN transactions t ON t.user_ref = e.user_ref
+  WHERE t.is_deposit AND t.transaction_date BETWEEN e.opened AND e.opened + INTERVAL 30 DAY)
+SELECT date_trunc('month', opened)::DATE AS cohort, count(*) AS user_num, count(d.user_ref) AS balance_num,
+       100.0 * count(d.user_ref) / count(*) AS rate
+FROM enrolled e LEFT JOIN deposited d USING (user_ref) GROUP BY 1
+"""
