@@ -579,3 +579,74 @@ SELECT date_trunc('month', opened)::DATE AS cohort, count(*) AS user_num, count(
        100.0 * count(d.user_ref) / count(*) AS rate
 FROM enrolled e LEFT JOIN deposited d USING (user_ref) GROUP BY 1
 """
+
+BALANCE_BY_COHORT_SQL = """
+WITH rows AS (
+  SELECT cd.balance_eod, u.first_account_open_date AS opened,
+         floor(date_diff('day', u.first_account_open_date, cd.date) / 30)::INT AS months_enrolled
+  FROM customer_days cd JOIN users u USING (user_ref) WHERE u.first_account_open_date IS NOT NULL),
+typed AS (
+  SELECT 'month' AS cohort_type, date_trunc('month', opened)::DATE AS cohort, * FROM rows
+  UNION ALL
+  SELECT 'year', date_trunc('year', opened)::DATE, * FROM rows)
+SELECT cohort_type, cohort, year(cohort)::INT AS cohort_year, months_enrolled, avg(balance_eod::DOUBLE) AS adb
+FROM typed GROUP BY 1, 2, 3, 4
+"""
+
+COHORT_LATEST_POINT_SQL = """
+WITH curve AS (
+  SELECT date_trunc('month', u.first_account_open_date)::DATE AS cohort,
+         floor(date_diff('day', u.first_account_open_date, cd.date) / 30)::INT AS months_enrolled,
+         cd.balance_eod
+  FROM customer_days cd JOIN users u USING (user_ref) WHERE u.first_account_open_date IS NOT NULL),
+points AS (SELECT cohort, months_enrolled, avg(balance_eod::DOUBLE) AS adb FROM curve GROUP BY 1, 2)
+SELECT cohort, max(months_enrolled) AS months_enrolled, arg_max(adb, months_enrolled) AS adb FROM points GROUP BY 1
+"""
+
+EVER_DEPOSITED_SQL = """
+WITH enrolled AS (SELECT user_ref, first_account_open_date AS opened FROM users WHERE first_account_open_date IS NOT NULL),
+first_dep AS (SELECT user_ref, min(transaction_date) AS dep FROM transactions WHERE is_deposit GROUP BY 1),
+per_user AS (
+  SELECT e.user_ref, e.opened, greatest(date_diff('day', e.opened, f.dep), 0) AS dep_day,
+         floor(date_diff('day', e.opened, DATE '2024-12-31') / 30)::INT AS last_m
+  FROM enrolled e LEFT JOIN first_dep f USING (user_ref)),
+months AS (SELECT p.*, m.m FROM per_user p, LATERAL (SELECT unnest(range(0, p.last_m + 1)) AS m) m WHERE p.last_m >= 0),
+typed AS (
+  SELECT 'month' AS cohort_type, date_trunc('month', opened)::DATE AS cohort, * FROM months
+  UNION ALL SELECT 'year', date_trunc('year', opened)::DATE, * FROM months)
+SELECT cohort_type, cohort, m::INT AS months_enrolled,
+       100.0 * count(*) FILTER (WHERE dep_day < 30 * (m + 1)) / count(*) AS deposit_rate
+FROM typed GROUP BY 1, 2, 3
+"""
+
+_USER_MONTH_REVENUE_SQL = """
+  SELECT user_ref, date_trunc('month', date)::DATE AS month,
+         coalesce(avg(balance_eod::DOUBLE) * 0.0264 / 12 + 0.22 * sum(swipe_count) + 0.0005 * sum(swipe_amount::DOUBLE) >= 5, false) AS target
+  FROM customer_days WHERE date < DATE '2025-01-01' GROUP BY 1, 2
+"""
+
+TARGET_REVENUE_RATE_SQL = f"""
+WITH rev AS ({_USER_MONTH_REVENUE_SQL}),
+t AS (
+  SELECT year(u.first_account_open_date)::INT AS cohort_year,
+         ((year(r.month) - year(u.first_account_open_date)) * 12 + month(r.month) - month(u.first_account_open_date))::INT AS tenure,
+         r.target
+  FROM rev r JOIN users u USING (user_ref) WHERE u.first_account_open_date IS NOT NULL)
+SELECT cohort_year, tenure, count(*) AS users, 100.0 * count(*) FILTER (WHERE target) / count(*) AS percent
+FROM t WHERE tenure BETWEEN 0 AND 29 GROUP BY 1, 2
+"""
+
+COHORT_TRANSACTION_RATE_SQL = """
+WITH um AS (SELECT DISTINCT user_ref, date_trunc('month', date)::DATE AS month FROM customer_days WHERE date < DATE '2025-01-01'),
+settled AS (
+  SELECT DISTINCT user_ref, date_trunc('month', transaction_date)::DATE AS month FROM transactions
+  WHERE settlement_date IS NOT NULL AND user_ref IS NOT NULL),
+t AS (
+  SELECT year(u.first_account_open_date)::INT AS cohort_year,
+         ((year(um.month) - year(u.first_account_open_date)) * 12 + month(um.month) - month(u.first_account_open_date))::INT AS age,
+         s.user_ref IS NOT NULL AS active
+  FROM um JOIN users u USING (user_ref) LEFT JOIN settled s ON s.user_ref = um.user_ref AND s.month = um.month
+  WHERE u.first_account_open_date IS NOT NULL)
+SELECT cohort_year, age, count(*) AS users, 100.0 * count(*) FILTER (WHERE active) / count(*) AS percent
+FROM t WHERE age BETWEEN 0 AND 11 GROUP BY 1, 2
+"""

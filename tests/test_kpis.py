@@ -19,6 +19,11 @@ CASES = [
     (kpis.kpi_protected_goal_rate_job, kpis.PROTECTED_GOAL_RATE_SQL),
     (kpis.kpi_monthly_nps_job, kpis.MONTHLY_NPS_SQL),
     (kpis.kpi_deposit_rate_30d_job, kpis.DEPOSIT_RATE_30D_SQL),
+    (kpis.kpi_balance_by_cohort_job, kpis.BALANCE_BY_COHORT_SQL),
+    (kpis.cohort_latest_point_job, kpis.COHORT_LATEST_POINT_SQL),
+    (kpis.kpi_ever_deposited_job, kpis.EVER_DEPOSITED_SQL),
+    (kpis.cohort_target_revenue_rate_job, kpis.TARGET_REVENUE_RATE_SQL),
+    (kpis.cohort_transaction_rate_job, kpis.COHORT_TRANSACTION_RATE_SQL),
 ]
 
 
