@@ -63,15 +63,16 @@ def by_contact_window(
 ) -> DataFrame:
     """Later NPS of users who did, or did not, contact support in a window.
 
-    Contacted users count responses from months strictly after their first
-    contact month in the window, each response once. Other users (no
-    customer-started case in the window) count from the window's first month.
-    Columns: grp, month, responses, nps.
+    Contacted users (a customer-started case in the window) count responses
+    from months strictly after their first contact month in the window, each
+    response once. Other users (no case at all in the window) count from the
+    window's first month. Columns: grp, month, responses, nps.
     """
     responses = _responses(nps_scores)
-    in_window = _customer_contacts(support_cases).filter(
-        F.to_date("created_ts").between(as_date(start), as_date(end))
+    any_case = support_cases.filter(
+        F.col("user_ref").isNotNull() & F.to_date("created_ts").between(as_date(start), as_date(end))
     )
+    in_window = any_case.filter(F.col("initiator") == "customer")
     first_contact = in_window.groupBy("user_ref").agg(F.min(month_start("created_ts")).alias("first_month"))
     contacted = (
         responses.join(first_contact, "user_ref")
@@ -79,7 +80,7 @@ def by_contact_window(
         .withColumn("grp", F.lit("contacted"))
     )
     others = (
-        responses.join(first_contact, "user_ref", "left_anti")
+        responses.join(any_case.select("user_ref"), "user_ref", "left_anti")
         .filter(F.col("month") >= month_start(as_date(start)))
         .withColumn("grp", F.lit("not_contacted"))
     )
@@ -183,3 +184,59 @@ def nps_by_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def nps_cohort_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return cohort_pivot(t.nps_scores, t.users)
+
+
+# Reference SQL (DuckDB dialect) stating what the NPS reports return.
+
+_RECENT_CONTACT_SQL = """
+  SELECT date_trunc('month', r.recorded_ts)::DATE AS month,
+         EXISTS (SELECT 1 FROM support_cases c WHERE c.user_ref = r.user_ref AND c.initiator = 'customer'
+                 AND date_trunc('month', c.created_ts) = date_trunc('month', r.recorded_ts) - INTERVAL 1 MONTH) AS contacted,
+         r.nps
+  FROM nps_scores r WHERE r.nps IS NOT NULL AND r.recorded_ts >= TIMESTAMP '2023-02-01'
+"""
+
+BY_RECENT_CONTACT_SQL = f"""
+SELECT month, contacted, count(*) AS responses, avg(nps) AS nps FROM ({_RECENT_CONTACT_SQL}) GROUP BY 1, 2
+"""
+
+PRE_POST_SQL = f"""
+WITH monthly AS (SELECT month, contacted, avg(nps) AS nps FROM ({_RECENT_CONTACT_SQL}) GROUP BY 1, 2)
+SELECT contacted, CASE WHEN month < DATE '2024-01-01' THEN 'before' ELSE 'after' END AS period,
+       count(*) AS months, avg(nps) AS nps
+FROM monthly GROUP BY 1, 2
+"""
+
+BY_CONTACT_WINDOW_SQL = """
+WITH window_cases AS (
+  SELECT * FROM support_cases WHERE user_ref IS NOT NULL AND created_ts::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'),
+first_contact AS (
+  SELECT user_ref, min(date_trunc('month', created_ts))::DATE AS first_month FROM window_cases
+  WHERE initiator = 'customer' GROUP BY 1),
+responses AS (SELECT user_ref, date_trunc('month', recorded_ts)::DATE AS month, nps FROM nps_scores WHERE nps IS NOT NULL),
+tagged AS (
+  SELECT 'contacted' AS grp, r.month, r.nps FROM responses r JOIN first_contact f USING (user_ref) WHERE r.month > f.first_month
+  UNION ALL
+  SELECT 'not_contacted', r.month, r.nps FROM responses r
+  WHERE r.user_ref NOT IN (SELECT user_ref FROM window_cases) AND r.month >= DATE '2024-01-01')
+SELECT grp, month, count(*) AS responses, avg(nps) AS nps FROM tagged GROUP BY 1, 2
+"""
+
+BY_COHORT_SQL = """
+WITH cells AS (
+  SELECT year(u.first_account_open_date)::INT AS cohort_year,
+         ((year(r.recorded_ts) - year(u.first_account_open_date)) * 12 + month(r.recorded_ts) - month(u.first_account_open_date))::INT AS tenure,
+         date_trunc('month', r.recorded_ts)::DATE AS month,
+         sum(r.nps)::DOUBLE AS score_sum, count(DISTINCT r.user_ref)::DOUBLE AS users
+  FROM nps_scores r JOIN users u USING (user_ref)
+  WHERE r.nps IS NOT NULL AND u.first_account_open_date IS NOT NULL GROUP BY 1, 2, 3),
+neighbours AS (
+  SELECT cohort_year, tenure, avg(score_sum) AS score_sum, avg(users) AS users FROM cells
+  WHERE month IN (DATE '2024-01-01', DATE '2024-03-01') GROUP BY 1, 2),
+fixed AS (
+  SELECT cohort_year, tenure, score_sum, users FROM cells WHERE month <> DATE '2024-02-01'
+  UNION ALL
+  SELECT c.cohort_year, c.tenure, n.score_sum, n.users FROM cells c JOIN neighbours n USING (cohort_year, tenure)
+  WHERE c.month = DATE '2024-02-01')
+SELECT cohort_year, tenure, sum(score_sum) / nullif(sum(users), 0) AS nps FROM fixed GROUP BY 1, 2
+"""
