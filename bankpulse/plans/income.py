@@ -191,7 +191,7 @@ def savings_rate(customer_days: DataFrame) -> DataFrame:
         ),
     )
     rated = spans.filter(F.col("rate").isNotNull())
-    counts = rated.groupBy("month").agg(F.count(F.lit(1)).alias("users"))
+    counts = spans.groupBy("month").agg(F.count("rate").alias("users"))
     medians = exact_median(rated, ["month"], "rate", "median_rate")
     return counts.join(medians, "month", "left")
 
@@ -222,3 +222,93 @@ def regional_benefit_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def savings_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings_rate(Tables(spark, data_dir).customer_days)
+
+
+# Reference SQL (DuckDB dialect) stating what the income reports return.
+
+INCOME_TRANSITIONS_SQL = """
+WITH panel AS (SELECT DISTINCT user_ref, date_trunc('month', date)::DATE AS month FROM customer_days),
+flags AS (
+  SELECT user_ref, date_trunc('month', transaction_date)::DATE AS month,
+         bool_or(coalesce(is_possible_paycheck, false) OR coalesce(is_possible_unemployment, false)) AS income,
+         bool_or(coalesce(is_possible_paycheck, false) AND NOT coalesce(is_possible_unemployment, false)) AS paycheck,
+         bool_or(coalesce(is_possible_unemployment, false)) AS benefit
+  FROM transactions WHERE user_ref IS NOT NULL GROUP BY 1, 2),
+cur AS (
+  SELECT p.user_ref, p.month, coalesce(f.income, false) AS income, coalesce(f.paycheck, false) AS paycheck,
+         coalesce(f.benefit, false) AS benefit
+  FROM panel p LEFT JOIN flags f USING (user_ref, month)),
+both_months AS (
+  SELECT c.*, coalesce(p.income, false) AS p_income, coalesce(p.paycheck, false) AS p_paycheck,
+         coalesce(p.benefit, false) AS p_benefit
+  FROM cur c LEFT JOIN cur p ON p.user_ref = c.user_ref AND p.month = c.month - INTERVAL 1 MONTH),
+months AS (SELECT unnest(range(DATE '2023-07-01', DATE '2024-12-02', INTERVAL 1 MONTH))::DATE AS month)
+SELECT m.month,
+  count(b.user_ref) FILTER (WHERE income) AS income_users,
+  count(b.user_ref) FILTER (WHERE paycheck) AS paycheck_users,
+  count(b.user_ref) FILTER (WHERE benefit) AS benefit_users,
+  count(b.user_ref) FILTER (WHERE p_income AND NOT income) AS income_to_none,
+  count(b.user_ref) FILTER (WHERE p_paycheck AND NOT income) AS paycheck_to_none,
+  count(b.user_ref) FILTER (WHERE p_paycheck AND NOT paycheck) AS paycheck_lost,
+  count(b.user_ref) FILTER (WHERE p_benefit AND NOT income) AS benefit_to_none,
+  count(b.user_ref) FILTER (WHERE p_benefit AND NOT benefit) AS benefit_lost,
+  count(b.user_ref) FILTER (WHERE p_paycheck AND benefit AND NOT paycheck) AS paycheck_to_benefit_only
+FROM months m LEFT JOIN both_months b ON b.month = m.month GROUP BY 1
+"""
+
+FIRST_TIME_RECIPIENTS_SQL = """
+WITH firsts AS (
+  SELECT user_ref, min(transaction_date) AS first_date FROM transactions
+  WHERE is_possible_unemployment AND user_ref IS NOT NULL GROUP BY 1)
+SELECT date_trunc('month', first_date)::DATE AS month, count(*) AS users FROM firsts
+WHERE first_date >= DATE '2023-06-01' GROUP BY 1
+"""
+
+TENURED_RECIPIENTS_SQL = """
+SELECT date_trunc('month', t.transaction_date)::DATE AS month, count(DISTINCT t.user_ref) AS recipients
+FROM transactions t JOIN users u USING (user_ref)
+WHERE u.first_account_open_date < DATE '2023-06-01' AND u.num_open_accounts > 0
+  AND t.is_possible_unemployment AND t.transaction_date BETWEEN DATE '2023-06-01' AND DATE '2024-12-31'
+GROUP BY 1
+"""
+
+RECIPIENT_PRODUCT_PROFILE_SQL = """
+WITH recipients AS (
+  SELECT DISTINCT user_ref FROM transactions
+  WHERE is_possible_unemployment AND transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AND user_ref IS NOT NULL),
+snap AS (
+  SELECT cd.* FROM customer_days cd JOIN recipients USING (user_ref) WHERE cd.date = DATE '2024-06-30'),
+long AS (
+  SELECT 'has_protected_account' AS flag, has_protected_account AS v FROM snap
+  UNION ALL SELECT 'has_shared_account', has_shared_account FROM snap
+  UNION ALL SELECT 'loan', num_loan_accounts > 0 FROM snap
+  UNION ALL SELECT 'expense_goal', num_expense_goals > 0 FROM snap
+  UNION ALL SELECT 'standard_goal', num_standard_goals > 0 FROM snap
+  UNION ALL SELECT 'multi_account', num_open_accounts > 1 FROM snap
+  UNION ALL SELECT 'swiped', swipe_count > 0 FROM snap)
+SELECT flag, count(v) AS recipients, 100.0 * avg(v::INT) AS percent FROM long GROUP BY 1
+"""
+
+REGIONAL_BENEFIT_RATE_SQL = """
+WITH tx AS (
+  SELECT t.user_ref, u.state, t.is_possible_paycheck, t.is_possible_unemployment
+  FROM transactions t JOIN users u USING (user_ref)
+  WHERE u.first_account_open_date < DATE '2024-01-01' AND t.transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30')
+SELECT state,
+  count(DISTINCT user_ref) FILTER (WHERE is_possible_unemployment) AS recipients,
+  count(DISTINCT user_ref) FILTER (WHERE is_possible_paycheck OR is_possible_unemployment) AS earners,
+  count(DISTINCT user_ref) FILTER (WHERE is_possible_unemployment)::DOUBLE
+    / nullif(count(DISTINCT user_ref) FILTER (WHERE is_possible_paycheck OR is_possible_unemployment), 0) AS rate
+FROM tx GROUP BY 1
+HAVING count(DISTINCT user_ref) FILTER (WHERE is_possible_paycheck OR is_possible_unemployment) > 0
+"""
+
+SAVINGS_RATE_SQL = """
+WITH um AS (
+  SELECT user_ref, date_trunc('month', date)::DATE AS month, sum(credit_volume) AS credits, sum(debit_volume) AS debits
+  FROM customer_days GROUP BY 1, 2),
+spans AS (
+  SELECT c.month, 100.0 * ((c.credits + p.credits) - (c.debits + p.debits)) / nullif(c.credits + p.credits, 0) AS rate
+  FROM um c JOIN um p ON p.user_ref = c.user_ref AND p.month = c.month - INTERVAL 1 MONTH)
+SELECT month, count(rate) AS users, quantile_cont(rate, 0.5) AS median_rate FROM spans GROUP BY 1
+"""
