@@ -62,8 +62,12 @@ def loan_daily_balance(accounts: DataFrame, transactions: DataFrame, end=SPAN_EN
         .agg(F.min("open_date").alias("first_open"))
     )
     first_entry = daily.groupBy("campaign_name").agg(F.min("entry_date").alias("first_entry"))
-    bounds = first_open.join(first_entry, first_open["campaign_name"].eqNullSafe(first_entry["campaign_name"])).select(
-        first_open["campaign_name"], "first_open", F.least("first_open", "first_entry").alias("spine_start")
+    bounds = first_open.join(
+        first_entry, first_open["campaign_name"].eqNullSafe(first_entry["campaign_name"]), "left"
+    ).select(
+        first_open["campaign_name"],
+        "first_open",
+        F.coalesce(F.least("first_open", "first_entry"), F.col("first_open")).alias("spine_start"),
     )
     spine = bounds.withColumn(
         "date", F.explode(F.sequence("spine_start", F.greatest(F.col("spine_start"), as_date(end))))
@@ -326,3 +330,63 @@ def offer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_retention_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return offer_retention_new_customers(t.accounts, t.account_days, t.transactions, t.user_accounts, t.users)
+
+
+# Reference SQL (DuckDB dialect) stating what the ledger reports return.
+
+LOAN_DAILY_BALANCE_SQL = """
+WITH loans AS (
+  SELECT account_ref, campaign_name, open_date, loan_amount FROM accounts
+  WHERE type = 'loan' AND (campaign_name IS NULL OR campaign_name <> 'staff_pilot')),
+entries AS (
+  SELECT campaign_name, open_date AS d, loan_amount AS amount FROM loans WHERE loan_amount IS NOT NULL
+  UNION ALL
+  SELECT l.campaign_name, p.transaction_date, p.amount
+  FROM (SELECT DISTINCT ON (account_ref, transaction_ts, amount) account_ref, transaction_ts, transaction_date, amount
+        FROM transactions WHERE tran_code = 'LOAN_PMT') p
+  JOIN loans l USING (account_ref)),
+spine AS (
+  SELECT campaign_name, unnest(range(min(open_date), DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS date
+  FROM loans GROUP BY campaign_name)
+SELECT s.date, s.campaign_name,
+       coalesce((SELECT sum(e.amount) FROM entries e WHERE e.campaign_name IS NOT DISTINCT FROM s.campaign_name AND e.d <= s.date), 0)::DECIMAL(18,2) AS balance
+FROM spine s
+"""
+
+OVERDRAFT_ELIGIBILITY_SQL = """
+WITH acc AS (
+  SELECT account_ref FROM accounts
+  WHERE type IN ('individual checking', 'shared checking') AND open_date < DATE '2025-01-01' AND close_date IS NULL),
+rows AS (
+  SELECT d.account_ref, d.date, d.type,
+         sum(coalesce(d.deposit_amount, 0)) OVER w >= 400 AND sum(coalesce(d.swipe_count, 0)) OVER w >= 1 AS eligible
+  FROM account_days d JOIN acc USING (account_ref) WHERE d.date < DATE '2025-01-01'
+  WINDOW w AS (PARTITION BY d.account_ref ORDER BY d.date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)),
+flagged AS (
+  SELECT *, coalesce(lag(eligible) OVER (PARTITION BY account_ref ORDER BY date), false) AS prior FROM rows)
+SELECT date, type, count(*) AS accounts, count(*) FILTER (WHERE eligible) AS eligible,
+       count(*) FILTER (WHERE prior) AS eligible_prior, count(*) FILTER (WHERE prior AND NOT eligible) AS lost
+FROM flagged WHERE date >= DATE '2025-01-01' - INTERVAL 90 DAY GROUP BY 1, 2
+"""
+
+BALANCE_FORWARD_FILL_SQL = """
+WITH spans AS (SELECT account_ref, min(date) AS lo, max(date) AS hi FROM account_days GROUP BY 1),
+days AS (SELECT account_ref, unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS date FROM spans),
+joined AS (
+  SELECT d.account_ref, d.date, a.ledger_balance_eod FROM days d
+  LEFT JOIN account_days a ON a.account_ref = d.account_ref AND a.date = d.date)
+SELECT account_ref, date,
+       coalesce(last_value(ledger_balance_eod IGNORE NULLS) OVER (PARTITION BY account_ref ORDER BY date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)::DECIMAL(18,2) AS balance
+FROM joined
+"""
+
+STATE_TRANSITIONS_SQL = """
+WITH s AS (
+  SELECT account_ref, date,
+         CASE WHEN ledger_balance_eod IS NULL THEN 'unknown' WHEN ledger_balance_eod < 0 THEN 'negative'
+              WHEN ledger_balance_eod = 0 THEN 'zero' ELSE 'positive' END AS to_state
+  FROM account_days),
+m AS (SELECT *, lag(to_state) OVER (PARTITION BY account_ref ORDER BY date) AS from_state FROM s)
+SELECT date, from_state, to_state, count(*) AS accounts FROM m WHERE from_state IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -301,3 +301,62 @@ def overdraft_pilot_selection_job(spark: SparkSession, data_dir: str, table: str
     stored = save_table(selection, table)
     export_csv(stored.select("account_ref").distinct(), job_path(spark, "exports", table, dt.date.today().isoformat()))
     return stored
+
+
+# Reference SQL (DuckDB dialect) stating what the card-risk reports return.
+
+MERCHANT_DECLINE_PROFILE_SQL = """
+SELECT a.merchant,
+  count(*) FILTER (WHERE response_code = 'security_code_failure') AS failures,
+  count(*) FILTER (WHERE response_code = 'approved' AND message_function = 'request') AS approvals,
+  count(*) FILTER (WHERE response_code = 'approved' AND message_function = 'advice') AS advice_approvals,
+  count(*) FILTER (WHERE response_code = 'approved' AND c.card_status = 'inactive') AS inactive_approvals,
+  count(*) FILTER (WHERE response_code = 'approved' AND c.card_status = 'active') AS active_approvals,
+  coalesce(sum(amount) FILTER (WHERE response_code = 'approved'), 0)::DECIMAL(18,2) AS approved_amount
+FROM authorizations a LEFT JOIN cards c ON c.card_id = a.card_id
+WHERE a.created_ts >= TIMESTAMP '2024-10-01' AND a.merchant IS NOT NULL
+GROUP BY 1 HAVING count(*) FILTER (WHERE response_code = 'security_code_failure') > 1000
+"""
+
+HOURLY_APPROVALS_SPINE_SQL = """
+WITH b AS (SELECT date_trunc('hour', min(created_ts)) AS lo, date_trunc('hour', max(created_ts)) AS hi FROM authorizations),
+hours AS (SELECT unnest(range(lo, hi + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_ts FROM b),
+counts AS (
+  SELECT date_trunc('hour', created_ts) AS hour_ts, count(*) FILTER (WHERE response_code = 'approved') AS n
+  FROM authorizations GROUP BY 1)
+SELECT h.hour_ts, coalesce(c.n, 0) AS approvals FROM hours h LEFT JOIN counts c USING (hour_ts)
+"""
+
+MERCHANT_TOP_K_SQL = """
+SELECT row_number() OVER (ORDER BY approved_amount DESC, merchant)::INT AS rank, merchant, approved_amount
+FROM (SELECT merchant, sum(amount)::DECIMAL(28,2) AS approved_amount FROM authorizations
+      WHERE response_code = 'approved' AND merchant IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 20
+"""
+
+HOUSEHOLD_ACCOUNTS_SQL = """
+WITH pairs AS (SELECT DISTINCT account_ref, user_ref FROM user_accounts),
+seed AS (SELECT DISTINCT account_ref FROM user_accounts WHERE type = 'shared checking'),
+owners1 AS (SELECT DISTINCT user_ref FROM pairs WHERE account_ref IN (SELECT account_ref FROM seed)),
+accounts1 AS (SELECT DISTINCT account_ref FROM pairs WHERE user_ref IN (SELECT user_ref FROM owners1)),
+owners2 AS (SELECT DISTINCT user_ref FROM pairs WHERE account_ref IN (SELECT account_ref FROM accounts1))
+SELECT account_ref, user_ref FROM pairs WHERE user_ref IN (SELECT user_ref FROM owners2)
+"""
+
+CARD_TESTING_ALERT_SQL = """
+WITH merchants AS (
+  SELECT merchant FROM authorizations WHERE created_ts >= TIMESTAMP '2024-10-01' AND merchant IS NOT NULL
+  GROUP BY 1 HAVING count(*) FILTER (WHERE response_code = 'security_code_failure') > 1000),
+firsts AS (
+  SELECT card_id, min(created_ts) AS first_ts FROM authorizations
+  WHERE response_code = 'approved' AND card_id IS NOT NULL AND merchant IN (SELECT merchant FROM merchants) GROUP BY 1),
+hours AS (SELECT unnest(range(TIMESTAMP '2024-10-01', TIMESTAMP '2025-01-01', INTERVAL 1 HOUR)) AS hour_ts),
+counts AS (
+  SELECT h.hour_ts, (SELECT count(*) FROM firsts f WHERE date_trunc('hour', f.first_ts) = h.hour_ts) AS cards FROM hours h),
+rolled AS (SELECT *, sum(cards) OVER (ORDER BY hour_ts ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS rolling FROM counts),
+prior AS (SELECT *, max(rolling) OVER (ORDER BY hour_ts ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING) AS prior_max FROM rolled)
+SELECT hour_ts, cards, rolling::BIGINT AS rolling,
+       (CASE WHEN rolling >= 50 AND coalesce(prior_max, -1) >= 50 THEN 0 ELSE rolling END)::BIGINT AS alert,
+       row_number() OVER (ORDER BY hour_ts DESC)::INT AS rank
+FROM prior WHERE hour_ts >= TIMESTAMP '2025-01-01' - INTERVAL 48 HOUR
+"""
