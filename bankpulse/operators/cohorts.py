@@ -63,8 +63,14 @@ def end_of_day_membership(intervals: DataFrame, days: DataFrame, as_of="2025-01-
     day_rows = days.select("user_ref", "date").withColumn(
         "day_end", F.date_add("date", 1).cast("timestamp_ntz")
     )
-    cand = day_rows.join(spans, "user_ref", "left").filter(
-        F.col("group_id").isNull() | (F.col("valid_from") < F.col("day_end"))
+    cand = (
+        day_rows.alias("d")
+        .join(
+            spans.alias("s"),
+            (F.col("d.user_ref") == F.col("s.user_ref")) & (F.col("s.valid_from") <= F.col("d.day_end")),
+            "left",
+        )
+        .select("d.user_ref", "d.date", "d.day_end", "s.group_id", "s.valid_from", "s.valid_to", "s.valid_until")
     )
     w = Window.partitionBy("user_ref", "date", "group_id").orderBy(
         F.col("valid_from").desc(), F.col("valid_to").desc_nulls_first()

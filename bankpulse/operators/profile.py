@@ -39,20 +39,23 @@ def histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
     """
     v = F.col(value).cast("double")
     values = df.filter(F.col(value).isNotNull()).select(v.alias("v"))
-    span = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    nbins = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
-    edges = span.filter(F.col("lo").isNotNull()).select(
-        "lo", "hi", F.explode(F.sequence(F.lit(1), nbins)).alias("bin")
-    ).select(
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_start"),
-        F.when(F.col("bin") == nbins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("bin_end"),
-    )
-    position = F.floor((F.col("v") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))) + 1
-    assigned = values.crossJoin(F.broadcast(span)).select(
-        F.when(F.col("hi") > F.col("lo"), F.least(position, F.lit(bins))).otherwise(F.lit(1)).cast("int").alias("bin")
+    bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    spark = df.sparkSession
+    if bounds.lo is None:
+        return spark.createDataFrame([], "bin int, bin_start double, bin_end double, count bigint")
+    lo, hi = float(bounds.lo), float(bounds.hi)
+    nbins = bins if hi > lo else 1
+    width = (hi - lo) / bins
+    edges = spark.range(1, nbins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("bin_start"),
+        F.when(F.col("id") == nbins, F.lit(hi)).otherwise(F.lit(lo) + F.col("id") * F.lit(width)).alias("bin_end"),
     )
+    if hi > lo:
+        position = F.floor((F.col("v") - F.lit(lo)) * F.lit(bins) / F.lit(hi - lo)) + 1
+        assigned = values.select(F.least(position, F.lit(bins)).cast("int").alias("bin"))
+    else:
+        assigned = values.select(F.lit(1).alias("bin"))
     counts = assigned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     return edges.join(counts, "bin", "left").select(
         "bin", "bin_start", "bin_end", F.coalesce("count", F.lit(0)).cast("long").alias("count")
