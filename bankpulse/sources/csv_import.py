@@ -117,9 +117,10 @@ def read_typed_csv(
     """Read a headered CSV export under a declared schema.
 
     ``index_column`` drops a leading unnamed row-index column. A line with a
-    field that does not parse under ``schema`` (or has too many or too few
-    fields) is not returned; when ``quarantine_path`` is given those raw lines
-    are appended there as text for inspection.
+    field that does not parse under ``schema`` is not returned; when
+    ``quarantine_path`` is given those raw lines are appended there for
+    inspection. A line with fewer fields than the schema parses, with the
+    missing fields null.
     """
     fields = list(schema.fields)
     if index_column:
