@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankpulse.sources.storage import shared_dir
+
 # Text patterns of the inferred types. Values are trimmed before matching.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -117,10 +119,10 @@ def read_typed_csv(
     """Read a headered CSV export under a declared schema.
 
     ``index_column`` drops a leading unnamed row-index column. A line with a
-    field that does not parse under ``schema`` is not returned; when
+    field that does not parse under ``schema``, or with too few fields, is
+    not returned; when
     ``quarantine_path`` is given those raw lines are appended there for
-    inspection. A line with fewer fields than the schema parses, with the
-    missing fields null.
+    inspection.
     """
     fields = list(schema.fields)
     if index_column:
@@ -137,6 +139,11 @@ def read_typed_csv(
         .option("dateFormat", date_format)
         .csv(path)
     )
+    # Parse once: the CSV reader prunes columns per query, and whether a line
+    # is malformed depends on which columns are parsed, so both outputs read
+    # one checkpointed parse (written to the shared checkpoint folder).
+    shared_dir(spark)
+    raw = raw.checkpoint(eager=True)
     if quarantine_path:
         (
             raw.filter(F.col(CORRUPT_COLUMN).isNotNull())

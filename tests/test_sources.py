@@ -53,7 +53,7 @@ def test_reload_replaces_table(spark, scratch_dir):
 
 
 def test_typed_import_quarantines_bad_lines(spark, scratch_dir):
-    # Made-up export with a bad timestamp, a bad score and a short line (kept, nulls filled).
+    # Made-up export with a bad timestamp, a bad score and a short line .
     text = (
         ",user_ref,recorded_ts,nps\n"
         "0,u1,2024-03-01T12:34:56.123456,100\n"
@@ -66,10 +66,10 @@ def test_typed_import_quarantines_bad_lines(spark, scratch_dir):
     path = _write(f"{scratch_dir}/export", text)
     quarantine = f"{scratch_dir}/quarantine"
     rows = csv_import.read_typed_csv(spark, path, csv_import.NPS_EXPORT_SCHEMA, quarantine_path=quarantine).collect()
-    assert sorted((r.user_ref, r.nps) for r in rows) == [("u1", 100), ("u1", 100), ("u4", None), ("u5", None)]
+    assert sorted((r.user_ref, r.nps) for r in rows) == [("u1", 100), ("u1", 100), ("u4", None)]
     assert rows[0].recorded_ts == dt.datetime(2024, 3, 1, 12, 34, 56, 123456)
     bad = spark.read.parquet(quarantine).select("user_ref").collect()
-    assert sorted(r.user_ref for r in bad) == ["u2", "u3"]
+    assert sorted(r.user_ref for r in bad) == ["u2", "u3", "u5"]
 
 
 def test_archive_replaces_only_its_snapshot(spark, scratch_dir):
