@@ -644,3 +644,63 @@ def first_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_page_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return landing_page_test(t.client_events, t.users, t.customer_days, t.transactions)
+
+
+# Reference SQL (DuckDB dialect) stating what the experiment inputs return.
+
+SAMPLE_EXACT_SQL = """
+SELECT account_ref, type FROM accounts ORDER BY md5('3:' || account_ref), account_ref LIMIT 1000
+"""
+
+ASSIGN_ARMS_SQL = """
+WITH eligible AS (
+  SELECT user_ref, row_number() OVER (ORDER BY md5('7:' || user_ref), user_ref) AS r, count(*) OVER () AS n
+  FROM users WHERE first_account_open_date IS NOT NULL AND is_fraudster IS NOT TRUE AND is_frozen IS NOT TRUE)
+SELECT user_ref, CASE WHEN r <= floor(0.4 * n) THEN 'test' WHEN r <= 2 * floor(0.4 * n) THEN 'control' ELSE 'rest' END AS arm
+FROM eligible
+"""
+
+BASELINE_METRICS_SQL = """
+SELECT cd.user_ref, avg(cd.balance_eod::DOUBLE) AS avg_balance, sum(cd.deposit_amount)::DECIMAL(28,2) AS deposits,
+       sum(cd.swipe_amount)::DECIMAL(28,2) AS swipe_amount, sum(cd.swipe_count)::BIGINT AS swipes
+FROM customer_days cd
+WHERE cd.date > DATE '2025-01-01' - INTERVAL 90 DAY AND cd.date <= DATE '2025-01-01'
+  AND cd.user_ref IN (SELECT user_ref FROM users WHERE first_account_open_date < DATE '2025-01-01')
+GROUP BY 1
+"""
+
+CONTACT_TOUCHES_SQL = """
+WITH population AS (
+  SELECT user_ref FROM users WHERE is_fraudster IS NOT TRUE
+    AND user_ref IN (SELECT user_ref FROM customer_days WHERE date >= DATE '2024-12-02' AND date < DATE '2025-01-01')),
+recent AS (
+  SELECT * FROM support_cases WHERE created_ts >= TIMESTAMP '2024-12-02' AND created_ts < TIMESTAMP '2025-01-01' AND user_ref IS NOT NULL),
+calls AS (
+  SELECT user_ref, count(*) AS calls FROM recent
+  WHERE origin = 'phone' AND duration_s > 30 AND NOT coalesce(list_contains(contact_reasons, 'wallet verification'), false)
+  GROUP BY 1),
+messages AS (
+  SELECT user_ref, count(DISTINCT date_trunc('week', created_ts)) AS messages FROM recent
+  WHERE origin IN ('message', 'chat') AND (sender IS NULL OR sender = '') AND subject IS NOT NULL
+    AND NOT contains(lower(subject), 'wallet verification')
+  GROUP BY 1)
+SELECT p.user_ref, coalesce(c.calls, 0) AS calls, coalesce(m.messages, 0) AS messages,
+       coalesce(c.calls, 0) + coalesce(m.messages, 0) AS total,
+       (coalesce(c.calls, 0) + coalesce(m.messages, 0) > 0)::INT AS contacted
+FROM population p LEFT JOIN calls c USING (user_ref) LEFT JOIN messages m USING (user_ref)
+"""
+
+CONTACT_FLAGS_SQL = """
+WITH cases AS (
+  SELECT case_id, origin,
+         coalesce(user_ref, CASE WHEN starts_with(prefixed_user_ref, 'ext_') THEN substr(prefixed_user_ref, 5) ELSE prefixed_user_ref END) AS uid
+  FROM support_cases
+  WHERE initiator = 'customer' AND created_ts >= TIMESTAMP '2025-01-01' - INTERVAL 120 DAY AND created_ts < TIMESTAMP '2025-01-01'),
+counts AS (
+  SELECT uid AS user_ref, count(DISTINCT case_id) FILTER (WHERE origin IN ('chat', 'message')) AS chats,
+         count(DISTINCT case_id) FILTER (WHERE origin = 'phone') AS phone_cases
+  FROM cases WHERE uid IS NOT NULL GROUP BY 1)
+SELECT u.user_ref, coalesce(c.chats, 0) AS chats, coalesce(c.phone_cases, 0) AS phone_cases,
+       (coalesce(c.chats, 0) > 0)::INT AS chat_flag, (coalesce(c.phone_cases, 0) > 0)::INT AS phone_flag
+FROM users u LEFT JOIN counts c USING (user_ref)
+"""
