@@ -30,8 +30,11 @@ from bankpulse.operators import regression
 from bankpulse.operators.sampling import arm_sizes, assign_arms, sample_exact
 from bankpulse.operators.stats import (
     chi_square_two_groups,
+    combine_moments,
+    group_moments,
     ols_through_origin,
     pooled_t,
+    ttest_from_moments,
     ttest_two_groups,
     yates_chi2,
 )
@@ -125,19 +128,35 @@ def balance_check(
     per_user = (
         arms.join(baseline, "user_ref", "left")
         .join(contacted, "user_ref", "left")
-        .withColumn("had_contact", is_true("had_contact"))
-    )
-    test = per_user.filter(F.col("arm") == "test").withColumn("grp", F.lit("a"))
-    comparisons = {
-        "test_vs_control": test.unionByName(per_user.filter(F.col("arm") == "control").withColumn("grp", F.lit("b"))),
-        "test_vs_population": test.unionByName(per_user.withColumn("grp", F.lit("b"))),
-    }
+        .withColumn("had_contact", is_true("had_contact").cast("double"))
+    )
+    # One pass: moments of every measure per arm; the population is the
+    # combination of all arms. The contact flag's 2x2 table comes from the
+    # same moments (n and mean of a 0/1 value give the true count).
+    measures = BASELINE_MEASURES + ["had_contact"]
+    moments = group_moments(per_user, "arm", measures, "measure").cache()
+    test = moments.filter(F.col("arm") == "test").drop("arm")
+    control = moments.filter(F.col("arm") == "control").drop("arm")
+    population = combine_moments(moments, ["measure"])
     parts = []
-    for name, frame in comparisons.items():
-        t = ttest_two_groups(frame, "grp", "a", "b", BASELINE_MEASURES, "measure").select(
+    for name, other in (("test_vs_control", control), ("test_vs_population", population)):
+        t = ttest_from_moments(test, other, "measure").filter(F.col("measure") != "had_contact").select(
             "measure", "p_value", (F.col("p_value") > metric_min_p).alias("passes")
         )
-        c = chi_square_two_groups(frame, "grp", "a", "b", ["had_contact"], "measure").select(
+        flag = (
+            test.filter(F.col("measure") == "had_contact")
+            .select("measure", F.col("n").alias("na"), (F.col("n") * F.col("mean")).alias("ta"))
+            .join(
+                other.filter(F.col("measure") == "had_contact").select(
+                    "measure", F.col("n").alias("nb"), (F.col("n") * F.col("mean")).alias("tb")
+                ),
+                "measure",
+                "full",
+            )
+            .fillna(0, ["na", "ta", "nb", "tb"])
+        )
+        chi2 = yates_chi2(F.col("ta"), F.col("na") - F.col("ta"), F.col("tb"), F.col("nb") - F.col("tb"))
+        c = flag.withColumn("p_value", chi2_pvalue(chi2, 1)).select(
             "measure", "p_value", (F.col("p_value") > flag_min_p).alias("passes")
         )
         parts.append(t.unionByName(c).withColumn("comparison", F.lit(name)))
