@@ -364,14 +364,18 @@ def experiment_contacts(
     ).join(population.select("user_ref"), "user_ref", "left_semi")
     new_card = F.coalesce(F.array_contains("contact_reasons", "new card"), F.lit(False))
     origin = F.col("origin")
+    # case_id and case_number each identify one case, so a distinct count of
+    # either is a conditional count of case rows: no Expand of every row per
+    # distinct aggregate. Repeated deliveries of a case are removed first.
+    cases = cases.dropDuplicates(["case_id"])
     counts = cases.groupBy("user_ref").agg(
-        F.count_distinct("case_number").alias("all_cases"),
-        F.count_distinct(F.when(origin == "phone", F.col("case_number"))).alias("phone_cases"),
-        F.count_distinct(F.when(origin == "chat", F.col("case_number"))).alias("chat_cases"),
-        F.count_distinct(F.when(origin == "message", F.col("case_id"))).alias("message_cases"),
-        F.count_distinct(F.when((origin == "phone") & new_card, F.col("case_number"))).alias("new_card_phone"),
-        F.count_distinct(F.when((origin == "chat") & new_card, F.col("case_number"))).alias("new_card_chat"),
-        F.count_distinct(F.when((origin == "message") & new_card, F.col("case_id"))).alias("new_card_message"),
+        F.count(F.lit(1)).alias("all_cases"),
+        F.count_if(origin == "phone").alias("phone_cases"),
+        F.count_if(origin == "chat").alias("chat_cases"),
+        F.count_if(origin == "message").alias("message_cases"),
+        F.count_if((origin == "phone") & new_card).alias("new_card_phone"),
+        F.count_if((origin == "chat") & new_card).alias("new_card_chat"),
+        F.count_if((origin == "message") & new_card).alias("new_card_message"),
     )
     metrics = [c for c in counts.columns if c != "user_ref"]
     return population.join(counts, "user_ref", "left").select(
@@ -723,3 +727,40 @@ SELECT u.user_ref, coalesce(c.chats, 0) AS chats, coalesce(c.phone_cases, 0) AS
        (coalesce(c.chats, 0) > 0)::INT AS chat_flag, (coalesce(c.phone_cases, 0) > 0)::INT AS phone_flag
 FROM users u LEFT JOIN counts c USING (user_ref)
 """
+
+_EXPERIMENT_CONTACTS_SQL = """
+WITH arms AS (
+  SELECT user_ref, arg_min(variation_id, (event_ts, variation_id)) AS arm FROM client_events
+  WHERE experiment_id = 9001 AND user_ref IS NOT NULL GROUP BY 1),
+population AS (
+  SELECT * FROM arms WHERE user_ref IN (
+    SELECT ua.user_ref FROM user_accounts ua JOIN accounts a USING (account_ref) WHERE a.close_date IS NULL)
+  {extra}),
+cases AS (
+  SELECT * FROM support_cases
+  WHERE record_type = 'customer_support' AND origin IN ('phone', 'chat', 'message') AND {window}),
+counts AS (
+  SELECT user_ref, count(DISTINCT case_number) AS all_cases,
+    count(DISTINCT case_number) FILTER (WHERE origin = 'phone') AS phone_cases,
+    count(DISTINCT case_number) FILTER (WHERE origin = 'chat') AS chat_cases,
+    count(DISTINCT case_id) FILTER (WHERE origin = 'message') AS message_cases,
+    count(DISTINCT case_number) FILTER (WHERE origin = 'phone' AND list_contains(contact_reasons, 'new card')) AS new_card_phone,
+    count(DISTINCT case_number) FILTER (WHERE origin = 'chat' AND list_contains(contact_reasons, 'new card')) AS new_card_chat,
+    count(DISTINCT case_id) FILTER (WHERE origin = 'message' AND list_contains(contact_reasons, 'new card')) AS new_card_message
+  FROM cases GROUP BY 1)
+SELECT p.user_ref, p.arm, coalesce(all_cases, 0) AS all_cases, coalesce(phone_cases, 0) AS phone_cases,
+  coalesce(chat_cases, 0) AS chat_cases, coalesce(message_cases, 0) AS message_cases,
+  coalesce(new_card_phone, 0) AS new_card_phone, coalesce(new_card_chat, 0) AS new_card_chat,
+  coalesce(new_card_message, 0) AS new_card_message
+FROM population p LEFT JOIN counts USING (user_ref)
+"""
+
+EXPERIMENT_CONTACTS_SQL = _EXPERIMENT_CONTACTS_SQL.format(
+    extra="", window="created_ts::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"
+)
+
+EXPERIMENT_CONTACTS_BY_PLATFORM_SQL = _EXPERIMENT_CONTACTS_SQL.format(
+    extra="AND user_ref NOT IN (SELECT user_ref FROM client_events WHERE client = 'android' "
+    "AND event_date >= DATE '2024-01-01' AND user_ref IS NOT NULL)",
+    window="created_ts::DATE >= DATE '2024-01-01' AND created_ts::DATE < DATE '2024-06-30'",
+)

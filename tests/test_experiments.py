@@ -13,6 +13,8 @@ CASES = [
     (experiments.baseline_metrics_job, experiments.BASELINE_METRICS_SQL),
     (experiments.contact_touches_job, experiments.CONTACT_TOUCHES_SQL),
     (experiments.contact_flags_job, experiments.CONTACT_FLAGS_SQL),
+    (experiments.experiment_contacts_job, experiments.EXPERIMENT_CONTACTS_SQL),
+    (experiments.experiment_contacts_by_platform_job, experiments.EXPERIMENT_CONTACTS_BY_PLATFORM_SQL),
 ]
 
 
