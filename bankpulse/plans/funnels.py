@@ -288,3 +288,22 @@ def incentive_offer_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def badge_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return badge_conversion(t.users, t.customer_days, t.client_events)
+
+
+# Reference SQL (DuckDB dialect) stating what the dispute funnel returns.
+
+DISPUTE_REORDER_FUNNEL_SQL = """
+WITH ev AS (SELECT DISTINCT *, coalesce(user_ref, device_id, anonymous_ref) AS identity FROM client_events),
+population AS (
+  SELECT identity, min(event_ts) AS first_dispute FROM ev
+  WHERE identity IS NOT NULL AND event_ts >= TIMESTAMP '2024-03-01'
+    AND (description = 'Unrecognized Transaction Reported'
+         OR (event_group = 'dispute' AND json_extract_string(event_value, '$.reason') = 'unrecognized_transaction'))
+  GROUP BY 1)
+SELECT e.description AS step, count(DISTINCT e.identity) AS users
+FROM ev e JOIN population p USING (identity)
+WHERE e.event_group IN ('dispute', 'card') AND e.event_ts >= p.first_dispute GROUP BY 1
+UNION ALL
+SELECT 'self_service_card', count(DISTINCT user_ref) FROM cards
+WHERE is_self_service_reorder AND created_ts >= TIMESTAMP '2024-03-01'
+"""

@@ -250,16 +250,19 @@ def pilot_selection(
     Candidates had a swipe and an insufficient-funds decline in the last 30
     days; accounts of risky households are excluded; n are drawn by seeded
     hash; the draw is widened to owners, all their accounts, those accounts'
-    owners and their open checking accounts. Widening may bring an excluded
-    account back (Q15). Columns: account_ref, user_ref.
+    owners and their open checking accounts; every owner pair of those
+    accounts is returned. Widening may bring an excluded account back.
+    Columns: account_ref, user_ref.
     """
     candidates = pilot_candidates(transactions, authorizations, accounts, as_of).join(
         risky_household_accounts(user_accounts, users, accounts, denylist), "account_ref", "left_anti"
     )
     sample = sample_exact(candidates, "account_ref", n, seed)
-    pairs = linked_accounts(user_accounts, sample, hops=2)
+    reached = linked_accounts(user_accounts, sample, hops=2).select("account_ref").distinct()
     open_checking = accounts.filter(is_checking() & F.col("close_date").isNull()).select("account_ref")
-    return pairs.join(open_checking, "account_ref", "left_semi").select("account_ref", "user_ref")
+    widened = reached.join(open_checking, "account_ref", "left_semi")
+    owners = user_accounts.select("account_ref", "user_ref").distinct()
+    return owners.join(widened, "account_ref", "left_semi")
 
 
 def household_accounts(user_accounts: DataFrame, seed_type: str = "shared checking", hops: int = 2) -> DataFrame:
@@ -360,3 +363,28 @@ SELECT hour_ts, cards, rolling::BIGINT AS rolling,
        row_number() OVER (ORDER BY hour_ts DESC)::INT AS rank
 FROM prior WHERE hour_ts >= TIMESTAMP '2025-01-01' - INTERVAL 48 HOUR
 """
+
+PILOT_SELECTION_SQL = """
+WITH checking AS (SELECT account_ref, close_date FROM accounts WHERE contains(type, 'checking')),
+candidates AS (
+  SELECT account_ref FROM checking WHERE close_date IS NULL
+    AND account_ref IN (SELECT account_ref FROM transactions WHERE is_swipe
+                        AND transaction_date >= DATE '2024-12-02' AND transaction_date < DATE '2025-01-01')
+    AND account_ref IN (SELECT account_ref FROM authorizations WHERE response_code = 'insufficient_funds'
+                        AND created_ts >= TIMESTAMP '2024-12-02' AND created_ts < TIMESTAMP '2025-01-01')),
+owners AS (SELECT DISTINCT account_ref, user_ref FROM user_accounts WHERE account_ref IN (SELECT account_ref FROM checking)),
+bad AS (SELECT user_ref FROM users WHERE is_fraudster OR is_frozen),
+tainted AS (SELECT DISTINCT user_ref FROM owners WHERE account_ref IN (SELECT account_ref FROM owners WHERE user_ref IN (SELECT user_ref FROM bad))),
+excluded AS (SELECT DISTINCT account_ref FROM owners WHERE user_ref IN (SELECT user_ref FROM tainted)),
+sample AS (
+  SELECT account_ref FROM candidates WHERE account_ref NOT IN (SELECT account_ref FROM excluded)
+  ORDER BY md5('1:' || account_ref), account_ref LIMIT 10000),
+pairs AS (SELECT DISTINCT account_ref, user_ref FROM user_accounts),
+o1 AS (SELECT DISTINCT user_ref FROM pairs WHERE account_ref IN (SELECT account_ref FROM sample)),
+a1 AS (SELECT DISTINCT account_ref FROM pairs WHERE user_ref IN (SELECT user_ref FROM o1)),
+o2 AS (SELECT DISTINCT user_ref FROM pairs WHERE account_ref IN (SELECT account_ref FROM a1)),
+widened AS (
+  SELECT DISTINCT account_ref FROM pairs WHERE user_ref IN (SELECT user_ref FROM o2)
+    AND account_ref IN (SELECT account_ref FROM checking WHERE close_date IS NULL))
+SELECT account_ref, user_ref FROM pairs WHERE account_ref IN (SELECT account_ref FROM widened)
+"""
