@@ -50,7 +50,7 @@ def year_start(c) -> Column:
 
 
 def months_crossed(start, end) -> Column:
-    """Calendar-month boundaries crossed from ``start`` to ``end`` (X8).
+    """Calendar-month boundaries crossed from ``start`` to ``end``.
 
     Jan 31 to Feb 1 is 1, unlike ``months_between``.
     """
@@ -107,6 +107,6 @@ def is_true(c) -> Column:
 
 
 def strip_prefix(c, prefix: str) -> Column:
-    """Remove an exact leading text, never a set of characters (Q7)."""
+    """Remove an exact leading text, never a set of characters."""
     c = col_(c)
     return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)

@@ -20,7 +20,7 @@ SENTINEL_TS = dt.datetime(2000, 1, 1)
 
 
 def changelog_intervals(group_log: DataFrame) -> DataFrame:
-    """Validity intervals from an insert/delete change log (C1).
+    """Validity intervals from an insert/delete change log.
 
     Backfill rows are dropped; the sentinel commit time is replaced by the
     fallback time (rows without any time drop). Rows of a (user, group) are
@@ -47,7 +47,7 @@ def changelog_intervals(group_log: DataFrame) -> DataFrame:
 
 
 def end_of_day_membership(intervals: DataFrame, days: DataFrame, as_of="2025-01-01") -> DataFrame:
-    """Per (user_ref, date) of ``days``: is the user in any group at day end (C2)?
+    """Per (user_ref, date) of ``days``: is the user in any group at day end?
 
     For each group, the interval that counts is the last one starting before
     the day ends, an open interval winning a tie; the group counts when that
@@ -81,7 +81,7 @@ def end_of_day_membership(intervals: DataFrame, days: DataFrame, as_of="2025-01-
 
 
 def day_n_values(customer_days: DataFrame, users: DataFrame, horizons=(7, 14, 30, 45, 60, 90)) -> DataFrame:
-    """Balance, swipes and deposits exactly N days after enrollment (C3).
+    """Balance, swipes and deposits exactly N days after enrollment.
 
     One join of the snapshots with the enrollment dates keeps only rows at one
     of the horizons. Columns: user_ref, n, balance_eod, swipe_count,
@@ -113,7 +113,7 @@ def milestone_dates() -> dict[str, Column]:
 
 def converted_within(users: DataFrame, anchor: str = "created_date", horizons=(7, 14, 30)) -> DataFrame:
     """Whether each user reached each milestone ever, in the anchor month, on
-    day 0, or by day N (C4). "By day N" has no lower bound (Q9); a null
+    day 0, or by day N. "By day N" has no lower bound; a null
     milestone is false everywhere. One row per user and milestone.
     """
     long = users.select(
@@ -134,7 +134,7 @@ def converted_within(users: DataFrame, anchor: str = "created_date", horizons=(7
 
 
 def days_to_milestone(users: DataFrame) -> DataFrame:
-    """Days from account opening to first card activation and first deposit (C11).
+    """Days from account opening to first card activation and first deposit.
 
     Negative values are kept; a missing milestone gives NULL.
     """
@@ -152,7 +152,7 @@ BANDS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90))
 def age_band_activity(
     customer_days: DataFrame, users: DataFrame, intervals: DataFrame, as_of="2025-01-01", min_balance: float = 100
 ) -> DataFrame:
-    """Whether each enrolled user was active in each age band (C5).
+    """Whether each enrolled user was active in each age band.
 
     Active: not in a risk group at the end of the band's last day, and a mean
     balance of at least ``min_balance``, or any transaction, or any loan in
@@ -194,7 +194,7 @@ def age_band_activity(
 
 
 def first_month_snapshot(customer_days: DataFrame, users: DataFrame, intervals: DataFrame | None = None, as_of="2025-01-01") -> DataFrame:
-    """Each user's state at the end of the enrollment month (C6).
+    """Each user's state at the end of the enrollment month.
 
     The snapshot date is the last day of the enrollment month, or the day
     before ``as_of`` while that month is still running. One pass: the

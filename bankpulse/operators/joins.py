@@ -9,7 +9,7 @@ from bankpulse.functions.columns import as_date, as_ts
 
 
 def calendar_spine(spark: SparkSession, start, end, grain: str = "day", name: str = "date") -> DataFrame:
-    """Every day, hour or month from start to end inclusive (S11).
+    """Every day, hour or month from start to end inclusive.
 
     A spine over a fixed date range is bounded by the calendar, not by the
     data, so a single generating row is fine.
@@ -29,7 +29,7 @@ def spine_between(df: DataFrame, start: Column, end: Column, name: str, step: st
 
 
 def linked_accounts(bridge: DataFrame, seed_accounts: DataFrame, hops: int = 2) -> DataFrame:
-    """Walk account -> owners -> their accounts, ``hops`` times (J14).
+    """Walk account -> owners -> their accounts, ``hops`` times.
 
     ``bridge`` has (account_ref, user_ref); ``seed_accounts`` has account_ref.
     Each step is a semi join on distinct keys, so a household never fans out

@@ -9,7 +9,7 @@ from bankpulse.operators.quantiles import exact_quantiles
 
 
 def describe(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per group (A12).
+    """Count, mean, sample deviation, min, exact quartiles and max per group.
 
     Quartiles interpolate linearly and come from the distributed exact
     quantile operator, so a group larger than one task's memory is fine.
@@ -31,7 +31,7 @@ def describe(df: DataFrame, by: list[str], value: str) -> DataFrame:
 
 
 def histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
-    """Equal-width histogram between the minimum and maximum (A15).
+    """Equal-width histogram between the minimum and maximum.
 
     The last bin is closed so the maximum falls in it; empty bins appear with
     0; when all values are equal there is one bin holding all of them.

@@ -52,7 +52,7 @@ def coefficient_rows(model, xs: list[str], names: list[str] | None = None, inter
 
 
 def ols_table(df: DataFrame, y: str, xs: list[str], names: list[str] | None = None) -> DataFrame:
-    """Multiple regression with intercept (T4): one row per term, r2 repeated."""
+    """Multiple regression with intercept: one row per term, r2 repeated."""
     spark = df.sparkSession
     model, _ = fit_ols(df, y, xs)
     r2 = float(model.summary.r2)
@@ -76,7 +76,7 @@ def dummy_code(df: DataFrame, factor: str, levels: list[str], prefix: str | None
 def ols_summary(
     df: DataFrame, y: str, xs: list[str], order_keys: list[str], panel_key: str | None = None
 ) -> DataFrame:
-    """Full regression summary (T6): one row per term with model statistics.
+    """Full regression summary: one row per term with model statistics.
 
     Per term: estimate, std_error, t, p_value, 95% interval. Repeated on each
     row: n, r2, adj_r2, F and its p-value, log-likelihood, AIC, BIC, residual
@@ -94,9 +94,15 @@ def ols_summary(
     n = int(s.numInstances)
     k = len(xs)
     resid = model.transform(data).withColumn("e", F.col("label") - F.col("prediction"))
-    w = Window.partitionBy(panel_key).orderBy(*order_keys) if panel_key else Window.orderBy(*order_keys)
+    # Durbin-Watson needs consecutive residuals of one entity; without a panel
+    # key it is left out rather than ordering every observation in one task.
+    if panel_key:
+        w = Window.partitionBy(panel_key).orderBy(*order_keys)
+        resid = resid.withColumn("de", F.col("e") - F.lag("e").over(w))
+    else:
+        resid = resid.withColumn("de", F.lit(None).cast("double"))
     diag = (
-        resid.withColumn("de", F.col("e") - F.lag("e").over(w))
+        resid
         .agg(
             F.sum(F.col("e") * F.col("e")).alias("sse"),
             F.sum(F.col("de") * F.col("de")).alias("sdd"),

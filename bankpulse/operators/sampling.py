@@ -1,4 +1,4 @@
-"""Reproducible exact-size sampling (L4, L5).
+"""Reproducible exact-size sampling.
 
 Rows are ordered by ``md5(seed:key)`` then key, which is equal in every engine
 and independent of partitioning. Small samples use a top-k (each task keeps n
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bankpulse.functions.columns import seeded_hash
 
 # Above this many rows a sample is taken by global rank instead of top-k.
-TOP_K_LIMIT = 100_000
+TOP_K_LIMIT = 1_000
 # Hex digits of the hash used as rank bucket: 16^4 = 65,536 buckets, a
 # bounded table that is safe to broadcast.
 BUCKET_DIGITS = 4
@@ -50,7 +50,7 @@ def sample_exact(df: DataFrame, key: str, n: int, seed) -> DataFrame:
 def assign_arms(
     df: DataFrame, key: str, seed, test: int, control: int, arm_col: str = "arm"
 ) -> DataFrame:
-    """Disjoint 'test' and 'control' groups of exact size plus the 'rest' (L5).
+    """Disjoint 'test' and 'control' groups of exact size plus the 'rest'.
 
     The first ``test`` rows in seeded order are test, the next ``control`` are
     control. Raises when there are too few rows for both groups.

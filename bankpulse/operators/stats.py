@@ -49,7 +49,7 @@ def yates_chi2(a_true, a_false, b_true, b_false) -> Column:
 def ttest_two_groups(
     df: DataFrame, group_col: str, a, b, metrics: list[str], name: str = "metric"
 ) -> DataFrame:
-    """Two-sided pooled-variance t-test of each metric between groups a and b (T1).
+    """Two-sided pooled-variance t-test of each metric between groups a and b.
 
     Nulls are omitted per metric. Columns: metric, n_a, n_b, mean_a, mean_b, t,
     df, p_value.
@@ -85,7 +85,7 @@ def ttest_two_groups(
 def chi_square_two_groups(
     df: DataFrame, group_col: str, a, b, flags: list[str], name: str = "flag"
 ) -> DataFrame:
-    """Yates-corrected 2x2 chi-square of each boolean flag between groups (T2).
+    """Yates-corrected 2x2 chi-square of each boolean flag between groups.
 
     Rows with a null flag are omitted for that flag. Columns: flag, a_true,
     a_false, b_true, b_false, chi2, p_value.
@@ -115,7 +115,7 @@ def chi_square_two_groups(
 
 
 def ols_through_origin(df: DataFrame, y: str, x: str) -> DataFrame:
-    """One-predictor least squares without intercept (T3), from one aggregation.
+    """One-predictor least squares without intercept, from one aggregation.
 
     slope = Sxy / Sxx; SSE = Syy - slope * Sxy; r2 is uncentered
     (1 - SSE / Syy); se = sqrt(SSE / (n - 1) / Sxx); p is two-sided on n - 1 df.

@@ -20,34 +20,34 @@ def _spec(partition, order):
 
 
 def rolling_sum(col, partition, order, n: int) -> Column:
-    """Sum over the current row and the n - 1 rows before it (W7)."""
+    """Sum over the current row and the n - 1 rows before it."""
     return F.sum(col).over(_spec(partition, order).rowsBetween(1 - n, 0))
 
 
 def running_sum(col, partition, order) -> Column:
-    """Sum from the first row through the current one (W6)."""
+    """Sum from the first row through the current one."""
     return F.sum(col).over(_spec(partition, order).rowsBetween(Window.unboundedPreceding, 0))
 
 
 def prior_max(col, partition, order, n: int) -> Column:
-    """Maximum of the n rows before the current one, current excluded (W9)."""
+    """Maximum of the n rows before the current one, current excluded."""
     return F.max(col).over(_spec(partition, order).rowsBetween(-n, -1))
 
 
 def previous(col, partition, order, default=None) -> Column:
-    """The previous row's value (W4)."""
+    """The previous row's value."""
     return F.lag(col, 1, default).over(_spec(partition, order))
 
 
 def forward_fill(col, partition, order) -> Column:
-    """Last non-null value on or before the current row (W10)."""
+    """Last non-null value on or before the current row."""
     return F.last(col, ignorenulls=True).over(
         _spec(partition, order).rowsBetween(Window.unboundedPreceding, 0)
     )
 
 
 def latest_per_key(df: DataFrame, keys, order_desc: list[Column]) -> DataFrame:
-    """One row per key: the first row under ``order_desc`` (W1).
+    """One row per key: the first row under ``order_desc``.
 
     Callers pass a total order (add a tie-breaker) so the pick is stable.
     Catalyst turns the filter into a per-partition group limit.
@@ -57,7 +57,7 @@ def latest_per_key(df: DataFrame, keys, order_desc: list[Column]) -> DataFrame:
 
 
 def earliest_with_ties(df: DataFrame, keys, ts: str) -> DataFrame:
-    """All rows at each key's earliest time, ties kept (J12).
+    """All rows at each key's earliest time, ties kept.
 
     Uses a grouped minimum and a join back on (keys, ts) instead of a window,
     so a key holding a third of all rows is still split across tasks by the

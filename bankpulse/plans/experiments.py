@@ -56,7 +56,7 @@ def eligible_users(users: DataFrame) -> DataFrame:
 
 
 def draw_arms(users: DataFrame, test_share: float = 0.4, control_share: float = 0.4, seed=7) -> DataFrame:
-    """Disjoint test and control arms of exact size, plus the rest (L5).
+    """Disjoint test and control arms of exact size, plus the rest.
 
     Sizes are shares of the eligible users, rounded down. The order is the
     seeded hash of the user id, so the same seed always gives the same arms.
@@ -76,7 +76,7 @@ def store_arms(arms: DataFrame, table: str, export_dir: str) -> DataFrame:
 
 
 def baseline_metrics(customer_days: DataFrame, ids: DataFrame, as_of=AS_OF, days: int = 90) -> DataFrame:
-    """Per-user baseline over the ``days`` days up to ``as_of`` (P12).
+    """Per-user baseline over the ``days`` days up to ``as_of``.
 
     Columns: user_ref, avg_balance, deposits, swipe_amount, swipes.
     """
@@ -106,7 +106,7 @@ def balance_check(
     metric_min_p: float = 0.2,
     flag_min_p: float = 0.1,
 ) -> DataFrame:
-    """Compare test with control, and with the whole population, before launch (T7).
+    """Compare test with control, and with the whole population, before launch.
 
     Metrics use a pooled t-test (users without a baseline are left out of
     it); the contact flag uses a Yates chi-square. ``passes`` is p above
@@ -171,7 +171,7 @@ def experiment_readout(
     start="2024-07-01",
     end="2024-12-31",
 ) -> DataFrame:
-    """Size, total, mean and p-value per arm and measure (T8).
+    """Size, total, mean and p-value per arm and measure.
 
     deposits and swipes are per-user sums over the window (0 without rows),
     tested with a pooled t-test; contacted (any support case in the window)
@@ -212,7 +212,7 @@ def experiment_readout(
 
 
 def sample_accounts(accounts: DataFrame, n: int = 1000, seed=3) -> DataFrame:
-    """n accounts without replacement, reproducible by seed (L4)."""
+    """n accounts without replacement, reproducible by seed."""
     return sample_exact(accounts, "account_ref", n, seed).select("account_ref", "type")
 
 
@@ -231,13 +231,13 @@ def user_sums(customer_days: DataFrame, start="2024-01-01", end="2024-12-31") ->
 
 
 def marketing_ttest(customer_days: DataFrame, users: DataFrame) -> DataFrame:
-    """Paid against non-paid users on 2024 deposits and swipes (T1)."""
+    """Paid against non-paid users on 2024 deposits and swipes."""
     rows = user_sums(customer_days).join(users.select("user_ref", "first_marketing_type"), "user_ref")
     return ttest_two_groups(rows, "first_marketing_type", "paid", "non-paid", ["deposit_amount", "swipe_count"])
 
 
 def marketing_chi_square(users: DataFrame) -> DataFrame:
-    """Paid against non-paid users on product and risk flags (T2)."""
+    """Paid against non-paid users on product and risk flags."""
     return chi_square_two_groups(
         users, "first_marketing_type", "paid", "non-paid", ["has_protected_account", "has_loan_accounts", "is_fraudster"]
     )
@@ -258,12 +258,12 @@ def user_month_panel(customer_days: DataFrame, start="2024-01-01", end="2024-12-
 
 
 def deposits_model(customer_days: DataFrame) -> DataFrame:
-    """Monthly deposits on mean balance and swipes, with intercept (T4)."""
+    """Monthly deposits on mean balance and swipes, with intercept."""
     return regression.ols_table(user_month_panel(customer_days), "deposits", ["balance", "swipes"])
 
 
 def deposits_by_channel_model(customer_days: DataFrame, users: DataFrame) -> DataFrame:
-    """Monthly deposits on balance with dummy-coded first channel (T5).
+    """Monthly deposits on balance with dummy-coded first channel.
 
     The first channel in sorted order is the base level; each other level is
     a term named after the channel.
@@ -278,14 +278,14 @@ def deposits_by_channel_model(customer_days: DataFrame, users: DataFrame) -> Dat
 
 
 def deposits_model_summary(customer_days: DataFrame) -> DataFrame:
-    """Full summary of the deposits model (T6)."""
+    """Full summary of the deposits model."""
     return regression.ols_summary(
         user_month_panel(customer_days), "deposits", ["balance", "swipes"], ["month"], panel_key="user_ref"
     )
 
 
 def swipes_on_deposits(account_days: DataFrame) -> DataFrame:
-    """Per-account swipes on deposits through the origin (T3)."""
+    """Per-account swipes on deposits through the origin."""
     per_account = account_days.groupBy("account_ref").agg(
         F.sum(F.coalesce(F.col("deposit_amount"), F.lit(0)).cast("double")).alias("x"),
         F.sum(F.coalesce(F.col("swipe_count"), F.lit(0)).cast("double")).alias("y"),
@@ -294,7 +294,7 @@ def swipes_on_deposits(account_days: DataFrame) -> DataFrame:
 
 
 def feature_revenue_model(customer_days: DataFrame, start="2024-01-01", end="2024-12-31") -> DataFrame:
-    """Revenue models without intercept (K17, Q14).
+    """Revenue models without intercept.
 
     Per user over the year: interest = 12 months of interest on the mean
     balance, swipe revenue from swipe counts and volume, goals = the most
@@ -347,7 +347,7 @@ def experiment_contacts(
     end="2024-06-30",
     end_inclusive: bool = True,
 ) -> DataFrame:
-    """Support contacts per experiment user by channel and new-card topic (P10).
+    """Support contacts per experiment user by channel and new-card topic.
 
     Every arm user owning an open account gets a row, zeros included.
     Calls and chats count distinct case numbers, messages distinct case ids.
@@ -395,7 +395,7 @@ def experiment_contacts_by_platform(
     start="2024-01-01",
     end="2024-06-30",
 ) -> DataFrame:
-    """P10 with an exclusive end, without users seen on one platform since a date (P11)."""
+    """Experiment contacts with an exclusive end, without users seen on one platform since a date."""
     seen = client_events.filter(
         (F.col("client") == platform) & (F.col("event_date") >= as_date(since)) & F.col("user_ref").isNotNull()
     ).select("user_ref")
@@ -407,7 +407,7 @@ def contact_touches(
     users: DataFrame, customer_days: DataFrame, support_cases: DataFrame, as_of=AS_OF, days: int = 30,
     excluded_topic: str = "wallet verification",
 ) -> DataFrame:
-    """Calls plus chat messages per user in the last ``days`` days (P13).
+    """Calls plus chat messages per user in the last ``days`` days.
 
     Population: users not flagged as fraud with a snapshot in the window.
     Calls are phone cases over 30 seconds without the excluded topic.
@@ -454,10 +454,10 @@ def contact_touches(
 
 
 def contact_flags(users: DataFrame, support_cases: DataFrame, as_of=AS_OF, days: int = 120, prefix: str = "ext_") -> DataFrame:
-    """Customer-started chats and phone cases per user, with 0/1 flags (P14).
+    """Customer-started chats and phone cases per user, with 0/1 flags.
 
     A case without a user id takes the prefixed id with the exact prefix
-    removed (Q7). Every user has a row. Columns: user_ref, chats,
+    removed. Every user has a row. Columns: user_ref, chats,
     phone_cases, chat_flag, phone_flag.
     """
     end_ts = as_ts(as_of)
@@ -484,7 +484,7 @@ def contact_flags(users: DataFrame, support_cases: DataFrame, as_of=AS_OF, days:
 
 
 def first_exposure(client_events: DataFrame) -> DataFrame:
-    """Each user's earliest exposure per experiment, ties kept (J12).
+    """Each user's earliest exposure per experiment, ties kept.
 
     Repeated deliveries of one event count once. Columns: user_ref,
     experiment_id, variation_id, event_ts, event_ref.
@@ -517,12 +517,12 @@ def landing_page_test(
     max_swipes: int = 50,
     variants=(1, 2),
 ) -> DataFrame:
-    """Day-14 outcomes of paid-channel users by first-seen variant (P15).
+    """Day-14 outcomes of paid-channel users by first-seen variant.
 
     The first exposure must precede account opening. Users without a day-14
     snapshot, or with ``max_swipes`` or more swipes on it, drop. The first
     deposit is the earliest deposit above 1 by day 14 (ties: smallest
-    transaction id, Q6). Means are t-tested and rates chi-square tested
+    transaction id). Means are t-tested and rates chi-square tested
     between the two variants. Output is long: variation_id, measure, users,
     value, p_value.
     """

@@ -27,7 +27,7 @@ def dispute_reorder_funnel(
     dispute_reason: str = "unrecognized_transaction",
     step_groups=("dispute", "card"),
 ) -> DataFrame:
-    """Identities reaching each dispute and card-reorder step after launch (P6).
+    """Identities reaching each dispute and card-reorder step after launch.
 
     The population raised an unrecognized-transaction dispute on or after
     launch (by description, or by the payload's ``reason`` field compared by
@@ -75,7 +75,7 @@ OFFER_RULES = [
 
 
 def offer_rules(spark: SparkSession, rules=OFFER_RULES) -> DataFrame:
-    """The offer terms as a typed table (S12); small and fixed, so broadcast."""
+    """The offer terms as a typed table; small and fixed, so broadcast."""
     rows = [
         (
             dt.date.fromisoformat(m), float(b), float(p), dt.date.fromisoformat(f),
@@ -114,7 +114,7 @@ def incentive_offer_funnel(
     type_pattern: str = "%checking",
     payout_code: str = "OFFER_PAYOUT",
 ) -> DataFrame:
-    """Fund-and-hold offer funnel by offer month and account type (P7, Q5 fixed).
+    """Fund-and-hold offer funnel by offer month and account type.
 
     Stages per account opened in an offer month with a matching type:
     funded_predeadline (last balance up to the funding deadline, or
@@ -217,7 +217,7 @@ def badge_conversion(
     milestone_days: int = 30,
     as_of=AS_OF,
 ) -> DataFrame:
-    """Milestone completion by arm at day X after experiment entry (P8, Q1 fixed).
+    """Milestone completion by arm at day X after experiment entry.
 
     Entry is a user's first exposure to the experiment; the arm is its
     variation. Users who had deposited before entry are left out, and a user

@@ -34,7 +34,7 @@ def income_flags(transactions: DataFrame) -> DataFrame:
 def income_transitions(
     transactions: DataFrame, customer_days: DataFrame, start="2023-07-01", end="2024-12-01"
 ) -> DataFrame:
-    """Monthly counts of income states and moves from the previous month (P18).
+    """Monthly counts of income states and moves from the previous month.
 
     The panel is every (user, month) with a daily snapshot; its flags come from
     that month's transactions. The previous month is the same user's calendar
@@ -119,7 +119,7 @@ def product_flags() -> dict[str, Column]:
 def recipient_product_profile(
     transactions: DataFrame, customer_days: DataFrame, start="2024-01-01", end="2024-06-30", on_date="2024-06-30"
 ) -> DataFrame:
-    """Adoption rate of each product flag among benefit recipients on a date (P21).
+    """Adoption rate of each product flag among benefit recipients on a date.
 
     Columns: flag, recipients (rows with a non-null flag), percent.
     """
@@ -148,7 +148,7 @@ def recipient_product_profile(
 def regional_benefit_rate(
     transactions: DataFrame, users: DataFrame, start="2024-01-01", end="2024-06-30"
 ) -> DataFrame:
-    """Benefit recipients over users with any income, by state (P22, Q2 fixed).
+    """Benefit recipients over users with any income, by state.
 
     Both kinds of income are limited to the window and to users enrolled
     before its start. A null state is its own row.
@@ -168,7 +168,7 @@ def regional_benefit_rate(
 
 
 def savings_rate(customer_days: DataFrame) -> DataFrame:
-    """Median share of credits kept per user, by month, over two-month spans (P29).
+    """Median share of credits kept per user, by month, over two-month spans.
 
     Each user-month adds the previous calendar month's sums; a month with no
     predecessor drops. rate = 100 * (credits - debits) / credits, NULL at zero

@@ -141,7 +141,7 @@ def balance_by_cohort(customer_days: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def cohort_latest_point(curve: DataFrame, key: str = "cohort", age: str = "months_enrolled", value: str = "adb") -> DataFrame:
-    """Each cohort's value at its greatest observed age (C9)."""
+    """Each cohort's value at its greatest observed age."""
     return curve.groupBy(key).agg(
         F.max(age).alias(age), F.max_by(value, age).alias(value)
     )
@@ -294,7 +294,7 @@ def _revenue_with_tenure(customer_days: DataFrame, users: DataFrame, as_of) -> D
 
 
 def target_revenue_rate(customer_days: DataFrame, users: DataFrame, as_of=AS_OF, max_tenure: int = 29) -> DataFrame:
-    """Percent of user-months on target revenue by cohort year and tenure (P28).
+    """Percent of user-months on target revenue by cohort year and tenure.
 
     Columns: cohort_year, tenure, users, percent.
     """
@@ -362,7 +362,7 @@ def profitability_status(customer_days: DataFrame, client_events: DataFrame) ->
 
 
 def cohort_transaction_rate(users: DataFrame, customer_days: DataFrame, transactions: DataFrame, as_of=AS_OF, max_age: int = 11) -> DataFrame:
-    """Percent of a yearly cohort with a settled transaction in each month (P27).
+    """Percent of a yearly cohort with a settled transaction in each month.
 
     Columns: cohort_year, age, users, percent.
     """

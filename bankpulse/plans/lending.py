@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankpulse.functions.columns import as_date, month_start, pct
+from bankpulse.functions.columns import as_date, is_true, month_start, pct
 from bankpulse.operators.stats import pooled_t, yates_chi2
 from bankpulse.operators.windows import forward_fill, previous, rolling_sum, running_sum
 from bankpulse.functions.pvalues import chi2_pvalue, t_pvalue
@@ -25,7 +25,7 @@ SPAN_END = "2024-12-31"
 def loan_ledger(accounts: DataFrame, transactions: DataFrame, excluded_campaign: str = "staff_pilot") -> DataFrame:
     """Ledger entries of each loan: principal at opening, then payments.
 
-    Postings identical in account, time and amount are one entry (Q4).
+    Postings identical in account, time and amount are one entry.
     Columns: account_ref, campaign_name, entry_date, amount.
     """
     loans = accounts.filter(
@@ -46,7 +46,7 @@ def loan_ledger(accounts: DataFrame, transactions: DataFrame, excluded_campaign:
 
 
 def loan_daily_balance(accounts: DataFrame, transactions: DataFrame, end=SPAN_END) -> DataFrame:
-    """Outstanding balance per campaign and day (P1).
+    """Outstanding balance per campaign and day.
 
     Entries are totalled per campaign and day first, so the running sum runs
     over a campaign-by-calendar table, not over postings. Every date from the
@@ -101,7 +101,7 @@ def overdraft_eligibility(
     min_swipes: int = 1,
     report_days: int = 90,
 ) -> DataFrame:
-    """Daily eligible checking accounts and those that just lost eligibility (P2).
+    """Daily eligible checking accounts and those that just lost eligibility.
 
     An account is eligible on a snapshot when its last ``window`` snapshots
     (rows, not days) hold deposits of at least ``min_deposit`` and at least
@@ -125,7 +125,7 @@ def overdraft_eligibility(
 
 
 def balance_forward_fill(account_days: DataFrame) -> DataFrame:
-    """Every calendar date of each account, balance carried forward (W10).
+    """Every calendar date of each account, balance carried forward.
 
     One window over the account's snapshots gives each row the last known
     balance and the next snapshot date; the row then expands to the days up
@@ -155,7 +155,7 @@ def balance_state(c) -> F.Column:
 
 
 def state_transitions(account_days: DataFrame) -> DataFrame:
-    """Accounts moving between balance states from one snapshot to the next (C7).
+    """Accounts moving between balance states from one snapshot to the next.
 
     Columns: date, from_state, to_state, accounts (from = to included; the
     first snapshot of an account has no transition).
@@ -200,22 +200,32 @@ def offer_accounts(accounts: DataFrame, transactions: DataFrame, account_days: D
 
 
 def day_n_balances(offers: DataFrame, account_days: DataFrame, day: int, maintained_at: float = 10000) -> DataFrame:
-    """Balance ``day`` days after the hold date; a missing row counts as 0."""
+    """Balance ``day`` days after the hold date; a missing row counts as 0
+    (a row with an unknown balance stays unknown)."""
     day_n = account_days.select(
-        "account_ref", F.col("date").alias("day_n_date"), F.col("ledger_balance_eod").alias("raw_n")
+        "account_ref",
+        F.col("date").alias("day_n_date"),
+        F.col("ledger_balance_eod").alias("raw_n"),
+        F.lit(True).alias("has_day_n"),
     ).dropDuplicates(["account_ref", "day_n_date"])
     return (
         offers.withColumn("day_n_date", F.date_add("hold_date", day))
         .join(day_n, ["account_ref", "day_n_date"], "left")
-        .withColumn("has_day_n", F.col("raw_n").isNotNull())
-        .withColumn("balance_n", F.coalesce(F.col("raw_n"), F.lit(0)).cast("double"))
+        .withColumn("has_day_n", is_true("has_day_n"))
+        .withColumn(
+            "balance_n", F.when(F.col("has_day_n"), F.col("raw_n")).otherwise(F.lit(0)).cast("double")
+        )
         .withColumn("maintained", F.col("balance_n") >= maintained_at)
         .withColumn("change", F.col("balance_n") - F.col("hold_balance").cast("double"))
     )
 
 
 def _type_tests(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """p-values comparing individual with shared protected accounts over all months."""
+    """p-values comparing individual with shared protected accounts over all months.
+
+    One aggregation to a single row of moments and cell counts; callers read
+    that row and attach its p-values to the per-month summary.
+    """
     a = F.col("type") == PROTECTED_TYPES[0]
     b = F.col("type") == PROTECTED_TYPES[1]
     aggs = [
@@ -246,7 +256,7 @@ def offer_retention(
     accounts: DataFrame, account_days: DataFrame, transactions: DataFrame, day: int = 60
 ) -> DataFrame:
     """Balance kept ``day`` days after the offer hold date, individual against
-    shared protected accounts (P16).
+    shared protected accounts.
 
     Columns: type, offer_month, accounts, maintained_rate, mean_change,
     p_maintained (Yates chi-square) and p_change (pooled t-test), the tests
@@ -258,9 +268,11 @@ def offer_retention(
         F.avg(F.col("maintained").cast("double")).alias("maintained_rate"),
         F.avg("change").alias("mean_change"),
     )
-    tests = _type_tests(rows, {"change": "change"})
-    return summary.crossJoin(F.broadcast(tests)).select(
-        "type", "offer_month", "accounts", "maintained_rate", "mean_change", "p_maintained", "p_change"
+    tests = _type_tests(rows, {"change": "change"}).first()
+    return summary.select(
+        "type", "offer_month", "accounts", "maintained_rate", "mean_change",
+        F.lit(tests.p_maintained).cast("double").alias("p_maintained"),
+        F.lit(tests.p_change).cast("double").alias("p_change"),
     )
 
 
@@ -272,7 +284,7 @@ def offer_retention_new_customers(
     users: DataFrame,
     day: int = 200,
 ) -> DataFrame:
-    """Offer retention for households newly enrolled at the offer start (P17).
+    """Offer retention for households newly enrolled at the offer start.
 
     Keeps accounts whose owners' earliest enrollment is on or after the offer
     month. pct_change exists only when a day-N row exists, so its mean and
@@ -296,10 +308,10 @@ def offer_retention_new_customers(
         F.avg("change").alias("mean_change"),
         F.avg("pct_change").alias("mean_pct_change"),
     )
-    tests = _type_tests(rows, {"change": "change", "pct": "pct_change"})
-    return summary.crossJoin(F.broadcast(tests)).select(
+    tests = _type_tests(rows, {"change": "change", "pct": "pct_change"}).first()
+    return summary.select(
         "type", "offer_month", "accounts", "maintained_rate", "mean_change", "mean_pct_change",
-        "p_maintained", "p_change", "p_pct",
+        *[F.lit(tests[c]).cast("double").alias(c) for c in ("p_maintained", "p_change", "p_pct")],
     )
 
 
@@ -390,3 +402,35 @@ WITH s AS (
 m AS (SELECT *, lag(to_state) OVER (PARTITION BY account_ref ORDER BY date) AS from_state FROM s)
 SELECT date, from_state, to_state, count(*) AS accounts FROM m WHERE from_state IS NOT NULL GROUP BY 1, 2, 3
 """
+
+_OFFER_ROWS_SQL = """
+WITH payouts AS (SELECT account_ref, min(transaction_date) AS first_payout FROM transactions WHERE tran_code = 'OFFER_PAYOUT' GROUP BY 1),
+offers AS (
+  SELECT a.account_ref, a.type, date_trunc('month', p.first_payout)::DATE AS offer_month,
+         (date_trunc('month', p.first_payout) + INTERVAL 2 MONTH - INTERVAL 1 DAY)::DATE AS hold_date
+  FROM accounts a JOIN payouts p USING (account_ref) WHERE a.type IN ('individual protected', 'shared protected')),
+held AS (
+  SELECT o.*, d.ledger_balance_eod::DOUBLE AS hold_balance FROM offers o
+  JOIN account_days d ON d.account_ref = o.account_ref AND d.date = o.hold_date {extra}),
+rows AS (
+  SELECT h.*, n.account_ref IS NOT NULL AS has_n,
+         CASE WHEN n.account_ref IS NULL THEN 0 ELSE n.ledger_balance_eod::DOUBLE END AS balance_n
+  FROM held h LEFT JOIN account_days n ON n.account_ref = h.account_ref AND n.date = h.hold_date + INTERVAL {day} DAY)
+"""
+
+OFFER_RETENTION_SUMMARY_SQL = _OFFER_ROWS_SQL.format(extra="", day=60) + """
+SELECT type, offer_month, count(*) AS accounts, avg((balance_n >= 10000)::DOUBLE) AS maintained_rate,
+       avg(balance_n - hold_balance) AS mean_change
+FROM rows GROUP BY 1, 2
+"""
+
+OFFER_RETENTION_NEW_CUSTOMERS_SUMMARY_SQL = _OFFER_ROWS_SQL.format(
+    extra="""WHERE (SELECT min(u.first_account_open_date) FROM user_accounts ua JOIN users u USING (user_ref)
+                 WHERE ua.account_ref = o.account_ref) >= o.offer_month""",
+    day=200,
+) + """
+SELECT type, offer_month, count(*) AS accounts, avg((balance_n >= 10000)::DOUBLE) AS maintained_rate,
+       avg(balance_n - hold_balance) AS mean_change,
+       avg(CASE WHEN has_n THEN 100.0 * (balance_n - hold_balance) / nullif(hold_balance, 0) END) AS mean_pct_change
+FROM rows GROUP BY 1, 2
+"""

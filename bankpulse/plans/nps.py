@@ -109,10 +109,10 @@ def cohort_month_scores(nps_scores: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def impute_month(cells: DataFrame, keys: list[str], bad_month, values: list[str]) -> DataFrame:
-    """Replace one bad month's cells with the mean of its neighbours (C10).
+    """Replace one bad month's cells with the mean of its neighbours.
 
     Each bad cell takes, per value, the mean over the same keys' cells in the
-    months just before and after (fractional, Q12). A bad cell with no
+    months just before and after (fractional). A bad cell with no
     neighbour is dropped, since its own values are not trusted.
     """
     bad = as_date(bad_month)

@@ -30,7 +30,7 @@ ALERT_NOW = "2025-01-01T00:00:00"
 def merchant_decline_profile(
     authorizations: DataFrame, cards: DataFrame, since=ALERT_SINCE, min_fails: int = 1000
 ) -> DataFrame:
-    """Merchants with more than ``min_fails`` security-code failures since a date (P4).
+    """Merchants with more than ``min_fails`` security-code failures since a date.
 
     Merchants are grouped by their text exactly as stored. Card status comes
     from ``cards`` by card_id; an unknown card is neither active nor inactive.
@@ -127,7 +127,7 @@ def card_testing_alert(
     report_hours: int = 48,
     min_fails: int = 1000,
 ) -> DataFrame:
-    """Hourly rolling count of newly approved cards at high-failure merchants (P5).
+    """Hourly rolling count of newly approved cards at high-failure merchants.
 
     Merchants come from ``merchant_decline_profile`` with the same ``since``.
     Rows cover the last ``report_hours`` hours before ``now``; rank 1 is the
@@ -157,7 +157,7 @@ def hourly_approvals_spine(authorizations: DataFrame) -> DataFrame:
 
 
 def merchant_top_k(authorizations: DataFrame, k: int = 20) -> DataFrame:
-    """The k merchants with the most approved amount; ties by merchant (L2)."""
+    """The k merchants with the most approved amount; ties by merchant."""
     totals = (
         authorizations.filter((F.col("response_code") == "approved") & F.col("merchant").isNotNull())
         .groupBy("merchant")
@@ -170,7 +170,7 @@ def merchant_top_k(authorizations: DataFrame, k: int = 20) -> DataFrame:
 
 def decline_category_model(authorizations: DataFrame, as_of=AS_OF, category: str = "7995", days: int = 120) -> DataFrame:
     """Regress per-account insufficient-funds declines on purchases in one
-    merchant category over ``days`` days, without intercept (K18).
+    merchant category over ``days`` days, without intercept.
 
     Accounts without declines are left out. Columns: n, slope, se, r2, p_value.
     """
@@ -245,7 +245,7 @@ def pilot_selection(
     seed=1,
     denylist: DataFrame | None = None,
 ) -> DataFrame:
-    """Random overdraft pilot of checking accounts, widened to households (P3).
+    """Random overdraft pilot of checking accounts, widened to households.
 
     Candidates had a swipe and an insufficient-funds decline in the last 30
     days; accounts of risky households are excluded; n are drawn by seeded
@@ -266,7 +266,7 @@ def pilot_selection(
 
 
 def household_accounts(user_accounts: DataFrame, seed_type: str = "shared checking", hops: int = 2) -> DataFrame:
-    """Ownership pairs reached from accounts of one type in ``hops`` walks (J14)."""
+    """Ownership pairs reached from accounts of one type in ``hops`` walks."""
     seed = user_accounts.filter(F.col("type") == seed_type).select("account_ref")
     return linked_accounts(user_accounts, seed, hops).select("account_ref", "user_ref")
 

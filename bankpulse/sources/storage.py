@@ -39,7 +39,7 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 
 def save_table(df: DataFrame, name: str, replace: bool = True) -> DataFrame:
-    """Store a result as a managed table (S7) and return a scan of it.
+    """Store a result as a managed table and return a scan of it.
 
     ``replace=False`` fails when the table exists, like CREATE TABLE AS.
     """
@@ -49,7 +49,7 @@ def save_table(df: DataFrame, name: str, replace: bool = True) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
-    """Write id lists or reports as headered CSV (S8); returns the path."""
+    """Write id lists or reports as headered CSV; returns the path."""
     out = df.select(*columns) if columns else df
     out.write.mode("overwrite").option("header", True).csv(path)
     return path

@@ -30,7 +30,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one table (S1)."""
+    """Scan one table."""
     return spark.read.parquet(table_path(base, name))
 
 
@@ -51,6 +51,6 @@ class Tables:
 
 
 def register_views(spark: SparkSession, base: str, names=BANK_TABLES) -> None:
-    """Expose the tables as temporary views for SQL text (S2, S3)."""
+    """Expose the tables as temporary views for SQL text."""
     for name in names:
         read_table(spark, base, name).createOrReplaceTempView(name)

@@ -25,3 +25,15 @@ CASES = [
 def test_report_matches_reference_sql(spark, data_root, job, sql, tables):
     folder = f"{data_root}/{tables}"
     assert_matches(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.1"])
+def test_offer_retention_summary_matches_reference_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    out = lending.offer_retention_job(spark, folder)
+    assert_matches(out.drop("p_maintained", "p_change"), folder, lending.OFFER_RETENTION_SUMMARY_SQL)
+    assert out.select("p_maintained", "p_change").distinct().count() <= 1
+    new = lending.offer_retention_new_customers_job(spark, folder)
+    assert_matches(
+        new.drop("p_maintained", "p_change", "p_pct"), folder, lending.OFFER_RETENTION_NEW_CUSTOMERS_SUMMARY_SQL
+    )
