@@ -764,3 +764,74 @@ EXPERIMENT_CONTACTS_BY_PLATFORM_SQL = _EXPERIMENT_CONTACTS_SQL.format(
     "AND event_date >= DATE '2024-01-01' AND user_ref IS NOT NULL)",
     window="created_ts::DATE >= DATE '2024-01-01' AND created_ts::DATE < DATE '2024-06-30'",
 )
+
+# The statistics below state every column except the p-value, which needs a
+# t or chi-square distribution function.
+
+STAT_TTEST_STATISTICS_SQL = """
+WITH s AS (
+  SELECT user_ref, sum(deposit_amount)::DOUBLE AS deposit_amount, sum(swipe_count)::DOUBLE AS swipe_count
+  FROM customer_days WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1),
+j AS (SELECT s.*, u.first_marketing_type AS g FROM s JOIN users u USING (user_ref)),
+long AS (
+  SELECT g, 'deposit_amount' AS metric, deposit_amount AS v FROM j
+  UNION ALL SELECT g, 'swipe_count', swipe_count FROM j),
+m AS (
+  SELECT metric, count(v) FILTER (WHERE g = 'paid') AS n_a, count(v) FILTER (WHERE g = 'non-paid') AS n_b,
+         avg(v) FILTER (WHERE g = 'paid') AS mean_a, avg(v) FILTER (WHERE g = 'non-paid') AS mean_b,
+         coalesce(var_samp(v) FILTER (WHERE g = 'paid'), 0) AS va, coalesce(var_samp(v) FILTER (WHERE g = 'non-paid'), 0) AS vb
+  FROM long GROUP BY 1)
+SELECT metric, n_a, n_b, mean_a, mean_b,
+       (mean_a - mean_b) / sqrt(((n_a - 1) * va + (n_b - 1) * vb) / (n_a + n_b - 2) * (1.0 / n_a + 1.0 / n_b)) AS t,
+       n_a + n_b - 2 AS df
+FROM m
+"""
+
+STAT_CHI_SQUARE_STATISTICS_SQL = """
+WITH long AS (
+  SELECT first_marketing_type AS g, 'has_protected_account' AS flag, has_protected_account AS v FROM users
+  UNION ALL SELECT first_marketing_type, 'has_loan_accounts', has_loan_accounts FROM users
+  UNION ALL SELECT first_marketing_type, 'is_fraudster', is_fraudster FROM users),
+c AS (
+  SELECT flag, count(*) FILTER (WHERE g = 'paid' AND v)::DOUBLE AS c_at, count(*) FILTER (WHERE g = 'paid' AND NOT v)::DOUBLE AS c_af,
+         count(*) FILTER (WHERE g = 'non-paid' AND v)::DOUBLE AS c_bt, count(*) FILTER (WHERE g = 'non-paid' AND NOT v)::DOUBLE AS c_bf
+  FROM long GROUP BY 1),
+e AS (SELECT *, c_at + c_af + c_bt + c_bf AS n FROM c)
+SELECT flag, c_at::BIGINT AS a_true, c_af::BIGINT AS a_false, c_bt::BIGINT AS b_true, c_bf::BIGINT AS b_false,
+  CASE WHEN c_at + c_af = 0 OR c_bt + c_bf = 0 OR c_at + c_bt = 0 OR c_af + c_bf = 0 THEN NULL ELSE
+    power(greatest(abs(c_at - (c_at + c_af) * (c_at + c_bt) / n) - 0.5, 0), 2) / ((c_at + c_af) * (c_at + c_bt) / n)
+  + power(greatest(abs(c_af - (c_at + c_af) * (c_af + c_bf) / n) - 0.5, 0), 2) / ((c_at + c_af) * (c_af + c_bf) / n)
+  + power(greatest(abs(c_bt - (c_bt + c_bf) * (c_at + c_bt) / n) - 0.5, 0), 2) / ((c_bt + c_bf) * (c_at + c_bt) / n)
+  + power(greatest(abs(c_bf - (c_bt + c_bf) * (c_af + c_bf) / n) - 0.5, 0), 2) / ((c_bt + c_bf) * (c_af + c_bf) / n) END AS chi2
+FROM e
+"""
+
+_THROUGH_ORIGIN_SQL = """
+WITH obs AS ({observations}),
+s AS (SELECT {model} count(*) AS n, sum(x * y) AS sxy, sum(x * x) AS sxx, sum(y * y) AS syy FROM obs {group})
+SELECT {model} n, sxy / sxx AS slope, sqrt(greatest(syy - sxy / sxx * sxy, 0) / (n - 1) / sxx) AS se,
+       1 - greatest(syy - sxy / sxx * sxy, 0) / syy AS r2
+FROM s
+"""
+
+STAT_OLS_ORIGIN_FIT_SQL = _THROUGH_ORIGIN_SQL.format(
+    observations="SELECT sum(coalesce(deposit_amount, 0))::DOUBLE AS x, sum(coalesce(swipe_count, 0))::DOUBLE AS y "
+    "FROM account_days GROUP BY account_ref",
+    model="",
+    group="",
+)
+
+FEATURE_REVENUE_MODEL_FIT_SQL = _THROUGH_ORIGIN_SQL.format(
+    observations="""
+  WITH u AS (
+    SELECT avg(balance_eod::DOUBLE) * 0.0264 / 12 * 12 AS interest,
+           0.22 * sum(swipe_count) + 0.0005 * sum(swipe_amount::DOUBLE) AS swipe_rev,
+           max(num_expense_goals + num_standard_goals)::DOUBLE AS goals
+    FROM customer_days WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY user_ref)
+  SELECT 'swipe_on_interest' AS model, interest AS x, swipe_rev AS y FROM u WHERE interest IS NOT NULL AND swipe_rev IS NOT NULL
+  UNION ALL
+  SELECT 'log_revenue_on_goals', goals, ln(interest + swipe_rev) FROM u
+  WHERE interest + swipe_rev > 0 AND goals IS NOT NULL""",
+    model="model,",
+    group="GROUP BY model",
+)

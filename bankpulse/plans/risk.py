@@ -388,3 +388,17 @@ widened AS (
     AND account_ref IN (SELECT account_ref FROM checking WHERE close_date IS NULL))
 SELECT account_ref, user_ref FROM pairs WHERE account_ref IN (SELECT account_ref FROM widened)
 """
+
+# Every column of the decline model except the p-value.
+DECLINE_CATEGORY_MODEL_FIT_SQL = """
+WITH obs AS (
+  SELECT count(*) FILTER (WHERE merchant_category = '7995')::DOUBLE AS x,
+         count(*) FILTER (WHERE response_code = 'insufficient_funds')::DOUBLE AS y
+  FROM authorizations
+  WHERE account_ref IS NOT NULL AND created_ts >= TIMESTAMP '2025-01-01' - INTERVAL 120 DAY AND created_ts < TIMESTAMP '2025-01-01'
+  GROUP BY account_ref HAVING y > 0),
+s AS (SELECT count(*) AS n, sum(x * y) AS sxy, sum(x * x) AS sxx, sum(y * y) AS syy FROM obs)
+SELECT n, sxy / sxx AS slope, sqrt(greatest(syy - sxy / sxx * sxy, 0) / (n - 1) / sxx) AS se,
+       1 - greatest(syy - sxy / sxx * sxy, 0) / syy AS r2
+FROM s
+"""

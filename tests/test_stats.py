@@ -110,3 +110,25 @@ def test_ols_summary_columns_agree_with_coefficients(spark, sf_small):
         assert summary[term].estimate == pytest.approx(r.estimate, rel=1e-9)
         assert summary[term].ci_low < r.estimate < summary[term].ci_high
         assert not math.isnan(summary[term].aic)
+
+
+FIT_CASES = [
+    ("stat_ttest_job", "experiments", "STAT_TTEST_STATISTICS_SQL"),
+    ("stat_chi_square_job", "experiments", "STAT_CHI_SQUARE_STATISTICS_SQL"),
+    ("stat_ols_origin_job", "experiments", "STAT_OLS_ORIGIN_FIT_SQL"),
+    ("feature_revenue_model_job", "experiments", "FEATURE_REVENUE_MODEL_FIT_SQL"),
+    ("decline_category_model_job", "risk", "DECLINE_CATEGORY_MODEL_FIT_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,module,sql", FIT_CASES, ids=[c[0] for c in FIT_CASES])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_statistics_match_reference_sql(spark, data_root, job, module, sql, tables):
+    from bankpulse.plans import risk
+    from tests.oracle import assert_matches
+
+    mod = {"experiments": experiments, "risk": risk}[module]
+    folder = f"{data_root}/{tables}"
+    out = getattr(mod, job)(spark, folder)
+    assert_matches(out.drop("p_value"), folder, getattr(mod, sql), tol=1e-6)
+    assert all(r.p_value is None or 0.0 <= r.p_value <= 1.0 for r in out.collect())
