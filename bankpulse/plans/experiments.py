@@ -38,7 +38,7 @@ from bankpulse.operators.stats import (
     ttest_two_groups,
     yates_chi2,
 )
-from bankpulse.sources.storage import export_csv, job_path, save_table
+from bankpulse.sources.storage import export_csv, job_path, save_table, shared_dir
 from bankpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -67,6 +67,13 @@ def draw_arms(users: DataFrame, test_share: float = 0.4, control_share: float =
     return assign_arms(eligible, "user_ref", seed, test, control).select("user_ref", "arm")
 
 
+def drawn_arms(users: DataFrame, **kwargs) -> DataFrame:
+    """``draw_arms`` materialized once in the shared checkpoint folder, for jobs
+    that read the assignment several times (baselines, contacts, tests)."""
+    shared_dir(users.sparkSession)
+    return draw_arms(users, **kwargs).checkpoint(eager=True)
+
+
 def store_arms(arms: DataFrame, table: str, export_dir: str) -> DataFrame:
     """Store the assignment as a table and export each arm's ids as CSV."""
     stored = save_table(arms, table)
@@ -134,7 +141,10 @@ def balance_check(
     # combination of all arms. The contact flag's 2x2 table comes from the
     # same moments (n and mean of a 0/1 value give the true count).
     measures = BASELINE_MEASURES + ["had_contact"]
-    moments = group_moments(per_user, "arm", measures, "measure").cache()
+    # The moments table is a handful of rows read by four tests; a checkpoint
+    # in the shared folder stops each test from re-deriving the arms.
+    shared_dir(per_user.sparkSession)
+    moments = group_moments(per_user, "arm", measures, "measure").checkpoint(eager=True)
     test = moments.filter(F.col("arm") == "test").drop("arm")
     control = moments.filter(F.col("arm") == "control").drop("arm")
     population = combine_moments(moments, ["measure"])
@@ -598,14 +608,14 @@ def baseline_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    arms = draw_arms(t.users)
+    arms = drawn_arms(t.users)
     baseline = baseline_metrics(t.customer_days, arms)
     return balance_check(arms, baseline, t.support_cases)
 
 
 def experiment_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return experiment_readout(draw_arms(t.users), t.customer_days, t.support_cases)
+    return experiment_readout(drawn_arms(t.users), t.customer_days, t.support_cases)
 
 
 def stat_ttest_job(spark: SparkSession, data_dir: str) -> DataFrame:
