@@ -650,3 +650,43 @@ t AS (
 SELECT cohort_year, age, count(*) AS users, 100.0 * count(*) FILTER (WHERE active) / count(*) AS percent
 FROM t WHERE age BETWEEN 0 AND 11 GROUP BY 1, 2
 """
+
+_REVENUE_TENURE_SQL = f"""
+  SELECT u.first_account_open_date AS opened,
+         ((year(r.month) - year(u.first_account_open_date)) * 12 + month(r.month) - month(u.first_account_open_date))::INT AS tenure,
+         r.target
+  FROM ({_USER_MONTH_REVENUE_SQL}) r JOIN users u USING (user_ref) WHERE u.first_account_open_date IS NOT NULL
+"""
+
+PROFITABLE_BY_COHORT_SQL = f"""
+SELECT date_trunc('month', opened)::DATE AS cohort, tenure AS months_enrolled,
+       100.0 * count(*) FILTER (WHERE target) / count(*) AS target_rev_rate
+FROM ({_REVENUE_TENURE_SQL}) t WHERE tenure >= 0 GROUP BY 1, 2
+"""
+
+PROFITABLE_THIRD_MONTH_SQL = f"""
+SELECT year(opened)::INT AS cohort, 100.0 * count(*) FILTER (WHERE target) / count(*) AS target_rev_rate
+FROM ({_REVENUE_TENURE_SQL}) t WHERE tenure = 2 GROUP BY 1
+"""
+
+PROFITABILITY_STATUS_SQL = """
+WITH rev AS (
+  SELECT user_ref, date_trunc('month', date)::DATE AS month, avg(balance_eod::DOUBLE) AS adb,
+         sum(swipe_count)::DOUBLE AS swipes,
+         coalesce(avg(balance_eod::DOUBLE) * 0.0264 / 12 + 0.22 * sum(swipe_count) + 0.0005 * sum(swipe_amount::DOUBLE) >= 5, false) AS target
+  FROM customer_days GROUP BY 1, 2),
+logins AS (
+  SELECT DISTINCT user_ref, date_trunc('month', event_date)::DATE AS month FROM client_events
+  WHERE description = 'Login Succeeded' AND user_ref IS NOT NULL),
+labelled AS (
+  SELECT r.month, r.adb, r.swipes,
+         CASE WHEN r.target THEN 'profitable' WHEN l.user_ref IS NOT NULL THEN 'unprofitable_login'
+              ELSE 'unprofitable_no_login' END AS revenue_funnel
+  FROM rev r LEFT JOIN logins l ON l.user_ref = r.user_ref AND l.month = r.month),
+per_funnel AS (
+  SELECT month, revenue_funnel, count(*) AS users, avg(adb) AS average_balance, avg(swipes) AS swipe_count
+  FROM labelled GROUP BY 1, 2)
+SELECT month, revenue_funnel, 100.0 * users / sum(users) OVER (PARTITION BY month) AS percent_in_funnel,
+       average_balance, swipe_count
+FROM per_funnel
+"""

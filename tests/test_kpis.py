@@ -24,6 +24,9 @@ CASES = [
     (kpis.kpi_ever_deposited_job, kpis.EVER_DEPOSITED_SQL),
     (kpis.cohort_target_revenue_rate_job, kpis.TARGET_REVENUE_RATE_SQL),
     (kpis.cohort_transaction_rate_job, kpis.COHORT_TRANSACTION_RATE_SQL),
+    (kpis.kpi_profitable_by_cohort_job, kpis.PROFITABLE_BY_COHORT_SQL),
+    (kpis.kpi_profitable_third_month_job, kpis.PROFITABLE_THIRD_MONTH_SQL),
+    (kpis.kpi_profitability_status_job, kpis.PROFITABILITY_STATUS_SQL),
 ]
 
 
