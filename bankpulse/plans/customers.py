@@ -159,3 +159,29 @@ SELECT b.user_ref, b.band,
        NOT coalesce(f.flagged, false) AND (coalesce(b.mean_balance >= 100, false) OR coalesce(b.tx > 0, false) OR coalesce(b.loans > 0, false)) AS active
 FROM bands b LEFT JOIN flags f USING (user_ref, band)
 """
+
+FIRST_MONTH_SNAPSHOT_SQL = f"""
+WITH spans AS (SELECT * FROM ({CHANGELOG_INTERVALS_SQL})),
+anchors AS (
+  SELECT user_ref, date_trunc('month', first_account_open_date)::DATE AS cohort,
+         least(last_day(first_account_open_date), (DATE '2025-01-01' - INTERVAL 1 DAY)::DATE) AS snapshot_date
+  FROM users WHERE first_account_open_date IS NOT NULL AND first_account_open_date < DATE '2025-01-01'),
+snap AS (
+  SELECT a.user_ref, a.cohort, a.snapshot_date,
+         max(CASE WHEN cd.date = a.snapshot_date THEN cd.balance_eod END) AS balance_eod,
+         max(CASE WHEN cd.date = a.snapshot_date THEN cd.protected_balance_eod END) AS protected_balance_eod,
+         max(CASE WHEN cd.date = a.snapshot_date THEN cd.num_open_accounts END) AS num_open_accounts,
+         max(CASE WHEN cd.date = a.snapshot_date THEN cd.num_loan_accounts END) AS num_loan_accounts,
+         bool_or(CASE WHEN cd.date = a.snapshot_date THEN cd.has_protected_account END) AS has_protected_account,
+         sum(cd.deposit_amount) AS m0_deposits, sum(cd.swipe_count) AS m0_swipes, sum(cd.swipe_amount) AS m0_swipe_amount
+  FROM customer_days cd JOIN anchors a USING (user_ref)
+  WHERE cd.date BETWEEN a.cohort AND a.snapshot_date GROUP BY 1, 2, 3),
+cand AS (
+  SELECT s.user_ref, sp.valid_to,
+         row_number() OVER (PARTITION BY s.user_ref, sp.group_id ORDER BY sp.valid_from DESC, sp.valid_to DESC NULLS FIRST) AS rn,
+         (s.snapshot_date + INTERVAL 1 DAY)::TIMESTAMP AS day_end
+  FROM snap s JOIN spans sp ON sp.user_ref = s.user_ref AND sp.valid_from <= (s.snapshot_date + INTERVAL 1 DAY)::TIMESTAMP),
+flags AS (
+  SELECT user_ref, bool_or(coalesce(valid_to, TIMESTAMP '2025-01-01') >= day_end) AS flagged FROM cand WHERE rn = 1 GROUP BY 1)
+SELECT s.*, coalesce(f.flagged, false) AS flagged FROM snap s LEFT JOIN flags f USING (user_ref)
+"""

@@ -20,6 +20,7 @@ CASES = [
     (customers.age_histogram_job, customers.AGE_HISTOGRAM_SQL),
     (customers.describe_metrics_job, customers.DESCRIBE_METRICS_SQL),
     (customers.age_band_activity_job, customers.AGE_BAND_ACTIVITY_SQL),
+    (customers.first_month_snapshot_job, customers.FIRST_MONTH_SNAPSHOT_SQL),
 ]
 
 
