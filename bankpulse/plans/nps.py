@@ -222,7 +222,7 @@ tagged AS (
 SELECT grp, month, count(*) AS responses, avg(nps) AS nps FROM tagged GROUP BY 1, 2
 """
 
-BY_COHORT_SQL = """
+_IMPUTED_CELLS_SQL = """
 WITH cells AS (
   SELECT year(u.first_account_open_date)::INT AS cohort_year,
          ((year(r.recorded_ts) - year(u.first_account_open_date)) * 12 + month(r.recorded_ts) - month(u.first_account_open_date))::INT AS tenure,
@@ -238,5 +238,21 @@ fixed AS (
   UNION ALL
   SELECT c.cohort_year, c.tenure, n.score_sum, n.users FROM cells c JOIN neighbours n USING (cohort_year, tenure)
   WHERE c.month = DATE '2024-02-01')
-SELECT cohort_year, tenure, sum(score_sum) / nullif(sum(users), 0) AS nps FROM fixed GROUP BY 1, 2
 """
+
+BY_COHORT_SQL = (
+    _IMPUTED_CELLS_SQL
+    + "SELECT cohort_year, tenure, sum(score_sum) / nullif(sum(users), 0) AS nps FROM fixed GROUP BY 1, 2\n"
+)
+
+COHORT_PIVOT_SQL = (
+    _IMPUTED_CELLS_SQL
+    + """, years AS (
+  SELECT cohort_year, floor(tenure / 12.0)::INT AS tenure_year, sum(score_sum) / nullif(sum(users), 0) AS nps
+  FROM fixed WHERE tenure >= 0 AND tenure < 120 GROUP BY 1, 2)
+SELECT cohort_year, """
+    + ", ".join(f"max(nps) FILTER (WHERE tenure_year = {y}) AS tenure_year_{y}" for y in range(10))
+    + """
+FROM years GROUP BY 1
+"""
+)

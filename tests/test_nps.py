@@ -14,6 +14,7 @@ CASES = [
     (nps.nps_pre_post_job, nps.PRE_POST_SQL),
     (nps.nps_by_contact_window_job, nps.BY_CONTACT_WINDOW_SQL),
     (nps.nps_by_cohort_job, nps.BY_COHORT_SQL),
+    (nps.nps_cohort_pivot_job, nps.COHORT_PIVOT_SQL),
 ]
 
 
