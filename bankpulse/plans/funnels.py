@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, as_ts, identity, is_true
@@ -90,6 +90,10 @@ def offer_rules(spark: SparkSession, rules=OFFER_RULES) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, schema))
 
 
+def _zero_as_null(c) -> Column:
+    return F.nullif(c, F.lit(0))
+
+
 def _balance_flags(accounts_with_rules: DataFrame, account_days: DataFrame, yesterday) -> DataFrame:
     """Per account: last balance by the funding cutoff and whether it dipped
     below the minimum between the funding and hold deadlines."""
@@ -181,14 +185,13 @@ def incentive_offer_funnel(
             (F.col("on_deadline") & is_true("has_child")).alias("opened_protected"),
         )
     )
-    nullif0 = lambda c: F.nullif(c, F.lit(0))
     grouped = rows.groupingSets([["offer_month", "payout"], ["offer_month", "payout", "account_type"]], "offer_month", "payout", "account_type").agg(
         F.count(F.lit(1)).alias("eligible_accounts"),
         F.count_if("funded").alias("funded_predeadline"),
-        nullif0(F.count_if("on_deadline")).alias("funded_on_deadline"),
-        nullif0(F.count_if("maintained")).alias("maintained_balance"),
-        nullif0(F.count_if("paid")).alias("paid_out"),
-        nullif0(F.count_if("opened_protected")).alias("opened_protected"),
+        _zero_as_null(F.count_if("on_deadline")).alias("funded_on_deadline"),
+        _zero_as_null(F.count_if("maintained")).alias("maintained_balance"),
+        _zero_as_null(F.count_if("paid")).alias("paid_out"),
+        _zero_as_null(F.count_if("opened_protected")).alias("opened_protected"),
         F.sum("paid_amount").alias("paid_total"),
     )
     liability = (
@@ -307,3 +310,60 @@ UNION ALL
 SELECT 'self_service_card', count(DISTINCT user_ref) FROM cards
 WHERE is_self_service_reorder AND created_ts >= TIMESTAMP '2024-03-01'
 """
+
+_OFFER_RULES_VALUES = ", ".join(
+    f"(DATE '{m}', {b}.0, {p}.0, DATE '{f}', DATE '{h}')" for m, b, p, f, h, _ in OFFER_RULES
+)
+
+INCENTIVE_OFFER_FUNNEL_SQL = f"""
+WITH rules(offer_month, min_balance, payout, funding_deadline, hold_deadline) AS (VALUES {_OFFER_RULES_VALUES}),
+cohort AS (
+  SELECT a.account_ref, a.type, a.close_date, r.* FROM accounts a
+  JOIN rules r ON date_trunc('month', a.open_ts::DATE) = r.offer_month WHERE a.type ILIKE '%checking'),
+children AS (
+  SELECT c.account_ref, c.parent_account_ref, c.close_date, p.min_balance, p.funding_deadline, p.hold_deadline
+  FROM accounts c JOIN cohort p ON c.parent_account_ref = p.account_ref),
+tracked AS (
+  SELECT DISTINCT ON (account_ref) * FROM (
+    SELECT account_ref, funding_deadline, hold_deadline, min_balance FROM cohort
+    UNION ALL SELECT account_ref, funding_deadline, hold_deadline, min_balance FROM children)),
+flags AS (
+  SELECT d.account_ref,
+         arg_max_null(d.ledger_balance_eod, d.date) FILTER (WHERE d.date <= least(t.funding_deadline, DATE '2024-12-31')) AS pre_balance,
+         bool_or(d.date BETWEEN t.funding_deadline AND t.hold_deadline AND d.date <= DATE '2024-12-31'
+                 AND coalesce(d.ledger_balance_eod < t.min_balance, false)) AS dipped
+  FROM account_days d JOIN tracked t USING (account_ref) GROUP BY 1),
+child_kept AS (
+  SELECT DISTINCT c.parent_account_ref AS account_ref FROM children c LEFT JOIN flags f USING (account_ref)
+  WHERE coalesce(f.pre_balance, 0) >= c.min_balance AND DATE '2024-12-31' >= c.funding_deadline
+    AND NOT coalesce(f.dipped, false) AND (c.close_date IS NULL OR c.close_date > c.hold_deadline)),
+paid AS (
+  SELECT t.account_ref, max(t.amount)::DOUBLE AS paid_amount FROM transactions t JOIN cohort c USING (account_ref)
+  WHERE t.tran_code = 'OFFER_PAYOUT' AND t.amount = c.payout
+    AND t.transaction_ts >= c.hold_deadline::TIMESTAMP AND t.transaction_ts <= (c.hold_deadline + INTERVAL 1 MONTH)::TIMESTAMP
+  GROUP BY 1),
+staged AS (
+  SELECT c.offer_month, c.type AS account_type, c.payout,
+         coalesce(f.pre_balance, 0) >= c.min_balance AS funded,
+         coalesce(f.pre_balance, 0) >= c.min_balance AND DATE '2024-12-31' >= c.funding_deadline AS on_deadline,
+         coalesce(f.pre_balance, 0) >= c.min_balance AND DATE '2024-12-31' >= c.funding_deadline
+           AND NOT coalesce(f.dipped, false) AND (c.close_date IS NULL OR c.close_date > c.hold_deadline) AS maintained,
+         p.paid_amount,
+         c.account_ref IN (SELECT parent_account_ref FROM children) AS has_child
+  FROM cohort c LEFT JOIN flags f USING (account_ref) LEFT JOIN paid p USING (account_ref)
+  WHERE c.account_ref NOT IN (SELECT account_ref FROM child_kept)),
+grouped AS (
+  SELECT offer_month, payout, account_type, count(*) AS eligible_accounts,
+         count(*) FILTER (WHERE funded) AS funded_predeadline,
+         nullif(count(*) FILTER (WHERE on_deadline), 0) AS funded_on_deadline,
+         nullif(count(*) FILTER (WHERE maintained), 0) AS maintained_balance,
+         nullif(count(paid_amount), 0) AS paid_out,
+         nullif(count(*) FILTER (WHERE on_deadline AND has_child), 0) AS opened_protected,
+         sum(paid_amount) AS paid_total
+  FROM staged GROUP BY GROUPING SETS ((offer_month, payout), (offer_month, payout, account_type)))
+SELECT offer_month, coalesce(account_type, 'ALL') AS account_type, eligible_accounts, funded_predeadline,
+       funded_on_deadline, maintained_balance, paid_out, opened_protected,
+       CASE WHEN maintained_balance IS NULL THEN funded_predeadline * payout
+            WHEN paid_out IS NULL THEN maintained_balance * payout ELSE paid_total END AS payout_liability
+FROM grouped
+"""

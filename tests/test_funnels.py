@@ -19,3 +19,9 @@ def test_pilot_selection_matches_reference_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     selection = risk.overdraft_pilot_selection_job(spark, folder, table=f"pilot_{tables.replace('.', '_')}")
     assert_matches(selection, folder, risk.PILOT_SELECTION_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "odd"])
+def test_incentive_offer_funnel_matches_reference_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_matches(funnels.incentive_offer_funnel_job(spark, folder), folder, funnels.INCENTIVE_OFFER_FUNNEL_SQL)
