@@ -367,3 +367,40 @@ SELECT offer_month, coalesce(account_type, 'ALL') AS account_type, eligible_acco
             WHEN paid_out IS NULL THEN maintained_balance * payout ELSE paid_total END AS payout_liability
 FROM grouped
 """
+
+BADGE_CONVERSION_SQL = """
+WITH entry AS (
+  SELECT DISTINCT ON (user_ref) user_ref, event_ts AS entry_ts, variation_id AS arm, event_ts::DATE AS entry_date
+  FROM client_events WHERE experiment_id = 9002 AND user_ref IS NOT NULL
+  ORDER BY user_ref, event_ts, variation_id NULLS FIRST),
+people AS (
+  SELECT e.*, u.first_marketing_type FROM entry e JOIN users u USING (user_ref)
+  WHERE date_diff('day', e.entry_date, DATE '2025-01-01') > 30
+    AND (u.first_deposit_ts IS NULL OR u.first_deposit_ts >= e.entry_ts)),
+per_day AS (
+  SELECT p.user_ref,
+         bool_or(cd.date = p.entry_date + 30) AS has_day_x,
+         bool_or(cd.date BETWEEN p.entry_date AND p.entry_date + 30 AND cd.deposit_amount > 0) AS funded,
+         bool_or(cd.date BETWEEN p.entry_date AND p.entry_date + 30 AND cd.swipe_count > 0) AS swipe,
+         bool_or(cd.date < p.entry_date AND cd.swipe_count > 0) AS prior_swipe
+  FROM customer_days cd JOIN people p USING (user_ref) GROUP BY 1),
+per_event AS (
+  SELECT p.user_ref,
+         bool_or(ev.event_ts >= p.entry_ts AND ev.event_ts::DATE <= p.entry_date + 30 AND ev.description = 'Expense Created') AS expense,
+         bool_or(ev.event_ts >= p.entry_ts AND ev.event_ts::DATE <= p.entry_date + 30 AND ev.description = 'Goal Created') AS goal,
+         bool_or(ev.event_ts < p.entry_ts) AS prior_event
+  FROM client_events ev JOIN people p USING (user_ref)
+  WHERE ev.description IN ('Expense Created', 'Goal Created') GROUP BY 1),
+flags AS (
+  SELECT date_trunc('week', p.entry_ts)::DATE AS entry_bucket, p.arm, p.first_marketing_type,
+         coalesce(d.funded, false) AS funded, coalesce(e.expense, false) AS expense, coalesce(e.goal, false) AS goal,
+         coalesce(d.swipe, false) AS swipe,
+         coalesce(d.prior_swipe, false) OR coalesce(e.prior_event, false) AS prior_badge
+  FROM people p JOIN per_day d USING (user_ref) LEFT JOIN per_event e USING (user_ref) WHERE d.has_day_x)
+SELECT entry_bucket, arm, first_marketing_type, count(*) AS users,
+       count(*) FILTER (WHERE funded) AS funded, count(*) FILTER (WHERE expense) AS expense,
+       count(*) FILTER (WHERE goal) AS goal, count(*) FILTER (WHERE swipe) AS swipe,
+       count(*) FILTER (WHERE funded AND expense AND goal AND swipe) AS complete,
+       count(*) FILTER (WHERE prior_badge) AS prior_badge
+FROM flags GROUP BY 1, 2, 3
+"""

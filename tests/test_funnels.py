@@ -25,3 +25,9 @@ def test_pilot_selection_matches_reference_sql(spark, data_root, tables):
 def test_incentive_offer_funnel_matches_reference_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     assert_matches(funnels.incentive_offer_funnel_job(spark, folder), folder, funnels.INCENTIVE_OFFER_FUNNEL_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_badge_conversion_matches_reference_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_matches(funnels.badge_conversion_job(spark, folder), folder, funnels.BADGE_CONVERSION_SQL)
