@@ -46,38 +46,64 @@ def changelog_intervals(group_log: DataFrame) -> DataFrame:
     )
 
 
+def _is_midnight(ts) -> Column:
+    return F.col(ts) == F.to_date(ts).cast("timestamp_ntz")
+
+
 def end_of_day_membership(intervals: DataFrame, days: DataFrame, as_of="2025-01-01") -> DataFrame:
     """Per (user_ref, date) of ``days``: is the user in any group at day end?
 
     For each group, the interval that counts is the last one starting before
     the day ends, an open interval winning a tie; the group counts when that
     interval is still valid at the end of the day. Open intervals end at
-    ``as_of``. Days of users without intervals are not flagged. The join is on
-    the user only, and the per-group pick and the final flag reuse its
-    partitioning. Columns: user_ref, date, flagged.
+    ``as_of``. Days of users without intervals are not flagged.
+    Columns: user_ref, date, flagged.
+
+    Days are never paired with intervals. Per (user, group, start) one
+    aggregation picks the winning end (``as_of`` if any interval is open,
+    else the latest end); the winner governs until the group's next start.
+    So each group becomes disjoint date ranges in which it counts, expanded
+    only over the user's own first to last requested day and equi-joined with
+    the days. A user with a long change log adds at most one row per group
+    and day, and the only window runs over the distinct starts of one group.
     """
-    spans = intervals.select(
-        "user_ref", "group_id", "valid_from", "valid_to",
-        F.coalesce("valid_to", as_ts(as_of)).alias("valid_until"),
-    )
-    day_rows = days.select("user_ref", "date").withColumn(
-        "day_end", F.date_add("date", 1).cast("timestamp_ntz")
-    )
-    cand = (
-        day_rows.alias("d")
-        .join(
-            spans.alias("s"),
-            (F.col("d.user_ref") == F.col("s.user_ref")) & (F.col("s.valid_from") <= F.col("d.day_end")),
-            "left",
+    starts = intervals.groupBy("user_ref", "group_id", "valid_from").agg(
+        F.when(F.count_if(F.col("valid_to").isNull()) > 0, as_ts(as_of))
+        .otherwise(F.max("valid_to"))
+        .alias("valid_until")
+    )
+    w = Window.partitionBy("user_ref", "group_id").orderBy("valid_from")
+    segments = starts.withColumn("next_from", F.lead("valid_from").over(w))
+    # A day d counts when its end, midnight of d + 1, is at or after the
+    # start, before the next start and at or before the winning end.
+    first_day = F.when(_is_midnight("valid_from"), F.date_sub(F.to_date("valid_from"), 1)).otherwise(
+        F.to_date("valid_from")
+    )
+    last_day = F.least(
+        F.date_sub(F.to_date("valid_until"), 1),
+        F.when(_is_midnight("next_from"), F.date_sub(F.to_date("next_from"), 2)).otherwise(
+            F.date_sub(F.to_date("next_from"), 1)
+        ),
+    )
+    day_keys = days.select("user_ref", "date").distinct()
+    bounds = day_keys.groupBy("user_ref").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    ranges = (
+        segments.join(bounds, "user_ref")
+        .select(
+            "user_ref",
+            F.greatest(first_day, F.col("lo")).alias("from_day"),
+            F.least(last_day, F.col("hi")).alias("to_day"),
         )
-        .select("d.user_ref", "d.date", "d.day_end", "s.group_id", "s.valid_from", "s.valid_to", "s.valid_until")
+        .filter(F.col("from_day") <= F.col("to_day"))
+    )
+    flagged = (
+        ranges.select("user_ref", F.explode(F.sequence("from_day", "to_day")).alias("date"))
+        .distinct()
+        .withColumn("flagged", F.lit(True))
     )
-    w = Window.partitionBy("user_ref", "date", "group_id").orderBy(
-        F.col("valid_from").desc(), F.col("valid_to").desc_nulls_first()
+    return day_keys.join(flagged, ["user_ref", "date"], "left").select(
+        "user_ref", "date", is_true("flagged").alias("flagged")
     )
-    last = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    counts = F.col("group_id").isNotNull() & (F.col("valid_until") >= F.col("day_end"))
-    return last.groupBy("user_ref", "date").agg(F.bool_or(counts).alias("flagged"))
 
 
 def day_n_values(customer_days: DataFrame, users: DataFrame, horizons=(7, 14, 30, 45, 60, 90)) -> DataFrame:

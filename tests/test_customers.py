@@ -67,6 +67,49 @@ def test_membership_added_day_one_removed_noon_day_three(spark):
     assert flags == {("u1", 1): True, ("u1", 2): True, ("u1", 3): False, ("u1", 4): False, ("u2", 1): False}
 
 
+def _membership_by_pairing(intervals, days, as_of):
+    """Every day against every interval of its user, as the rule is stated."""
+    flags = {}
+    for user, day in days:
+        day_end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        last = {}
+        for u, group, start, end in intervals:
+            if u != user or start > day_end:
+                continue
+            key = (start, end is None, end or dt.datetime.min)
+            if group not in last or key > last[group][0]:
+                last[group] = (key, end or as_of)
+        flags[(user, day)] = any(until >= day_end for _, until in last.values())
+    return flags
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_membership_matches_pairing_every_day_with_every_interval(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 3, 1)
+    as_of = dt.datetime(2024, 3, 20)
+
+    def moment():
+        # Midnights, noons and odd minutes, so day ends fall on and between starts.
+        return base + dt.timedelta(days=rng.randint(0, 18), minutes=rng.choice([0, 0, 720, rng.randint(1, 1439)]))
+
+    intervals = []
+    for user in ("u1", "u2", "u3"):
+        for group in ("g1", "g2"):
+            for _ in range(rng.randint(0, 6)):
+                start = moment()
+                end = rng.choice([None, moment(), start, start + dt.timedelta(days=1)])
+                intervals.append((user, group, start, end))
+    intervals += intervals[: rng.randint(0, 3)]
+    days = sorted({(rng.choice(["u1", "u2", "u3", "u4"]), (base + dt.timedelta(days=rng.randint(-2, 20))).date()) for _ in range(60)})
+    spans = spark.createDataFrame(intervals, "user_ref string, group_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    day_rows = spark.createDataFrame(days + days[:5], "user_ref string, date date")
+    got = {(r.user_ref, r.date): r.flagged for r in cohorts.end_of_day_membership(spans, day_rows, "2024-03-20").collect()}
+    assert got == _membership_by_pairing(intervals, days, as_of)
+
+
 def test_histogram_all_equal_values_one_bin(spark):
     df = spark.createDataFrame([(30,), (30,), (None,)], "age int")
     rows = histogram(df, "age", 40).collect()
