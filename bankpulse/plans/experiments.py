@@ -845,3 +845,21 @@ FEATURE_REVENUE_MODEL_FIT_SQL = _THROUGH_ORIGIN_SQL.format(
     model="model,",
     group="GROUP BY model",
 )
+
+EXPERIMENT_READOUT_STATISTICS_SQL = f"""
+WITH arms AS (SELECT * FROM ({ASSIGN_ARMS_SQL}) WHERE arm IN ('test', 'control')),
+activity AS (
+  SELECT user_ref, sum(deposit_amount)::DOUBLE AS deposits, sum(swipe_count)::DOUBLE AS swipes FROM customer_days
+  WHERE date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' GROUP BY 1),
+contacts AS (
+  SELECT DISTINCT user_ref FROM support_cases WHERE created_ts::DATE BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'),
+per_user AS (
+  SELECT a.arm, coalesce(x.deposits, 0) AS deposits, coalesce(x.swipes, 0) AS swipes,
+         CASE WHEN c.user_ref IS NULL THEN 0.0 ELSE 1.0 END AS contacted
+  FROM arms a LEFT JOIN activity x USING (user_ref) LEFT JOIN contacts c USING (user_ref)),
+long AS (
+  SELECT arm, 'deposits' AS measure, deposits AS v FROM per_user
+  UNION ALL SELECT arm, 'swipes', swipes FROM per_user
+  UNION ALL SELECT arm, 'contacted', contacted FROM per_user)
+SELECT measure, arm, count(*) AS n, sum(v) AS total, avg(v) AS mean FROM long GROUP BY 1, 2
+"""

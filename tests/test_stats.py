@@ -118,6 +118,7 @@ FIT_CASES = [
     ("stat_ols_origin_job", "experiments", "STAT_OLS_ORIGIN_FIT_SQL"),
     ("feature_revenue_model_job", "experiments", "FEATURE_REVENUE_MODEL_FIT_SQL"),
     ("decline_category_model_job", "risk", "DECLINE_CATEGORY_MODEL_FIT_SQL"),
+    ("experiment_readout_job", "experiments", "EXPERIMENT_READOUT_STATISTICS_SQL"),
 ]
 
 
