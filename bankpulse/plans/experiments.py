@@ -863,3 +863,31 @@ long AS (
   UNION ALL SELECT arm, 'contacted', contacted FROM per_user)
 SELECT measure, arm, count(*) AS n, sum(v) AS total, avg(v) AS mean FROM long GROUP BY 1, 2
 """
+
+LANDING_PAGE_STATISTICS_SQL = """
+WITH first AS (
+  SELECT DISTINCT ON (user_ref) user_ref, event_ts AS exposed_ts, variation_id FROM client_events
+  WHERE experiment_id = 9001 AND user_ref IS NOT NULL ORDER BY user_ref, event_ts, variation_id NULLS FIRST),
+cohort AS (
+  SELECT f.*, u.first_account_open_date FROM first f JOIN users u USING (user_ref)
+  WHERE u.first_marketing_type = 'paid' AND f.exposed_ts < u.first_account_open_ts),
+at_day AS (
+  SELECT c.user_ref, c.variation_id, c.first_account_open_date, s.balance_eod, s.swipe_count, s.protected_balance_eod
+  FROM cohort c JOIN (SELECT DISTINCT ON (user_ref, date) * FROM customer_days) s
+    ON s.user_ref = c.user_ref AND s.date = c.first_account_open_date + 14
+  WHERE s.swipe_count < 50),
+deposits AS (
+  SELECT DISTINCT ON (t.user_ref) t.user_ref, t.amount AS first_deposit FROM transactions t JOIN at_day a USING (user_ref)
+  WHERE t.is_deposit AND t.amount > 1 AND t.transaction_date <= a.first_account_open_date + 14
+  ORDER BY t.user_ref, t.transaction_ts, t.transaction_id),
+per_user AS (
+  SELECT a.*, d.first_deposit FROM at_day a LEFT JOIN deposits d USING (user_ref) WHERE a.variation_id IN (1, 2)),
+means AS (
+  SELECT variation_id, count(*) AS users, avg(balance_eod::DOUBLE) AS balance, avg(first_deposit::DOUBLE) AS first_deposit,
+         avg(swipe_count::DOUBLE) AS swipes, avg(protected_balance_eod::DOUBLE) AS savings_balance,
+         avg((first_deposit IS NOT NULL)::DOUBLE) AS deposit_rate, avg((swipe_count > 0)::DOUBLE) AS swipe_rate,
+         avg((protected_balance_eod > 0)::DOUBLE) AS savings_rate
+  FROM per_user GROUP BY 1)
+SELECT variation_id::BIGINT AS variation_id, measure, users, value FROM means
+UNPIVOT INCLUDE NULLS (value FOR measure IN (balance, first_deposit, swipes, savings_balance, deposit_rate, swipe_rate, savings_rate))
+"""

@@ -119,6 +119,7 @@ FIT_CASES = [
     ("feature_revenue_model_job", "experiments", "FEATURE_REVENUE_MODEL_FIT_SQL"),
     ("decline_category_model_job", "risk", "DECLINE_CATEGORY_MODEL_FIT_SQL"),
     ("experiment_readout_job", "experiments", "EXPERIMENT_READOUT_STATISTICS_SQL"),
+    ("landing_page_test_job", "experiments", "LANDING_PAGE_STATISTICS_SQL"),
 ]
 
 
