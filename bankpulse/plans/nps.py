@@ -66,7 +66,8 @@ def by_contact_window(
     Contacted users (a customer-started case in the window) count responses
     from months strictly after their first contact month in the window, each
     response once. Other users (no case at all in the window) count from the
-    window's first month. Columns: grp, month, responses, nps.
+    window's first month. A user with many cases is reduced to one row
+    before the exclusion join. Columns: grp, month, responses, nps.
     """
     responses = _responses(nps_scores)
     any_case = support_cases.filter(
@@ -80,7 +81,7 @@ def by_contact_window(
         .withColumn("grp", F.lit("contacted"))
     )
     others = (
-        responses.join(any_case.select("user_ref"), "user_ref", "left_anti")
+        responses.join(any_case.select("user_ref").distinct(), "user_ref", "left_anti")
         .filter(F.col("month") >= month_start(as_date(start)))
         .withColumn("grp", F.lit("not_contacted"))
     )
