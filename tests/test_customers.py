@@ -67,6 +67,48 @@ def test_membership_added_day_one_removed_noon_day_three(spark):
     assert flags == {("u1", 1): True, ("u1", 2): True, ("u1", 3): False, ("u1", 4): False, ("u2", 1): False}
 
 
+def test_intervals_of_one_long_log_split_over_many_tasks(spark):
+    import random
+
+    rng = random.Random(5)
+    sentinel = dt.datetime(2000, 1, 1)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for seq in range(1, 3001):
+        # One user and group holds almost the whole log; a few others are short.
+        ts = base + dt.timedelta(minutes=7 * seq)
+        op = rng.choice(["insert", "insert", "delete", "backfill"])
+        commit, fallback = (sentinel, ts) if seq % 11 == 0 else (ts, None)
+        rows.append(("hot", "g1", "fraud_hold", op, seq, commit, fallback))
+    for user in ("a", "b"):
+        for seq in range(1, 4):
+            rows.append((user, "g2", "fraud_review", "insert" if seq != 2 else "delete", seq, base + dt.timedelta(days=seq), None))
+    rows += rows[:50]
+    log = spark.createDataFrame(rows, LOG_SCHEMA).repartition(16)
+    # Keep every sorted partition, so the long log really spans many tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(
+            (r.user_ref, r.group_id, r.sequence, r.valid_from, r.valid_to)
+            for r in cohorts.changelog_intervals(log).collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = []
+    for key in sorted({(r[0], r[1]) for r in rows}):
+        kept = {}
+        for user, group, _, op, seq, commit, fallback in rows:
+            eff = fallback if commit == sentinel else commit
+            if (user, group) == key and op != "backfill" and eff is not None:
+                kept[seq] = (op, eff)
+        ordered = sorted(kept.items(), key=lambda kv: (kv[0], kv[1][1]))
+        for i, (seq, (op, eff)) in enumerate(ordered):
+            if op == "insert":
+                nxt = ordered[i + 1][1][1] if i + 1 < len(ordered) else None
+                expected.append((key[0], key[1], seq, eff, nxt))
+    assert got == sorted(expected)
+
+
 def _membership_by_pairing(intervals, days, as_of):
     """Every day against every interval of its user, as the rule is stated."""
     flags = {}
