@@ -101,15 +101,15 @@ def end_of_day_membership(intervals: DataFrame, days: DataFrame, as_of="2025-01-
     So each group becomes disjoint date ranges in which it counts, expanded
     only over the user's own first to last requested day and equi-joined with
     the days. A user with a long change log adds at most one row per group
-    and day, and the only window runs over the distinct starts of one group.
+    and day, and a group's next start comes from the same global sort as the
+    change-log intervals, so no group is handled by one task.
     """
     starts = intervals.groupBy("user_ref", "group_id", "valid_from").agg(
         F.when(F.count_if(F.col("valid_to").isNull()) > 0, as_ts(as_of))
         .otherwise(F.max("valid_to"))
         .alias("valid_until")
     )
-    w = Window.partitionBy("user_ref", "group_id").orderBy("valid_from")
-    segments = starts.withColumn("next_from", F.lead("valid_from").over(w))
+    segments = _next_in_order(starts, ["user_ref", "group_id"], ["valid_from"], "valid_from", "next_from")
     # A day d counts when its end, midnight of d + 1, is at or after the
     # start, before the next start and at or before the winning end.
     first_day = F.when(_is_midnight("valid_from"), F.date_sub(F.to_date("valid_from"), 1)).otherwise(

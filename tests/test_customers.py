@@ -148,7 +148,13 @@ def test_membership_matches_pairing_every_day_with_every_interval(spark, seed):
     days = sorted({(rng.choice(["u1", "u2", "u3", "u4"]), (base + dt.timedelta(days=rng.randint(-2, 20))).date()) for _ in range(60)})
     spans = spark.createDataFrame(intervals, "user_ref string, group_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     day_rows = spark.createDataFrame(days + days[:5], "user_ref string, date date")
-    got = {(r.user_ref, r.date): r.flagged for r in cohorts.end_of_day_membership(spans, day_rows, "2024-03-20").collect()}
+    # Keep every sorted partition, so groups' starts span several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        flags = cohorts.end_of_day_membership(spans.repartition(8), day_rows, "2024-03-20").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = {(r.user_ref, r.date): r.flagged for r in flags}
     assert got == _membership_by_pairing(intervals, days, as_of)
 
 
