@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, identity, is_true, month_start
 from bankpulse.operators.cohorts import changelog_intervals, end_of_day_membership
+from bankpulse.plans.customers import CHANGELOG_INTERVALS_SQL
 from bankpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -286,3 +287,147 @@ def marketing_attribution(tables: Tables, spend: DataFrame | None = None, as_of=
 
 def marketing_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing_attribution(Tables(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the attribution report returns,
+# generated from the same stage, horizon and anchor lists as the plan.
+
+
+def _attribution_sql(as_of: str = AS_OF) -> str:
+    last_day = f"(DATE '{as_of}' - INTERVAL 1 DAY)::DATE"
+    anchors = {"": ("enroll_date", "m0_end"), "_no_season": ("visit_date", "m0_end_no_season")}
+    horizons = ["m0", *[f"day_{n}" for n in DAY_HORIZONS]]
+
+    def at(suffix: str, h: str) -> str:
+        anchor, m0_end = anchors[suffix]
+        return f"d.date = a.{m0_end}" if h == "m0" else f"date_diff('day', a.{anchor}, d.date) = {h[4:]}"
+
+    def upto(suffix: str, h: str) -> str:
+        anchor, m0_end = anchors[suffix]
+        if h == "m0":
+            return f"(d.date >= a.{anchor} AND d.date <= a.{m0_end})"
+        return f"date_diff('day', a.{anchor}, d.date) BETWEEN 0 AND {h[4:]}"
+
+    def trailing(suffix: str, h: str) -> str:
+        anchor, _ = anchors[suffix]
+        if h == "m0":
+            return upto(suffix, h)
+        n = int(h[4:])
+        return f"date_diff('day', a.{anchor}, d.date) BETWEEN {n - 29} AND {n}"
+
+    near = (
+        f"(date_diff('day', a.enroll_date, d.date) BETWEEN 0 AND {max(DAY_HORIZONS)} "
+        f"OR date_diff('day', a.visit_date, d.date) BETWEEN 0 AND {max(DAY_HORIZONS)})"
+    )
+    daily_cols, funded_cols, point_rows = [], [], []
+    for s in anchors:
+        for h in horizons:
+            daily_cols += [
+                f"sum(d.balance_eod) FILTER (WHERE {at(s, h)}) AS balance_{h}{s}",
+                f"max((d.balance_eod > 0)::INT) FILTER (WHERE {at(s, h)}) AS funded_user_{h}{s}",
+                f"sum(d.swipe_count) FILTER (WHERE {upto(s, h)}) AS swipes_{h}{s}",
+            ]
+            funded_cols.append(f"count(*) FILTER (WHERE {at(s, h)} AND d.ledger_balance_eod > 0) AS funded_accounts_{h}{s}")
+            anchor, m0_end = anchors[s]
+            day = f"a.{m0_end}" if h == "m0" else f"(a.{anchor} + INTERVAL {h[4:]} DAY)::DATE"
+            point_rows.append(f"SELECT a.identity AS user_ref, '{h}{s}' AS h, {day} AS date FROM enrolled a")
+        for h in ["m0", *[f"day_{n}" for n in ACTIVE_HORIZONS]]:
+            daily_cols += [
+                f"avg(d.balance_eod::DOUBLE) FILTER (WHERE {trailing(s, h)}) AS mean_balance_{h}{s}",
+                f"sum(d.active_transaction_count) FILTER (WHERE {trailing(s, h)}) AS transactions_{h}{s}",
+                f"max(d.num_loan_accounts) FILTER (WHERE {trailing(s, h)}) AS loans_{h}{s}",
+            ]
+    flag_cols = [
+        f"max(flagged::INT) FILTER (WHERE h = '{h}{s}') AS fraudster_flag_{h}{s}" for s in anchors for h in horizons
+    ]
+
+    measures = ["1 AS traffic"]
+    for stage in STAGES:
+        reached = f"a.{stage}_date"
+        measures += [
+            f"({reached} IS NOT NULL)::INT AS {stage}",
+            f"coalesce(date_trunc('month', {reached}) = date_trunc('month', a.visit_date), false)::INT AS {stage}_m0",
+            *[
+                f"coalesce(date_diff('day', a.visit_date, {reached}) <= {n}, false)::INT AS {stage}_day_{n}"
+                for n in STAGE_HORIZONS
+            ],
+        ]
+    measures.append("coalesce(o.accounts_m0, 0) AS accounts_m0")
+    for s in anchors:
+        for h in horizons:
+            measures += [
+                f"dm.balance_{h}{s} AS total_balance_{h}{s}",
+                f"fa.funded_accounts_{h}{s}",
+                f"coalesce(dm.funded_user_{h}{s}, 0) AS funded_users_{h}{s}",
+                f"dm.swipes_{h}{s}",
+                f"coalesce(dm.swipes_{h}{s} > 0, false)::INT AS swiped_{h}{s}",
+            ]
+    measures += [
+        f"coalesce(date_diff('day', a.enroll_date, a.card_date) <= {n}, false)::INT AS card_activated_day_{n}"
+        for n in CARD_HORIZONS
+    ]
+    measures += [f"coalesce(rf.fraudster_flag_{h}{s}, 0) AS fraudster_flag_{h}{s}" for s in anchors for h in horizons]
+    for s in anchors:
+        for h in ["m0", *[f"day_{n}" for n in ACTIVE_HORIZONS]]:
+            busy = (
+                f"(coalesce(dm.mean_balance_{h}{s} >= {ACTIVE_MIN_BALANCE}, false) "
+                f"OR coalesce(dm.transactions_{h}{s} > 0, false) OR coalesce(dm.loans_{h}{s} > 0, false))"
+            )
+            measures.append(f"({busy} AND NOT coalesce(rf.fraudster_flag_{h}{s} = 1, false))::INT AS active_{h}{s}")
+    names = [m.rsplit(" AS ", 1)[-1] if " AS " in m else m.split(".")[-1] for m in measures]
+
+    return f"""
+WITH ev AS (SELECT *, coalesce(user_ref, device_id, anonymous_ref) AS identity FROM client_events),
+visits AS (
+  SELECT DISTINCT ON (identity) identity, event_date AS visit_date, coalesce(client, 'unknown') AS client
+  FROM ev WHERE identity IS NOT NULL ORDER BY identity, event_ts, event_ref),
+starts AS (
+  SELECT e.identity, min(e.event_date) AS started_app_date FROM ev e LEFT JOIN users u ON u.user_ref = e.identity
+  WHERE e.description = '{SIGN_UP_STARTED}' AND (u.created_date IS NULL OR e.event_date <= u.created_date) GROUP BY 1),
+anchors AS (
+  SELECT v.identity, v.visit_date, v.client,
+         coalesce(u.first_channel, 'unattributed') AS channel, coalesce(u.first_marketing_type, 'unattributed') AS marketing_type,
+         s.started_app_date, u.created_date AS credentials_date, u.applied_date, u.first_account_open_date AS enrolled_date,
+         u.first_card_activation_ts::DATE AS card_date,
+         u.first_account_open_date AS enroll_date,
+         least(last_day(u.first_account_open_date), {last_day}) AS m0_end,
+         least(last_day(v.visit_date), {last_day}) AS m0_end_no_season
+  FROM visits v LEFT JOIN users u ON u.user_ref = v.identity LEFT JOIN starts s ON s.identity = v.identity),
+enrolled AS (SELECT * FROM anchors WHERE enroll_date IS NOT NULL),
+daily AS (
+  SELECT a.identity, {", ".join(daily_cols)}
+  FROM customer_days d JOIN enrolled a ON a.identity = d.user_ref WHERE {near} GROUP BY 1),
+owned AS (SELECT DISTINCT user_ref, account_ref FROM user_accounts),
+funded AS (
+  SELECT a.identity, {", ".join(funded_cols)}
+  FROM account_days d JOIN owned o ON o.account_ref = d.account_ref JOIN enrolled a ON a.identity = o.user_ref
+  WHERE {near} GROUP BY 1),
+opened AS (
+  SELECT a.identity, count(*) FILTER (WHERE date_trunc('month', ac.open_date) = date_trunc('month', a.enroll_date)) AS accounts_m0
+  FROM owned o JOIN enrolled a ON a.identity = o.user_ref JOIN accounts ac ON ac.account_ref = o.account_ref GROUP BY 1),
+spans AS (SELECT * FROM ({CHANGELOG_INTERVALS_SQL})),
+points AS ({" UNION ALL ".join(point_rows)}),
+point_days AS (SELECT DISTINCT user_ref, date, (date + INTERVAL 1 DAY)::TIMESTAMP AS day_end FROM points),
+cand AS (
+  SELECT p.user_ref, p.date, p.day_end, sp.valid_to,
+         row_number() OVER (PARTITION BY p.user_ref, p.date, sp.group_id
+                            ORDER BY sp.valid_from DESC, sp.valid_to DESC NULLS FIRST) AS rn
+  FROM point_days p JOIN spans sp ON sp.user_ref = p.user_ref AND sp.valid_from <= p.day_end),
+membership AS (
+  SELECT p.user_ref, p.date,
+         coalesce(bool_or(c.rn = 1 AND coalesce(c.valid_to, TIMESTAMP '{as_of}') >= c.day_end), false) AS flagged
+  FROM point_days p LEFT JOIN cand c ON c.user_ref = p.user_ref AND c.date = p.date GROUP BY 1, 2),
+risk AS (
+  SELECT pt.user_ref AS identity, {", ".join(flag_cols)}
+  FROM points pt JOIN membership m ON m.user_ref = pt.user_ref AND m.date = pt.date GROUP BY 1),
+per_visitor AS (
+  SELECT a.visit_date, a.channel, a.marketing_type, a.client, {", ".join(measures)}
+  FROM anchors a LEFT JOIN daily dm ON dm.identity = a.identity LEFT JOIN funded fa ON fa.identity = a.identity
+  LEFT JOIN opened o ON o.identity = a.identity LEFT JOIN risk rf ON rf.identity = a.identity)
+SELECT visit_date, channel, marketing_type, client, NULL::BIGINT AS num_impressions, NULL::BIGINT AS num_clicks,
+       NULL::DECIMAL(18, 2) AS spend_amount, {", ".join(f"sum({n}) AS {n}" for n in names)}
+FROM per_visitor GROUP BY 1, 2, 3, 4
+"""
+
+
+MARKETING_ATTRIBUTION_SQL = _attribution_sql()
