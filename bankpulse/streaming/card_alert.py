@@ -18,10 +18,15 @@ ledgers with the batch alert's rule and appends newly raised alerts to an alert
 log, each hour once: alerts logged by earlier batches are excluded, and a
 replayed batch rewrites only its own log partition. The checkpoint records
 which files each batch read, so a restart resumes where the stream stopped.
+Every ``compact_every`` batches the committed ledger partitions are folded
+into one reduced base (see ``CardTestingAlertStream.compact``), so the
+rebuild reads a bounded number of parts however long the stream runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,12 +64,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory())
+
+
+def _latest_base(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The newest complete compaction of a ledger: (last batch folded in, folder).
+
+    A compaction is complete once Spark has committed it (``_SUCCESS``);
+    an attempt cut short by a failure is never read.
+    """
+    base = f"{path}_base"
+    for through in sorted((int(d.split("=", 1)[1]) for d in _child_dirs(spark, base) if d.startswith("through=")), reverse=True):
+        for attempt in _child_dirs(spark, f"{base}/through={through}"):
+            folder = f"{base}/through={through}/{attempt}"
+            if _exists(spark, f"{folder}/_SUCCESS"):
+                return through, folder
+    return None
+
+
 def _ledger(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A ledger with its declared schema; empty until a batch has written rows."""
+    """A ledger with its declared schema: the newest compacted base (its rows
+    carry the last batch it holds) plus the batch partitions written after it;
+    empty until a batch has written rows."""
     schema = T._parse_datatype_string(f"{ddl}, batch_id bigint")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    latest = _latest_base(spark, path)
+    if latest is None:
+        return rows
+    through, folder = latest
+    base = spark.read.schema(T._parse_datatype_string(ddl)).parquet(folder).withColumn(
+        "batch_id", F.lit(through).cast("long")
+    )
+    return base.unionByName(rows.filter(F.col("batch_id") > through))
 
 
 FAILURES_DDL = "merchant string, failures bigint"
@@ -84,6 +120,7 @@ class CardTestingAlertStream:
         hours: int = 12,
         threshold: int = 50,
         min_fails: int = 1000,
+        compact_every: int | None = 20,
     ):
         root = state_dir.rstrip("/")
         self.failures_path = f"{root}/ledger_merchant_failures"
@@ -94,6 +131,36 @@ class CardTestingAlertStream:
         self.checkpoint = f"{root}/checkpoint"
         self.since, self.now = since, now
         self.hours, self.threshold, self.min_fails = hours, threshold, min_fails
+        self.compact_every = compact_every
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold every committed batch (all before ``batch_id``) of each ledger
+        into one reduced base, so a batch reads one base and at most
+        ``compact_every`` partitions however long the stream has run.
+
+        Sums of failures, earliest approvals and hour bounds are folded the
+        same way whatever the grouping of batches, so the ledgers keep the
+        same meaning. Each attempt writes a new folder and nothing is removed;
+        a batch replayed after its compaction finds it done and skips it.
+        """
+        through = batch_id - 1
+        reducers = {
+            self.failures_path: (FAILURES_DDL, lambda df: df.groupBy("merchant").agg(F.sum("failures").alias("failures"))),
+            self.approvals_path: (
+                APPROVALS_DDL,
+                lambda df: df.groupBy("card_id", "merchant").agg(F.min("first_ts").alias("first_ts")),
+            ),
+            self.bounds_path: (
+                BOUNDS_DDL,
+                lambda df: df.agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")),
+            ),
+        }
+        for path, (ddl, reduce_rows) in reducers.items():
+            latest = _latest_base(spark, path)
+            if latest is not None and latest[0] >= through:
+                continue
+            committed = _ledger(spark, path, ddl).filter(F.col("batch_id") <= through).drop("batch_id")
+            reduce_rows(committed).write.parquet(f"{path}_base/through={through}/attempt={uuid.uuid4().hex}")
 
     def update_ledgers(self, batch: DataFrame, batch_id: int) -> None:
         approved = F.col("response_code") == "approved"
@@ -130,6 +197,8 @@ class CardTestingAlertStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(spark, batch_id)
         self.update_ledgers(batch, batch_id)
         hourly = self.hourly_from_ledgers(spark)
         hourly.write.mode("overwrite").parquet(self.hourly_path)

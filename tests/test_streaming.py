@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -48,7 +51,8 @@ def _auth(card, merchant, hours, code="approved"):
     return (card, "a1", merchant, "5999", T0 + dt.timedelta(hours=hours), code, "request", Decimal("1.00"))
 
 
-def test_stream_alert_equals_batch_alert(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_stream_alert_equals_batch_alert(spark, scratch_dir, compact_every):
     params = dict(since="2024-06-01", now="2024-06-03T00:00:00", hours=3, threshold=2, min_fails=2)
     fails = [_auth(None, "BadShop", h, "security_code_failure") for h in (0, 1, 2)]
     approvals = [_auth(c, "BadShop", h) for c, h in [(1, 3), (2, 3), (3, 4), (4, 10), (5, 11), (6, 11), (1, 12)]]
@@ -60,7 +64,9 @@ def test_stream_alert_equals_batch_alert(spark, scratch_dir):
     src = f"{scratch_dir}/auths"
     for i, rows in enumerate(drops):
         spark.createDataFrame(rows, card_alert.AUTHORIZATION_SCHEMA).write.parquet(f"{src}/drop_{i}")
-    streamed = card_alert.run_card_testing_alert_stream(spark, f"{src}/*/*.parquet", f"{scratch_dir}/state", **params)
+    streamed = card_alert.run_card_testing_alert_stream(
+        spark, f"{src}/*/*.parquet", f"{scratch_dir}/state", compact_every=compact_every, **params
+    )
 
     every = spark.createDataFrame([r for d in drops for r in d], card_alert.AUTHORIZATION_SCHEMA)
     cards = spark.createDataFrame([(i, "active") for i in range(1, 9)], "card_id long, card_status string")
@@ -73,3 +79,6 @@ def test_stream_alert_equals_batch_alert(spark, scratch_dir):
     job = card_alert.CardTestingAlertStream(f"{scratch_dir}/state", **{k: v for k, v in params.items()})
     raised = job.alert_log(spark).select("hour_ts").collect()
     assert len(raised) == len({r.hour_ts for r in raised}) and len(raised) >= 1
+    bases = list((Path(scratch_dir) / "state").glob("ledger_*_base/through=*/attempt=*/_SUCCESS"))
+    # Each file is one micro-batch, so with compaction every ledger has bases.
+    assert (len(bases) >= 3 and len(bases) % 3 == 0) if compact_every else not bases
