@@ -82,3 +82,29 @@ def test_stream_alert_equals_batch_alert(spark, scratch_dir, compact_every):
     bases = list((Path(scratch_dir) / "state").glob("ledger_*_base/through=*/attempt=*/_SUCCESS"))
     # Each file is one micro-batch, so with compaction every ledger has bases.
     assert (len(bases) >= 3 and len(bases) % 3 == 0) if compact_every else not bases
+
+
+def test_replayed_batches_after_compaction_change_nothing(spark, scratch_dir):
+    params = dict(since="2024-06-01", now="2024-06-03T00:00:00", hours=3, threshold=2, min_fails=2, compact_every=2)
+    fails = [_auth(None, "BadShop", h, "security_code_failure") for h in (0, 1, 2)]
+    approvals = [_auth(c, "BadShop", h) for c, h in [(1, 3), (2, 3), (3, 4), (4, 10), (5, 11), (1, 12)]]
+    batches = [fails[:1] + approvals[:2], fails[1:] + approvals[2:3], approvals[3:5], approvals[5:]]
+    frames = [spark.createDataFrame(rows, card_alert.AUTHORIZATION_SCHEMA) for rows in batches]
+
+    once = card_alert.CardTestingAlertStream(f"{scratch_dir}/once", **params)
+    for i, frame in enumerate(frames):
+        once.process_batch(frame, i)
+    # A batch is run again after a failure, as a restart does: batch 2 (which
+    # compacted batches 0 and 1) and batch 3 are each processed twice.
+    twice = card_alert.CardTestingAlertStream(f"{scratch_dir}/twice", **params)
+    for i in (0, 1, 2, 2, 3, 3):
+        twice.process_batch(frames[i], i)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert rows(twice.report(spark)) == rows(once.report(spark))
+    assert rows(twice.alert_log(spark)) == rows(once.alert_log(spark))
+    assert rows(card_alert._ledger(spark, twice.failures_path, card_alert.FAILURES_DDL).groupBy("merchant").sum("failures")) == [
+        ("BadShop", 3)
+    ]
