@@ -148,9 +148,14 @@ def incentive_offer_funnel(
             "parent_account_ref",
         )
     )
-    tracked = cohort.select("account_ref", "funding_deadline", "hold_deadline", "min_balance").unionByName(
+    # An account is tracked under its own offer terms; a linked account that is
+    # not itself an offer account is tracked under its parent's.
+    own = cohort.select("account_ref", "funding_deadline", "hold_deadline", "min_balance")
+    tracked = own.unionByName(
         children.select("account_ref", "funding_deadline", "hold_deadline", "min_balance")
-    ).dropDuplicates(["account_ref"])
+        .join(own.select("account_ref"), "account_ref", "left_anti")
+        .dropDuplicates(["account_ref"])
+    )
     flags = _balance_flags(tracked, account_days, yesterday)
 
     def stages(df: DataFrame) -> DataFrame:
@@ -324,9 +329,10 @@ children AS (
   SELECT c.account_ref, c.parent_account_ref, c.close_date, p.min_balance, p.funding_deadline, p.hold_deadline
   FROM accounts c JOIN cohort p ON c.parent_account_ref = p.account_ref),
 tracked AS (
-  SELECT DISTINCT ON (account_ref) * FROM (
-    SELECT account_ref, funding_deadline, hold_deadline, min_balance FROM cohort
-    UNION ALL SELECT account_ref, funding_deadline, hold_deadline, min_balance FROM children)),
+  SELECT account_ref, funding_deadline, hold_deadline, min_balance FROM cohort
+  UNION ALL
+  SELECT DISTINCT account_ref, funding_deadline, hold_deadline, min_balance FROM children
+  WHERE account_ref NOT IN (SELECT account_ref FROM cohort)),
 flags AS (
   SELECT d.account_ref,
          arg_max_null(d.ledger_balance_eod, d.date) FILTER (WHERE d.date <= least(t.funding_deadline, DATE '2024-12-31')) AS pre_balance,
