@@ -31,3 +31,47 @@ def test_incentive_offer_funnel_matches_reference_sql(spark, data_root, tables):
 def test_badge_conversion_matches_reference_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     assert_matches(funnels.badge_conversion_job(spark, folder), folder, funnels.BADGE_CONVERSION_SQL)
+
+
+def test_incentive_offer_funnel_on_hand_built_accounts(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    d = dt.date
+    rules = funnels.offer_rules(spark, [("2024-07-01", 100, 50, "2024-07-10", "2024-07-20", "2024-07-05")])
+    accounts = spark.createDataFrame(
+        [
+            ("A", "individual checking", None, dt.datetime(2024, 7, 2, 9), None),  # funded, kept, paid
+            ("B", "shared checking", None, dt.datetime(2024, 7, 3, 9), None),  # dips, but its savings kept the balance
+            ("D", "shared protected", "B", dt.datetime(2024, 7, 3, 9), None),
+            ("C", "individual checking", None, dt.datetime(2024, 7, 4, 9), None),  # never funded
+            ("G", "individual checking", None, dt.datetime(2024, 7, 6, 9), None),  # last balance by the deadline is null
+            ("E", "individual checking", None, dt.datetime(2024, 6, 15, 9), None),  # opened before the offer month
+            ("F", "loan", None, dt.datetime(2024, 7, 5, 9), None),  # not a checking account
+        ],
+        "account_ref string, type string, parent_account_ref string, open_ts timestamp_ntz, close_date date",
+    )
+    balances = {
+        "A": [(d(2024, 7, 5), 150), (d(2024, 7, 10), 150), (d(2024, 7, 15), 120), (d(2024, 7, 20), 130)],
+        "B": [(d(2024, 7, 9), 200), (d(2024, 7, 12), 90)],
+        "D": [(d(2024, 7, 8), 500), (d(2024, 7, 15), 500), (d(2024, 7, 20), 500)],
+        "C": [(d(2024, 7, 10), 50)],
+        "G": [(d(2024, 7, 9), 300), (d(2024, 7, 10), None)],
+    }
+    account_days = spark.createDataFrame(
+        [(a, day, None if v is None else Decimal(v)) for a, rows in balances.items() for day, v in rows],
+        "account_ref string, date date, ledger_balance_eod decimal(18,2)",
+    )
+    payout = ("A", "OFFER_PAYOUT", Decimal(50), dt.datetime(2024, 7, 25, 8))
+    transactions = spark.createDataFrame(
+        [payout, payout, ("C", "OFFER_PAYOUT", Decimal(50), dt.datetime(2024, 7, 25, 8))],
+        "account_ref string, tran_code string, amount decimal(18,2), transaction_ts timestamp_ntz",
+    )
+    out = funnels.incentive_offer_funnel(accounts, account_days, transactions, rules, as_of="2024-08-30")
+    got = sorted(tuple(r) for r in out.collect())
+    # A payout counts whatever the earlier stages say: C was never funded but
+    # was paid, so two accounts are paid and the liability is the 100 paid.
+    # The copied payout row of A counts once; B is left out because its linked
+    # savings account kept the balance.
+    row = (d(2024, 7, 1), 3, 1, 1, 1, 2, None, 100.0)
+    assert got == [(row[0], "ALL", *row[1:]), (row[0], "individual checking", *row[1:])]
