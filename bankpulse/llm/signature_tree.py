@@ -15,6 +15,7 @@ import numpy as np
 
 FANOUT = 8
 SIMILARITY = (75, 100)
+MAX_BITS = 1 << 17
 _CHUNK = 1 << 14
 
 
@@ -26,14 +27,23 @@ class Level:
     slack: np.ndarray  # most elements of a set that share a bit with another of its own
 
 
-def build_levels(sets: list[np.ndarray], width: int) -> list[Level]:
-    """Leaves first, root last. Sets come ordered by size, which keeps the ranges narrow."""
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    flags = np.zeros((len(sets), width), dtype=np.uint8)
-    flags[rows, (np.concatenate(sets) % np.uint64(width)).astype(np.int64)] = 1
-    bits = np.packbits(flags, axis=1).view(np.uint64)
-    levels = [Level(bits, sizes, sizes, sizes - flags.sum(axis=1, dtype=np.int64))]
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """Bits of a set's elements, at least two bits an element, as 64-bit words."""
+    width = max(64, min(MAX_BITS, 1 << (2 * len(elements) - 1).bit_length()))
+    flags = np.zeros(width, dtype=np.uint8)
+    flags[(elements % np.uint64(width)).astype(np.int64)] = 1
+    return np.packbits(flags, bitorder="little").view(np.uint64)
+
+
+def build_levels(bitmaps: list[np.ndarray], sizes: np.ndarray) -> list[Level]:
+    """Leaves first, root last. Sets come ordered by size, which keeps the ranges narrow.
+
+    A narrower bitmap is repeated up to the widest: an element's bit is then among
+    those set, so what two sets have in common is never counted too low.
+    """
+    words = max(len(b) for b in bitmaps)
+    slack = sizes - np.array([int(np.bitwise_count(b).sum()) for b in bitmaps])
+    levels = [Level(np.stack([np.tile(b, words // len(b)) for b in bitmaps]), sizes, sizes, slack)]
     while len(levels[-1].low) > 1:
         below = levels[-1]
         starts = np.arange(0, len(below.low), FANOUT)
@@ -87,20 +97,23 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return SIMILARITY[1] * shared >= SIMILARITY[0] * (len(a) + len(b) - shared)
 
 
-def spanning_links(sets: list[np.ndarray], known: list[int], wanted: np.ndarray) -> list[tuple[int, int]]:
+def spanning_links(
+    bitmaps: list[np.ndarray], sizes: np.ndarray, sets: list[np.ndarray] | None = None, known: list[int] | None = None, wanted: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Links that join all linked sets, one fewer than sets in each class.
 
-    Sets with one value of ``known`` are joined already; pairs without a ``wanted``
-    set are not looked at.
+    Without ``sets``, every pair that the bitmaps allow counts as linked. Sets with
+    one value of ``known`` are joined already; pairs without a ``wanted`` set are
+    not looked at.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    width = max(64, min(1 << 15, 1 << (2 * len(sets[order[-1]]) - 1).bit_length()))
-    left, right = candidate_pairs(build_levels([sets[i] for i in order], width))
-    order = np.array(order)
+    order = np.argsort(sizes, kind="stable")
+    left, right = candidate_pairs(build_levels([bitmaps[i] for i in order], sizes[order]))
     left, right = order[left], order[right]
-    keep = wanted[left] | wanted[right]
+    if wanted is not None:
+        keep = wanted[left] | wanted[right]
+        left, right = left[keep], right[keep]
     first: dict[int, int] = {}
-    parent = [first.setdefault(group, i) for i, group in enumerate(known)]
+    parent = [first.setdefault(group, i) for i, group in enumerate(known or range(len(sizes)))]
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -108,9 +121,9 @@ def spanning_links(sets: list[np.ndarray], known: list[int], wanted: np.ndarray)
         return x
 
     links = []
-    for a, b in zip(left[keep].tolist(), right[keep].tolist()):
+    for a, b in zip(left.tolist(), right.tolist()):
         x, y = root(a), root(b)
-        if x != y and similar(sets[a], sets[b]):
+        if x != y and (sets is None or similar(sets[a], sets[b])):
             parent[x] = y
             links.append((a, b))
     return links

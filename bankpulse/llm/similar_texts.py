@@ -3,10 +3,14 @@
 Documents with equal shingle sets are one class. Of every other pair that is
 similar, both sets hold a common shingle among their first quarter in one fixed
 order, so sets that meet at such a shingle are all that need comparing. Shingles
-that are frequent in the corpus come last in that order, which keeps passages of
-very many documents out of it. The sets that meet are compared in signature
-trees. Large groups are dealt out in pages: first within each page and with a
-shared member, then only what is not joined yet against all pages.
+that several sets have come last in that order, which keeps shared passages out of
+it: a first exchange finds them, a second one uses the better order.
+
+Sets that meet are compared in signature trees, first by bitmaps alone. Bitmaps
+rule out nearly all pairs that only share a passage, and the rest fall into small
+clusters. Then each cluster's whole sets are compared in trees once. Large clusters
+are dealt out in pages: first within each page and with a shared member, then only
+what is not joined yet against all pages.
 """
 
 from __future__ import annotations
@@ -20,15 +24,17 @@ from pyspark.sql import functions as F
 
 from bankpulse.llm.components import connected_components
 from bankpulse.llm.exchange import PACKED, bucket_count, pack, task_count, unpack
-from bankpulse.llm.signature_tree import SIMILARITY, spanning_links
+from bankpulse.llm.signature_tree import SIMILARITY, bitmap, spanning_links
 from bankpulse.llm.store import store
 from bankpulse.llm.words import mix, shingle_sets, slices, split_words
 from bankpulse.sources.tables import read_table
 
 PAGE_SETS = 256
 FREQUENT_IN_SLICE = 4
-FREQUENT_SHINGLES = 200_000
+FREQUENT_SHINGLES = 1_000_000
+FREQUENT_MEMBERS = 3
 _LARGE = np.uint32(1 << 31)
+_SHORT = np.uint64(24)  # shingles meet by 40 bits and their bucket; whole sets are compared exactly
 
 
 def _set_key(shingles: np.ndarray) -> np.uint64:
@@ -46,7 +52,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _sets(batch)
         keys = np.array([_set_key(s) if len(s) else 0 for s in sets], dtype=np.uint64).view(np.int64)
         sizes = np.array([len(s) for s in sets])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, mask=sizes == 0)], names=["id", "n", "set_key"])
+        bitmaps = pa.array([bitmap(s).tobytes() if len(s) else None for s in sets], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, mask=sizes == 0), bitmaps], names=["id", "n", "set_key", "bitmap"]
+        )
 
 
 def _distinct(sets: list[np.ndarray]) -> dict[int, np.ndarray]:
@@ -64,18 +73,33 @@ def _frequent_shingles(rows: DataFrame) -> np.ndarray:
         for batch in slices(batches, "text"):
             sets = _distinct(_sets(batch))
             if sets:
-                found, uses = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+                found, uses = np.unique(np.concatenate(list(sets.values())) >> _SHORT, return_counts=True)
                 often = uses >= FREQUENT_IN_SLICE
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(uses[often], pa.int64())], names=["shingle", "uses"])
 
     counted = rows.mapInArrow(run, "shingle long, uses long").groupBy("shingle").agg(F.sum("uses").alias("uses"))
+    return _most_frequent(counted)
+
+
+def _most_frequent(counted: DataFrame) -> np.ndarray:
+    """Sorted short hashes of the most used shingles, of bounded number."""
     top = counted.orderBy(F.desc("uses"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow()
-    return np.sort(top.column(0).to_numpy().view(np.uint64))
+    return np.unique(top.column(0).to_numpy().view(np.uint64))
 
 
-def _meeting_sets(rows: DataFrame, tasks: int) -> DataFrame:
+def _has_near_size(group: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Whether another set of its group is close enough in size to each."""
+    order = np.lexsort((n, group))
+    share, whole = SIMILARITY
+    near = (group[order][1:] == group[order][:-1]) & (whole * n[order][:-1].astype(np.int64) >= share * n[order][1:].astype(np.int64))
+    found = np.zeros(len(n), dtype=bool)
+    found[order] = np.append(near, False) | np.append(False, near)
+    return found
+
+
+def _exchanged(rows: DataFrame, tasks: int, frequent: np.ndarray) -> DataFrame:
     """Sets that have a shingle of their first quarter in common: (meeting, set_key, n)."""
-    frequent, buckets = _frequent_shingles(rows), bucket_count(tasks)
+    buckets = bucket_count(tasks)
     share, whole = SIMILARITY
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +110,9 @@ def _meeting_sets(rows: DataFrame, tasks: int) -> DataFrame:
             sizes = np.array([len(s) for s in sets.values()])
             values = np.concatenate(list(sets.values()))
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.minimum(np.searchsorted(frequent, values), max(len(frequent) - 1, 0))
-            late = frequent[place] == values if len(frequent) else np.zeros(len(values), bool)
+            short = values >> _SHORT
+            place = np.minimum(np.searchsorted(frequent, short), max(len(frequent) - 1, 0))
+            late = frequent[place] == short if len(frequent) else np.zeros(len(values), bool)
             order = np.lexsort((late, owner))  # stable: shingles stay sorted within each part
             rank = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             looked_at = sizes + share * -sizes // whole + 1  # n - ceil(0.75 n) + 1
@@ -96,7 +121,7 @@ def _meeting_sets(rows: DataFrame, tasks: int) -> DataFrame:
             keys = np.array(list(sets), dtype=np.uint64)[owner]
             # Frequent shingles certainly meet others: their sets are spread by set, not gathered by shingle.
             target = np.where(late, keys, values) & np.uint64(buckets - 1)
-            short = values >> np.uint64(24)
+            short = values >> _SHORT
             n = sizes[owner].astype(np.uint32) | np.where(late, _LARGE, np.uint32(0))
             yield pack(target.astype(np.int64), [short.astype(np.uint32), (short >> np.uint64(32)).astype(np.uint8), keys, n])
 
@@ -113,45 +138,65 @@ def _meeting_sets(rows: DataFrame, tasks: int) -> DataFrame:
         shingles, keys, n, late, new_shingle = (x[fresh] for x in (shingles, keys, n, late, new_shingle))
         starts = np.flatnonzero(new_shingle)
         sizes = np.diff(np.append(starts, len(keys)))
-        kept = (np.repeat(sizes, sizes) > 1) | late
+        kept = (np.repeat(sizes, sizes) > 1) & _has_near_size(np.cumsum(new_shingle), n) | late
         yield pa.RecordBatch.from_arrays(
             [pa.array(shingles[kept].view(np.int64)), pa.array(keys[kept].view(np.int64)), pa.array((n[kept] & ~_LARGE).astype(np.int64))],
             names=["meeting", "set_key", "n"],
         )
 
-    met = store(rows.mapInArrow(send, PACKED).repartition(tasks, "bucket").mapInArrow(meet, "meeting long, set_key long, n long"), "met")
+    return store(rows.mapInArrow(send, PACKED).repartition(tasks, "bucket").mapInArrow(meet, "meeting long, set_key long, n long"), "met")
+
+
+def _meeting_sets(rows: DataFrame, tasks: int) -> DataFrame:
+    """Groups of sets that meet: (meeting, set_key, n, members)."""
+    frequent = _frequent_shingles(rows)
+    uses = _exchanged(rows, tasks, frequent).groupBy(F.col("meeting").alias("shingle")).agg(F.count("*").alias("uses"))
+    met = _exchanged(rows, tasks, np.union1d(frequent, _most_frequent(uses.filter(F.col("uses") >= FREQUENT_MEMBERS))))
     # Copies that differ in a few words meet at very many shingles; one for each different group is enough.
     groups = met.groupBy("meeting").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
     groups = groups.filter("members > 1").groupBy("members", "who").agg(F.min("meeting").alias("meeting")).select("meeting", "members")
     return store(met.join(groups, "meeting"), "groups")
 
 
-def _links(members: DataFrame, tasks: int) -> DataFrame:
-    """Compare the sets of each task (meeting, page, other): links (a, b) between set keys."""
+def _compared(members: DataFrame, tasks: int, exact: bool) -> DataFrame:
+    """Links (a, b) between the set keys of each task, by bitmaps or by whole sets."""
+    task = ["meeting", "page", "other"]
+
+    def compare(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if len(rows) < 2:
+            return
+        contents = [np.frombuffer(row[3], dtype=np.uint64) for row in rows]
+        if exact:
+            sizes = np.array([len(s) for s in contents])
+            links = spanning_links([bitmap(s) for s in contents], sizes, contents, [r[1] for r in rows], np.array([r[2] for r in rows]))
+        else:
+            links = spanning_links(contents, np.array([r[1] for r in rows]))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array([rows[x[i]][0] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, rows = None, []
         for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
-            for *task, key, known, wanted, shingles in zip(*columns):
-                if task != name:
-                    yield from _compare(rows)
-                    name, rows = task, []
-                rows.append((key, known, wanted, np.frombuffer(shingles, dtype=np.uint64)))
-        yield from _compare(rows)
-
-    task = ["meeting", "page", "other"]
-    dealt = members.select(*task, "set_key", "known", "wanted", "shingles").repartition(tasks, *task).sortWithinPartitions(*task)
+            for *now, key, known, wanted, content in zip(*[column.to_pylist() for column in batch.columns]):
+                if now != name:
+                    yield from compare(rows)
+                    name, rows = now, []
+                rows.append((key, known, wanted, content))
+        yield from compare(rows)
+
+    dealt = members.select(*task, "set_key", "known", "wanted", "content").repartition(tasks, *task).sortWithinPartitions(*task)
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def _compare(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-    if len(rows) < 2:
-        return
-    links = spanning_links([r[3] for r in rows], [r[1] for r in rows], np.array([r[2] for r in rows]))
-    if links:
-        ends = [pa.array([rows[link[i]][0] for link in links], pa.int64()) for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+def _clusters(groups: DataFrame, bitmaps: DataFrame, tasks: int, page_sets: int) -> DataFrame:
+    """Clusters outside which no set has a similar one: (meeting, set_key, members)."""
+    small = groups.filter(F.col("members") <= page_sets).join(bitmaps, "set_key")
+    small = small.select("*", F.lit(0).alias("page"), F.lit(0).alias("other"), F.col("n").alias("known"), F.lit(True).alias("wanted"))
+    large = groups.filter(F.col("members") > page_sets)
+    stars = large.join(large.groupBy("meeting").agg(F.min("set_key").alias("b")), "meeting").select(F.col("set_key").alias("a"), "b")
+    near = connected_components(_compared(small, tasks, exact=False).unionAll(stars))
+    named = near.select(F.col("component").alias("meeting"), F.col("node").alias("set_key"))
+    return store(named.join(named.groupBy("meeting").agg(F.count("*").alias("members")), "meeting"), "clusters")
 
 
 def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", page_sets: int = PAGE_SETS) -> DataFrame:
@@ -164,17 +209,18 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     tasks = task_count(rows)
-    measured = store(rows.mapInArrow(_measure, "id long, n long, set_key long"), "sets")
+    measured = store(rows.mapInArrow(_measure, "id long, n long, set_key long, bitmap binary"), "sets")
     classes = measured.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("id"))
     groups = _meeting_sets(rows, tasks)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())], names=["set_key", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())], names=["set_key", "content"])
 
-    needed = classes.join(groups.select("set_key").distinct(), "set_key")
-    contents = rows.join(needed, "id").select("set_key", "text").mapInArrow(read_sets, "set_key long, shingles binary")
-    contents = store(contents.dropDuplicates(["set_key"]), "contents")
+    bitmaps = measured.join(classes, ["set_key", "id"]).select("set_key", F.col("bitmap").alias("content"))
+    groups = _clusters(groups, bitmaps, tasks, page_sets)
+    needed = classes.join(groups.select("set_key"), "set_key")
+    contents = store(rows.join(needed, "id").select("set_key", "text").mapInArrow(read_sets, "set_key long, content binary"), "contents")
 
     pages = F.ceil(F.col("members") / page_sets).cast("int")
     page = F.pmod(F.xxhash64("set_key"), pages).cast("int")
@@ -182,7 +228,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     leaders = leaders.select("meeting", "first.*").filter(F.col("members") > page_sets).select("meeting", "set_key", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"))
     own = groups.select("meeting", "set_key", page.alias("page")).unionAll(leaders).distinct()
     first_round = own.join(contents, "set_key").select("*", F.lit(0).alias("other"), F.col("set_key").alias("known"), F.lit(True).alias("wanted"))
-    links = store(_links(first_round, tasks), "links")
+    links = store(_compared(first_round, tasks, exact=True), "links")
     joined = store(connected_components(links), "joined")
 
     large = groups.filter(F.col("members") > page_sets).join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -196,7 +242,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
         "meeting", "set_key", "known", "wanted", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"), F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("others")).cast("int").alias("other")
     )
     second_round = everyone.unionAll(some).groupBy("meeting", "page", "other", "set_key", "known").agg(F.max("wanted").alias("wanted"))
-    more = _links(second_round.join(contents, "set_key"), tasks)
+    more = _compared(second_round.join(contents, "set_key"), tasks, exact=True)
     joined = connected_components(links.unionAll(more))
 
     named = classes.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
