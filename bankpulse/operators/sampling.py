@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import seeded_hash
 
-# Above this many rows a sample is taken by global rank instead of top-k.
-TOP_K_LIMIT = 1_000
 # Hex digits of the hash used as rank bucket: 16^4 = 65,536 buckets, a
 # bounded table that is safe to broadcast.
 BUCKET_DIGITS = 4
@@ -42,8 +40,6 @@ def seeded_rank(df: DataFrame, key: str, seed, rank_col: str = "sample_rank") ->
 
 def sample_exact(df: DataFrame, key: str, n: int, seed) -> DataFrame:
     """n rows without replacement, reproducible by seed; all rows if fewer."""
-    if n <= TOP_K_LIMIT:
-        return df.orderBy(seeded_hash(seed, key), F.col(key)).limit(n)
     return seeded_rank(df, key, seed, "_rank").filter(F.col("_rank") <= n).drop("_rank")
 
 
@@ -55,6 +51,8 @@ def assign_arms(
     The first ``test`` rows in seeded order are test, the next ``control`` are
     control. Raises when there are too few rows for both groups.
     """
+    if df.limit(test + control).count() < test + control:
+        raise ValueError(f"{test + control} rows are needed for both groups")
     ranked = seeded_rank(df, key, seed, "_rank")
     return ranked.withColumn(
         arm_col,

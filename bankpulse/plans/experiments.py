@@ -9,7 +9,6 @@ test) are finished in Python.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -525,7 +524,7 @@ def landing_page_test(
     experiment_id: int = EXPERIMENT_ID,
     day: int = 14,
     max_swipes: int = 50,
-    variants=(1, 2),
+    compared=(1, 2),
 ) -> DataFrame:
     """Day-14 outcomes of paid-channel users by first-seen variant.
 
@@ -533,7 +532,8 @@ def landing_page_test(
     snapshot, or with ``max_swipes`` or more swipes on it, drop. The first
     deposit is the earliest deposit above 1 by day 14 (ties: smallest
     transaction id). Means are t-tested and rates chi-square tested
-    between the two variants. Output is long: variation_id, measure, users,
+    between the two ``compared`` variants; others are reported without a
+    p-value. Output is long: variation_id, measure, users,
     value, p_value.
     """
     paid = users.filter(F.col("first_marketing_type") == "paid").select(
@@ -563,9 +563,8 @@ def landing_page_test(
         .withColumn("deposited", F.col("first_deposit").isNotNull())
         .withColumn("swiped", F.col("swipe_count") > 0)
         .withColumn("saved", F.col("protected_balance_eod") > 0)
-        .filter(F.col("variation_id").isin(*variants))
     )
-    a, b = variants
+    a, b = compared
     users_per = per_user.groupBy("variation_id").agg(F.count(F.lit(1)).alias("users"))
     means = per_user.groupBy("variation_id").agg(
         *[F.avg(F.col(c).cast("double")).alias(m) for m, c in LANDING_MEANS.items()],
@@ -583,7 +582,10 @@ def landing_page_test(
     return (
         long.join(users_per, "variation_id")
         .join(pvals, "measure", "left")
-        .select(F.col("variation_id").cast("long"), "measure", "users", "value", "p_value")
+        .select(
+            F.col("variation_id").cast("long"), "measure", "users", "value",
+            F.when(F.col("variation_id").isin(a, b), F.col("p_value")).alias("p_value"),
+        )
     )
 
 
@@ -593,7 +595,7 @@ def landing_page_test(
 def assign_arms_job(spark: SparkSession, data_dir: str, table: str = "experiment_arms") -> DataFrame:
     """Draw the arms, store them as a table and export each arm as CSV."""
     arms = draw_arms(Tables(spark, data_dir).users)
-    return store_arms(arms, table, job_path(spark, "exports", table, dt.date.today().isoformat()))
+    return store_arms(arms, table, job_path(spark, "exports", table, AS_OF))
 
 
 def sample_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:

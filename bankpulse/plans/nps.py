@@ -141,26 +141,25 @@ def by_cohort(nps_scores: DataFrame, users: DataFrame, bad_month="2024-02-01") -
     )
 
 
-def cohort_pivot(nps_scores: DataFrame, users: DataFrame, bad_month="2024-02-01", max_years: int = 10) -> DataFrame:
+def cohort_pivot(nps_scores: DataFrame, users: DataFrame, bad_month="2024-02-01") -> DataFrame:
     """Wide NPS table: one row per cohort year, one column per tenure year.
 
-    Columns: cohort_year and tenure_year_0 .. tenure_year_{max_years-1}, each
-    the summed scores over summed distinct users of the tenure months in that
-    year; a cohort without responses in a tenure year has NULL there.
+    Columns: cohort_year and tenure_year_N for every year of tenure in which
+    anybody answered, from the first to the last (year -1 is the one before
+    enrollment), each the summed scores over summed distinct users of its
+    months; a cohort without responses in a tenure year has NULL there.
     """
     cells = impute_month(
         cohort_month_scores(nps_scores, users), ["cohort_year", "tenure"], bad_month, ["score_sum", "users"]
     ).withColumn("tenure_year", F.floor(F.col("tenure") / 12).cast("int"))
-    long = cells.filter(F.col("tenure_year").between(0, max_years - 1)).groupBy("cohort_year", "tenure_year").agg(
-        F.sum("score_sum").alias("s"), F.sum("users").alias("u")
-    )
-    wide = long.groupBy("cohort_year").pivot("tenure_year", list(range(max_years))).agg(
-        F.first(F.try_divide(F.col("s"), F.col("u")))
+    long = cells.filter("tenure_year IS NOT NULL").groupBy("cohort_year", "tenure_year").agg(
+        F.try_divide(F.sum("score_sum"), F.sum("users")).alias("nps")
     )
-    renamed = [F.col("cohort_year")] + [
-        F.col(str(y)).alias(f"tenure_year_{y}") for y in range(max_years)
-    ]
-    return wide.select(*renamed)
+    first, last = long.agg(F.min("tenure_year"), F.max("tenure_year")).first()
+    years = range(first, last + 1) if first is not None else []
+    return long.groupBy("cohort_year").agg(
+        *[F.max(F.when(F.col("tenure_year") == y, F.col("nps"))).alias(f"tenure_year_{y}") for y in years]
+    ) if years else long.select("cohort_year").distinct()
 
 
 def nps_by_recent_contact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,10 +249,8 @@ COHORT_PIVOT_SQL = (
     _IMPUTED_CELLS_SQL
     + """, years AS (
   SELECT cohort_year, floor(tenure / 12.0)::INT AS tenure_year, sum(score_sum) / nullif(sum(users), 0) AS nps
-  FROM fixed WHERE tenure >= 0 AND tenure < 120 GROUP BY 1, 2)
-SELECT cohort_year, """
-    + ", ".join(f"max(nps) FILTER (WHERE tenure_year = {y}) AS tenure_year_{y}" for y in range(10))
-    + """
-FROM years GROUP BY 1
+  FROM fixed WHERE tenure IS NOT NULL GROUP BY 1, 2)
+PIVOT (SELECT cohort_year, 'tenure_year_' || tenure_year AS tenure, nps FROM years)
+ON tenure USING max(nps) GROUP BY cohort_year
 """
 )

@@ -9,7 +9,6 @@ aggregated rows rather than raw messages.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -302,7 +301,7 @@ def overdraft_pilot_selection_job(spark: SparkSession, data_dir: str, table: str
     t = Tables(spark, data_dir)
     selection = pilot_selection(t.transactions, t.authorizations, t.user_accounts, t.users, t.accounts)
     stored = save_table(selection, table)
-    export_csv(stored.select("account_ref").distinct(), job_path(spark, "exports", table, dt.date.today().isoformat()))
+    export_csv(stored.select("account_ref").distinct(), job_path(spark, "exports", table, AS_OF))
     return stored
 
 

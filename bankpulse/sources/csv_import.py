@@ -138,6 +138,7 @@ def read_typed_csv(
         .option("timestampFormat", timestamp_format)
         .option("dateFormat", date_format)
         .csv(path)
+        .withColumn("_source_file", F.input_file_name())
     )
     # Parse once: the CSV reader prunes columns per query, and whether a line
     # is malformed depends on which columns are parsed, so both outputs read
@@ -149,7 +150,7 @@ def read_typed_csv(
             raw.filter(F.col(CORRUPT_COLUMN).isNotNull())
             .select(
                 F.col(CORRUPT_COLUMN).alias("line"),
-                F.input_file_name().alias("source_file"),
+                F.col("_source_file").alias("source_file"),
                 *[f.name for f in fields],
             )
             .write.mode("append")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from bankpulse.operators import sampling
@@ -50,16 +52,15 @@ def test_arms_disjoint_and_exact(spark):
     assert other_seed != {r.k for r in arms.filter("arm = 'test'").collect()}
 
 
-def test_sample_exact_large_n_uses_ranked_path(spark):
-    ids = spark.range(300).selectExpr("concat('a', id) AS k")
-    small = {r.k for r in sampling.sample_exact(ids, "k", 120, 3).collect()}
-    old = sampling.TOP_K_LIMIT
-    sampling.TOP_K_LIMIT = 10
-    try:
-        large = {r.k for r in sampling.sample_exact(ids, "k", 120, 3).collect()}
-    finally:
-        sampling.TOP_K_LIMIT = old
-    assert small == large and len(small) == 120
+def test_arms_need_enough_rows(spark):
+    with pytest.raises(ValueError):
+        sampling.assign_arms(spark.range(10), "id", 5, 20, 20)
+
+
+def test_sample_is_the_first_rows_by_seeded_hash(spark):
+    keys = [f"a{i}" for i in range(300)]
+    sample = {r.k for r in sampling.sample_exact(spark.createDataFrame([(k,) for k in keys], "k string"), "k", 120, 3).collect()}
+    assert sample == set(sorted(keys, key=lambda k: hashlib.md5(f"3:{k}".encode()).hexdigest())[:120])
 
 
 def _pooled_t_p(a: list[float], b: list[float]):

@@ -38,3 +38,10 @@ def test_bad_month_takes_mean_of_neighbours(spark):
     bad = out.filter("month = DATE'2024-02-01'").collect()
     assert [(r.tenure, r.score_sum, r.users) for r in bad] == [(6, 100.0, 2.0)]
     assert out.count() == 5
+
+
+def test_pivot_has_every_tenure_year(spark):
+    scores = spark.sql("SELECT * FROM VALUES ('a', TIMESTAMP_NTZ '2024-06-10 00:00:00', 100), ('a', TIMESTAMP_NTZ '2011-12-10 00:00:00', 0) AS t(user_ref, recorded_ts, nps)")
+    users = spark.sql("SELECT 'a' AS user_ref, DATE '2012-03-01' AS first_account_open_date")
+    row = nps.cohort_pivot(scores, users).first().asDict()
+    assert row["tenure_year_12"] == 100 and row["tenure_year_-1"] == 0 and len(row) == 15

@@ -69,6 +69,7 @@ def test_typed_import_quarantines_bad_lines(spark, scratch_dir):
     assert sorted((r.user_ref, r.nps) for r in rows) == [("u1", 100), ("u1", 100), ("u4", None)]
     assert rows[0].recorded_ts == dt.datetime(2024, 3, 1, 12, 34, 56, 123456)
     bad = spark.read.parquet(quarantine).select("user_ref").collect()
+    assert all(r.source_file for r in spark.read.parquet(quarantine).select("source_file").collect())
     assert sorted(r.user_ref for r in bad) == ["u2", "u3", "u5"]
 
 
