@@ -1,9 +1,8 @@
 """First-touch marketing attribution: the acquisition funnel by first visit.
 
-A visitor is an identity of the client event log (the first non-null of user,
-device and anonymous id). Each visitor is attributed to its first visit (date,
-client) and, when the identity is a registered user, to the user's first
-channel and marketing type. Per visitor the model measures:
+Visits made before sign-up count for the user they led to (see ``visitors``).
+Each visitor is attributed to the date and the campaign of its first visit. Per
+visitor the model measures:
 
 * traffic (one per visitor);
 * funnel stages -- sign-up started, credentials created, applied, enrolled --
@@ -23,18 +22,20 @@ channel and marketing type. Per visitor the model measures:
 That is 133 measures. Every horizon of a fact table is computed in one
 aggregation per user after one join with the anchors (the join key is the
 group key, so the aggregation reuses the join's partitioning); distinct counts
-become per-visitor 0/1 flags summed at the report grain. Ad spend is an
-optional input keyed by date and channel.
+become per-visitor 0/1 flags summed at the report grain. The visitors are
+stored once, as every part of the model joins them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.functions.columns import as_date, identity, is_true, month_start
+from bankpulse.functions.columns import as_date, is_true, month_start
 from bankpulse.operators.cohorts import changelog_intervals, end_of_day_membership
 from bankpulse.plans.customers import CHANGELOG_INTERVALS_SQL
+from bankpulse.plans.visitors import CAMPAIGN_COLUMNS, VISITOR_FIRST_TOUCH_SQL, visitor_first_touch
+from bankpulse.sources.storage import shared_dir
 from bankpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -44,72 +45,38 @@ DAY_HORIZONS = (7, 14, 30, 45, 60, 90)
 CARD_HORIZONS = (7, 10, 14, 30, 45, 60, 90)
 ACTIVE_HORIZONS = (30, 60, 90)
 ANCHORS = {"": "enroll_date", "_no_season": "visit_date"}
-SIGN_UP_STARTED = "Sign Up Started"
 ACTIVE_MIN_BALANCE = 100
-GRAIN = ["visit_date", "channel", "marketing_type", "client"]
+GRAIN = ["visit_date", *CAMPAIGN_COLUMNS]
+SPEND_COLUMNS = ["num_impressions", "num_clicks", "spend_amount"]
 
 
-def first_visits(client_events: DataFrame) -> DataFrame:
-    """One row per visitor: its first event's date, ref and client.
+def plain_source(c) -> Column:
+    """A traffic source without the blanks and ".COM" that some systems add."""
+    return F.split_part(F.replace(c, F.lit(" "), F.lit("")), F.lit(".COM"), F.lit(1))
 
-    ``min`` of a struct is algebraic, so a very busy identity is reduced by
-    partial aggregation before the shuffle.
-    """
-    ev = client_events.withColumn("identity", identity("user_ref", "device_id", "anonymous_ref")).filter(
-        F.col("identity").isNotNull()
-    )
-    first = ev.groupBy("identity").agg(
-        F.min(F.struct("event_ts", "event_ref", "event_date", "client")).alias("f"),
-        F.bool_or(F.col("user_ref").isNotNull()).alias("is_user"),
-    )
-    return first.select(
-        "identity",
-        "is_user",
-        F.col("f.event_date").alias("visit_date"),
-        F.col("f.event_ref").alias("first_event_ref"),
-        F.coalesce(F.col("f.client"), F.lit("unknown")).alias("client"),
-    )
 
-
-def sign_up_starts(client_events: DataFrame, users: DataFrame) -> DataFrame:
-    """First sign-up start per identity, not dated after the user's credentials."""
-    starts = client_events.filter(F.col("description") == SIGN_UP_STARTED).select(
-        identity("user_ref", "device_id", "anonymous_ref").alias("identity"), "event_date"
-    )
-    created = users.select(F.col("user_ref").alias("identity"), "created_date")
-    return (
-        starts.join(created, "identity", "left")
-        .filter(F.col("created_date").isNull() | (F.col("event_date") <= F.col("created_date")))
-        .groupBy("identity")
-        .agg(F.min("event_date").alias("started_app_date"))
-    )
-
-
-def visitor_anchors(client_events: DataFrame, users: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Visitors with attribution, stage dates and the two anchors' first-month ends."""
-    visits = first_visits(client_events)
-    people = users.select(
-        F.col("user_ref").alias("identity"),
-        "first_channel",
-        "first_marketing_type",
-        F.col("created_date").alias("credentials_date"),
-        F.col("applied_date").alias("applied_date"),
-        F.col("first_account_open_date").alias("enrolled_date"),
+def visitor_anchors(client_events: DataFrame, event_campaigns: DataFrame, users: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Visitors with their campaign, stage dates and the two anchors' first-month ends."""
+    cards = users.select(
+        F.lit("user").alias("id_type"), F.col("user_ref").alias("visitor_ref"),
         F.to_date("first_card_activation_ts").alias("card_date"),
     )
     last_day = F.date_sub(as_date(as_of), 1)
     return (
-        visits.join(people, "identity", "left")
-        .join(sign_up_starts(client_events, users), "identity", "left")
+        visitor_first_touch(client_events, event_campaigns, users)
+        .join(cards, ["id_type", "visitor_ref"], "left")
+        .withColumn("source", plain_source("source"))
         .select(
-            "identity",
-            "visit_date",
-            "client",
-            F.coalesce("first_channel", F.lit("unattributed")).alias("channel"),
-            F.coalesce("first_marketing_type", F.lit("unattributed")).alias("marketing_type"),
-            *[f"{s}_date" for s in STAGES],
+            F.concat_ws(":", "id_type", "visitor_ref").alias("identity"),
+            F.when(F.col("id_type") == "user", F.col("visitor_ref")).alias("user_ref"),
+            F.col("event_date").alias("visit_date"),
+            *CAMPAIGN_COLUMNS,
+            F.col("started_date").alias("started_app_date"),
+            F.col("created_date").alias("credentials_date"),
+            "applied_date",
+            F.col("first_account_open_date").alias("enrolled_date"),
             "card_date",
-            F.col("enrolled_date").alias("enroll_date"),
+            F.col("first_account_open_date").alias("enroll_date"),
         )
         .withColumn("m0_end", F.least(F.last_day("enroll_date"), last_day))
         .withColumn("m0_end_no_season", F.least(F.last_day("visit_date"), last_day))
@@ -138,7 +105,7 @@ def daily_measures(customer_days: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per user: balances, funded flag, swipes and activity inputs at every horizon
     of both anchors, in one aggregation over the joined snapshot rows."""
     users = anchors.filter(F.col("enroll_date").isNotNull()).select(
-        F.col("identity").alias("user_ref"), "enroll_date", "visit_date", "m0_end", "m0_end_no_season"
+        "user_ref", "enroll_date", "visit_date", "m0_end", "m0_end_no_season"
     )
     rows = customer_days.select(
         "user_ref", "date", "balance_eod", "swipe_count", "active_transaction_count", "num_loan_accounts"
@@ -169,7 +136,7 @@ def daily_measures(customer_days: DataFrame, anchors: DataFrame) -> DataFrame:
 def funded_accounts(account_days: DataFrame, user_accounts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per user: accounts with a positive balance at every horizon of both anchors."""
     users = anchors.filter(F.col("enroll_date").isNotNull()).select(
-        F.col("identity").alias("user_ref"), "enroll_date", "visit_date", "m0_end", "m0_end_no_season"
+        "user_ref", "enroll_date", "visit_date", "m0_end", "m0_end_no_season"
     )
     owned = user_accounts.select("user_ref", "account_ref").dropDuplicates().join(users, "user_ref")
     rows = account_days.select("account_ref", "date", "ledger_balance_eod").join(owned, "account_ref").filter(
@@ -187,7 +154,7 @@ def funded_accounts(account_days: DataFrame, user_accounts: DataFrame, anchors:
 def accounts_opened_m0(accounts: DataFrame, user_accounts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per user: accounts of any type opened in the enrollment month."""
     users = anchors.filter(F.col("enroll_date").isNotNull()).select(
-        F.col("identity").alias("user_ref"), "enroll_date"
+        "user_ref", "enroll_date"
     )
     owned = user_accounts.select("user_ref", "account_ref").dropDuplicates()
     return (
@@ -207,7 +174,7 @@ def risk_flags(group_log: DataFrame, anchors: DataFrame, as_of=AS_OF) -> DataFra
         for h, n in horizons.items():
             day = F.col(f"m0_end{suffix}") if n is None else F.date_add(anchor, n)
             points.append(F.struct(F.lit(f"{h}{suffix}").alias("h"), day.alias("date")))
-    days = users.select(F.col("identity").alias("user_ref"), F.explode(F.array(*points)).alias("p")).select(
+    days = users.select("user_ref", F.explode(F.array(*points)).alias("p")).select(
         "user_ref", "p.h", "p.date"
     )
     flags = end_of_day_membership(changelog_intervals(group_log), days.select("user_ref", "date").distinct(), as_of)
@@ -220,7 +187,8 @@ def risk_flags(group_log: DataFrame, anchors: DataFrame, as_of=AS_OF) -> DataFra
 
 def visitor_measures(tables: Tables, as_of=AS_OF) -> DataFrame:
     """One row per visitor with its grain and all 133 measures (before summing)."""
-    anchors = visitor_anchors(tables.client_events, tables.users, as_of)
+    shared_dir(tables.spark)
+    anchors = visitor_anchors(tables.client_events, tables.event_campaigns, tables.users, as_of).checkpoint()
     daily = daily_measures(tables.customer_days, anchors)
     funded = funded_accounts(tables.account_days, tables.user_accounts, anchors)
     opened = accounts_opened_m0(tables.accounts, tables.user_accounts, anchors)
@@ -229,7 +197,8 @@ def visitor_measures(tables: Tables, as_of=AS_OF) -> DataFrame:
         daily.join(funded, "user_ref", "full")
         .join(opened, "user_ref", "full")
         .join(risk, "user_ref", "full")
-        .withColumnRenamed("user_ref", "identity")
+        .select(F.concat(F.lit("user:"), "user_ref").alias("identity"), "*")
+        .drop("user_ref")
     )
     wide = anchors.join(per_user, "identity", "left")
     measures = [F.lit(1).alias("traffic"), *stage_flags(wide), F.coalesce("accounts_m0", F.lit(0)).alias("accounts_m0")]
@@ -259,32 +228,40 @@ def visitor_measures(tables: Tables, as_of=AS_OF) -> DataFrame:
     return wide.select(*GRAIN, *measures)
 
 
-def marketing_attribution(tables: Tables, spend: DataFrame | None = None, as_of=AS_OF) -> DataFrame:
-    """The funnel summed at (visit_date, channel, marketing_type, client), with spend.
+def attach_spend(report: DataFrame, ad_spend: DataFrame) -> DataFrame:
+    """Add a day's impressions, clicks and cost to each row of ``report``.
 
-    ``spend`` (date, channel, num_impressions, num_clicks, spend_amount) is
-    joined on visit date and channel; without it the spend columns are NULL.
+    A row with an ad group takes the spend of that campaign and ad group. A row
+    without one takes the spend that names no ad group (none or 0): of its campaign
+    id, or else of its campaign name and source. Rows that differ only in other
+    columns repeat the same spend.
     """
-    per_visitor = visitor_measures(tables, as_of)
-    measure_cols = [c for c in per_visitor.columns if c not in GRAIN]
-    report = per_visitor.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in measure_cols])
-    if spend is None:
-        spend_cols = [
-            F.lit(None).cast("bigint").alias("num_impressions"),
-            F.lit(None).cast("bigint").alias("num_clicks"),
-            F.lit(None).cast("decimal(18,2)").alias("spend_amount"),
-        ]
-        return report.select(*GRAIN, *spend_cols, *measure_cols)
-    keyed = spend.groupBy(F.col("date").alias("visit_date"), "channel").agg(
-        F.sum("num_impressions").alias("num_impressions"),
-        F.sum("num_clicks").alias("num_clicks"),
-        F.sum("spend_amount").alias("spend_amount"),
+    totals = [F.sum(c).alias(c) for c in SPEND_COLUMNS]
+    spend = ad_spend.withColumnRenamed("date", "visit_date").withColumn("source", plain_source("source"))
+    whole = spend.filter(F.coalesce("ad_group_id", F.lit(0)) == 0)
+    group = F.coalesce("ad_group_id", F.lit(0)).alias("_group")
+    by_id = spend.groupBy("visit_date", "source_campaign_id", group).agg(*totals, F.lit(True).alias("_found"))
+    by_name = whole.groupBy("visit_date", "campaign_name", "source").agg(*totals)
+    exact = report.withColumn("_group", F.coalesce("ad_group_ref", F.lit(0))).join(
+        by_id, ["visit_date", "source_campaign_id", "_group"], "left"
     )
-    return report.join(keyed, ["visit_date", "channel"], "left").select(
-        *GRAIN, "num_impressions", "num_clicks", "spend_amount", *measure_cols
+    named = by_name.select("visit_date", "campaign_name", "source", *[F.col(c).alias(f"_{c}") for c in SPEND_COLUMNS])
+    loose = F.col("_found").isNull() & F.col("ad_group_ref").isNull()
+    return exact.join(named, ["visit_date", "campaign_name", "source"], "left").select(
+        *GRAIN,
+        *[F.when(loose, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in SPEND_COLUMNS],
+        *[c for c in report.columns if c not in GRAIN],
     )
 
 
+def marketing_attribution(tables: Tables, as_of=AS_OF) -> DataFrame:
+    """The funnel summed per visit date and campaign, with that day's ad spend."""
+    per_visitor = visitor_measures(tables, as_of)
+    measures = [c for c in per_visitor.columns if c not in GRAIN]
+    report = per_visitor.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in measures])
+    return attach_spend(report, tables.ad_spend)
+
+
 def marketing_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing_attribution(Tables(spark, data_dir))
 
@@ -376,23 +353,21 @@ def _attribution_sql(as_of: str = AS_OF) -> str:
             measures.append(f"({busy} AND NOT coalesce(rf.fraudster_flag_{h}{s} = 1, false))::INT AS active_{h}{s}")
     names = [m.rsplit(" AS ", 1)[-1] if " AS " in m else m.split(".")[-1] for m in measures]
 
+    plain = "split_part(replace(t.source, ' ', ''), '.COM', 1) AS source"
+    campaign = ", ".join(plain if c == "source" else f"t.{c}" for c in CAMPAIGN_COLUMNS)
+    grain = ", ".join(f"a.{c}" for c in CAMPAIGN_COLUMNS)
+    columns = ", ".join(CAMPAIGN_COLUMNS)
+    totals = ", ".join(f"sum({c}) AS {c}" for c in SPEND_COLUMNS)
     return f"""
-WITH ev AS (SELECT *, coalesce(user_ref, device_id, anonymous_ref) AS identity FROM client_events),
-visits AS (
-  SELECT DISTINCT ON (identity) identity, event_date AS visit_date, coalesce(client, 'unknown') AS client
-  FROM ev WHERE identity IS NOT NULL ORDER BY identity, event_ts, event_ref),
-starts AS (
-  SELECT e.identity, min(e.event_date) AS started_app_date FROM ev e LEFT JOIN users u ON u.user_ref = e.identity
-  WHERE e.description = '{SIGN_UP_STARTED}' AND (u.created_date IS NULL OR e.event_date <= u.created_date) GROUP BY 1),
+WITH touches AS ({VISITOR_FIRST_TOUCH_SQL}),
 anchors AS (
-  SELECT v.identity, v.visit_date, v.client,
-         coalesce(u.first_channel, 'unattributed') AS channel, coalesce(u.first_marketing_type, 'unattributed') AS marketing_type,
-         s.started_app_date, u.created_date AS credentials_date, u.applied_date, u.first_account_open_date AS enrolled_date,
-         u.first_card_activation_ts::DATE AS card_date,
-         u.first_account_open_date AS enroll_date,
-         least(last_day(u.first_account_open_date), {last_day}) AS m0_end,
-         least(last_day(v.visit_date), {last_day}) AS m0_end_no_season
-  FROM visits v LEFT JOIN users u ON u.user_ref = v.identity LEFT JOIN starts s ON s.identity = v.identity),
+  SELECT CASE WHEN t.id_type = 'user' THEN t.visitor_ref END AS identity, t.event_date AS visit_date, {campaign},
+         t.started_date AS started_app_date, t.created_date AS credentials_date, t.applied_date,
+         t.first_account_open_date AS enrolled_date, u.first_card_activation_ts::DATE AS card_date,
+         t.first_account_open_date AS enroll_date,
+         least(last_day(t.first_account_open_date), {last_day}) AS m0_end,
+         least(last_day(t.event_date), {last_day}) AS m0_end_no_season
+  FROM touches t LEFT JOIN users u ON t.id_type = 'user' AND u.user_ref = t.visitor_ref),
 enrolled AS (SELECT * FROM anchors WHERE enroll_date IS NOT NULL),
 daily AS (
   SELECT a.identity, {", ".join(daily_cols)}
@@ -421,12 +396,17 @@ risk AS (
   SELECT pt.user_ref AS identity, {", ".join(flag_cols)}
   FROM points pt JOIN membership m ON m.user_ref = pt.user_ref AND m.date = pt.date GROUP BY 1),
 per_visitor AS (
-  SELECT a.visit_date, a.channel, a.marketing_type, a.client, {", ".join(measures)}
+  SELECT a.visit_date, {grain}, {", ".join(measures)}
   FROM anchors a LEFT JOIN daily dm ON dm.identity = a.identity LEFT JOIN funded fa ON fa.identity = a.identity
-  LEFT JOIN opened o ON o.identity = a.identity LEFT JOIN risk rf ON rf.identity = a.identity)
-SELECT visit_date, channel, marketing_type, client, NULL::BIGINT AS num_impressions, NULL::BIGINT AS num_clicks,
-       NULL::DECIMAL(18, 2) AS spend_amount, {", ".join(f"sum({n}) AS {n}" for n in names)}
-FROM per_visitor GROUP BY 1, 2, 3, 4
+  LEFT JOIN opened o ON o.identity = a.identity LEFT JOIN risk rf ON rf.identity = a.identity),
+report AS (SELECT visit_date, {columns}, {", ".join(f"sum({n}) AS {n}" for n in names)} FROM per_visitor GROUP BY ALL),
+spend AS (SELECT * REPLACE (split_part(replace(source, ' ', ''), '.COM', 1) AS source, coalesce(ad_group_id, 0) AS ad_group_id) FROM ad_spend),
+by_id AS (SELECT date, source_campaign_id, ad_group_id, {totals} FROM spend GROUP BY 1, 2, 3),
+by_name AS (SELECT date, campaign_name, source, {totals} FROM spend WHERE ad_group_id = 0 GROUP BY 1, 2, 3)
+SELECT r.*, {", ".join(f"CASE WHEN i.date IS NULL THEN n.{c} ELSE i.{c} END AS {c}" for c in SPEND_COLUMNS)}
+FROM report r
+LEFT JOIN by_id i ON i.date = r.visit_date AND i.source_campaign_id = r.source_campaign_id AND i.ad_group_id = coalesce(r.ad_group_ref, 0)
+LEFT JOIN by_name n ON n.date = r.visit_date AND n.campaign_name = r.campaign_name AND n.source = r.source AND r.ad_group_ref IS NULL
 """
 
 
