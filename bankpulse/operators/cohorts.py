@@ -14,45 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, as_ts, is_true, month_start
-from bankpulse.sources.storage import shared_dir
 
 # Commit time that means "unknown" in the risk-group change log.
 SENTINEL_TS = dt.datetime(2000, 1, 1)
 
 
 def _next_in_order(rows: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
-    """Attach ``value`` of the next row in ``order`` within the same ``keys``.
-
-    The rows are sorted globally with a range exchange, so a key holding a
-    large share of the rows is split over many tasks. Each row's global
-    position is its place inside its sorted partition plus the sizes of the
-    earlier partitions (a table of one row per partition); the next row is
-    then found by an equi-join on (keys, position), whose key is unique. The
-    numbered rows are checkpointed to the shared folder so that both sides of
-    that join see the same numbering, also after a lost executor.
-    """
-    shared_dir(rows.sparkSession)
-    numbered = (
-        rows.orderBy(*keys, *order)
-        .select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-        .checkpoint(eager=True)
-    )
-    offsets = (
-        numbered.groupBy("_p")
-        .agg(F.count(F.lit(1)).alias("_c"), F.min("_m").alias("_m0"))
-        .withColumn(
-            "_off",
-            F.coalesce(F.sum("_c").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-        .select("_p", "_off", "_m0")
-    )
-    placed = (
-        numbered.join(F.broadcast(offsets), "_p")
-        .withColumn("_pos", F.col("_off") + F.col("_m") - F.col("_m0"))
-        .drop("_p", "_m", "_off", "_m0")
-    )
-    following = placed.select(*keys, (F.col("_pos") - 1).alias("_pos"), F.col(value).alias(out))
-    return placed.join(following, [*keys, "_pos"], "left").drop("_pos")
+    """Attach ``value`` of the next row in ``order`` within the same ``keys``."""
+    return rows.withColumn(out, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
 
 
 def changelog_intervals(group_log: DataFrame) -> DataFrame:
@@ -62,9 +31,7 @@ def changelog_intervals(group_log: DataFrame) -> DataFrame:
     fallback time (rows without any time drop). Rows of a (user, group) are
     ordered by sequence, then time; each insert is valid from its time to the
     time of the next row (NULL when none), so a following delete closes it.
-    Repeated rows are removed on (user, group, sequence), and the next row is
-    found from a global sort, so no (user, group) is ever handled by a single
-    task however long its log is.
+    Repeated rows are removed on (user, group, sequence).
     Columns: user_ref, group_id, group_name, sequence, valid_from, valid_to.
     """
     eff = F.when(F.col("commit_ts") == as_ts(SENTINEL_TS), F.col("fallback_ts")).otherwise(F.col("commit_ts"))
@@ -101,8 +68,7 @@ def end_of_day_membership(intervals: DataFrame, days: DataFrame, as_of="2025-01-
     So each group becomes disjoint date ranges in which it counts, expanded
     only over the user's own first to last requested day and equi-joined with
     the days. A user with a long change log adds at most one row per group
-    and day, and a group's next start comes from the same global sort as the
-    change-log intervals, so no group is handled by one task.
+    and day.
     """
     starts = intervals.groupBy("user_ref", "group_id", "valid_from").agg(
         F.when(F.count_if(F.col("valid_to").isNull()) > 0, as_ts(as_of))

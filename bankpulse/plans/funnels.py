@@ -9,11 +9,12 @@ repeated rows, so a distinct count is a plain sum of flags.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.functions.columns import as_date, as_ts, identity, is_true
+from bankpulse.functions.columns import as_date, as_ts, identity, is_true, not_true
 from bankpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -65,12 +66,12 @@ def dispute_reorder_funnel(
     return steps.unionByName(reorders.select("step", "users"))
 
 
-# Offer terms per offer month: minimum balance, payout, funding deadline, hold
-# deadline and the date of the reminder email. Payouts are 250, 250 and 150.
+# Offer terms per offer month: minimum balance, payout, funding deadline and hold
+# deadline. Payouts are 250, 250 and 150.
 OFFER_RULES = [
-    ("2024-07-01", 10000, 250, "2024-08-15", "2024-10-31", "2024-07-29"),
-    ("2024-08-01", 10000, 250, "2024-09-16", "2024-12-31", "2024-08-29"),
-    ("2024-09-01", 10000, 150, "2024-10-15", "2024-12-31", "2024-09-25"),
+    ("2024-07-01", 10000, 250, "2024-08-15", "2024-10-31"),
+    ("2024-08-01", 10000, 250, "2024-09-16", "2024-12-31"),
+    ("2024-09-01", 10000, 150, "2024-10-15", "2024-12-31"),
 ]
 
 
@@ -79,13 +80,13 @@ def offer_rules(spark: SparkSession, rules=OFFER_RULES) -> DataFrame:
     rows = [
         (
             dt.date.fromisoformat(m), float(b), float(p), dt.date.fromisoformat(f),
-            dt.date.fromisoformat(h), dt.date.fromisoformat(e),
+            dt.date.fromisoformat(h),
         )
-        for m, b, p, f, h, e in rules
+        for m, b, p, f, h in rules
     ]
     schema = (
         "offer_month date, min_balance double, payout double, funding_deadline date, "
-        "hold_deadline date, email_date date"
+        "hold_deadline date"
     )
     return F.broadcast(spark.createDataFrame(rows, schema))
 
@@ -217,22 +218,32 @@ BADGE_EVENTS = {"expense": "Expense Created", "goal": "Goal Created"}
 
 def badge_conversion(
     users: DataFrame,
+    accounts: DataFrame,
+    user_accounts: DataFrame,
     customer_days: DataFrame,
     client_events: DataFrame,
     experiment_id: int = 9002,
     day_x: int = 30,
     grain: str = "week",
-    milestone_days: int = 30,
     as_of=AS_OF,
+    arms: Collection[int] = (),
+    marketing_types: Collection[str] = (),
+    prior_badges: Collection[bool] = (),
+    entered_from=None,
+    entered_before=None,
 ) -> DataFrame:
     """Milestone completion by arm at day X after experiment entry.
 
     Entry is a user's first exposure to the experiment; the arm is its
-    variation. Users who had deposited before entry are left out, and a user
-    needs more than X days since entry and a snapshot on day X. Milestones
-    (funded, expense, goal, swipe) count up to entry + ``milestone_days``; a
-    swipe, goal or expense before entry marks a prior badge. Complete means
-    all four milestones.
+    variation. Users who had deposited, or had closed an individual checking
+    account, on a day before entry are left out, and a user needs more than X
+    days since entry and a snapshot on day X. Milestones (funded, expense, goal,
+    swipe) count when reached from entry to day X; a swipe, goal or expense
+    before entry marks a prior badge. Complete means all four milestones.
+
+    ``arms``, ``marketing_types`` and ``prior_badges`` keep the selected values,
+    or all when empty; entry dates run from ``entered_from`` up to, but without,
+    ``entered_before``.
     Columns: entry_bucket, arm, first_marketing_type, users, funded, expense,
     goal, swipe, complete, prior_badge.
     """
@@ -245,10 +256,26 @@ def badge_conversion(
     entry = entry.withColumn("entry_date", F.to_date("entry_ts")).filter(
         F.datediff(as_date(as_of), "entry_date") > day_x
     )
+    if arms:
+        entry = entry.filter(F.col("arm").isin(*arms))
+    if entered_from is not None:
+        entry = entry.filter(F.col("entry_date") >= as_date(entered_from))
+    if entered_before is not None:
+        entry = entry.filter(F.col("entry_date") < as_date(entered_before))
+    closed = (
+        accounts.filter((F.col("type") == "individual checking") & F.col("close_date").isNotNull())
+        .join(user_accounts.select("account_ref", "user_ref"), "account_ref")
+        .groupBy("user_ref")
+        .agg(F.min("close_date").alias("first_closed"))
+    )
     people = entry.join(
         users.select("user_ref", "first_deposit_ts", "first_marketing_type"), "user_ref"
-    ).filter(F.col("first_deposit_ts").isNull() | (F.col("first_deposit_ts") >= F.col("entry_ts")))
-    window_end = F.date_add("entry_date", milestone_days)
+    ).join(closed, "user_ref", "left")
+    left_out = (F.to_date("first_deposit_ts") < F.col("entry_date")) | (F.col("first_closed") < F.col("entry_date"))
+    people = people.filter(not_true(left_out))
+    if marketing_types:
+        people = people.filter(F.col("first_marketing_type").isin(*marketing_types))
+    window_end = F.date_add("entry_date", day_x)
     daily = customer_days.select("user_ref", "date", "deposit_amount", "swipe_count").join(
         people.select("user_ref", "entry_date"), "user_ref"
     )
@@ -261,7 +288,7 @@ def badge_conversion(
     events = client_events.filter(F.col("description").isin(*BADGE_EVENTS.values()) & F.col("user_ref").isNotNull()).join(
         people.select("user_ref", "entry_ts"), "user_ref"
     )
-    in_window = (F.col("event_ts") >= F.col("entry_ts")) & (F.to_date("event_ts") <= F.date_add(F.to_date("entry_ts"), milestone_days))
+    in_window = (F.col("event_ts") >= F.col("entry_ts")) & (F.to_date("event_ts") <= F.date_add(F.to_date("entry_ts"), day_x))
     per_event = events.groupBy("user_ref").agg(
         *[F.bool_or(in_window & (F.col("description") == d)).alias(k) for k, d in BADGE_EVENTS.items()],
         F.bool_or(F.col("event_ts") < F.col("entry_ts")).alias("prior_event"),
@@ -277,6 +304,8 @@ def badge_conversion(
         )
         .withColumn("complete", F.col("funded") & F.col("expense") & F.col("goal") & F.col("swipe"))
     )
+    if prior_badges:
+        flags = flags.filter(F.col("prior_badge").isin(*prior_badges))
     return flags.groupBy("entry_bucket", "arm", "first_marketing_type").agg(
         F.count(F.lit(1)).alias("users"),
         *[F.count_if(c).alias(c) for c in ("funded", "expense", "goal", "swipe", "complete", "prior_badge")],
@@ -295,7 +324,7 @@ def incentive_offer_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def badge_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return badge_conversion(t.users, t.customer_days, t.client_events)
+    return badge_conversion(t.users, t.accounts, t.user_accounts, t.customer_days, t.client_events)
 
 
 # Reference SQL (DuckDB dialect) stating what the dispute funnel returns.
@@ -317,7 +346,7 @@ WHERE is_self_service_reorder AND created_ts >= TIMESTAMP '2024-03-01'
 """
 
 _OFFER_RULES_VALUES = ", ".join(
-    f"(DATE '{m}', {b}.0, {p}.0, DATE '{f}', DATE '{h}')" for m, b, p, f, h, _ in OFFER_RULES
+    f"(DATE '{m}', {b}.0, {p}.0, DATE '{f}', DATE '{h}')" for m, b, p, f, h in OFFER_RULES
 )
 
 INCENTIVE_OFFER_FUNNEL_SQL = f"""
@@ -382,7 +411,9 @@ WITH entry AS (
 people AS (
   SELECT e.*, u.first_marketing_type FROM entry e JOIN users u USING (user_ref)
   WHERE date_diff('day', e.entry_date, DATE '2025-01-01') > 30
-    AND (u.first_deposit_ts IS NULL OR u.first_deposit_ts >= e.entry_ts)),
+    AND (u.first_deposit_ts IS NULL OR u.first_deposit_ts::DATE >= e.entry_date)
+    AND NOT EXISTS (FROM user_accounts ua JOIN accounts a USING (account_ref) WHERE ua.user_ref = e.user_ref
+                    AND a.type = 'individual checking' AND a.close_date < e.entry_date)),
 per_day AS (
   SELECT p.user_ref,
          bool_or(cd.date = p.entry_date + 30) AS has_day_x,

@@ -66,12 +66,18 @@ def merchant_decline_profile(
 
 
 def first_approvals(authorizations: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each card's earliest approved authorization at the given merchants: card_id, first_ts."""
+    """Each card's earliest approved authorization at the given merchants: card_id, first_ts.
+
+    Rows are reduced per merchant and card first, so a busy merchant is small
+    before it is looked up.
+    """
     return (
         authorizations.filter((F.col("response_code") == "approved") & F.col("card_id").isNotNull())
+        .groupBy("merchant", "card_id")
+        .agg(F.min("created_ts").alias("first_ts"))
         .join(merchants.select("merchant"), "merchant", "left_semi")
         .groupBy("card_id")
-        .agg(F.min("created_ts").alias("first_ts"))
+        .agg(F.min("first_ts").alias("first_ts"))
     )
 
 

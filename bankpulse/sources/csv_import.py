@@ -12,12 +12,16 @@ Two ways files enter the warehouse:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankpulse.sources.storage import shared_dir
 
+log = logging.getLogger(__name__)
+
 # Text patterns of the inferred types. Values are trimmed before matching.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -90,13 +94,15 @@ def apply_types(text: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
 def load_csv_to_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Load a headered CSV into ``table`` with inferred types, replacing it.
 
-    Returns a scan of the stored table: one row per CSV data line, the CSV's
+    Logs one loaded row and returns a scan of the stored table: one row per CSV data line, the CSV's
     column names, values under the inferred types.
     """
     text = read_csv_as_text(spark, path)
     typed = apply_types(text, infer_csv_types(text))
     typed.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    loaded = spark.table(table)
+    log.info("Loaded %s, for example %s", table, loaded_row_report(loaded).first())
+    return loaded
 
 
 def loaded_row_report(loaded: DataFrame) -> DataFrame:

@@ -20,13 +20,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir`` or the SparkContext's
     checkpoint folder). When neither is set, a folder inside the session's
-    warehouse is named as checkpoint folder, so later calls agree.
+    warehouse is named as checkpoint folder, so later calls agree. On a cluster
+    that fails if the warehouse is a folder of one machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        on_cluster = not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if on_cluster and re.match(r"file:|/", warehouse):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir() or path

@@ -25,6 +25,7 @@ rebuild reads a bounded number of parts however long the stream runs.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankpulse.functions.columns import as_ts
-from bankpulse.plans.risk import ALERT_NOW, ALERT_SINCE, hourly_card_counts, rolling_alerts
+from bankpulse.plans.risk import ALERT_SINCE, hourly_card_counts, rolling_alerts
 
 AUTHORIZATION_SCHEMA = T.StructType(
     [
@@ -110,13 +111,16 @@ HOURLY_DDL = "hour_ts timestamp_ntz, cards bigint, rolling bigint, alert bigint"
 
 
 class CardTestingAlertStream:
-    """Paths and parameters of one continuously running card-testing alert."""
+    """Paths and parameters of one continuously running card-testing alert.
+
+    Without ``now`` the hours run to the latest one with an approval so far.
+    """
 
     def __init__(
         self,
         state_dir: str,
         since=ALERT_SINCE,
-        now=ALERT_NOW,
+        now=None,
         hours: int = 12,
         threshold: int = 50,
         min_fails: int = 1000,
@@ -180,6 +184,19 @@ class CardTestingAlertStream:
         _write_batch_partition(firsts, self.approvals_path, batch_id)
         _write_batch_partition(bounds, self.bounds_path, batch_id)
 
+    def approved_span(self, spark: SparkSession):
+        """First and last hour with an approval so far; both None before any."""
+        bounds = _ledger(spark, self.bounds_path, BOUNDS_DDL)
+        return bounds.agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")).first()
+
+    def end(self, spark: SparkSession):
+        """The hour up to which approvals are counted."""
+        if self.now is not None:
+            return self.now
+        last = self.approved_span(spark).last_hour
+        start = dt.datetime.fromisoformat(str(self.since))
+        return max(start, last or start) + dt.timedelta(hours=1)
+
     def hourly_from_ledgers(self, spark: SparkSession) -> DataFrame:
         merchants = (
             _ledger(spark, self.failures_path, FAILURES_DDL)
@@ -193,7 +210,7 @@ class CardTestingAlertStream:
             .groupBy("card_id")
             .agg(F.min("first_ts").alias("first_ts"))
         )
-        return rolling_alerts(hourly_card_counts(firsts, self.since, self.now), self.hours, self.threshold)
+        return rolling_alerts(hourly_card_counts(firsts, self.since, self.end(spark)), self.hours, self.threshold)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -226,12 +243,8 @@ class CardTestingAlertStream:
     def report(self, spark: SparkSession, report_hours: int = 48) -> DataFrame:
         """Hourly rows of the last ``report_hours`` hours, limited to the span
         between the first and the last hour with an approved authorization."""
-        bounds = (
-            _ledger(spark, self.bounds_path, BOUNDS_DDL)
-            .agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"))
-            .first()
-        )
-        report_from = as_ts(self.now) - F.expr(f"INTERVAL {report_hours} HOURS")
+        bounds = self.approved_span(spark)
+        report_from = as_ts(self.end(spark)) - F.expr(f"INTERVAL {report_hours} HOURS")
         hourly = spark.read.parquet(self.hourly_path)
         if bounds.first_hour is None:
             return hourly.limit(0).select("hour_ts", "cards", "rolling", "alert")

@@ -38,7 +38,7 @@ def test_incentive_offer_funnel_on_hand_built_accounts(spark):
     from decimal import Decimal
 
     d = dt.date
-    rules = funnels.offer_rules(spark, [("2024-07-01", 100, 50, "2024-07-10", "2024-07-20", "2024-07-05")])
+    rules = funnels.offer_rules(spark, [("2024-07-01", 100, 50, "2024-07-10", "2024-07-20")])
     accounts = spark.createDataFrame(
         [
             ("A", "individual checking", None, dt.datetime(2024, 7, 2, 9), None),  # funded, kept, paid
@@ -75,3 +75,37 @@ def test_incentive_offer_funnel_on_hand_built_accounts(spark):
     # savings account kept the balance.
     row = (d(2024, 7, 1), 3, 1, 1, 1, 2, None, 100.0)
     assert got == [(row[0], "ALL", *row[1:]), (row[0], "individual checking", *row[1:])]
+
+
+def test_badge_conversion_counts_what_was_reached_by_day_x(spark):
+    import datetime as dt
+
+    def at(day):
+        return dt.datetime(2024, 3, 1, 12) + dt.timedelta(days=day)
+
+    people = [("u1", 1, "paid"), ("u2", 2, "non-paid"), ("u3", 1, "paid")]
+    users = spark.createDataFrame(
+        [(u, None, m) for u, _, m in people], "user_ref string, first_deposit_ts timestamp_ntz, first_marketing_type string"
+    )
+    accounts = spark.createDataFrame(
+        [("A3", "individual checking", dt.date(2024, 2, 1))], "account_ref string, type string, close_date date"
+    )
+    owners = spark.createDataFrame([("u3", "A3")], "user_ref string, account_ref string")  # closed before entry
+    days = spark.createDataFrame(
+        [(u, at(n).date(), 5 if n == 2 else 0, 1 if n == 20 else 0) for u, _, _ in people for n in range(31)],
+        "user_ref string, date date, deposit_amount int, swipe_count int",
+    )
+    events = spark.createDataFrame(
+        [(u, at(0), "Variant Exposed", 9002, arm) for u, arm, _ in people]
+        + [(u, at(n), what, None, None) for u, _, _ in people for n, what in ((1, "Goal Created"), (3, "Expense Created"))],
+        "user_ref string, event_ts timestamp_ntz, description string, experiment_id long, variation_id long",
+    )
+
+    def report(**options):
+        rows = funnels.badge_conversion(users, accounts, owners, days, events, **options).collect()
+        return {(r.arm, r.users, r.funded, r.expense, r.goal, r.swipe, r.complete) for r in rows}
+
+    assert report(day_x=30) == {(1, 1, 1, 1, 1, 1, 1), (2, 1, 1, 1, 1, 1, 1)}
+    assert report(day_x=7) == {(1, 1, 1, 1, 1, 0, 0), (2, 1, 1, 1, 1, 0, 0)}
+    assert report(day_x=7, arms=[2]) == report(day_x=7, marketing_types=["non-paid"]) == {(2, 1, 1, 1, 1, 0, 0)}
+    assert report(prior_badges=[True]) == report(entered_from="2024-03-02") == report(entered_before="2024-03-01") == set()
