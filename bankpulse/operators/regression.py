@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions.pvalues import chi2_upper, f_upper
+from bankpulse.sources.storage import shared_dir
 
 
 def _design(df: DataFrame, y: str, xs: list[str], keep: list[str] = ()) -> DataFrame:
+    """The complete rows with their label and features, stored once: fitting and
+    the summary statistics pass over them several times."""
+    shared_dir(df.sparkSession)
     cols = [F.col(y).cast("double").alias("label")] + [F.col(x).cast("double").alias(x) for x in xs]
-    data = df.select(*keep, *cols).na.drop(subset=["label", *xs])
+    data = df.select(*keep, *cols).na.drop(subset=["label", *xs]).checkpoint()
     return VectorAssembler(inputCols=xs, outputCol="features").transform(data)
 
 

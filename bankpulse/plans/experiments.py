@@ -551,6 +551,9 @@ def landing_page_test(
         snap,
         (cohort["user_ref"] == snap["user_ref"]) & (snap["date"] == F.date_add(cohort["first_account_open_date"], day)),
     ).drop(snap["user_ref"]).filter(F.col("swipe_count") < max_swipes)
+    # Stored once: the deposits, the means and both tests start from these users.
+    shared_dir(users.sparkSession)
+    at_day = at_day.checkpoint()
     deposits = (
         transactions.filter(F.col("is_deposit") & (F.col("amount") > 1) & F.col("user_ref").isNotNull())
         .join(at_day.select("user_ref", "first_account_open_date"), "user_ref")

@@ -15,7 +15,7 @@ from bankpulse.functions.columns import as_date, is_true, month_start, pct
 from bankpulse.operators.stats import pooled_t, yates_chi2
 from bankpulse.operators.windows import forward_fill, previous, rolling_sum, running_sum
 from bankpulse.functions.pvalues import chi2_pvalue, t_pvalue
-from bankpulse.sources.storage import save_table
+from bankpulse.sources.storage import save_table, shared_dir
 from bankpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -201,13 +201,15 @@ def offer_accounts(accounts: DataFrame, transactions: DataFrame, account_days: D
 
 def day_n_balances(offers: DataFrame, account_days: DataFrame, day: int, maintained_at: float = 10000) -> DataFrame:
     """Balance ``day`` days after the hold date; a missing row counts as 0
-    (a row with an unknown balance stays unknown)."""
+    (a row with an unknown balance stays unknown). Stored once, for the summary
+    and the tests."""
     day_n = account_days.select(
         "account_ref",
         F.col("date").alias("day_n_date"),
         F.col("ledger_balance_eod").alias("raw_n"),
         F.lit(True).alias("has_day_n"),
     ).dropDuplicates(["account_ref", "day_n_date"])
+    shared_dir(offers.sparkSession)
     return (
         offers.withColumn("day_n_date", F.date_add("hold_date", day))
         .join(day_n, ["account_ref", "day_n_date"], "left")
@@ -217,6 +219,7 @@ def day_n_balances(offers: DataFrame, account_days: DataFrame, day: int, maintai
         )
         .withColumn("maintained", F.col("balance_n") >= maintained_at)
         .withColumn("change", F.col("balance_n") - F.col("hold_balance").cast("double"))
+        .checkpoint()
     )
 
 
