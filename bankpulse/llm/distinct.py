@@ -23,7 +23,7 @@ class WordCodes:
         found = list(map(self.known.get, words))
         if None in found:
             fresh = list({word for word, code in zip(words, found) if code is None})
-            codes = dict(zip(fresh, self.encode(fresh)))
+            codes = dict(zip(fresh, self.encode(fresh), strict=True))
             if len(self.known) < self.limit:
                 self.known.update(codes)
             found = [codes[word] if code is None else code for word, code in zip(words, found)]

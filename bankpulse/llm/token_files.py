@@ -37,6 +37,7 @@ SEGMENT_SCHEMA = (
 )
 # Unicode white space, as the tokenizer's split pattern understands it
 _SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE_BYTE = "\u0120"  # how byte-level vocabularies write the byte 0x20
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _UNEVEN = re.compile(f" [{_SPACE}]|[{_SPACE}] ")
 
@@ -54,13 +55,22 @@ class ByteCoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        spaced = [i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE_BYTE)]
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.opens_word[spaced] = True
         self.starts = WordCodes(self._encode)
-        self.words = WordCodes(lambda words: self._encode([" " + word for word in words]))
+        self.words = WordCodes(self._encode_spaced)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=f"<u{self.width}").tobytes() for x in coded]
 
+    def _encode_spaced(self, words: list[str]) -> list[bytes]:
+        """Codes of words that follow a space: one call for all, cut where an id begins with a space."""
+        coded = self._encode([" " + " ".join(words)])[0]
+        at = np.flatnonzero(self.opens_word[np.frombuffer(coded, f"<u{self.width}")]) * self.width
+        return [coded[a:b] for a, b in zip(at.tolist(), [*at[1:].tolist(), len(coded)], strict=True)]
+
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return self._encode([text])[0]
