@@ -80,10 +80,6 @@ def monthly_revenue(avg_balance, swipes, swipe_amount) -> Column:
     )
 
 
-def is_target(revenue) -> Column:
-    return col_(revenue) >= F.lit(TARGET_REVENUE)
-
-
 def pct(num, den) -> Column:
     """100 * num / den as a double; NULL when den is 0 or NULL."""
     return F.try_divide(col_(num).cast("double") * 100.0, col_(den).cast("double"))
@@ -93,10 +89,6 @@ def ratio(num, den) -> Column:
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
 
 
-def flag01(cond) -> Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def not_true(c) -> Column:
     """True for false and NULL, the meaning of ``x IS NOT TRUE``."""
     return ~F.coalesce(col_(c), F.lit(False))

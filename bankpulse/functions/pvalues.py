@@ -142,11 +142,6 @@ def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _apply(t_two_sided, t, df)
 
 
-@pandas_udf(DoubleType())
-def _f_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _apply(f_upper, f, d1, d2)
-
-
 @pandas_udf(DoubleType())
 def _chi2_p_udf(x: pd.Series, k: pd.Series) -> pd.Series:
     return _apply(chi2_upper, x, k)
@@ -165,11 +160,6 @@ def t_pvalue(t, df) -> Column:
     return _t_p_udf(_double(t), _double(df))
 
 
-def f_pvalue(f, d1, d2) -> Column:
-    """Upper-tail F p-value column."""
-    return _f_p_udf(_double(f), _double(d1), _double(d2))
-
-
 def chi2_pvalue(x, k=1) -> Column:
     """Upper-tail chi-square p-value column with k degrees of freedom."""
     return _chi2_p_udf(_double(x), _double(k))

@@ -1,8 +1,8 @@
-"""Join patterns: calendar spines, ownership walks and fallbacks."""
+"""Join patterns: calendar spines and ownership walks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, as_ts
@@ -23,11 +23,6 @@ def calendar_spine(spark: SparkSession, start, end, grain: str = "day", name: st
     return spark.range(1).select(F.explode(F.sequence(s, e, step)).alias(name))
 
 
-def spine_between(df: DataFrame, start: Column, end: Column, name: str, step: str = "1 DAY") -> DataFrame:
-    """One row per input row and each point from start to end (per entity spines)."""
-    return df.withColumn(name, F.explode(F.sequence(start, end, F.expr(f"INTERVAL {step}"))))
-
-
 def linked_accounts(bridge: DataFrame, seed_accounts: DataFrame, hops: int = 2) -> DataFrame:
     """Walk account -> owners -> their accounts, ``hops`` times.
 

@@ -8,7 +8,7 @@ is the intended meaning ("the last N snapshots").
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -44,25 +44,3 @@ def forward_fill(col, partition, order) -> Column:
     return F.last(col, ignorenulls=True).over(
         _spec(partition, order).rowsBetween(Window.unboundedPreceding, 0)
     )
-
-
-def latest_per_key(df: DataFrame, keys, order_desc: list[Column]) -> DataFrame:
-    """One row per key: the first row under ``order_desc``.
-
-    Callers pass a total order (add a tie-breaker) so the pick is stable.
-    Catalyst turns the filter into a per-partition group limit.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order_desc)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def earliest_with_ties(df: DataFrame, keys, ts: str) -> DataFrame:
-    """All rows at each key's earliest time, ties kept.
-
-    Uses a grouped minimum and a join back on (keys, ts) instead of a window,
-    so a key holding a third of all rows is still split across tasks by the
-    partial aggregation.
-    """
-    keys = list(keys)
-    firsts = df.groupBy(*keys).agg(F.min(ts).alias(ts))
-    return df.join(firsts, keys + [ts], "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import (
+    TARGET_REVENUE,
     as_date,
     is_true,
     month_start,
@@ -279,7 +280,7 @@ def user_month_revenue(customer_days: DataFrame, as_of=None) -> DataFrame:
         F.sum("swipe_amount").alias("swipe_volume"),
     )
     revenue = monthly_revenue("adb", "swipes", "swipe_volume")
-    return agg.withColumn("revenue", revenue).withColumn("target", is_true(F.col("revenue") >= 5.0))
+    return agg.withColumn("revenue", revenue).withColumn("target", is_true(F.col("revenue") >= TARGET_REVENUE))
 
 
 def _revenue_with_tenure(customer_days: DataFrame, users: DataFrame, as_of) -> DataFrame:

@@ -9,21 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-BANK_TABLES = (
-    "users",
-    "accounts",
-    "user_accounts",
-    "cards",
-    "transactions",
-    "authorizations",
-    "account_days",
-    "customer_days",
-    "client_events",
-    "support_cases",
-    "nps_scores",
-    "group_log",
-)
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -48,9 +33,3 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
-
-
-def register_views(spark: SparkSession, base: str, names=BANK_TABLES) -> None:
-    """Expose the tables as temporary views for SQL text."""
-    for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
