@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +29,6 @@ from bankpulse.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "secret", "number", "contact")
 TRAINING_DOCUMENTS = 5_000
 MIN_PRECISION = 0.98
-MAX_PROPOSAL = 200
 
 _DIGIT = re.compile("[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +37,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PROPOSALS = re.compile(
-    r"(?P<secret>(?i:\b(?:token|password|passwd|secret|api[_-]?key|pwd)\b)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,200}|\b[A-Z0-9]{16,64}\b|\b[0-9a-f]{24,128}\b)"
+    r"(?P<secret>(?i:\b(?:token|password|passwd|secret|api[_-]?key|pwd)\b)\s{0,3}[=:]\s{0,3}[\"']?(?P<value>[^\s\"']{6,})|\b[A-Z0-9]{16,}\b|\b[0-9a-f]{24,}\b)"
     r"|(?P<contact>\b[A-Za-z0-9._-]{2,40} ?(?:\(at\)|\[at\]) ?[A-Za-z0-9.-]{2,60})"
     r"|(?P<number>(?<![0-9A-Za-z])[0-9][0-9 ().-]{5,30}[0-9](?![0-9A-Za-z]))"
 )
@@ -96,7 +96,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
 
 
 def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Wider finds that touch no strict span."""
+    """Wider finds that touch no strict span, and secrets that no strict span covers whole."""
     found, i = [], 0
     if not (_DIGIT.search(text) or "=" in text or "(at)" in text or "[at]" in text):
         return found
@@ -104,7 +104,11 @@ def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int,
     for match in _PROPOSALS.finditer(text):
         while i < len(covered) and covered[i][1] <= match.start():
             i += 1
-        if i == len(covered) or covered[i][0] >= match.end():
+        touching = covered[i : bisect_left(covered, (match.end(),), i)]
+        if match.lastgroup == "secret":
+            start, end = match.span("value" if match["value"] else "secret")
+            touching = [(a, b) for a, b in touching if a <= start and end <= b]
+        if not touching:
             found.append((*match.span(), match.lastgroup))
     return found
 

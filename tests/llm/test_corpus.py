@@ -171,6 +171,16 @@ def test_strict_private_data():
     assert private_data.redact("x 1.2.3.4 y", [(2, 9, "ip")]) == "x [ip] y"
 
 
+@pytest.mark.parametrize("length", [201, 5_000])
+def test_secrets_are_covered_whole(length):
+    # Made-up keys, tokens and addresses.
+    rng = random.Random(length)
+    code, mixed = ("".join(rng.choices(letters, k=length)) for letters in ("0123456789abcdef", "abcXYZ019._-"))
+    for secret in (f"token={mixed}", f'secret: "{mixed}', code, code.upper(), "password=!a@b.org!" + mixed):
+        text = f"so {secret} end 1"
+        assert private_data.proposals(text, private_data.strict_spans(text)) == [(3, 3 + len(secret), "secret")]
+
+
 def test_labels_agree_with_learned_quality_and_divergence(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "label")
