@@ -2,10 +2,11 @@
 
 Four kinds have a strict form: email and IP addresses, card and phone numbers.
 Wider patterns propose further spans that may be private, such as credentials,
-long numbers or loosely written addresses. Boosted trees judge those by their
-form and by the words around them. They learn from the documents: proposals that
-a strict form or check digit confirms are positive, ordinary words, prices, dates
-and numbers are negative. The threshold is set on proposals held out.
+long numbers or loosely written addresses. Where the text itself says what a
+proposal is (``password:`` or ``account`` before it, the form of a date or an
+amount), that decides. Boosted trees judge the unclear ones by their form and by
+the words around them. They learn from the clear finds of the documents and from
+ordinary words, never from unclear ones. The threshold is set on finds held out.
 """
 
 from __future__ import annotations
@@ -36,12 +37,25 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_ASSIGNED = r"\b(?:token|password|passwd|secret|api[_-]?key|pwd)\b"
 _PROPOSALS = re.compile(
-    r"(?P<secret>(?i:\b(?:token|password|passwd|secret|api[_-]?key|pwd)\b)\s{0,3}[=:]\s{0,3}[\"']?(?P<value>[^\s\"']{6,})|\b[A-Z0-9]{16,}\b|\b[0-9a-f]{24,}\b)"
+    rf"(?P<secret>(?i:{_ASSIGNED})\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<value>[^\s\"']{{6,}})|\b[A-Z0-9]{{16,}}\b|\b[0-9a-f]{{24,}}\b)"
     r"|(?P<contact>\b[A-Za-z0-9._-]{2,40} ?(?:\(at\)|\[at\]) ?[A-Za-z0-9.-]{2,60})"
     r"|(?P<number>(?<![0-9A-Za-z])[0-9][0-9 ().-]{5,30}[0-9](?![0-9A-Za-z]))"
 )
 _HINTS = re.compile(r"(?i)token|password|passwd|secret|key|phone|tel|mail|card|account|iban|ssn|contact|call")
+_LETTER_CODE = re.compile("[A-Z]{16}|[a-f]{24}")
+_PASSWORD = re.compile(r"(?i)password|passwd|pwd")
+_PLAIN_VALUE = re.compile(r"(?i)[a-z_-]+\s*[=:]\s*[^\W\d_]+[.,;:!?)]*")
+_SECRET_WORDS = re.compile(r"(?i)\b(?:token|password|passwd|secret|api[ _-]?key|key|pwd)\b")
+_NUMBER_WORDS = re.compile(
+    r"(?i)\b(?:(?:tele)?phone|telefon|téléphone|teléfono|mobile|account|konto|passport|identity|social security)\w*"
+    r"|\b(?:tel|fax|call|acct|iban|ssn|id|card|compte|cuenta)\b"
+)
+_DATE_OR_AMOUNT = re.compile(
+    r"(?:1[0-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?: [0-2][0-9])?|[0-3]?[0-9]([.-])[01]?[0-9]\1(?:1[0-9]|20)[0-9]{2}"
+    r"|(?:1[0-9]|20)[0-9]{2} ?- ?(?:1[0-9]|20)[0-9]{2}|[0-9]+\.[0-9]{1,2}"
+)
 
 
 def _digits(text: str) -> str:
@@ -98,7 +112,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
 def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Wider finds that touch no strict span, and secrets that no strict span covers whole."""
     found, i = [], 0
-    if not (_DIGIT.search(text) or "=" in text or "(at)" in text or "[at]" in text):
+    if not (_DIGIT.search(text) or any(sign in text for sign in ("=", ":", "(at)", "[at]")) or _LETTER_CODE.search(text)):
         return found
     covered = sorted((a, b) for a, b, _ in strict)
     for match in _PROPOSALS.finditer(text):
@@ -113,6 +127,27 @@ def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int,
     return found
 
 
+def known(text: str, start: int, end: int, kind: str) -> bool | None:
+    """Whether a proposal is private, as far as its form and the words near it tell; None if they don't.
+
+    A plain word after ``token:`` or ``secret:`` may be prose, after ``password:``
+    it is a password. A number of a card's length without such words is harmless,
+    as its check digit is wrong.
+    """
+    value, near = text[start:end], f"{text[max(0, start - 30) : start]} {text[end : end + 15]}"
+    if kind == "contact":
+        return None
+    if any(c.isalpha() for c in value):
+        if "=" in value or ":" in value:
+            return True if _PASSWORD.match(value) or not _PLAIN_VALUE.fullmatch(value) else None
+        return True if any(c.isdigit() for c in value) or _SECRET_WORDS.search(near) else None
+    if _DATE_OR_AMOUNT.fullmatch(value):
+        return False
+    if _NUMBER_WORDS.search(near) or _SECRET_WORDS.search(near):
+        return True
+    return False if value.isdigit() and 14 <= len(value) <= 19 else None
+
+
 @dataclass
 class PrivateDataModel:
     trees: BoostedTrees
@@ -124,34 +159,37 @@ class PrivateDataModel:
         wider = proposals(text, strict)
         if not wider:
             return strict, strict
-        sure = self.trees.probability(np.array([describe(text, a, b) for a, b, _ in wider])) >= self.threshold
-        kept = [span for span, ok in zip(wider, sure) if ok]
+        private = [known(text, *span) for span in wider]
+        unclear = [i for i, answer in enumerate(private) if answer is None]
+        if unclear:
+            chance = self.trees.probability(np.array([describe(text, *wider[i][:2]) for i in unclear]))
+            for i, p in zip(unclear, chance):
+                private[i] = p >= self.threshold
+        kept = [span for span, ok in zip(wider, private) if ok]
         return strict, sorted(strict + kept, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
 def _examples(text: str) -> Iterator[tuple[list[float], float]]:
-    """Spans whose nature is known without a person: confirmed finds, and plain text."""
+    """Spans whose nature is known without a person: clear finds, and plain text."""
     strict = strict_spans(text)
     for a, b, _ in strict:
         yield describe(text, a, b), 1.0
     for a, b, kind in proposals(text, strict):
-        value = text[a:b]
-        if kind == "secret":  # an assignment, or a long mixed code
-            yield describe(text, a, b), float(any(c.isdigit() for c in value) and any(c.isalpha() for c in value))
-        elif kind == "number":
-            yield describe(text, a, b), 0.0  # fails every check digit and form
+        private = known(text, a, b, kind)
+        if private is not None:
+            yield describe(text, a, b), float(private)
     for match in list(re.finditer(r"\S{4,}", text))[:: max(1, len(text) // 400)]:
         if not any(a < match.end() and b > match.start() for a, b, _ in strict) and not _PROPOSALS.search(match.group()):
             yield describe(text, *match.span()), 0.0
 
 
 def train_private_data_model(documents: DataFrame, text: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> PrivateDataModel:
-    """Fit the trees to about ``max_documents`` documents with digits, chosen by a hash of their text.
+    """Fit the trees to about ``max_documents`` documents with digits or named secrets, chosen by a hash of their text.
 
     The threshold is the lowest at which ``MIN_PRECISION`` of the accepted
     examples of a held-out fifth are private.
     """
-    source = documents.select(F.col(text).alias("text")).filter("text RLIKE '[0-9]'")
+    source = documents.select(F.col(text).alias("text")).filter(F.col("text").rlike(rf"[0-9]|(?i){_ASSIGNED}\s{{0,3}}[=:]"))
     share = min(1.0, max_documents / max(1, source.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

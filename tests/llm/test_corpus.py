@@ -181,6 +181,20 @@ def test_secrets_are_covered_whole(length):
         assert private_data.proposals(text, private_data.strict_spans(text)) == [(3, 3 + len(secret), "secret")]
 
 
+def test_context_tells_private_numbers_and_passwords(spark):
+    # Made-up numbers, names and passwords.
+    private = {
+        "Phone: 555 014 3298": "Phone: [number]", "account number 8812-4477-01": "account number [number]", "my ssn 078-05-1120": "my ssn [number]",
+        "password: sunflower": "[secret]", "the key is " + "QWERTYUIOPASDFGHJKL": "the key is [secret]",
+        "as of 2024-03-01 we": "as of 2024-03-01 we", "it cost 15999.50 then": "it cost 15999.50 then",
+    }
+    # Many loose numbers without such words must not teach that the ones above are harmless.
+    rows = [(i, text) for i, text in enumerate(private)] + [(100 + i, f"lot {5_550_000 + 37 * i} of the day") for i in range(300)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id < 100").collect()
+    assert {rows[r.doc_id][1]: r.redacted for r in found} == private
+    assert private_data.known("lot 5550037 of", 4, 11, "number") is None
+
+
 def test_labels_agree_with_learned_quality_and_divergence(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "label")
