@@ -9,8 +9,11 @@ is blocked unless a rule allows the address itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,27 +65,48 @@ def page_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(?:/|\.html)$", "")))
 
 
+def resolve(page: str, target: str) -> str | None:
+    """The absolute address that a link in a page leads to; None if it is no valid address."""
+    try:
+        return urljoin(page, unescape(target))
+    except ValueError:
+        return None
+
+
+def _resolved(links: DataFrame) -> DataFrame:
+    """(address, url, target) with each target resolved against its page: (address, target)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = [resolve(*pair) for pair in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], names=["address", "target"])
+
+    return links.mapInArrow(run, "address long, target string")
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Judge every page: (key, host, path, rule, verdict, decided_by).
 
     ``decided_by`` is ``rule``, ``alias`` (blocked with its group) or ``default``
     (allowed: nothing speaks against it). Links from one address to another come
-    from canonical links and refresh redirects in the page. Null or scheme-less
+    from canonical links and refresh redirects in the page, whose targets may be
+    relative to the page's URL (a ``<base>`` element is not read). Null or scheme-less
     URLs have no host, fit no rule and are allowed. Repeated rows are judged
     alike and stay; other columns are not read.
     """
     judged = pages.select(key, F.col(url).alias("url"), F.col(html).alias("html"))
     judged = judged.select(
         key,
+        "url",
         host_of(F.col("url")).alias("host"),
         path_of(F.col("url")).alias("path"),
         F.xxhash64(page_address(F.col("url"))).alias("address"),
         F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)).alias("targets"),
     ).withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
 
-    links = judged.filter("host <> ''").select("address", F.explode("targets").alias("target"))
+    links = _resolved(judged.filter("host <> ''").select("address", "url", F.explode("targets").alias("target")).filter("target <> ''"))
     links = links.select(F.col("address").alias("a"), F.xxhash64(page_address(F.col("target"))).alias("b"), "target")
-    groups = connected_components(links.filter(F.instr("target", "://") > 0).select("a", "b"))
+    groups = connected_components(links.filter(host_of(F.col("target")) != "").select("a", "b"))
 
     blocked = judged.filter("fit.verdict = 'block' AND host <> ''").select(F.col("address").alias("node")).distinct()
     blocked = blocked.join(groups, "node", "left").select(F.coalesce("component", "node").alias("component")).distinct()

@@ -161,6 +161,18 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_links_to_aliases_may_be_relative(spark):
+    canonical, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    rows = [
+        (1, "http://a.net/fr/1", canonical % "/x/1"), (2, "http://a.net/x/1", None), (3, "http://a.net/fr/2", refresh % "../y/2?a=1&amp;b=2"), (4, "http://a.net/y/2", None),
+        (5, "http://a.net/fr/3", canonical % "//b.org/3"), (6, "https://b.org/3", None), (7, "http://a.net/fr/4", refresh % "http://b.org/4"), (8, "http://b.org/4", None),
+        (9, "http://b.org/5", canonical % "/fr/1"), (10, "http://c.org/z/6", canonical % "//a.net/fr/1"), (11, "http://c.org/7", canonical % "http://[bad"),
+        (12, "http://c.org/8", canonical % "mailto:a@b.org"),
+    ]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 4, 5, 6, 7, 8, 10}
+
+
 def test_strict_private_data():
     # Made-up addresses and numbers.
     text = "a@b.com_x@y.com 1.2.3.4.5.6.7.8 999.1.1.1 or 4111 1111 1111 1111 or +1 (202) 555-0143"
