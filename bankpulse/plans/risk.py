@@ -81,16 +81,13 @@ def first_approvals(authorizations: DataFrame, merchants: DataFrame) -> DataFram
     )
 
 
-def hourly_card_counts(firsts: DataFrame, since, now) -> DataFrame:
-    """Distinct cards whose first approval falls in each hour: hour_ts, cards.
+def fill_hours(counts: DataFrame, since, now) -> DataFrame:
+    """Add the missing hours, with 0 cards, to counts (hour_ts, cards).
 
-    Every hour from ``since`` to the hour before ``now`` has a row (zero-filled).
-    The hour spine is bounded by the calendar, not by the data.
+    Every hour from ``since`` to the hour before ``now`` has a row. The hour
+    spine is bounded by the calendar, not by the data.
     """
-    counts = firsts.groupBy(F.date_trunc("hour", "first_ts").cast("timestamp_ntz").alias("hour_ts")).agg(
-        F.count(F.lit(1)).alias("cards")
-    )
-    spark = firsts.sparkSession
+    spark = counts.sparkSession
     start = F.date_trunc("hour", as_ts(since)).cast("timestamp_ntz")
     last = as_ts(now) - F.expr("INTERVAL 1 HOUR")
     hours = spark.range(1).select(F.explode(F.sequence(start, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
@@ -99,6 +96,12 @@ def hourly_card_counts(firsts: DataFrame, since, now) -> DataFrame:
     )
 
 
+def hourly_card_counts(firsts: DataFrame, since, now) -> DataFrame:
+    """Distinct cards whose first approval falls in each hour, empty hours included: hour_ts, cards."""
+    hour = F.date_trunc("hour", "first_ts").cast("timestamp_ntz")
+    return fill_hours(firsts.groupBy(hour.alias("hour_ts")).agg(F.count(F.lit(1)).alias("cards")), since, now)
+
+
 def hourly_first_approvals(authorizations: DataFrame, merchants: DataFrame, since, now) -> DataFrame:
     """Distinct cards whose first approval at the given merchants falls in each hour."""
     return hourly_card_counts(first_approvals(authorizations, merchants), since, now)

@@ -1,39 +1,35 @@
 """The card-testing alert, run continuously over authorizations as they arrive.
 
-Authorizations arrive as files; a row may be stamped up to days earlier than
-rows already seen, and a merchant may only cross the failure threshold late in
-the stream. The hourly result must nonetheless equal the batch alert over the
-same rows, so the stream keeps exact, order-independent partial aggregates
-instead of a time-bounded state:
-
-* a per-batch ledger of security-code failures per merchant since ``since``;
-* a per-batch ledger of the earliest approval per (card, merchant);
-* a per-batch ledger of the first and last approved hour.
-
-Each micro-batch (``foreachBatch``) writes its ledger rows into its own
-``batch_id`` partition with dynamic partition overwrite, so a batch replayed
-after a failure replaces its own rows instead of duplicating them. It then
-rebuilds the hourly table (a calendar of hours, a few thousand rows) from the
-ledgers with the batch alert's rule and appends newly raised alerts to an alert
-log, each hour once: alerts logged by earlier batches are excluded, and a
-replayed batch rewrites only its own log partition. The checkpoint records
-which files each batch read, so a restart resumes where the stream stopped.
-Every ``compact_every`` batches the committed ledger partitions are folded
-into one reduced base (see ``CardTestingAlertStream.compact``), so the
-rebuild reads a bounded number of parts however long the stream runs.
+A row may be stamped days earlier than rows already seen, and a merchant may cross
+the failure threshold late; its earlier approvals count then too. Three streaming
+queries, each with its own checkpoint, keep what that needs in Spark's state:
+
+1. Failures of each merchant and the first approval of each merchant and card are
+   one streaming aggregation. A batch returns only what it changed. First approvals
+   at merchants over the threshold go on to the next query; when a merchant crosses
+   it, its earlier ones are read from the aggregation's state once.
+2. Each card's first approval is kept by card. A new or earlier one adds the card to
+   its hour and takes it from the hour it was counted in before.
+3. These changes are summed by hour. The hourly table is replaced with each batch,
+   and hours that newly raise an alert are logged once.
+
+A batch repeated after a failure hands on rows that change nothing, as only earlier
+approvals count; the other two queries commit through Spark's file sink and by batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bankpulse.functions.columns import as_ts
-from bankpulse.plans.risk import ALERT_SINCE, hourly_card_counts, rolling_alerts
+from bankpulse.plans.risk import ALERT_SINCE, fill_hours, rolling_alerts
 
 AUTHORIZATION_SCHEMA = T.StructType(
     [
@@ -47,215 +43,122 @@ AUTHORIZATION_SCHEMA = T.StructType(
         T.StructField("amount", T.DecimalType(18, 2)),
     ]
 )
-
-
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
+HOUR_US = 3_600_000_000
+FLAGGED = "merchant string, batch_id bigint"
+FIRSTS = "card_id bigint, first_us bigint"
+CHANGES = "hour bigint, change bigint"
+HOURLY = "hour_ts timestamp_ntz, cards bigint"
+ALERTS = "hour_ts timestamp_ntz, cards bigint, rolling bigint, alert bigint, batch_id bigint"
+
+
+def merchant_cards(authorizations: DataFrame, since) -> DataFrame:
+    """Failures since a date of each merchant, as a row without a card, and the first approval of each of its cards."""
+    failed = (F.col("response_code") == "security_code_failure") & (F.col("created_ts") >= as_ts(since))
+    approved = (F.col("response_code") == "approved") & F.col("card_id").isNotNull()
+    rows = authorizations.filter(F.col("merchant").isNotNull() & (failed | approved)).select(
+        "merchant",
+        F.when(approved, F.col("card_id")).alias("card_id"),
+        F.when(approved, F.unix_micros(F.col("created_ts").cast("timestamp"))).alias("approved_us"),
     )
+    return rows.groupBy("merchant", "card_id").agg(F.count("*").alias("messages"), F.min("approved_us").alias("first_us"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory())
-
-
-def _latest_base(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """The newest complete compaction of a ledger: (last batch folded in, folder).
-
-    A compaction is complete once Spark has committed it (``_SUCCESS``);
-    an attempt cut short by a failure is never read.
-    """
-    base = f"{path}_base"
-    for through in sorted((int(d.split("=", 1)[1]) for d in _child_dirs(spark, base) if d.startswith("through=")), reverse=True):
-        for attempt in _child_dirs(spark, f"{base}/through={through}"):
-            folder = f"{base}/through={through}/{attempt}"
-            if _exists(spark, f"{folder}/_SUCCESS"):
-                return through, folder
-    return None
-
-
-def _ledger(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A ledger with its declared schema: the newest compacted base (its rows
-    carry the last batch it holds) plus the batch partitions written after it;
-    empty until a batch has written rows."""
-    schema = T._parse_datatype_string(f"{ddl}, batch_id bigint")
-    rows = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-    latest = _latest_base(spark, path)
-    if latest is None:
-        return rows
-    through, folder = latest
-    base = spark.read.schema(T._parse_datatype_string(ddl)).parquet(folder).withColumn(
-        "batch_id", F.lit(through).cast("long")
-    )
-    return base.unionByName(rows.filter(F.col("batch_id") > through))
-
-
-FAILURES_DDL = "merchant string, failures bigint"
-APPROVALS_DDL = "card_id bigint, merchant string, first_ts timestamp_ntz"
-BOUNDS_DDL = "first_hour timestamp_ntz, last_hour timestamp_ntz"
-HOURLY_DDL = "hour_ts timestamp_ntz, cards bigint, rolling bigint, alert bigint"
+def hour_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move a card to the hour of its first approval, if that is new or earlier than before."""
+    first = min(int(frame["first_us"].min()) for frame in frames)
+    before = state.get[0] if state.exists else None
+    if before is not None and before <= first:
+        return
+    state.update((first,))
+    hours = [(first // HOUR_US, 1)] + ([(before // HOUR_US, -1)] if before is not None else [])
+    if len(hours) == 1 or hours[0][0] != hours[1][0]:
+        yield pd.DataFrame(hours, columns=["hour", "change"])
 
 
 class CardTestingAlertStream:
     """Paths and parameters of one continuously running card-testing alert.
 
-    Without ``now`` the hours run to the latest one with an approval so far.
+    Without ``now`` the hours run to the present one.
     """
 
-    def __init__(
-        self,
-        state_dir: str,
-        since=ALERT_SINCE,
-        now=None,
-        hours: int = 12,
-        threshold: int = 50,
-        min_fails: int = 1000,
-        compact_every: int | None = 20,
-    ):
+    def __init__(self, state_dir: str, since=ALERT_SINCE, now=None, hours: int = 12, threshold: int = 50, min_fails: int = 1000):
         root = state_dir.rstrip("/")
-        self.failures_path = f"{root}/ledger_merchant_failures"
-        self.approvals_path = f"{root}/ledger_first_approvals"
-        self.bounds_path = f"{root}/ledger_approved_hours"
-        self.hourly_path = f"{root}/hourly_counts"
-        self.alerts_path = f"{root}/alert_log"
-        self.checkpoint = f"{root}/checkpoint"
+        self.flagged_path, self.firsts_path, self.changes_path = (f"{root}/{name}" for name in ("flagged_merchants", "first_approvals", "hour_changes"))
+        self.hourly_path, self.alerts_path, self.checkpoints = (f"{root}/{name}" for name in ("hourly_counts", "alert_log", "checkpoints"))
         self.since, self.now = since, now
         self.hours, self.threshold, self.min_fails = hours, threshold, min_fails
-        self.compact_every = compact_every
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Fold every committed batch (all before ``batch_id``) of each ledger
-        into one reduced base, so a batch reads one base and at most
-        ``compact_every`` partitions however long the stream has run.
-
-        Sums of failures, earliest approvals and hour bounds are folded the
-        same way whatever the grouping of batches, so the ledgers keep the
-        same meaning. Each attempt writes a new folder and nothing is removed;
-        a batch replayed after its compaction finds it done and skips it.
-        """
-        through = batch_id - 1
-        reducers = {
-            self.failures_path: (FAILURES_DDL, lambda df: df.groupBy("merchant").agg(F.sum("failures").alias("failures"))),
-            self.approvals_path: (
-                APPROVALS_DDL,
-                lambda df: df.groupBy("card_id", "merchant").agg(F.min("first_ts").alias("first_ts")),
-            ),
-            self.bounds_path: (
-                BOUNDS_DDL,
-                lambda df: df.agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")),
-            ),
-        }
-        for path, (ddl, reduce_rows) in reducers.items():
-            latest = _latest_base(spark, path)
-            if latest is not None and latest[0] >= through:
-                continue
-            committed = _ledger(spark, path, ddl).filter(F.col("batch_id") <= through).drop("batch_id")
-            reduce_rows(committed).write.parquet(f"{path}_base/through={through}/attempt={uuid.uuid4().hex}")
-
-    def update_ledgers(self, batch: DataFrame, batch_id: int) -> None:
-        approved = F.col("response_code") == "approved"
-        failures = (
-            batch.filter((F.col("created_ts") >= as_ts(self.since)) & F.col("merchant").isNotNull())
-            .groupBy("merchant")
-            .agg(F.count_if(F.col("response_code") == "security_code_failure").alias("failures"))
-        )
-        firsts = (
-            batch.filter(approved & F.col("card_id").isNotNull() & F.col("merchant").isNotNull())
-            .groupBy("card_id", "merchant")
-            .agg(F.min("created_ts").alias("first_ts"))
-        )
-        hour = F.date_trunc("hour", "created_ts").cast("timestamp_ntz")
-        bounds = batch.filter(approved).agg(F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"))
-        _write_batch_partition(failures, self.failures_path, batch_id)
-        _write_batch_partition(firsts, self.approvals_path, batch_id)
-        _write_batch_partition(bounds, self.bounds_path, batch_id)
 
-    def approved_span(self, spark: SparkSession):
-        """First and last hour with an approval so far; both None before any."""
-        bounds = _ledger(spark, self.bounds_path, BOUNDS_DDL)
-        return bounds.agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")).first()
+    def end(self):
+        return self.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+
+    def forward_first_approvals(self, changed: DataFrame, batch_id: int) -> None:
+        """Hand on what a batch changed at merchants over the threshold, and all that new ones had before."""
+        spark = changed.sparkSession
+        changed = changed.persist()
+        over = changed.filter(F.col("card_id").isNull() & (F.col("messages") > self.min_fails)).select("merchant")
+        earlier = spark.read.schema(FLAGGED).parquet(self.flagged_path).filter(F.col("batch_id") < batch_id).select("merchant").distinct()
+        new = over.join(earlier, "merchant", "left_anti").persist()
+        found = changed.filter(F.col("card_id").isNotNull()).join(earlier.unionAll(new), "merchant", "left_semi").select("card_id", "first_us")
+        if new.limit(1).count():
+            new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.flagged_path)
+            if batch_id:
+                state = spark.read.format("statestore").option("batchId", batch_id - 1).load(f"{self.checkpoints}/merchant_cards")
+                state = state.select("key.merchant", "key.card_id", F.col("value.min").alias("first_us"))
+                found = found.unionAll(state.filter("card_id IS NOT NULL").join(new, "merchant", "left_semi").select("card_id", "first_us"))
+        found.groupBy("card_id").agg(F.min("first_us").alias("first_us")).write.mode("append").parquet(self.firsts_path)
+        new.unpersist()
+        changed.unpersist()
+
+    def scored(self, counts: DataFrame) -> DataFrame:
+        return rolling_alerts(fill_hours(counts, self.since, self.end()), self.hours, self.threshold)
+
+    def publish_hours(self, totals: DataFrame, batch_id: int) -> None:
+        """Replace the hourly table and log the hours that raise an alert for the first time."""
+        spark = totals.sparkSession
+        hour = F.timestamp_micros(F.col("hour") * HOUR_US).cast("timestamp_ntz")
+        totals.filter("cards > 0").select(hour.alias("hour_ts"), "cards").write.mode("overwrite").parquet(self.hourly_path)
+        raised = self.scored(spark.read.schema(HOURLY).parquet(self.hourly_path)).filter(F.col("alert") >= self.threshold)
+        logged = spark.read.schema(ALERTS).parquet(self.alerts_path).filter(F.col("batch_id") < batch_id)
+        raised = raised.join(logged.select("hour_ts"), "hour_ts", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # A repeated batch replaces its own part of the log.
+        raised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.alerts_path)
+
+    def run(self, spark: SparkSession, source_dir: str, files_per_batch: int | None = 1, available_now: bool = True) -> list:
+        """Start the three queries; with ``available_now``, each processes all that is there and ends."""
+        for path, schema in ((self.flagged_path, FLAGGED), (self.firsts_path, FIRSTS), (self.changes_path, CHANGES), (self.hourly_path, HOURLY)):
+            if path != self.changes_path:  # the file sink makes its own folder
+                spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        spark.createDataFrame([], ALERTS).write.mode("ignore").partitionBy("batch_id").parquet(self.alerts_path)
+
+        def start(writer, name: str):
+            writer = writer.queryName(name).option("checkpointLocation", f"{self.checkpoints}/{name}")
+            query = (writer.trigger(availableNow=True) if available_now else writer).start()
+            if available_now:
+                query.awaitTermination()
+            return query
 
-    def end(self, spark: SparkSession):
-        """The hour up to which approvals are counted."""
-        if self.now is not None:
-            return self.now
-        last = self.approved_span(spark).last_hour
-        start = dt.datetime.fromisoformat(str(self.since))
-        return max(start, last or start) + dt.timedelta(hours=1)
-
-    def hourly_from_ledgers(self, spark: SparkSession) -> DataFrame:
-        merchants = (
-            _ledger(spark, self.failures_path, FAILURES_DDL)
-            .groupBy("merchant")
-            .agg(F.sum("failures").alias("failures"))
-            .filter(F.col("failures") > self.min_fails)
-        )
-        firsts = (
-            _ledger(spark, self.approvals_path, APPROVALS_DDL)
-            .join(merchants.select("merchant"), "merchant", "left_semi")
-            .groupBy("card_id")
-            .agg(F.min("first_ts").alias("first_ts"))
-        )
-        return rolling_alerts(hourly_card_counts(firsts, self.since, self.end(spark)), self.hours, self.threshold)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(spark, batch_id)
-        self.update_ledgers(batch, batch_id)
-        hourly = self.hourly_from_ledgers(spark)
-        hourly.write.mode("overwrite").parquet(self.hourly_path)
-        raised = spark.read.parquet(self.hourly_path).filter(F.col("alert") >= self.threshold)
-        earlier = _ledger(spark, self.alerts_path, HOURLY_DDL).filter(F.col("batch_id") < batch_id)
-        raised = raised.join(earlier.select("hour_ts"), "hour_ts", "left_anti")
-        _write_batch_partition(raised, self.alerts_path, batch_id)
-
-    def run(self, spark: SparkSession, source_dir: str, files_per_batch: int | None = 1, available_now: bool = True):
         reader = spark.readStream.schema(AUTHORIZATION_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (
-            reader.parquet(source_dir)
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.checkpoint)
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
+        changed = merchant_cards(reader.parquet(source_dir), self.since)
+        queries = [start(changed.writeStream.outputMode("update").foreachBatch(self.forward_first_approvals), "merchant_cards")]
+
+        firsts = spark.readStream.schema(FIRSTS).parquet(self.firsts_path)
+        changes = firsts.groupBy("card_id").applyInPandasWithState(hour_changes, CHANGES, "first_us bigint", "append", GroupStateTimeout.NoTimeout)
+        queries.append(start(changes.writeStream.outputMode("append").format("parquet").option("path", self.changes_path), "card_hours"))
+
+        totals = spark.readStream.schema(CHANGES).parquet(self.changes_path).groupBy("hour").agg(F.sum("change").alias("cards"))
+        queries.append(start(totals.writeStream.outputMode("complete").foreachBatch(self.publish_hours), "hourly"))
+        return queries
 
     def report(self, spark: SparkSession, report_hours: int = 48) -> DataFrame:
-        """Hourly rows of the last ``report_hours`` hours, limited to the span
-        between the first and the last hour with an approved authorization."""
-        bounds = self.approved_span(spark)
-        report_from = as_ts(self.end(spark)) - F.expr(f"INTERVAL {report_hours} HOURS")
-        hourly = spark.read.parquet(self.hourly_path)
-        if bounds.first_hour is None:
-            return hourly.limit(0).select("hour_ts", "cards", "rolling", "alert")
-        return hourly.filter(
-            (F.col("hour_ts") >= report_from)
-            & F.col("hour_ts").between(F.lit(bounds.first_hour), F.lit(bounds.last_hour))
-        ).select("hour_ts", "cards", "rolling", "alert")
+        """Every one of the last ``report_hours`` hours: hour_ts, cards, rolling, alert."""
+        report_from = as_ts(self.end()) - F.expr(f"INTERVAL {report_hours} HOURS")
+        return self.scored(spark.read.schema(HOURLY).parquet(self.hourly_path)).filter(F.col("hour_ts") >= report_from)
 
     def alert_log(self, spark: SparkSession) -> DataFrame:
         """Every raised alert, once per hour, with the batch that raised it."""
-        return _ledger(spark, self.alerts_path, HOURLY_DDL)
+        return spark.read.schema(ALERTS).parquet(self.alerts_path)
 
 
 def run_card_testing_alert_stream(spark: SparkSession, source_dir: str, state_dir: str, **params) -> DataFrame:

@@ -51,60 +51,57 @@ def _auth(card, merchant, hours, code="approved"):
     return (card, "a1", merchant, "5999", T0 + dt.timedelta(hours=hours), code, "request", Decimal("1.00"))
 
 
-@pytest.mark.parametrize("compact_every", [None, 2])
-def test_stream_alert_equals_batch_alert(spark, scratch_dir, compact_every):
-    params = dict(since="2024-06-01", now="2024-06-03T00:00:00", hours=3, threshold=2, min_fails=2)
-    fails = [_auth(None, "BadShop", h, "security_code_failure") for h in (0, 1, 2)]
-    approvals = [_auth(c, "BadShop", h) for c, h in [(1, 3), (2, 3), (3, 4), (4, 10), (5, 11), (6, 11), (1, 12)]]
-    other = [_auth(7, "GoodShop", 5), _auth(8, "GoodShop", 20, "security_code_failure")]
-    # Arrival order differs from time order: card 2's approval is stamped early
-    # and arrives last; the merchant only qualifies once the later drops arrive.
-    drops = [[approvals[0], approvals[2], other[0]], [approvals[3], approvals[4], fails[0]],
-             [approvals[5], approvals[6], fails[1], fails[2], other[1]], [approvals[1]]]
-    src = f"{scratch_dir}/auths"
-    for i, rows in enumerate(drops):
-        spark.createDataFrame(rows, card_alert.AUTHORIZATION_SCHEMA).write.parquet(f"{src}/drop_{i}")
-    streamed = card_alert.run_card_testing_alert_stream(
-        spark, f"{src}/*/*.parquet", f"{scratch_dir}/state", compact_every=compact_every, **params
-    )
+PARAMS = dict(since="2024-06-01", now="2024-06-03T00:00:00", hours=3, threshold=2, min_fails=2)
+# Made-up authorizations. Arrival order differs from time order: card 2's approval is stamped
+# early and arrives last; the merchant only qualifies once the later drops arrive.
+FAILS = [_auth(None, "BadShop", h, "security_code_failure") for h in (0, 1, 2)]
+APPROVALS = [_auth(c, "BadShop", h) for c, h in [(1, 3), (2, 3), (3, 4), (4, 10), (5, 11), (6, 11), (1, 12)]]
+OTHER = [_auth(7, "GoodShop", 5), _auth(8, "GoodShop", 20, "security_code_failure"), _auth(9, None, 3)]
+DROPS = [
+    [APPROVALS[6], APPROVALS[2], OTHER[0]],
+    [APPROVALS[3], APPROVALS[4], FAILS[0]],
+    [APPROVALS[5], APPROVALS[0], FAILS[1], FAILS[2], *OTHER[1:]],
+    [APPROVALS[1]],
+]
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
 
+
+def _batch_alert(spark, drops):
     every = spark.createDataFrame([r for d in drops for r in d], card_alert.AUTHORIZATION_SCHEMA)
     cards = spark.createDataFrame([(i, "active") for i in range(1, 9)], "card_id long, card_status string")
-    batch = card_testing_alert(every, cards, report_hours=48, **params).drop("rank")
-    lo, hi = T0 + dt.timedelta(hours=3), T0 + dt.timedelta(hours=12)
-    expected = batch.filter(F.col("hour_ts").between(F.lit(lo), F.lit(hi)))
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
-    assert streamed.agg(F.sum("cards")).first()[0] == 6
+    return _rows(card_testing_alert(every, cards, report_hours=48, **PARAMS).drop("rank"))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (2, 3, 0, 1)])
+def test_stream_alert_equals_batch_alert(spark, scratch_dir, order):
+    src, drops = f"{scratch_dir}/auths", [DROPS[i] for i in order]
+    job = card_alert.CardTestingAlertStream(f"{scratch_dir}/state", **PARAMS)
+    # The job is stopped and started again after the first two drops.
+    for stop in (2, 4):
+        for i in range(stop - 2, stop):
+            spark.createDataFrame(drops[i], card_alert.AUTHORIZATION_SCHEMA).coalesce(1).write.parquet(f"{src}/drop_{i}")
+        job.run(spark, f"{src}/*/*.parquet")
+        assert _rows(job.report(spark)) == _batch_alert(spark, drops[:stop])
+    assert job.report(spark).count() == 48 and job.report(spark).agg(F.sum("cards")).first()[0] == 6
 
-    job = card_alert.CardTestingAlertStream(f"{scratch_dir}/state", **{k: v for k, v in params.items()})
     raised = job.alert_log(spark).select("hour_ts").collect()
     assert len(raised) == len({r.hour_ts for r in raised}) and len(raised) >= 1
-    bases = list((Path(scratch_dir) / "state").glob("ledger_*_base/through=*/attempt=*/_SUCCESS"))
-    # Each file is one micro-batch, so with compaction every ledger has bases.
-    assert (len(bases) >= 3 and len(bases) % 3 == 0) if compact_every else not bases
-
-
-def test_replayed_batches_after_compaction_change_nothing(spark, scratch_dir):
-    params = dict(since="2024-06-01", now="2024-06-03T00:00:00", hours=3, threshold=2, min_fails=2, compact_every=2)
-    fails = [_auth(None, "BadShop", h, "security_code_failure") for h in (0, 1, 2)]
-    approvals = [_auth(c, "BadShop", h) for c, h in [(1, 3), (2, 3), (3, 4), (4, 10), (5, 11), (1, 12)]]
-    batches = [fails[:1] + approvals[:2], fails[1:] + approvals[2:3], approvals[3:5], approvals[5:]]
-    frames = [spark.createDataFrame(rows, card_alert.AUTHORIZATION_SCHEMA) for rows in batches]
-
-    once = card_alert.CardTestingAlertStream(f"{scratch_dir}/once", **params)
-    for i, frame in enumerate(frames):
-        once.process_batch(frame, i)
-    # A batch is run again after a failure, as a restart does: batch 2 (which
-    # compacted batches 0 and 1) and batch 3 are each processed twice.
-    twice = card_alert.CardTestingAlertStream(f"{scratch_dir}/twice", **params)
-    for i in (0, 1, 2, 2, 3, 3):
-        twice.process_batch(frames[i], i)
-
-    def rows(df):
-        return sorted(map(tuple, df.collect()))
-
-    assert rows(twice.report(spark)) == rows(once.report(spark))
-    assert rows(twice.alert_log(spark)) == rows(once.alert_log(spark))
-    assert rows(card_alert._ledger(spark, twice.failures_path, card_alert.FAILURES_DDL).groupBy("merchant").sum("failures")) == [
-        ("BadShop", 3)
-    ]
+    job.run(spark, f"{src}/*/*.parquet")
+    assert _rows(job.alert_log(spark).select("hour_ts")) == sorted(map(tuple, raised))
+
+
+def test_repeated_batches_change_nothing(spark, scratch_dir):
+    job = card_alert.CardTestingAlertStream(f"{scratch_dir}/state", **PARAMS)
+    src = f"{scratch_dir}/auths"
+    for i, rows in enumerate(DROPS):
+        spark.createDataFrame(rows, card_alert.AUTHORIZATION_SCHEMA).coalesce(1).write.parquet(f"{src}/drop_{i}")
+    job.run(spark, f"{src}/*/*.parquet")
+    report, log = _rows(job.report(spark)), _rows(job.alert_log(spark))
+    # After a failure, the last batch runs again before its commit: its rows are handed on twice.
+    changed = card_alert.merchant_cards(spark.createDataFrame(DROPS[3], card_alert.AUTHORIZATION_SCHEMA), PARAMS["since"])
+    job.forward_first_approvals(changed, 3)
+    job.run(spark, f"{src}/*/*.parquet")
+    assert _rows(job.report(spark)) == report and _rows(job.alert_log(spark)) == log
