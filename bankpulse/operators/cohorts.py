@@ -260,3 +260,12 @@ def first_month_snapshot(customer_days: DataFrame, users: DataFrame, intervals:
     return snap.join(flags, ["user_ref", "snapshot_date"], "left").withColumn(
         "flagged", is_true("flagged")
     )
+
+
+def first_reached(log: DataFrame, key: str, status: str, when: str, statuses: list[str]) -> DataFrame:
+    """One row per key with the first time of each of ``statuses``, in one pass.
+
+    Each status is a column under its own name; one that a key, or nobody, reached
+    is null. Other statuses in the log are left out, but their keys keep a row.
+    """
+    return log.groupBy(key).agg(*[F.min(F.when(F.col(status) == name, F.col(when))).alias(name) for name in statuses])

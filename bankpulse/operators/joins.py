@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, as_ts
@@ -40,3 +40,36 @@ def linked_accounts(bridge: DataFrame, seed_accounts: DataFrame, hops: int = 2)
         if step < hops - 1:
             accounts = pairs.join(owners, "user_ref", "left_semi").select("account_ref").distinct()
     return pairs.join(owners, "user_ref", "left_semi")
+
+
+def not_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not among the one column of ``values``, with SQL's rule for nulls.
+
+    A null among the values makes every comparison unknown, so no row is left; a
+    row with a null is left only if there are no values at all. SQL's own NOT IN
+    sends all values to every task. Here two numbers about them are enough, and a
+    shuffled anti join finds the matches.
+    """
+    known = values.select(F.col(values.columns[0]).alias("_value")).distinct()
+    facts = known.agg(F.count(F.lit(1)).alias("values"), F.count_if(F.col("_value").isNull()).alias("nulls")).first()
+    if not facts["values"]:
+        return df
+    if facts["nulls"]:
+        return df.limit(0)
+    return df.filter(F.col(column).isNotNull()).join(known, F.col(column) == F.col("_value"), "left_anti")
+
+
+def last_before(probes: DataFrame, changes: DataFrame, key: str, at: str, changed_at: str, value: str) -> DataFrame:
+    """Each probe (key, at) with the ``value`` of the key's last change before ``at``.
+
+    Of changes at the same time, the greatest value counts; without an earlier
+    change the value is null. Probes and changes are put into one order by key and
+    time, so no probe is paired with every change of its key.
+    """
+    when = F.col(changed_at).cast("timestamp_ntz")
+    log = changes.groupBy(F.col(key), when.alias("_ts")).agg(F.max(value).alias("_value")).select(key, "_ts", F.lit(1).alias("_kind"), "_value")
+    asked = probes.select(key, at).distinct()
+    rows = asked.select(key, F.col(at).cast("timestamp_ntz").alias("_ts"), F.lit(0).alias("_kind"), F.lit(None).cast(log.schema["_value"].dataType).alias("_value"), at)
+    order = Window.partitionBy(key).orderBy("_ts", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    merged = rows.unionByName(log, allowMissingColumns=True).withColumn(value, F.last("_value", ignorenulls=True).over(order))
+    return merged.filter(F.col("_kind") == 0).select(key, at, value)

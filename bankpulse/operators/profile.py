@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankpulse.operators.quantiles import exact_quantiles
 
@@ -60,3 +61,22 @@ def histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
     return edges.join(counts, "bin", "left").select(
         "bin", "bin_start", "bin_end", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
+
+
+def summarize_columns(df: DataFrame, by: list[str], leave_out: tuple[str, ...] = ()) -> DataFrame:
+    """One summary of every column per group, taken from the table's schema.
+
+    Numbers and flags give their mean (of flags: the share that is true), all other
+    columns the number of non-null values, each under the column's own name. A
+    column that is added to the table later is summarized without new code.
+    Columns that can't be either (arrays, maps, structs) are counted too.
+    """
+
+    def summary(field: T.StructField) -> Column:
+        if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+            flag = F.col(field.name).cast("int") if isinstance(field.dataType, T.BooleanType) else F.col(field.name)
+            return F.avg(flag.cast("double")).alias(field.name)
+        return F.count(field.name).alias(field.name)
+
+    fields = [f for f in df.schema.fields if f.name not in (*by, *leave_out)]
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *[summary(f) for f in fields])

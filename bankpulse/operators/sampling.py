@@ -71,3 +71,28 @@ def arm_sizes(eligible: int, test_share: float, control_share: float) -> tuple[i
     if test + control > eligible:
         raise ValueError("not enough eligible rows for both arms")
     return test, control
+
+
+def draws_of_arms(df: DataFrame, key: str, seeds: list[int], test: int, control: int) -> DataFrame:
+    """The arms that ``assign_arms`` gives for each of several seeds: df's columns, seed, arm.
+
+    A row is in an arm if its hash comes before the arm's last one. Those cut-offs
+    are found from bucket sizes and the ranks of the one bucket that each falls in,
+    so the rows themselves are never sorted.
+    """
+    h = df.withColumn("seed", F.explode(F.array(*[F.lit(int(s)).cast("long") for s in seeds])))
+    h = h.withColumn("_h", F.md5(F.concat_ws(":", F.col("seed").cast("string"), F.col(key).cast("string"))))
+    h = h.withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
+    by_seed = Window.partitionBy("seed").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = h.groupBy("seed", "_b").count().withColumn("_upto", F.sum("count").over(by_seed))
+    cuts = []
+    for name, last in (("_test", test), ("_control", test + control)):
+        holds = (F.col("_upto") >= last) & (F.col("_upto") - F.col("count") < last)
+        at = F.broadcast(sizes.filter(holds).select("seed", "_b", (last - F.col("_upto") + F.col("count")).alias("_at")))
+        order = Window.partitionBy("seed").orderBy("_h", key)
+        ranked = h.join(at, ["seed", "_b"]).withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == F.col("_at"))
+        cuts.append(ranked.select("seed", F.struct("_h", key).alias(name)))
+    ends = F.broadcast(cuts[0].join(cuts[1], "seed", "full"))  # one row for each seed
+    place = F.struct("_h", key)
+    arm = F.when(place <= F.col("_test"), "test").when(place <= F.col("_control"), "control").otherwise("rest")
+    return h.join(ends, "seed", "left").withColumn("arm", arm).drop("_h", "_b", "_test", "_control")

@@ -144,18 +144,23 @@ def ols_through_origin(df: DataFrame, y: str, x: str) -> DataFrame:
     )
 
 
-def group_moments(df: DataFrame, group_col: str, metrics: list[str], name: str = "metric") -> DataFrame:
+def _as_list(names: str | list[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
+
+
+def group_moments(df: DataFrame, groups: str | list[str], metrics: list[str], name: str = "metric") -> DataFrame:
     """Count, mean and M2 (sum of squared deviations) per group and metric.
 
     One aggregation; nulls are omitted per metric. Moments of several groups
     combine exactly with ``combine_moments``, so comparisons against unions of
     groups need no second pass over the rows.
-    Columns: group_col, name, n, mean, m2.
+    Columns: the groups, name, n, mean, m2.
     """
-    long = df.select(group_col, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
-        [group_col], metrics, name, "value"
+    groups = _as_list(groups)
+    long = df.select(*groups, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+        groups, metrics, name, "value"
     ).filter(F.col("value").isNotNull())
-    return long.groupBy(group_col, name).agg(
+    return long.groupBy(*groups, name).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         (F.coalesce(F.var_samp("value"), F.lit(0.0)) * (F.count(F.lit(1)) - 1)).alias("m2"),
@@ -175,15 +180,18 @@ def combine_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def ttest_from_moments(a: DataFrame, b: DataFrame, name: str = "metric") -> DataFrame:
+def ttest_from_moments(a: DataFrame, b: DataFrame, name: str | list[str] = "metric") -> DataFrame:
     """Pooled two-sided t-test per metric from two frames of (name, n, mean, m2).
 
+    ``name`` may be several columns; each combination is one test.
+
     A metric missing on one side counts as an empty group (NULL result).
     Columns: name, n_a, n_b, mean_a, mean_b, t, df, p_value.
     """
-    left = a.select(name, F.col("n").alias("n_a"), F.col("mean").alias("mean_a"), F.col("m2").alias("m2_a"))
-    right = b.select(name, F.col("n").alias("n_b"), F.col("mean").alias("mean_b"), F.col("m2").alias("m2_b"))
-    both = left.join(right, name, "full").fillna(0, ["n_a", "n_b"])
+    names = _as_list(name)
+    left = a.select(*names, F.col("n").alias("n_a"), F.col("mean").alias("mean_a"), F.col("m2").alias("m2_a"))
+    right = b.select(*names, F.col("n").alias("n_b"), F.col("mean").alias("mean_b"), F.col("m2").alias("m2_b"))
+    both = left.join(right, names, "full").fillna(0, ["n_a", "n_b"])
     var_a = F.when(F.col("n_a") > 1, F.col("m2_a") / (F.col("n_a") - 1))
     var_b = F.when(F.col("n_b") > 1, F.col("m2_b") / (F.col("n_b") - 1))
     t, dof = pooled_t(F.col("n_a"), F.col("mean_a"), var_a, F.col("n_b"), F.col("mean_b"), var_b)
@@ -191,5 +199,5 @@ def ttest_from_moments(a: DataFrame, b: DataFrame, name: str = "metric") -> Data
         both.withColumn("t", t)
         .withColumn("df", dof)
         .withColumn("p_value", t_pvalue(F.col("t"), F.col("df")))
-        .select(name, "n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value")
+        .select(*names, "n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value")
     )

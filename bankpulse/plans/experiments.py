@@ -103,23 +103,8 @@ def baseline_metrics(customer_days: DataFrame, ids: DataFrame, as_of=AS_OF, days
 BASELINE_MEASURES = ["avg_balance", "deposits", "swipe_amount", "swipes"]
 
 
-def balance_check(
-    arms: DataFrame,
-    baseline: DataFrame,
-    support_cases: DataFrame,
-    as_of=AS_OF,
-    contact_days: int = 30,
-    metric_min_p: float = 0.2,
-    flag_min_p: float = 0.1,
-) -> DataFrame:
-    """Compare test with control, and with the whole population, before launch.
-
-    Metrics use a pooled t-test (users without a baseline are left out of
-    it); the contact flag uses a Yates chi-square. ``passes`` is p above
-    ``metric_min_p`` for metrics and ``flag_min_p`` for the flag; a failed
-    check means redrawing with the next seed.
-    Columns: comparison, measure, p_value, passes.
-    """
+def measured_users(ids: DataFrame, baseline: DataFrame, support_cases: DataFrame, as_of=AS_OF, contact_days: int = 30) -> DataFrame:
+    """``ids`` with each user's baseline (null without one) and had_contact, 1 or 0."""
     end = as_ts(as_of)
     contacted = (
         support_cases.filter(
@@ -131,46 +116,62 @@ def balance_check(
         .distinct()
         .withColumn("had_contact", F.lit(True))
     )
-    per_user = (
-        arms.join(baseline, "user_ref", "left")
+    return (
+        ids.join(baseline, "user_ref", "left")
         .join(contacted, "user_ref", "left")
         .withColumn("had_contact", is_true("had_contact").cast("double"))
     )
-    # One pass: moments of every measure per arm; the population is the
-    # combination of all arms. The contact flag's 2x2 table comes from the
-    # same moments (n and mean of a 0/1 value give the true count).
-    measures = BASELINE_MEASURES + ["had_contact"]
-    # The moments table is a handful of rows read by four tests; a checkpoint
-    # in the shared folder stops each test from re-deriving the arms.
-    shared_dir(per_user.sparkSession)
-    moments = group_moments(per_user, "arm", measures, "measure").checkpoint(eager=True)
+
+
+def compare_arms(moments: DataFrame, draws: list[str], metric_min_p: float = 0.2, flag_min_p: float = 0.1) -> DataFrame:
+    """Test against control and against the population, from moments per arm and measure.
+
+    The population is the combination of all arms. ``draws`` names the columns
+    that tell several draws apart. Metrics use a pooled t-test, the contact flag a
+    Yates chi-square whose 2x2 table comes from the same moments (n and mean of a
+    0/1 value give the true count). Columns: draws, comparison, measure, p_value, passes.
+    """
+    keys = [*draws, "measure"]
     test = moments.filter(F.col("arm") == "test").drop("arm")
     control = moments.filter(F.col("arm") == "control").drop("arm")
-    population = combine_moments(moments, ["measure"])
     parts = []
-    for name, other in (("test_vs_control", control), ("test_vs_population", population)):
-        t = ttest_from_moments(test, other, "measure").filter(F.col("measure") != "had_contact").select(
-            "measure", "p_value", (F.col("p_value") > metric_min_p).alias("passes")
+    for name, other in (("test_vs_control", control), ("test_vs_population", combine_moments(moments, keys))):
+        t = ttest_from_moments(test, other, keys).filter(F.col("measure") != "had_contact").select(
+            *keys, "p_value", (F.col("p_value") > metric_min_p).alias("passes")
         )
         flag = (
             test.filter(F.col("measure") == "had_contact")
-            .select("measure", F.col("n").alias("na"), (F.col("n") * F.col("mean")).alias("ta"))
+            .select(*keys, F.col("n").alias("na"), (F.col("n") * F.col("mean")).alias("ta"))
             .join(
                 other.filter(F.col("measure") == "had_contact").select(
-                    "measure", F.col("n").alias("nb"), (F.col("n") * F.col("mean")).alias("tb")
+                    *keys, F.col("n").alias("nb"), (F.col("n") * F.col("mean")).alias("tb")
                 ),
-                "measure",
+                keys,
                 "full",
             )
             .fillna(0, ["na", "ta", "nb", "tb"])
         )
         chi2 = yates_chi2(F.col("ta"), F.col("na") - F.col("ta"), F.col("tb"), F.col("nb") - F.col("tb"))
         c = flag.withColumn("p_value", chi2_pvalue(chi2, 1)).select(
-            "measure", "p_value", (F.col("p_value") > flag_min_p).alias("passes")
+            *keys, "p_value", (F.col("p_value") > flag_min_p).alias("passes")
         )
         parts.append(t.unionByName(c).withColumn("comparison", F.lit(name)))
-    out = parts[0].unionByName(parts[1])
-    return out.select("comparison", "measure", "p_value", "passes")
+    return parts[0].unionByName(parts[1]).select(*draws, "comparison", "measure", "p_value", "passes")
+
+
+def balance_check(arms: DataFrame, baseline: DataFrame, support_cases: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Compare test with control, and with the whole population, before launch.
+
+    Users without a baseline are left out of the metrics. A failed check means
+    redrawing with the next seed, see ``experiment_design.balanced_arms``.
+    Columns: comparison, measure, p_value, passes.
+    """
+    per_user = measured_users(arms, baseline, support_cases, as_of)
+    # The moments table is a handful of rows read by four tests; a checkpoint
+    # in the shared folder stops each test from re-deriving the arms.
+    shared_dir(per_user.sparkSession)
+    moments = group_moments(per_user, "arm", [*BASELINE_MEASURES, "had_contact"], "measure").checkpoint(eager=True)
+    return compare_arms(moments, [])
 
 
 def experiment_readout(
@@ -373,19 +374,18 @@ def experiment_contacts(
     ).join(population.select("user_ref"), "user_ref", "left_semi")
     new_card = F.coalesce(F.array_contains("contact_reasons", "new card"), F.lit(False))
     origin = F.col("origin")
-    # case_id and case_number each identify one case, so a distinct count of
-    # either is a conditional count of case rows: no Expand of every row per
-    # distinct aggregate. Repeated deliveries of a case are removed first.
-    cases = cases.dropDuplicates(["case_id"])
-    counts = cases.groupBy("user_ref").agg(
-        F.count(F.lit(1)).alias("all_cases"),
-        F.count_if(origin == "phone").alias("phone_cases"),
-        F.count_if(origin == "chat").alias("chat_cases"),
+    # Cases are reduced to one row per user and case number first, so distinct
+    # numbers are a count of rows and no distinct aggregate expands the cases.
+    numbers = cases.dropDuplicates(["case_id"]).groupBy("user_ref", "case_number").agg(
+        F.lit(1).alias("all_cases"),
+        F.max((origin == "phone").cast("int")).alias("phone_cases"),
+        F.max((origin == "chat").cast("int")).alias("chat_cases"),
         F.count_if(origin == "message").alias("message_cases"),
-        F.count_if((origin == "phone") & new_card).alias("new_card_phone"),
-        F.count_if((origin == "chat") & new_card).alias("new_card_chat"),
+        F.max(((origin == "phone") & new_card).cast("int")).alias("new_card_phone"),
+        F.max(((origin == "chat") & new_card).cast("int")).alias("new_card_chat"),
         F.count_if((origin == "message") & new_card).alias("new_card_message"),
     )
+    counts = numbers.groupBy("user_ref").agg(*[F.sum(c).alias(c) for c in numbers.columns[2:]])
     metrics = [c for c in counts.columns if c != "user_ref"]
     return population.join(counts, "user_ref", "left").select(
         "user_ref", F.col("arm").cast("long").alias("arm"),

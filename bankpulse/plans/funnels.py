@@ -8,13 +8,13 @@ repeated rows, so a distinct count is a plain sum of flags.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import as_date, as_ts, identity, is_true, not_true
+from bankpulse.plans.offers import offer_terms
 from bankpulse.sources.tables import Tables
 
 AS_OF = "2025-01-01"
@@ -66,31 +66,6 @@ def dispute_reorder_funnel(
     return steps.unionByName(reorders.select("step", "users"))
 
 
-# Offer terms per offer month: minimum balance, payout, funding deadline and hold
-# deadline. Payouts are 250, 250 and 150.
-OFFER_RULES = [
-    ("2024-07-01", 10000, 250, "2024-08-15", "2024-10-31"),
-    ("2024-08-01", 10000, 250, "2024-09-16", "2024-12-31"),
-    ("2024-09-01", 10000, 150, "2024-10-15", "2024-12-31"),
-]
-
-
-def offer_rules(spark: SparkSession, rules=OFFER_RULES) -> DataFrame:
-    """The offer terms as a typed table; small and fixed, so broadcast."""
-    rows = [
-        (
-            dt.date.fromisoformat(m), float(b), float(p), dt.date.fromisoformat(f),
-            dt.date.fromisoformat(h),
-        )
-        for m, b, p, f, h in rules
-    ]
-    schema = (
-        "offer_month date, min_balance double, payout double, funding_deadline date, "
-        "hold_deadline date"
-    )
-    return F.broadcast(spark.createDataFrame(rows, schema))
-
-
 def _zero_as_null(c) -> Column:
     return F.nullif(c, F.lit(0))
 
@@ -116,7 +91,6 @@ def incentive_offer_funnel(
     transactions: DataFrame,
     rules: DataFrame,
     as_of=AS_OF,
-    type_pattern: str = "%checking",
     payout_code: str = "OFFER_PAYOUT",
 ) -> DataFrame:
     """Fund-and-hold offer funnel by offer month and account type.
@@ -135,8 +109,9 @@ def incentive_offer_funnel(
     else the amount paid.
     """
     yesterday = F.date_sub(as_date(as_of), 1)
-    cohort = accounts.filter(F.col("type").ilike(type_pattern)).join(
-        rules, F.trunc(F.to_date("open_ts"), "month") == rules["offer_month"]
+    # Each offer month names its own account types, as a pattern.
+    cohort = accounts.join(
+        rules, (F.trunc(F.to_date("open_ts"), "month") == rules["offer_month"]) & F.expr("type ILIKE account_types")
     )
     children = (
         accounts.filter(F.col("parent_account_ref").isNotNull())
@@ -319,7 +294,7 @@ def dispute_reorder_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incentive_offer_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return incentive_offer_funnel(t.accounts, t.account_days, t.transactions, offer_rules(spark))
+    return incentive_offer_funnel(t.accounts, t.account_days, t.transactions, offer_terms(spark))
 
 
 def badge_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,12 +320,11 @@ SELECT 'self_service_card', count(DISTINCT user_ref) FROM cards
 WHERE is_self_service_reorder AND created_ts >= TIMESTAMP '2024-03-01'
 """
 
-_OFFER_RULES_VALUES = ", ".join(
-    f"(DATE '{m}', {b}.0, {p}.0, DATE '{f}', DATE '{h}')" for m, b, p, f, h in OFFER_RULES
-)
-
-INCENTIVE_OFFER_FUNNEL_SQL = f"""
-WITH rules(offer_month, min_balance, payout, funding_deadline, hold_deadline) AS (VALUES {_OFFER_RULES_VALUES}),
+INCENTIVE_OFFER_FUNNEL_SQL = """
+WITH rules(offer_month, min_balance, payout, funding_deadline, hold_deadline) AS (VALUES
+  (DATE '2023-07-01', 10000.0, 250.0, DATE '2023-08-15', DATE '2023-10-31'),
+  (DATE '2023-08-01', 10000.0, 250.0, DATE '2023-09-16', DATE '2023-12-31'),
+  (DATE '2023-09-01', 10000.0, 150.0, DATE '2023-10-15', DATE '2023-12-31')),
 cohort AS (
   SELECT a.account_ref, a.type, a.close_date, r.* FROM accounts a
   JOIN rules r ON date_trunc('month', a.open_ts::DATE) = r.offer_month WHERE a.type ILIKE '%checking'),

@@ -72,12 +72,15 @@ def enrollments(users: DataFrame) -> DataFrame:
 def average_deposits(customer_days: DataFrame, as_of=AS_OF) -> DataFrame:
     """Thirty times the mean daily deposit of open users, per complete month.
 
-    Columns: month, average_deposits (rounded half up to cents).
+    Columns: month, average_deposits (rounded half up to cents, from the exact sum).
     """
     complete = _open_rows(customer_days).filter(F.col("date") < month_start(as_date(as_of)))
-    return complete.groupBy(month_start("date").alias("month")).agg(
-        F.round(F.avg("deposit_amount") * 30, 2).cast("decimal(28,2)").alias("average_deposits")
+    months = complete.groupBy(month_start("date").alias("month")).agg(
+        (F.sum("deposit_amount") * 100).cast("decimal(28,0)").alias("cents"), F.count("deposit_amount").cast("decimal(12,0)").alias("days")
     )
+    # A mean kept to a few decimals would be rounded twice; whole cents are not.
+    rounded = F.expr("sign(cents) * ((60 * abs(cents) + days) DIV (2 * days))")
+    return months.select("month", (rounded.cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("average_deposits"))
 
 
 def average_swipes(customer_days: DataFrame) -> DataFrame:
@@ -531,7 +534,8 @@ FROM users WHERE first_account_open_date IS NOT NULL GROUP BY 1
 """
 
 AVERAGE_DEPOSITS_SQL = """
-SELECT date_trunc('month', date)::DATE AS month, round(30 * avg(deposit_amount), 2) AS average_deposits
+SELECT date_trunc('month', date)::DATE AS month,
+       (60 * (sum(deposit_amount) * 100)::HUGEINT + count(deposit_amount)) // (2 * count(deposit_amount)) / 100 AS average_deposits
 FROM customer_days
 WHERE num_open_accounts > 0 AND last_day(date) < DATE '2025-01-01'
 GROUP BY 1

@@ -2,43 +2,29 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.columns import is_true, month_start
+from bankpulse.plans.offers import offer_terms
 from bankpulse.sources.storage import save_table
 from bankpulse.sources.tables import Tables
 
-MIN_BALANCE = 10000
 PROTECTED_TYPES = ("individual protected", "shared protected")
 
-# Opening month, payout, funding deadline and hold deadline of each offer.
-OFFERS = [
-    ("2023-07-01", 250, "2023-08-15", "2023-10-31"),
-    ("2023-08-01", 250, "2023-09-16", "2023-12-31"),
-    ("2023-09-01", 150, "2023-10-15", "2023-12-31"),
-]
-
 
-def offer_payout_list(accounts: DataFrame, account_days: DataFrame, transactions: DataFrame, offers=OFFERS) -> DataFrame:
+def offer_payout_list(accounts: DataFrame, account_days: DataFrame, transactions: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per protected account opened in an offer month, paid or not.
 
     An account is due the payout when it held the minimum at the funding deadline,
     never fell below it up to the hold deadline, was not closed by then, and has
     not been paid. Missing days and unknown balances do not break the hold.
     """
-    day = dt.date.fromisoformat
-    terms = accounts.sparkSession.createDataFrame(
-        [(day(m), p, day(f), day(h)) for m, p, f, h in offers],
-        "offer_month date, payout int, funding_deadline date, hold_deadline date",
-    )
     offered = (
         accounts.filter(F.col("type").isin(*PROTECTED_TYPES))
         .dropDuplicates(["account_ref"])
         .withColumn("offer_month", month_start("open_date"))
-        .join(F.broadcast(terms), "offer_month")
+        .join(terms, "offer_month")
         .select("account_ref", "close_date", *terms.columns)
     )
     balance = F.col("ledger_balance_eod")
@@ -49,7 +35,7 @@ def offer_payout_list(accounts: DataFrame, account_days: DataFrame, transactions
         .groupBy("account_ref")
         .agg(
             F.max_by(F.when(due, balance), F.when(due, F.col("date"))).alias("deadline_balance"),
-            F.bool_or(holding & (balance < MIN_BALANCE)).alias("dipped"),
+            F.bool_or(holding & (balance < F.col("min_balance"))).alias("dipped"),
         )
     )
     paid = (
@@ -67,7 +53,7 @@ def offer_payout_list(accounts: DataFrame, account_days: DataFrame, transactions
         offered.join(kept, "account_ref", "left")
         .join(paid, "account_ref", "left")
         .withColumn("deadline_balance", F.coalesce("deadline_balance", F.lit(0)).cast("decimal(18,2)"))
-        .withColumn("funded", F.col("deadline_balance") >= MIN_BALANCE)
+        .withColumn("funded", F.col("deadline_balance") >= F.col("min_balance"))
         .withColumn("held", F.col("funded") & ~is_true("dipped") & open_then)
         .withColumn("paid", is_true("paid"))
         .select(
@@ -80,7 +66,7 @@ def offer_payout_list(accounts: DataFrame, account_days: DataFrame, transactions
 def offer_payout_list_job(spark: SparkSession, data_dir: str, table: str = "offer_payout_list") -> DataFrame:
     """Build the payout list and store it as a table."""
     t = Tables(spark, data_dir)
-    return save_table(offer_payout_list(t.accounts, t.account_days, t.transactions), table)
+    return save_table(offer_payout_list(t.accounts, t.account_days, t.transactions, offer_terms(spark)), table)
 
 
 # What the list holds, in DuckDB's SQL.

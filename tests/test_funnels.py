@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bankpulse.plans import funnels, risk
+from bankpulse.plans.offers import offer_terms
 from tests.oracle import assert_matches
 
 
@@ -38,7 +39,7 @@ def test_incentive_offer_funnel_on_hand_built_accounts(spark):
     from decimal import Decimal
 
     d = dt.date
-    rules = funnels.offer_rules(spark, [("2024-07-01", 100, 50, "2024-07-10", "2024-07-20")])
+    rules = offer_terms(spark, [("2024-07-01", "%CHECKING", 100, 50, "2024-07-05", "2024-07-10", "2024-07-20")])
     accounts = spark.createDataFrame(
         [
             ("A", "individual checking", None, dt.datetime(2024, 7, 2, 9), None),  # funded, kept, paid
