@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-TABLE_WORDS = 500_000
+TABLE_BYTES = 128 << 20
+ENTRY_BYTES = 150  # of Python's objects for one short word and its code
+LONGEST_WORD = 100
 
 
 class WordCodes:
     """Encode each distinct word once; look up all later ones.
 
     ``encode`` maps a list of words to their codes. The table keeps the first
-    ``limit`` distinct words, which hold the frequent ones; words met after
-    that are encoded once per text. Results never depend on what is kept.
+    distinct words, which hold the frequent ones, up to ``limit`` bytes and none
+    over ``LONGEST_WORD`` characters; the others are encoded once per text. Results
+    never depend on what is kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = TABLE_WORDS):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = TABLE_BYTES):
+        self.encode, self.room, self.known = encode, limit, {}
 
     def joined(self, words: list[str]) -> bytes:
         """The codes of all words, one after another."""
@@ -24,7 +27,9 @@ class WordCodes:
         if None in found:
             fresh = list({word for word, code in zip(words, found) if code is None})
             codes = dict(zip(fresh, self.encode(fresh), strict=True))
-            if len(self.known) < self.limit:
-                self.known.update(codes)
+            if self.room > 0:
+                short = {word: code for word, code in codes.items() if len(word) <= LONGEST_WORD}
+                self.known.update(short)
+                self.room -= sum(ENTRY_BYTES + len(word) + len(code) for word, code in short.items())
             found = [codes[word] if code is None else code for word, code in zip(words, found)]
         return b"".join(found)

@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,12 @@ class ByteCoder:
         return self.starts.joined([first]) + self.words.joined(rest)
 
 
+@lru_cache(maxsize=1)
+def _coder(definition: str) -> ByteCoder:
+    """The coder of this Python process, kept from task to task with the words it knows."""
+    return ByteCoder(definition)
+
+
 def pack_boundaries(ends: np.ndarray, total: int) -> tuple[int, bytes, bytes, list[int]]:
     """Elias-Fano code of non-decreasing ``ends`` <= ``total``: low width, low bits, high bits, marks."""
     width = max(0, int(total // max(1, len(ends))).bit_length() - 1)
@@ -124,7 +131,7 @@ def write_token_files(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, start = ByteCoder(definition), 0
+        coder, start = _coder(definition), 0
         end = end_id.to_bytes(coder.width, "little")
         for batch in slices(batches, "text"):
             coded = [coder.encode(t) + end for t in batch.column(1).to_pylist()]
@@ -146,24 +153,39 @@ _SEGMENT_TYPES = [
 ]
 
 
-def read_token_files(spark: SparkSession, path: str, token_bytes: int = 2) -> DataFrame:
-    """Documents of token files: (doc_id, start, n_tokens, ids).
+def _wide_ids(segment: dict) -> bytes:
+    """A segment's ids as 32-bit integers, whatever width they are stored in."""
+    return np.frombuffer(segment["ids"], f"<u{len(segment['ids']) // segment['n_tokens']}").astype("<u4").tobytes()
 
-    ``start`` counts the ids of all documents before; ``ids`` are little-endian
-    unsigned 32-bit integers.
-    """
+
+def _located(spark: SparkSession, path: str) -> DataFrame:
+    """Segments with the number of ids before their part."""
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     # One row for each partition that was written, so both the window and the broadcast stay small.
     sizes = segments.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    return segments.join(F.broadcast(bases), "part")
+
+
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """All documents of token files: (doc_id, start, n_tokens, ids).
+
+    ``start`` counts the ids of all documents before; ``ids`` are little-endian
+    unsigned 32-bit integers. A document whose text was null or empty has the end id
+    alone; repeated rows and null keys come back as they were written, and files of
+    an empty table give no row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ends = unpack_boundaries(len(row["doc_ids"]), row["low_width"], row["low"], row["high"])
                 starts = np.concatenate([[0], ends[:-1]])
-                ids = np.frombuffer(row["ids"], f"<u{token_bytes}").astype("<u4").tobytes()
+                ids = _wide_ids(row)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
@@ -174,10 +196,31 @@ def read_token_files(spark: SparkSession, path: str, token_bytes: int = 2) -> Da
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    located = segments.join(F.broadcast(bases), "part")
-    return located.select("part_start", "base", "doc_ids", "ids", "low_width", "low", "high").mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids binary"
-    )
+    return _located(spark, path).select("part_start", "n_tokens", "base", "doc_ids", "ids", "low_width", "low", "high").mapInArrow(run, _DOCUMENTS)
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """A few documents of token files, in the form of ``read_token_files``.
+
+    Only segments that hold one are read on, and in them two boundaries a document
+    are selected instead of unpacking all. Unknown ids give no row.
+    """
+    wanted = set(doc_ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                code, ids = (row["low_width"], row["low"], row["high"], row["marks"]), _wide_ids(row)
+                places = [i for i, doc_id in enumerate(row["doc_ids"]) if doc_id in wanted]
+                spans = [(select_boundary(i - 1, *code) if i else 0, select_boundary(i, *code)) for i in places]
+                found = [(row["doc_ids"][i], row["base"] + row["part_start"] + a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in zip(places, spans)]
+                yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "start", "n_tokens", "ids"), f)) for f in found], _FOUND)
+
+    holding = _located(spark, path).filter(F.arrays_overlap("doc_ids", F.array(*[F.lit(i).cast("long") for i in wanted])))
+    return holding.select("part_start", "n_tokens", "base", "doc_ids", "ids", "low_width", "low", "high", "marks").mapInArrow(run, _DOCUMENTS)
+
+
+_FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document."""
-    coded = pieces.encode_and_decode(docs, pieces.read_model(pieces.default_model()))
+    coded = pieces.encode_texts(docs, pieces.read_model(pieces.default_model()))
     return coded.select("doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"), "piece_ids")
 
 

@@ -103,11 +103,30 @@ def test_components(spark):
 def test_pieces_equal_the_library(documents):
     path = pieces.default_model()
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    for row in pieces.encode_and_decode(documents, pieces.read_model(path)).join(documents, "doc_id").collect():
+    coded = pieces.encode_texts(documents, pieces.read_model(path))
+    for row in pieces.decode_pieces(coded, pieces.read_model(path)).join(documents, "doc_id").collect():
         ids = model.encode(row.text or "", add_bos=True, add_eos=True)
         assert np.frombuffer(row.piece_ids, "<u4").tolist() == ids and row.decoded == model.decode(ids)
 
 
+def test_decoded_text_comes_from_the_ids(spark):
+    # Made-up rows whose ids were swapped: the texts must be swapped too.
+    model = pieces.read_model(pieces.default_model())
+    coded = {r.doc_id: r.piece_ids for r in pieces.encode_texts(spark.createDataFrame([(1, "one  text "), (2, "another")], "doc_id long, text string"), model).collect()}
+    swapped = spark.createDataFrame([(1, coded[2]), (2, coded[1]), (3, None)], "doc_id long, piece_ids binary")
+    assert {r.doc_id: r.decoded for r in pieces.decode_pieces(swapped, model).collect()} == {1: "another", 2: "one  text ", 3: ""}
+
+
+def test_words_are_cut_alike_wherever_they_stand():
+    coder = pieces.PieceCoder(pieces.read_model(pieces.default_model()))
+    rng = random.Random(8)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "the", "▁", " ", " ", "  ", "é", "☃", "\n", "\t", "12", "ing", "\u3000", "x" * 120], k=rng.randint(1, 30)))
+        ids = coder.encode(text)
+        assert np.frombuffer(ids, "<u4").tolist() == coder.model.encode(text, add_bos=True, add_eos=True)
+        assert coder.decode(ids) == coder.model.decode(coder.model.encode(text))
+
+
 def test_token_files_round_trip(spark, documents, scratch_dir):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
@@ -119,6 +138,8 @@ def test_token_files_round_trip(spark, documents, scratch_dir):
         assert (found[row.doc_id].start, found[row.doc_id].n_tokens) == (start, len(ids) // 4)
         assert zlib.crc32(found[row.doc_id].ids) == zlib.crc32(ids)
         start += len(ids) // 4
+    some = token_files.read_documents(spark, f"{scratch_dir}/tokens", [3, 61, 62, 10**9]).collect()
+    assert sorted(some) == sorted(found[i] for i in (3, 61, 62))
 
 
 def test_boundaries():
