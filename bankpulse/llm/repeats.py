@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm.exchange import PACKED, bucket_count, by_owner, pack, task_count, unpack
-from bankpulse.llm.store import store
+from bankpulse.llm.exchange import BUCKETS_PER_TASK, PACKED, bucket_count, by_owner, pack, task_count, unpack
 from bankpulse.llm.words import mix, slices, span_hashes, split_words
 from bankpulse.sources.tables import read_table
 
@@ -70,8 +69,31 @@ def _pack_anchors(target: np.ndarray, hashes: np.ndarray, flags: np.ndarray, ids
     return pack(target, [value.astype(np.uint32), (value >> np.uint64(32)).astype(np.uint8), ids])
 
 
-def _find_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of windows that two slices have and that are an anchor in one of them, for each document."""
+def _to_documents(ids: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Pack entries for the buckets of their documents, each once and those of a document together."""
+    order = np.lexsort((*columns[::-1], ids))
+    entries = [column[order] for column in (ids, *columns)]
+    fresh = np.append(True, np.logical_or.reduce([column[1:] != column[:-1] for column in entries]))[: len(order)]
+    entries = [column[fresh] for column in entries]
+    return pack(_bucket_of(mix(entries[0].astype(np.uint64)), buckets), entries)
+
+
+def _by_document(packed: DataFrame, tasks: int, types: list[str]) -> DataFrame:
+    """One row for each document, with its entries as 64-bit integers: (id, found)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, (ids, low, *high) = unpack(batches, ["int64", *types])
+        values = low.astype(np.uint64)
+        for part in high:
+            values |= part.astype(np.uint64) << np.uint64(32)
+        if len(ids):
+            yield pa.RecordBatch.from_arrays(list(by_owner(ids, values)), names=["id", "found"])
+
+    return packed.repartition(tasks, "bucket").mapInArrow(run, "id long, found binary")
+
+
+def _find_hits(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
+    """Keys of windows that two slices have and that are an anchor in one of them, for the buckets of their documents."""
     buckets, (low, high, ids) = unpack(batches, ["uint32", "uint8", "int64"])
     if not len(ids):
         return
@@ -83,8 +105,8 @@ def _find_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = np.diff(np.append(fresh, len(keys)))
     hit = np.repeat((sizes > 1) & (np.bitwise_or.reduceat(value, fresh) & _ANCHOR).astype(bool), sizes)
     hit |= (value & _KNOWN).astype(bool)
-    owners, found = by_owner(ids[hit], value[hit] >> np.uint64(2))
-    yield pa.RecordBatch.from_arrays([owners, found], names=["id", "found"])
+    found = value[hit] >> np.uint64(2)
+    yield _to_documents(ids[hit], [found.astype(np.uint32), (found >> np.uint64(32)).astype(np.uint8)], targets)
 
 
 def _send_windows(rows: DataFrame, buckets: int) -> DataFrame:
@@ -102,10 +124,10 @@ def _send_windows(rows: DataFrame, buckets: int) -> DataFrame:
             keys, doc = short >> _KEY_SHIFT, words.doc
             hit = np.zeros(len(words.starts) + 1, dtype=np.int64)
             edges = np.searchsorted(blocks, words.first)
-            for row, parts in enumerate(batch.column(2).to_pylist()):
-                if parts:
+            for row, found in enumerate(batch.column(2).to_pylist()):
+                if found:
                     own = slice(edges[row], edges[row + 1])
-                    wanted = np.frombuffer(b"".join(parts), dtype=np.uint64)
+                    wanted = np.frombuffer(found, dtype=np.uint64)
                     hit[blocks[own][np.isin(keys[own], wanted)]] = 1
             sums = np.append(0, np.cumsum(hit))
             starts = starts[sums[starts + BLOCK + 1] > sums[starts]]
@@ -134,7 +156,7 @@ def _later(first: np.ndarray, second: np.ndarray, ids: np.ndarray, place: np.nda
     return order, (i != i[leader]) | (p != p[leader])
 
 
-def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_later(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
     _, (first, second, ids, place) = unpack(batches, ["uint64", "uint64", "int64", "uint32"])
     if not len(ids):
         return
@@ -142,8 +164,7 @@ def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest = np.flatnonzero(~known)
     order, later = _later(first[rest], second[rest], ids[rest], place[rest])
     gone = np.concatenate([np.flatnonzero(known), rest[order[later]]])
-    owners, found = by_owner(ids[gone], place[gone])
-    yield pa.RecordBatch.from_arrays([owners, found], names=["id", "found"])
+    yield _to_documents(ids[gone], [place[gone]], targets)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,23 +179,23 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     rows = documents.select(F.coalesce(F.col(key).cast("long"), smallest).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     tasks = task_count(rows)
     buckets = bucket_count(tasks)
-    found = "id long, found binary"
-    hits = _send_anchors(rows, buckets).repartition(tasks, "bucket").mapInArrow(_find_hits, found)
-    hits = store(hits, "anchor_hits").groupBy("id").agg(F.collect_list("found").alias("parts"))
+    owners = buckets // BUCKETS_PER_TASK  # documents are few entries, so they need fewer buckets
+    hits = _send_anchors(rows, buckets).repartition(tasks, "bucket").mapInArrow(lambda batches: _find_hits(batches, owners), PACKED)
+    hits = _by_document(hits, tasks, ["uint32", "uint8"])
 
     placed = rows.repartition(tasks, "id")  # one shuffle of the texts serves both joins
     near = _send_windows(placed.join(hits, "id", "left"), buckets)
-    later = near.repartition(tasks, "bucket").mapInArrow(_find_later, found)
-    later = later.groupBy("id").agg(F.collect_list("found").alias("parts"))
+    later = near.repartition(tasks, "bucket").mapInArrow(lambda batches: _find_later(batches, owners), PACKED)
+    later = _by_document(later, tasks, ["uint32"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column(1))
             texts, removed, kept = batch.column(1).cast(pa.binary()), [], []
-            for row, parts in enumerate(batch.column(2).to_pylist()):
+            for row, found in enumerate(batch.column(2).to_pylist()):
                 own = texts[row].as_py().split()
-                if parts:
-                    starts = np.frombuffer(b"".join(parts), dtype=np.uint32).astype(np.int64)
+                if found:
+                    starts = np.frombuffer(found, dtype=np.uint64).astype(np.int64)
                     change = np.zeros(len(own) + WINDOW + 1, dtype=np.int64)
                     starts = starts[starts < len(own)]
                     np.add.at(change, starts, 1)

@@ -81,6 +81,15 @@ def test_repeats_match_earlier_windows(documents):
     assert {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(documents).collect()} == expected
 
 
+@pytest.mark.parametrize("tasks", [8, 64])
+def test_documents_with_repeats_are_one_row_whatever_the_tasks(spark, documents, monkeypatch, tasks):
+    monkeypatch.setattr(repeats, "task_count", lambda rows: tasks)
+    gathered, plain = [], repeats._by_document
+    monkeypatch.setattr(repeats, "_by_document", lambda *found: gathered.append(plain(*found)) or gathered[-1])
+    assert repeats.remove_repeats(documents).filter("n_removed > 0").count() == gathered[1].count()
+    assert gathered[0].count() == gathered[0].select("id").distinct().count() > gathered[1].count()
+
+
 def test_signature_tree_joins_what_pairs_join():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 1 << 60, rng.integers(1, 200), dtype=np.uint64)) for _ in range(40)]
