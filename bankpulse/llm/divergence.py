@@ -22,7 +22,8 @@ from bankpulse.llm.words import slices, split_words
 from bankpulse.sources.tables import read_table
 
 COMMON_WORDS = 48
-COMMON_SHARE = 0.002
+PROPOSED_SHARE = 0.0005
+LANGUAGES = 1_000
 MIN_WORDS = 50
 CLASS_BOUND = (0.12, 1.6)  # distance allowed: a + b / sqrt(words)
 WORD_BOUND = (0.25, 1.3)
@@ -30,11 +31,19 @@ _HISTOGRAMS = (("classes", 8), ("common", COMMON_WORDS))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _common_words(source: DataFrame) -> dict[str, np.ndarray]:
-    """Hashes of the commonest words of each language.
+def _main_languages(source: DataFrame) -> DataFrame:
+    """The rows with all but the most used languages put together as one without a name."""
+    counts = source.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES + 1).collect()
+    if len(counts) <= LANGUAGES:
+        return source
+    return source.withColumn("lang", F.when(F.col("lang").isin([row.lang for row in counts[:-1]]), F.col("lang")).otherwise(""))
+
 
-    Counts every word that makes up ``COMMON_SHARE`` of its language's words in
-    some slice of texts; a few hundred at most for each slice and language.
+def _word_uses(source: DataFrame, counted: dict[str, np.ndarray] | None = None) -> DataFrame:
+    """Uses of words by language, from each slice of texts: (lang, word, uses), and all words as a null word.
+
+    Without ``counted``, a slice returns the words that make up ``PROPOSED_SHARE`` of
+    its own; else just the given ones.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,24 +53,51 @@ def _common_words(source: DataFrame) -> dict[str, np.ndarray]:
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
             for lang in set(langs):
                 own = hashes[np.repeat(langs == lang, words.counts)]
-                values, counts = np.unique(own, return_counts=True)
-                common = counts >= max(2, COMMON_SHARE * len(own))
+                values, uses = np.unique(own, return_counts=True)
+                kept = uses >= PROPOSED_SHARE * len(own) if counted is None else np.isin(values, counted.get(lang, values[:0]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * int(common.sum()), pa.string()), pa.array(values[common]), pa.array(counts[common], pa.int64())],
+                    [
+                        pa.array([lang] * (1 + int(kept.sum())), pa.string()),
+                        pa.array([None, *values[kept].tolist()], pa.int64()),
+                        pa.array([len(own), *uses[kept].tolist()], pa.int64()),
+                    ],
                     names=["lang", "word", "uses"],
                 )
 
-    counted = source.mapInArrow(run, "lang string, word long, uses long").groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
-    ranked = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")))
+    return source.mapInArrow(run, "lang string, word long, uses long").groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
+
+
+def _frequent(uses: DataFrame, share: float) -> DataFrame:
+    """Words with at least a share of their language's words; 1 / share for each language at most."""
+    totals = uses.filter("word IS NULL").select("lang", F.col("uses").alias("total"))
+    return uses.filter("word IS NOT NULL").join(totals, "lang").filter(F.col("uses") >= share * F.col("total")).select("lang", "word", "uses")
+
+
+def _by_language(rows: list) -> dict[str, np.ndarray]:
     found: dict[str, list[int]] = {}
-    for row in ranked.filter(F.col("place") <= COMMON_WORDS).orderBy("lang", "place").collect():
+    for row in rows:
         found.setdefault(row.lang, []).append(row.word)
     return {lang: np.array(words, dtype=np.int64) for lang, words in found.items()}
 
 
+def _common_words(source: DataFrame) -> dict[str, np.ndarray]:
+    """Hashes of the commonest words of each language, counted over all its texts.
+
+    A word with twice ``PROPOSED_SHARE`` in the whole language has that share itself in
+    slices that hold at least half of its uses. So a first pass over the slices' own
+    frequent words finds all such words, and a second one counts them everywhere;
+    how the rows are cut makes no difference.
+    """
+    proposed = _by_language(_frequent(_word_uses(source), PROPOSED_SHARE).collect())
+    counted = _frequent(_word_uses(source, proposed), 2 * PROPOSED_SHARE)
+    ranked = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")))
+    return _by_language(ranked.filter(F.col("place") <= COMMON_WORDS).orderBy("lang", "place").collect())
+
+
 def measure_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Plain counts and both histograms of every text: (key, lang, counts..., classes, common)."""
     source = documents.select(key, F.coalesce(lang, F.lit("")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
+    source = _main_languages(source)
     common = _common_words(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +145,8 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     base_failed, kept, class_distance, word_distance). ``base_failed``: fewer than
     50 words, or more than half of them in three-word windows that the text
     repeats. Null and empty texts have no words and fail; a null language is one
-    of its own; repeated rows stay and are judged alike.
+    of its own, and so are all languages beyond the ``LANGUAGES`` most used ones
+    together; repeated rows stay and are judged alike.
     """
     measured = store(measure_documents(documents, key, text, lang), "measures")
     sums = [F.array(*[F.sum(F.col(name)[i]) for i in range(size)]).alias(name) for name, size in _HISTOGRAMS]

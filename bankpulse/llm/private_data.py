@@ -40,9 +40,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ASSIGNED = r"\b(?:token|password|passwd|secret|api[_-]?key|pwd)\b"
 _PROPOSALS = re.compile(
     rf"(?P<secret>(?i:{_ASSIGNED})\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<value>[^\s\"']{{6,}})|\b[A-Z0-9]{{16,}}\b|\b[0-9a-f]{{24,}}\b)"
-    r"|(?P<contact>\b[A-Za-z0-9._-]{2,40} ?(?:\(at\)|\[at\]) ?[A-Za-z0-9.-]{2,60})"
-    r"|(?P<number>(?<![0-9A-Za-z])[0-9][0-9 ().-]{5,30}[0-9](?![0-9A-Za-z]))"
+    r"|(?P<number>(?<![0-9A-Za-z])[0-9][0-9 ().-]{5,}[0-9](?![0-9A-Za-z]))"
 )
+_SPELLED_AT = re.compile(r" ?(?:\(at\)|\[at\]) ?[A-Za-z0-9.-]{2,}")
 _HINTS = re.compile(r"(?i)token|password|passwd|secret|key|phone|tel|mail|card|account|iban|ssn|contact|call")
 _LETTER_CODE = re.compile("[A-Z]{16}|[a-f]{24}")
 _PASSWORD = re.compile(r"(?i)password|passwd|pwd")
@@ -111,10 +111,19 @@ def describe(text: str, start: int, end: int) -> list[float]:
 
 def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Wider finds that touch no strict span, and secrets that no strict span covers whole."""
-    found, i = [], 0
+    found = []
     if not (_DIGIT.search(text) or any(sign in text for sign in ("=", ":", "(at)", "[at]")) or _LETTER_CODE.search(text)):
         return found
-    covered = sorted((a, b) for a, b, _ in strict)
+    covered, last, i = sorted((a, b) for a, b, _ in strict), 0, 0
+    for match in _SPELLED_AT.finditer(text):  # from the sign back to where the name starts
+        start = match.start()
+        while start > last and text[start - 1] in _LOCAL:
+            start -= 1
+        at = bisect_left(covered, (match.end(),))
+        if match.start() - start > 1 and not any(b > start for _, b in covered[max(0, at - 1) : at]):
+            found.append((start, match.end(), "contact"))
+            last = match.end()
+    covered = sorted(covered + [(a, b) for a, b, _ in found])
     for match in _PROPOSALS.finditer(text):
         while i < len(covered) and covered[i][1] <= match.start():
             i += 1
@@ -124,7 +133,7 @@ def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int,
             touching = [(a, b) for a, b in touching if a <= start and end <= b]
         if not touching:
             found.append((*match.span(), match.lastgroup))
-    return found
+    return sorted(found)
 
 
 def known(text: str, start: int, end: int, kind: str) -> bool | None:
@@ -253,7 +262,10 @@ def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
 
 
 def redact_documents(documents: DataFrame, text: str = "text") -> DataFrame:
-    """All rows and columns, with personal data in the texts replaced by its kind in brackets."""
+    """All rows and columns, with personal data in the texts replaced by its kind in brackets.
+
+    Null and empty texts stay as they are, and so do repeated rows; an empty table stays empty.
+    """
     model = train_private_data_model(documents, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankpulse.llm.components import connected_components
 from bankpulse.llm.store import store
 from bankpulse.sources.tables import read_table
 
@@ -67,15 +68,23 @@ def _level(rows: DataFrame, shards: int, step: int) -> DataFrame:
     return joined.withColumn("shard", F.when(leaves, F.coalesce(target, F.col("shard"))).otherwise(F.col("shard"))).drop("leave", "places")
 
 
-def assign_shards(documents: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text", link: str | None = None, steps: int = STEPS) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, shards: int = SHARDS, key: str = "doc_id", text: str = "text",
+    link: str | None = None, edges: DataFrame | None = None, steps: int = STEPS,
+) -> DataFrame:
     """Put every row into a shard: (key, size, text_crc32, shard, slot).
 
     Shards hold equal numbers of rows, one more or less at most. Rows with equal
     values of ``link`` (equal texts, if not given) are kept together where sizes
-    allow. ``size`` is the UTF-8 length plus 16; slots number a shard's rows from
+    allow. ``edges`` (a, b) link documents by key instead: what they connect, directly
+    or over others, is one group. ``size`` is the UTF-8 length plus 16; slots number a shard's rows from
     0 without gaps. Null and empty texts, null keys and repeated rows take a place
     like any row; rows with a null link are unlinked. An empty table stays empty.
     """
+    if edges is not None:
+        groups = connected_components(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
+        documents = documents.select(key, text).join(groups.select(F.col("node").alias(key), F.col("component").alias("_group")), key, "left")
+        link = "_group"
     body = F.coalesce(F.col(text), F.lit(""))
     tie = F.xxhash64(body, F.lit(1)) if link is None else F.when(F.col(link).isNotNull(), F.xxhash64(F.col(link)))
     rows = documents.select(
@@ -92,7 +101,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, key: str = "doc_id
     )
     for step in range(steps):
         rows = store(_level(_propagate(rows, shards, step), shards, step), "step")
-    return _number(rows, shards)
+    return _number(rows, shards).withColumnRenamed("key", key)
 
 
 def _number(rows: DataFrame, shards: int) -> DataFrame:
@@ -114,7 +123,6 @@ def _number(rows: DataFrame, shards: int) -> DataFrame:
         ranked.withColumn("shard", shard)
         .withColumn("slot", (F.col("rank") - first).cast("long"))
         .select("key", "size", "text_crc32", "shard", "slot")
-        .withColumnRenamed("key", "doc_id")
     )
 
 

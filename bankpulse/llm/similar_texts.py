@@ -9,8 +9,9 @@ it: a first exchange finds them, a second one uses the better order.
 Sets that meet are compared in signature trees, first by bitmaps alone. Bitmaps
 rule out nearly all pairs that only share a passage, and the rest fall into small
 clusters. Then each cluster's whole sets are compared in trees once. Large clusters
-are dealt out in pages: first within each page and with a shared member, then only
-what is not joined yet against all pages.
+are dealt out in pages: first within each page and with a shared member, then what is
+not joined yet against all pages. Bitmaps go first there too, so pages of one template
+that are unlike each other never send their whole sets around.
 """
 
 from __future__ import annotations
@@ -165,33 +166,33 @@ def _compared(members: DataFrame, tasks: int, exact: bool) -> DataFrame:
     def compare(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         if len(rows) < 2:
             return
-        contents = [np.frombuffer(row[3], dtype=np.uint64) for row in rows]
+        contents = [np.frombuffer(row[4], dtype=np.uint64) for row in rows]
+        known, wanted = [r[1] for r in rows], np.array([r[2] for r in rows])
         if exact:
-            sizes = np.array([len(s) for s in contents])
-            links = spanning_links([bitmap(s) for s in contents], sizes, contents, [r[1] for r in rows], np.array([r[2] for r in rows]))
+            links = spanning_links([bitmap(s) for s in contents], np.array([len(s) for s in contents]), contents, known, wanted)
         else:
-            links = spanning_links(contents, np.array([r[1] for r in rows]))
+            links = spanning_links(contents, np.array([r[3] for r in rows]), None, known, wanted)
         if links:
             yield pa.RecordBatch.from_arrays([pa.array([rows[x[i]][0] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, rows = None, []
         for batch in batches:
-            for *now, key, known, wanted, content in zip(*[column.to_pylist() for column in batch.columns]):
+            for *now, key, known, wanted, n, content in zip(*[column.to_pylist() for column in batch.columns]):
                 if now != name:
                     yield from compare(rows)
                     name, rows = now, []
-                rows.append((key, known, wanted, content))
+                rows.append((key, known, wanted, n, content))
         yield from compare(rows)
 
-    dealt = members.select(*task, "set_key", "known", "wanted", "content").repartition(tasks, *task).sortWithinPartitions(*task)
+    dealt = members.select(*task, "set_key", "known", "wanted", "n", "content").repartition(tasks, *task).sortWithinPartitions(*task)
     return dealt.mapInArrow(run, "a long, b long")
 
 
 def _clusters(groups: DataFrame, bitmaps: DataFrame, tasks: int, page_sets: int) -> DataFrame:
     """Clusters outside which no set has a similar one: (meeting, set_key, members)."""
-    small = groups.filter(F.col("members") <= page_sets).join(bitmaps, "set_key")
-    small = small.select("*", F.lit(0).alias("page"), F.lit(0).alias("other"), F.col("n").alias("known"), F.lit(True).alias("wanted"))
+    small = groups.filter(F.col("members") <= page_sets).drop("n").join(bitmaps, "set_key")
+    small = small.select("*", F.lit(0).alias("page"), F.lit(0).alias("other"), F.col("set_key").alias("known"), F.lit(True).alias("wanted"))
     large = groups.filter(F.col("members") > page_sets)
     stars = large.join(large.groupBy("meeting").agg(F.min("set_key").alias("b")), "meeting").select(F.col("set_key").alias("a"), "b")
     near = connected_components(_compared(small, tasks, exact=False).unionAll(stars))
@@ -199,13 +200,31 @@ def _clusters(groups: DataFrame, bitmaps: DataFrame, tasks: int, page_sets: int)
     return store(named.join(named.groupBy("meeting").agg(F.count("*").alias("members")), "meeting"), "clusters")
 
 
-def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", page_sets: int = PAGE_SETS) -> DataFrame:
-    """Class of similar documents for every row: (key, n_shingles, component_id).
+def _not_joined(clusters: DataFrame, joined: DataFrame) -> DataFrame:
+    """Sets of each cluster with their class so far; those outside its largest class are ``wanted``."""
+    now = clusters.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
+    now = now.withColumn("known", F.coalesce("component", "set_key")).drop("component")
+    main = now.groupBy("meeting", "known").agg(F.count("*").alias("n")).groupBy("meeting").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
+    return store(now.join(main, "meeting").withColumn("wanted", F.col("known") != F.col("main")), "classes")
 
-    Words are compared with A-Z lower-cased, in shingles of five; a shorter text is
-    one shingle. ``component_id`` is the smallest key that can be reached over
-    links. Null and empty texts have no shingles and link with nothing; repeated
-    rows belong together; a null key is kept but never names a class with others.
+
+def _against_all(sets: DataFrame, page_sets: int) -> DataFrame:
+    """Deal out sets so that every wanted one meets every other of its cluster: (meeting, page, other, set_key, known, wanted)."""
+    sizes = sets.groupBy("meeting").agg(F.ceil(F.count("*") / page_sets).cast("int").alias("pages"), F.ceil(F.count_if("wanted") / page_sets).cast("int").alias("others"))
+    sets = sets.select("meeting", "set_key", "known", "wanted").join(sizes.filter("others > 0"), "meeting")
+    page, other = (F.pmod(F.xxhash64("set_key", *salt), F.col(n)).cast("int") for salt, n in (([], "pages"), ([F.lit(1)], "others")))
+    everyone = sets.select("meeting", page.alias("page"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"), "set_key", "known", F.lit(False).alias("wanted"))
+    some = sets.filter("wanted").select("meeting", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page"), other.alias("other"), "set_key", "known", "wanted")
+    return everyone.unionAll(some).groupBy("meeting", "page", "other", "set_key", "known").agg(F.max("wanted").alias("wanted"))
+
+
+def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", page_sets: int = PAGE_SETS) -> tuple[DataFrame, DataFrame]:
+    """Classes of similar documents and the links that join them.
+
+    The first result is that of ``join_similar``. The second has a row (a, b), a < b,
+    for each pair of different texts that was found similar and joins two parts of a
+    class, named by the smallest keys that have the texts: one link fewer than
+    different texts in each class.
     """
     rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     tasks = task_count(rows)
@@ -215,42 +234,52 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())], names=["set_key", "content"])
+            sets = _sets(batch)
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n", "content"])
 
-    bitmaps = measured.join(classes, ["set_key", "id"]).select("set_key", F.col("bitmap").alias("content"))
-    groups = _clusters(groups, bitmaps, tasks, page_sets)
-    needed = classes.join(groups.select("set_key"), "set_key")
-    contents = store(rows.join(needed, "id").select("set_key", "text").mapInArrow(read_sets, "set_key long, content binary"), "contents")
+    bitmaps = measured.join(classes, ["set_key", "id"]).select("set_key", "n", F.col("bitmap").alias("content"))
+    clusters = _clusters(groups, bitmaps, tasks, page_sets)
+    needed = classes.join(clusters.select("set_key"), "set_key")
+    contents = store(rows.join(needed, "id").select("set_key", "text").mapInArrow(read_sets, "set_key long, n long, content binary"), "contents")
 
     pages = F.ceil(F.col("members") / page_sets).cast("int")
-    page = F.pmod(F.xxhash64("set_key"), pages).cast("int")
-    leaders = groups.groupBy("meeting").agg(F.min(F.struct("set_key", "members")).alias("first"))
-    leaders = leaders.select("meeting", "first.*").filter(F.col("members") > page_sets).select("meeting", "set_key", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"))
-    own = groups.select("meeting", "set_key", page.alias("page")).unionAll(leaders).distinct()
+    large = clusters.filter(F.col("members") > page_sets)
+    leaders = large.groupBy("meeting", "members").agg(F.min("set_key").alias("set_key"))
+    leaders = leaders.select("meeting", "set_key", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"))
+    own = clusters.select("meeting", "set_key", F.pmod(F.xxhash64("set_key"), pages).cast("int").alias("page")).unionAll(leaders).distinct()
     first_round = own.join(contents, "set_key").select("*", F.lit(0).alias("other"), F.col("set_key").alias("known"), F.lit(True).alias("wanted"))
     links = store(_compared(first_round, tasks, exact=True), "links")
-    joined = store(connected_components(links), "joined")
-
-    large = groups.filter(F.col("members") > page_sets).join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
-    large = large.withColumn("known", F.coalesce("component", "set_key")).drop("component")
-    main = large.groupBy("meeting", "known").agg(F.count("*").alias("n")).groupBy("meeting").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
-    large = large.join(main, "meeting").withColumn("wanted", F.col("known") != F.col("main"))
-    loose = large.filter("wanted").groupBy("meeting").agg(F.ceil(F.count("*") / page_sets).cast("int").alias("others"))
-    large = store(large.join(loose, "meeting"), "large")
-    everyone = large.select("meeting", "set_key", "known", F.lit(False).alias("wanted"), page.alias("page"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"))
-    some = large.filter("wanted").select(
-        "meeting", "set_key", "known", "wanted", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"), F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("others")).cast("int").alias("other")
-    )
-    second_round = everyone.unionAll(some).groupBy("meeting", "page", "other", "set_key", "known").agg(F.max("wanted").alias("wanted"))
-    more = _compared(second_round.join(contents, "set_key"), tasks, exact=True)
-    joined = connected_components(links.unionAll(more))
+
+    if large.limit(1).count():
+        apart = _not_joined(large, connected_components(links))
+        possible = store(_compared(_against_all(apart, page_sets).join(bitmaps, "set_key"), tasks, exact=False), "possible")
+        # A class that may be similar to another one is an end of some link; all its sets go on.
+        ends = possible.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        going_on = apart.join(apart.join(ends, "set_key").select("meeting", "known").distinct(), ["meeting", "known"], "left_semi")
+        links = store(links.unionAll(_compared(_against_all(going_on, page_sets).join(contents, "set_key"), tasks, exact=True)), "links")
+    joined = connected_components(links)
 
     named = classes.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(lowest, "component").select("set_key", "component_id")
-    return measured.join(named, "set_key", "left").select(
+    found = measured.join(named, "set_key", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("set_key").alias(end), F.col("id").alias(f"id_{end}")), end)
+    return found, links.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+
+
+def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", page_sets: int = PAGE_SETS) -> DataFrame:
+    """Class of similar documents for every row: (key, n_shingles, component_id).
+
+    Words are compared with A-Z lower-cased, in shingles of five; a shorter text is
+    one shingle. ``component_id`` is the smallest key that can be reached over
+    links. Null and empty texts have no shingles and link with nothing; repeated
+    rows belong together; a null key is kept but never names a class with others.
+    """
+    return link_similar(documents, key, text, page_sets)[0]
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

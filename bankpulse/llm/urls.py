@@ -27,6 +27,7 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
+_TRACKING = "(?i)(?:^|&)(?:utm_[a-z]+|gclid|fbclid)=[^&]*"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -58,11 +59,15 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 def page_address(url: Column) -> Column:
     """One spelling for the variants of a page's address.
 
-    Leaves out the scheme, a leading ``www.`` or ``m.``, the query, the fragment,
-    a trailing slash and ``.html``.
+    Leaves out the scheme, a leading ``www.`` or ``m.``, the fragment, a trailing
+    slash and ``.html``. The query tells pages apart, but for parameters that only
+    say where a visitor came from.
     """
     host = F.regexp_replace(host_of(url), r"^(?:www|m)\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(?:/|\.html)$", "")))
+    query = F.regexp_replace(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), _TRACKING, "")
+    query = F.regexp_replace(query, "^&+|&+$", "")
+    path = F.regexp_replace(path_of(url), r"(?:/|\.html)$", "")
+    return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
 def resolve(page: str, target: str) -> str | None:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bankpulse.llm import divergence, leaks, pieces, private_data, repeats, shards, similar_texts, token_files, urls, weak_quality
@@ -67,6 +69,19 @@ def test_similar_texts_match_all_pairs(documents, page_sets):
     assert found == _classes({r.doc_id: r.text for r in documents.collect()})
 
 
+@pytest.mark.parametrize("page_sets", [16, 256])
+def test_links_join_each_class_and_nothing_else(spark, page_sets):
+    # Made-up pages of one template, unlike each other but for a few edited copies.
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(60)]
+    texts = [" ".join([*template, *(f"x{rng.randrange(10**9)}" for _ in range(25))]) for _ in range(1500)]
+    texts += [texts[i] + " end" for i in range(0, 30, 3)] + [texts[0]]
+    classes, links = similar_texts.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), page_sets=page_sets)
+    pairs = {(r.a, r.b) for r in links.collect()}
+    assert pairs == {(i, 1500 + i // 3) for i in range(0, 30, 3)}
+    assert {r.component_id for r in classes.collect()} == set(range(1500))
+
+
 def test_repeats_match_earlier_windows(documents):
     seen, expected = set(), {}
     for row in sorted(documents.collect(), key=lambda r: r.doc_id):
@@ -171,11 +186,29 @@ def test_shards_are_even_and_keep_copies_together(spark):
 def test_leaks(spark, documents):
     item = " ".join(_texts()[2].split()[5:30])
     items = spark.createDataFrame([(1, item.upper()), (2, "never seen words in any of these texts"), (3, "one two"), (4, None)], "item_id long, text string")
+    items = items.unionAll(items.filter("item_id < 3").withColumn("item_id", F.col("item_id") + 10))
     for block in (1, 1000):
-        found = leaks.find_leaks(documents, items, block_shingles=block).collect()
-        assert {r.item_id for r in found} == {1} and 2 in {r.doc_id for r in found}
+        found = sorted(map(tuple, leaks.find_leaks(documents, items, block_shingles=block).collect()))
+        assert found == _held_items(documents.collect(), items.collect())
+        assert {row[1] for row in found} == {1, 11, 3} and 2 in {row[0] for row in found}
     kept = {r.doc_id for r in leaks.drop_leaking(documents, items).collect()}
-    assert kept == {r.doc_id for r in documents.collect()} - {r.doc_id for r in found}
+    assert kept == {r.doc_id for r in documents.collect()} - {row[0] for row in found if row[1] != 3}
+    assert leaks.find_leaks(documents, items.limit(0)).count() == 0 and leaks.find_leaks(documents.limit(0), items).count() == 0
+
+
+def _held_items(texts: list, items: list) -> list[tuple]:
+    """Leaks by comparing each text with each item."""
+    words = lambda text: re.sub(r"[!-/:-@\[-`{-~]+", "", (text or "").lower()).encode().split()
+    windows = lambda found, width: {tuple(found[i : i + width]) for i in range(len(found) - width + 1)}
+    found = []
+    for item in items:
+        width = min(5, len(words(item.text)))
+        wanted = windows(words(item.text), width) if width else set()
+        for row in texts:
+            shared = len(wanted & windows(words(row.text), width)) if wanted else 0
+            if wanted and shared >= 0.75 * len(wanted):
+                found.append((row.doc_id, item.item_id, len(wanted), shared))
+    return sorted(found)
 
 
 def test_url_rules_and_aliases(spark):
@@ -194,7 +227,7 @@ def test_url_rules_and_aliases(spark):
 def test_links_to_aliases_may_be_relative(spark):
     canonical, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
     rows = [
-        (1, "http://a.net/fr/1", canonical % "/x/1"), (2, "http://a.net/x/1", None), (3, "http://a.net/fr/2", refresh % "../y/2?a=1&amp;b=2"), (4, "http://a.net/y/2", None),
+        (1, "http://a.net/fr/1", canonical % "/x/1"), (2, "http://a.net/x/1", None), (3, "http://a.net/fr/2", refresh % "../y/2?a=1&amp;b=2"), (4, "http://a.net/y/2?a=1&b=2", None),
         (5, "http://a.net/fr/3", canonical % "//b.org/3"), (6, "https://b.org/3", None), (7, "http://a.net/fr/4", refresh % "http://b.org/4"), (8, "http://b.org/4", None),
         (9, "http://b.org/5", canonical % "/fr/1"), (10, "http://c.org/z/6", canonical % "//a.net/fr/1"), (11, "http://c.org/7", canonical % "http://[bad"),
         (12, "http://c.org/8", canonical % "mailto:a@b.org"),
@@ -203,6 +236,35 @@ def test_links_to_aliases_may_be_relative(spark):
     assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 4, 5, 6, 7, 8, 10}
 
 
+def test_the_query_tells_pages_apart(spark):
+    link = '<link rel="canonical" href="http://b.org/view?id=1&amp;utm_source=x">'
+    rows = [(1, "http://a.net/fr/1", link), (2, "http://www.b.org/view?id=1", None), (3, "http://b.org/view?id=2", None), (4, "http://b.org/view?gclid=7&id=1#top", None)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 4}
+
+
+def test_linked_documents_share_a_shard(spark):
+    rows = spark.createDataFrame([(i, f"t{i}") for i in range(400)], "page_id long, text string")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(400) if i % 4 != 3], "a long, b long")
+    placed = {r.page_id: r.shard for r in shards.assign_shards(rows, 5, key="page_id", edges=edges).collect()}
+    cut = sum(placed[a] != placed[b] for a, b in edges.collect())
+    assert sorted(Counter(placed.values()).values()) == [80] * 5 and cut < 80  # a random deal cuts 240 of the 300
+
+
+def test_common_words_do_not_depend_on_the_slices(spark, documents):
+    source = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    once, cut = (divergence._common_words(source.repartition(n)) for n in (1, 40))
+    assert once.keys() == cut.keys() and all(once[lang].tolist() == cut[lang].tolist() for lang in once)
+
+
+@pytest.mark.parametrize("length", [41, 3000])
+def test_long_contacts_and_numbers_are_found_whole(length):
+    # Made-up names and numbers.
+    for span in ("n" * length + " (at) mail.example", "7" + " 01" * length):
+        text = f"to {span}, then"
+        assert [text[a:b] for a, b, _ in private_data.proposals(text, private_data.strict_spans(text))] == [span]
+
+
 def test_strict_private_data():
     # Made-up addresses and numbers.
     text = "a@b.com_x@y.com 1.2.3.4.5.6.7.8 999.1.1.1 or 4111 1111 1111 1111 or +1 (202) 555-0143"
