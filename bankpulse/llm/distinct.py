@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 224 << 20
 ENTRY_BYTES = 150  # of Python's objects for one short word and its code
 LONGEST_WORD = 100
 

@@ -40,7 +40,8 @@ SEGMENT_SCHEMA = (
 _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACE_BYTE = "\u0120"  # how byte-level vocabularies write the byte 0x20
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_UNEVEN = re.compile(f" [{_SPACE}]|[{_SPACE}] ")
+# White space next to a space, other than two spaces; the class comes first, as it is quick to search for
+_UNEVEN = re.compile(f"[{_SPACE.replace(' ', '', 1)}](?:(?<= .)|(?= ))", re.DOTALL)
 
 
 class ByteCoder:
@@ -75,7 +76,7 @@ class ByteCoder:
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return self._encode([text])[0]
-        if text[-1:] == " " or _UNEVEN.search(text):
+        if text[-1:] == " " or "  " in text or _UNEVEN.search(text):
             return self.starts.joined(_CHUNKS.findall(text))
         first, *rest = text.split(" ")
         return self.starts.joined([first]) + self.words.joined(rest)
