@@ -25,7 +25,9 @@ from bankpulse.sources.tables import read_table
 BLOCK = 10
 WINDOW = 2 * BLOCK
 _ANCHOR, _KNOWN = np.uint64(1), np.uint64(2)
-_KEY_SHIFT = np.uint64(26)  # a document knows its hits by the upper 38 bits; full windows are compared exactly
+# A window meets others by its bucket and 30 bits more. Buckets grow with the corpus, so chance
+# meetings stay as rare; they cost a comparison of full windows, which is exact.
+_KEY_SHIFT = np.uint64(34)
 
 
 def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -54,8 +56,10 @@ def _send_anchors(rows: DataFrame, buckets: int) -> DataFrame:
             is_anchor = np.maximum.reduceat(anchor[order], fresh)
             several = np.diff(np.append(fresh, len(order))) > 1
             ids = batch.column(0).to_numpy()[doc]
-            known = order[np.repeat(several, np.diff(np.append(fresh, len(order))))]
+            known = np.sort(order[np.repeat(several, np.diff(np.append(fresh, len(order))))])
             sent = order[fresh]
+            in_text = np.argsort(sent)
+            sent, is_anchor = sent[in_text], is_anchor[in_text]
             yield _pack_anchors(_bucket_of(hashes[sent], buckets), hashes[sent], is_anchor * _ANCHOR, ids[sent])
             if len(known):
                 target = _bucket_of(mix(ids[known].astype(np.uint64)), buckets)
@@ -66,26 +70,23 @@ def _send_anchors(rows: DataFrame, buckets: int) -> DataFrame:
 
 def _pack_anchors(target: np.ndarray, hashes: np.ndarray, flags: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     value = (hashes >> _KEY_SHIFT << np.uint64(2)) | flags.astype(np.uint64)
-    return pack(target, [value.astype(np.uint32), (value >> np.uint64(32)).astype(np.uint8), ids])
+    return pack(target, [value.astype(np.uint32), ids], rising=1)
 
 
-def _to_documents(ids: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Pack entries for the buckets of their documents, each once and those of a document together."""
-    order = np.lexsort((*columns[::-1], ids))
-    entries = [column[order] for column in (ids, *columns)]
-    fresh = np.append(True, np.logical_or.reduce([column[1:] != column[:-1] for column in entries]))[: len(order)]
-    entries = [column[fresh] for column in entries]
-    return pack(_bucket_of(mix(entries[0].astype(np.uint64)), buckets), entries)
+def _to_documents(ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack numbers for the buckets of their documents, each once and those of a document together."""
+    order = np.lexsort((values, ids))
+    ids, values = ids[order], values[order]
+    fresh = np.append(True, (ids[1:] != ids[:-1]) | (values[1:] != values[:-1]))[: len(ids)]
+    ids, values = ids[fresh], values[fresh]
+    return pack(_bucket_of(mix(ids.astype(np.uint64)), buckets), [ids, values], rising=0)
 
 
-def _by_document(packed: DataFrame, tasks: int, types: list[str]) -> DataFrame:
-    """One row for each document, with its entries as 64-bit integers: (id, found)."""
+def _by_document(packed: DataFrame, tasks: int) -> DataFrame:
+    """One row for each document, with its 32-bit numbers: (id, found)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, (ids, low, *high) = unpack(batches, ["int64", *types])
-        values = low.astype(np.uint64)
-        for part in high:
-            values |= part.astype(np.uint64) << np.uint64(32)
+        _, (ids, values) = unpack(batches, ["int64", "uint32"], rising=0)
         if len(ids):
             yield pa.RecordBatch.from_arrays(list(by_owner(ids, values)), names=["id", "found"])
 
@@ -94,10 +95,10 @@ def _by_document(packed: DataFrame, tasks: int, types: list[str]) -> DataFrame:
 
 def _find_hits(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
     """Keys of windows that two slices have and that are an anchor in one of them, for the buckets of their documents."""
-    buckets, (low, high, ids) = unpack(batches, ["uint32", "uint8", "int64"])
+    buckets, (value, ids) = unpack(batches, ["uint32", "int64"], rising=1)
     if not len(ids):
         return
-    value = low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32))
+    value = value.astype(np.uint64)
     keys = (value >> np.uint64(2) << np.uint64(20)) | buckets.astype(np.uint64)
     order = np.argsort(keys)
     keys, value, ids = keys[order], value[order], ids[order]
@@ -105,8 +106,7 @@ def _find_hits(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.R
     sizes = np.diff(np.append(fresh, len(keys)))
     hit = np.repeat((sizes > 1) & (np.bitwise_or.reduceat(value, fresh) & _ANCHOR).astype(bool), sizes)
     hit |= (value & _KNOWN).astype(bool)
-    found = value[hit] >> np.uint64(2)
-    yield _to_documents(ids[hit], [found.astype(np.uint32), (found >> np.uint64(32)).astype(np.uint8)], targets)
+    yield _to_documents(ids[hit], (value[hit] >> np.uint64(2)).astype(np.uint32), targets)
 
 
 def _send_windows(rows: DataFrame, buckets: int) -> DataFrame:
@@ -127,7 +127,7 @@ def _send_windows(rows: DataFrame, buckets: int) -> DataFrame:
             for row, found in enumerate(batch.column(2).to_pylist()):
                 if found:
                     own = slice(edges[row], edges[row + 1])
-                    wanted = np.frombuffer(found, dtype=np.uint64)
+                    wanted = np.frombuffer(found, dtype=np.uint32)
                     hit[blocks[own][np.isin(keys[own], wanted)]] = 1
             sums = np.append(0, np.cumsum(hit))
             starts = starts[sums[starts + BLOCK + 1] > sums[starts]]
@@ -137,12 +137,12 @@ def _send_windows(rows: DataFrame, buckets: int) -> DataFrame:
             ids, place = batch.column(0).to_numpy()[doc[starts]], (starts - words.first[doc[starts]]).astype(np.uint32)
             order, later = _later(first, second, ids, place)
             # Windows that the slice itself shows to repeat go to a bucket of their document, with zero hashes as mark.
-            sent, known = order[~later], order[later]
-            yield pack(_bucket_of(first[sent], buckets), [first[sent], second[sent], ids[sent], place[sent]])
+            sent, known = np.sort(order[~later]), np.sort(order[later])
+            yield pack(_bucket_of(first[sent], buckets), [first[sent], second[sent], ids[sent], place[sent]], rising=2)
             if len(known):
                 zero = np.zeros(len(known), np.uint64)
                 target = _bucket_of(mix(ids[known].astype(np.uint64)), buckets)
-                yield pack(target, [zero, zero, ids[known], place[known]])
+                yield pack(target, [zero, zero, ids[known], place[known]], rising=2)
 
     return rows.mapInArrow(run, PACKED)
 
@@ -157,14 +157,14 @@ def _later(first: np.ndarray, second: np.ndarray, ids: np.ndarray, place: np.nda
 
 
 def _find_later(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
-    _, (first, second, ids, place) = unpack(batches, ["uint64", "uint64", "int64", "uint32"])
+    _, (first, second, ids, place) = unpack(batches, ["uint64", "uint64", "int64", "uint32"], rising=2)
     if not len(ids):
         return
     known = (first == 0) & (second == 0)
     rest = np.flatnonzero(~known)
     order, later = _later(first[rest], second[rest], ids[rest], place[rest])
     gone = np.concatenate([np.flatnonzero(known), rest[order[later]]])
-    yield _to_documents(ids[gone], [place[gone]], targets)
+    yield _to_documents(ids[gone], place[gone], targets)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,12 +181,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     buckets = bucket_count(tasks)
     owners = buckets // BUCKETS_PER_TASK  # documents are few entries, so they need fewer buckets
     hits = _send_anchors(rows, buckets).repartition(tasks, "bucket").mapInArrow(lambda batches: _find_hits(batches, owners), PACKED)
-    hits = _by_document(hits, tasks, ["uint32", "uint8"])
+    hits = _by_document(hits, tasks)
 
     placed = rows.repartition(tasks, "id")  # one shuffle of the texts serves both joins
     near = _send_windows(placed.join(hits, "id", "left"), buckets)
     later = near.repartition(tasks, "bucket").mapInArrow(lambda batches: _find_later(batches, owners), PACKED)
-    later = _by_document(later, tasks, ["uint32"])
+    later = _by_document(later, tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -195,7 +195,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             for row, found in enumerate(batch.column(2).to_pylist()):
                 own = texts[row].as_py().split()
                 if found:
-                    starts = np.frombuffer(found, dtype=np.uint64).astype(np.int64)
+                    starts = np.frombuffer(found, dtype=np.uint32).astype(np.int64)
                     change = np.zeros(len(own) + WINDOW + 1, dtype=np.int64)
                     starts = starts[starts < len(own)]
                     np.add.at(change, starts, 1)

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bankpulse.llm import divergence, leaks, pieces, private_data, repeats, shards, similar_texts, token_files, urls, weak_quality
+from bankpulse.llm import divergence, exchange, leaks, pieces, private_data, repeats, shards, similar_texts, token_files, urls, weak_quality
 from bankpulse.llm.components import connected_components
 from bankpulse.llm.signature_tree import bitmap, similar, spanning_links
 
@@ -166,6 +166,16 @@ def test_token_files_round_trip(spark, documents, scratch_dir):
     assert sorted(some) == sorted(found[i] for i in (3, 61, 62))
 
 
+def test_packed_entries_come_back():
+    rng = np.random.default_rng(5)
+    columns = [rng.integers(0, 1 << 63, 900, dtype=np.uint64), np.sort(rng.integers(-(2**62), 2**62, 900)), rng.integers(0, 9, 900).astype(np.uint8)]
+    targets = rng.integers(0, 7, 900)
+    for rising in (None, 1, 0):
+        batches = [exchange.pack(targets[a : a + 300], [c[a : a + 300] for c in columns], rising) for a in (0, 300, 600)]
+        buckets, found = exchange.unpack(iter(batches), ["uint64", "int64", "uint8"], rising)
+        assert sorted(zip(buckets, *found)) == sorted(zip(targets, *columns))
+
+
 def test_boundaries():
     ends = np.sort(np.random.default_rng(1).integers(0, 5000, 300))
     width, low, high, marks = token_files.pack_boundaries(ends, 5000)
