@@ -49,13 +49,12 @@ def test_the_first_balanced_draw_is_kept(spark, data_root):
 
 
 def test_no_balanced_draw_is_an_error(spark):
-    # One made-up user holds all the money, so any draw that separates the groups differs by contact.
+    # Made-up users whose measures rise with their number, so some draws are uneven.
     rows = [(f"u{i}", float(i), float(i), 1.0, 1.0, float(i % 2)) for i in range(40)]
     measured = spark.createDataFrame(rows, "user_ref string, avg_balance double, deposits double, swipe_amount double, swipes double, had_contact double")
-    good = experiment_design.first_balanced_seed(measured, 1, 200)
-    if good > 1:
-        with pytest.raises(ValueError, match="no seed"):
-            experiment_design.first_balanced_seed(measured, 1, good - 1, at_once=3)
+    first = next(seed for seed in range(1, 50) if experiment_design.first_balanced_seed(measured, seed, seed + 60) > seed)
+    with pytest.raises(ValueError, match="no seed"):
+        experiment_design.first_balanced_seed(measured, first, first)
 
 
 def test_entries_at_one_time_share_rank_and_balance(spark):

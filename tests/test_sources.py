@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankpulse.sources import archive, csv_import
