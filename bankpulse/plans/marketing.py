@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.functions.columns import as_date, is_true, month_start
+from bankpulse.functions.columns import as_date, month_start
 from bankpulse.operators.cohorts import changelog_intervals, end_of_day_membership
 from bankpulse.plans.customers import CHANGELOG_INTERVALS_SQL
 from bankpulse.plans.visitors import CAMPAIGN_COLUMNS, VISITOR_FIRST_TOUCH_SQL, visitor_first_touch
@@ -83,15 +83,19 @@ def visitor_anchors(client_events: DataFrame, event_campaigns: DataFrame, users:
     )
 
 
-def stage_flags(anchors: DataFrame) -> list:
+def _flag(condition: str, name: str) -> str:
+    """0/1 column that is 1 where ``condition`` holds (null: 0)."""
+    return f"int(coalesce({condition}, false)) AS {name}"
+
+
+def stage_flags() -> list[str]:
     """4 stages x (ever, visit month, day 0, 1, 3, 7, 14, 30) as 0/1 columns."""
     cols = []
     for stage in STAGES:
-        reached = F.col(f"{stage}_date")
-        days = F.datediff(reached, "visit_date")
-        cols.append(reached.isNotNull().cast("int").alias(stage))
-        cols.append(is_true(month_start(reached) == month_start("visit_date")).cast("int").alias(f"{stage}_m0"))
-        cols += [is_true(days <= n).cast("int").alias(f"{stage}_day_{n}") for n in STAGE_HORIZONS]
+        reached = f"{stage}_date"
+        cols.append(_flag(f"{reached} IS NOT NULL", stage))
+        cols.append(_flag(f"trunc({reached}, 'month') = trunc(visit_date, 'month')", f"{stage}_m0"))
+        cols += [_flag(f"datediff({reached}, visit_date) <= {n}", f"{stage}_day_{n}") for n in STAGE_HORIZONS]
     return cols
 
 
@@ -112,25 +116,24 @@ def daily_measures(customer_days: DataFrame, anchors: DataFrame) -> DataFrame:
     ).join(users, "user_ref").filter(_within_horizons())
     aggs = []
     for suffix, anchor in ANCHORS.items():
-        age = F.datediff("date", anchor)
-        m0_end = F.col(f"m0_end{suffix}")
-        in_m0 = (F.col("date") >= F.col(anchor)) & (F.col("date") <= m0_end)
-        at = {"m0": F.col("date") == m0_end, **{f"day_{n}": age == n for n in DAY_HORIZONS}}
-        upto = {"m0": in_m0, **{f"day_{n}": age.between(0, n) for n in DAY_HORIZONS}}
+        age = f"datediff(date, {anchor})"
+        in_m0 = f"date BETWEEN {anchor} AND m0_end{suffix}"
+        at = {"m0": f"date = m0_end{suffix}", **{f"day_{n}": f"{age} = {n}" for n in DAY_HORIZONS}}
+        upto = {"m0": in_m0, **{f"day_{n}": f"{age} BETWEEN 0 AND {n}" for n in DAY_HORIZONS}}
         for h in at:
             aggs += [
-                F.sum(F.when(at[h], F.col("balance_eod"))).alias(f"balance_{h}{suffix}"),
-                F.max(F.when(at[h], (F.col("balance_eod") > 0).cast("int"))).alias(f"funded_user_{h}{suffix}"),
-                F.sum(F.when(upto[h], F.col("swipe_count"))).alias(f"swipes_{h}{suffix}"),
+                f"sum(CASE WHEN {at[h]} THEN balance_eod END) AS balance_{h}{suffix}",
+                f"max(CASE WHEN {at[h]} THEN int(balance_eod > 0) END) AS funded_user_{h}{suffix}",
+                f"sum(CASE WHEN {upto[h]} THEN swipe_count END) AS swipes_{h}{suffix}",
             ]
-        trailing = {"m0": in_m0, **{f"day_{n}": age.between(n - 29, n) for n in ACTIVE_HORIZONS}}
+        trailing = {"m0": in_m0, **{f"day_{n}": f"{age} BETWEEN {n - 29} AND {n}" for n in ACTIVE_HORIZONS}}
         for h, window in trailing.items():
             aggs += [
-                F.avg(F.when(window, F.col("balance_eod").cast("double"))).alias(f"_mean_balance_{h}{suffix}"),
-                F.sum(F.when(window, F.col("active_transaction_count"))).alias(f"_transactions_{h}{suffix}"),
-                F.max(F.when(window, F.col("num_loan_accounts"))).alias(f"_loans_{h}{suffix}"),
+                f"avg(CASE WHEN {window} THEN double(balance_eod) END) AS _mean_balance_{h}{suffix}",
+                f"sum(CASE WHEN {window} THEN active_transaction_count END) AS _transactions_{h}{suffix}",
+                f"max(CASE WHEN {window} THEN num_loan_accounts END) AS _loans_{h}{suffix}",
             ]
-    return rows.groupBy("user_ref").agg(*aggs)
+    return rows.groupBy("user_ref").agg(*map(F.expr, aggs))
 
 
 def funded_accounts(account_days: DataFrame, user_accounts: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -144,11 +147,9 @@ def funded_accounts(account_days: DataFrame, user_accounts: DataFrame, anchors:
     )
     aggs = []
     for suffix, anchor in ANCHORS.items():
-        age = F.datediff("date", anchor)
-        at = {"m0": F.col("date") == F.col(f"m0_end{suffix}"), **{f"day_{n}": age == n for n in DAY_HORIZONS}}
-        for h, cond in at.items():
-            aggs.append(F.count_if(cond & (F.col("ledger_balance_eod") > 0)).alias(f"funded_accounts_{h}{suffix}"))
-    return rows.groupBy("user_ref").agg(*aggs)
+        at = {"m0": f"date = m0_end{suffix}", **{f"day_{n}": f"datediff(date, {anchor}) = {n}" for n in DAY_HORIZONS}}
+        aggs += [f"count_if({day} AND ledger_balance_eod > 0) AS funded_accounts_{h}{suffix}" for h, day in at.items()]
+    return rows.groupBy("user_ref").agg(*map(F.expr, aggs))
 
 
 def accounts_opened_m0(accounts: DataFrame, user_accounts: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def risk_flags(group_log: DataFrame, anchors: DataFrame, as_of=AS_OF) -> DataFra
     labelled = days.join(flags, ["user_ref", "date"], "left")
     names = [f"{h}{s}" for s in ANCHORS for h in horizons]
     return labelled.groupBy("user_ref").agg(
-        *[F.max(F.when(F.col("h") == name, is_true("flagged").cast("int"))).alias(f"fraudster_flag_{name}") for name in names]
+        *[F.expr(f"max(CASE WHEN h = '{name}' THEN int(coalesce(flagged, false)) END) AS fraudster_flag_{name}") for name in names]
     )
 
 
@@ -201,31 +202,25 @@ def visitor_measures(tables: Tables, as_of=AS_OF) -> DataFrame:
         .drop("user_ref")
     )
     wide = anchors.join(per_user, "identity", "left")
-    measures = [F.lit(1).alias("traffic"), *stage_flags(wide), F.coalesce("accounts_m0", F.lit(0)).alias("accounts_m0")]
-    for suffix in ANCHORS:
-        for h in ["m0", *[f"day_{n}" for n in DAY_HORIZONS]]:
-            measures += [
-                F.col(f"balance_{h}{suffix}").alias(f"total_balance_{h}{suffix}"),
-                F.col(f"funded_accounts_{h}{suffix}"),
-                F.coalesce(F.col(f"funded_user_{h}{suffix}"), F.lit(0)).alias(f"funded_users_{h}{suffix}"),
-                F.col(f"swipes_{h}{suffix}"),
-                is_true(F.col(f"swipes_{h}{suffix}") > 0).cast("int").alias(f"swiped_{h}{suffix}"),
-            ]
-    card_days = F.datediff("card_date", "enroll_date")
-    measures += [is_true(card_days <= n).cast("int").alias(f"card_activated_day_{n}") for n in CARD_HORIZONS]
-    for suffix in ANCHORS:
-        for h in ["m0", *[f"day_{n}" for n in DAY_HORIZONS]]:
-            measures.append(F.coalesce(F.col(f"fraudster_flag_{h}{suffix}"), F.lit(0)).alias(f"fraudster_flag_{h}{suffix}"))
-    for suffix in ANCHORS:
-        for h in ["m0", *[f"day_{n}" for n in ACTIVE_HORIZONS]]:
-            flag = F.col(f"fraudster_flag_{h}{suffix}")
-            busy = (
-                is_true(F.col(f"_mean_balance_{h}{suffix}") >= ACTIVE_MIN_BALANCE)
-                | is_true(F.col(f"_transactions_{h}{suffix}") > 0)
-                | is_true(F.col(f"_loans_{h}{suffix}") > 0)
-            )
-            measures.append((busy & ~is_true(flag == 1)).cast("int").alias(f"active_{h}{suffix}"))
-    return wide.select(*GRAIN, *measures)
+    measures = ["1 AS traffic", *stage_flags(), "coalesce(accounts_m0, 0) AS accounts_m0"]
+    points = [f"{h}{suffix}" for suffix in ANCHORS for h in ["m0", *[f"day_{n}" for n in DAY_HORIZONS]]]
+    for at in points:
+        measures += [
+            f"balance_{at} AS total_balance_{at}",
+            f"funded_accounts_{at}",
+            f"coalesce(funded_user_{at}, 0) AS funded_users_{at}",
+            f"swipes_{at}",
+            _flag(f"swipes_{at} > 0", f"swiped_{at}"),
+        ]
+    measures += [_flag(f"datediff(card_date, enroll_date) <= {n}", f"card_activated_day_{n}") for n in CARD_HORIZONS]
+    measures += [f"coalesce(fraudster_flag_{at}, 0) AS fraudster_flag_{at}" for at in points]
+    for at in [f"{h}{suffix}" for suffix in ANCHORS for h in ["m0", *[f"day_{n}" for n in ACTIVE_HORIZONS]]]:
+        busy = " OR ".join(
+            f"coalesce({enough}, false)"
+            for enough in (f"_mean_balance_{at} >= {ACTIVE_MIN_BALANCE}", f"_transactions_{at} > 0", f"_loans_{at} > 0")
+        )
+        measures.append(_flag(f"({busy}) AND coalesce(fraudster_flag_{at}, 0) = 0", f"active_{at}"))
+    return wide.selectExpr(*GRAIN, *measures)
 
 
 def attach_spend(report: DataFrame, ad_spend: DataFrame) -> DataFrame:
@@ -258,7 +253,7 @@ def marketing_attribution(tables: Tables, as_of=AS_OF) -> DataFrame:
     """The funnel summed per visit date and campaign, with that day's ad spend."""
     per_visitor = visitor_measures(tables, as_of)
     measures = [c for c in per_visitor.columns if c not in GRAIN]
-    report = per_visitor.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in measures])
+    report = per_visitor.groupBy(*GRAIN).agg(*[F.expr(f"sum({c}) AS {c}") for c in measures])
     return attach_spend(report, tables.ad_spend)
 
 
