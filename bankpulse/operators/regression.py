@@ -18,6 +18,9 @@ from bankpulse.functions.pvalues import chi2_upper, f_upper
 from bankpulse.sources.storage import shared_dir
 
 
+MAX_LEVELS = 200
+
+
 def _design(df: DataFrame, y: str, xs: list[str], keep: list[str] = ()) -> DataFrame:
     """The complete rows with their label and features, stored once: fitting and
     the summary statistics pass over them several times."""
@@ -66,6 +69,18 @@ def ols_table(df: DataFrame, y: str, xs: list[str], names: list[str] | None = No
     )
 
 
+def factor_levels(df: DataFrame, factor: str, most: int = MAX_LEVELS) -> list:
+    """Sorted levels of a factor without null.
+
+    Each level becomes a column and a coefficient, so a factor with more than
+    ``most`` levels (an id, a free text) is an error, raised before any fitting.
+    """
+    levels = [row[0] for row in df.select(factor).na.drop().distinct().limit(most + 1).collect()]
+    if len(levels) > most:
+        raise ValueError(f"{factor} has more than {most} levels; group the rare ones before fitting")
+    return sorted(levels)
+
+
 def dummy_code(df: DataFrame, factor: str, levels: list[str], prefix: str | None = None):
     """Indicator columns for every level but the first (the base, T5)."""
     prefix = prefix or factor

@@ -281,7 +281,7 @@ def deposits_by_channel_model(customer_days: DataFrame, users: DataFrame) -> Dat
     panel = user_month_panel(customer_days).join(
         users.filter(F.col("first_channel").isNotNull()).select("user_ref", "first_channel"), "user_ref"
     )
-    levels = sorted(r[0] for r in panel.select("first_channel").distinct().collect())
+    levels = regression.factor_levels(panel, "first_channel")
     coded, names = regression.dummy_code(panel, "first_channel", levels, "ch")
     table = regression.ols_table(coded, "deposits", ["balance", *names], ["balance", *levels[1:]])
     return table.drop("r2")

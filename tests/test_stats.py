@@ -51,6 +51,13 @@ def test_ols_with_intercept_known_answer(spark):
     assert rows["x"].r2 == pytest.approx(0.6)
 
 
+def test_factor_levels_are_bounded(spark):
+    df = spark.createDataFrame([(v,) for v in ["b", "a", None, "c", "a"]], "channel string")
+    assert regression.factor_levels(df, "channel", most=3) == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="more than 2 levels"):
+        regression.factor_levels(df, "channel", most=2)
+
+
 def test_ols_through_origin_known_answer(spark):
     df = spark.createDataFrame(list(zip([1.0, 2.0, 3.0, 4.0, 5.0], [2.0, 4.0, 5.0, 4.0, 5.0])), "x double, y double")
     r = ols_through_origin(df, "y", "x").first()
