@@ -53,14 +53,15 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     targets = reduce(
         lambda a, b: a.unionByName(b),
         [
-            parts.select(*keys, "_p", "_off", "_m0", "_n").withColumn("_q", F.lit(name)).withColumn(
+            parts.select(*keys, "_p", "_off", "_c", "_m0", "_n").withColumn("_q", F.lit(name)).withColumn(
                 "_pos", (F.col("_n") - 1) * F.lit(float(p))
             )
             for name, p in probs.items()
         ],
     ).withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
 
-    targets = targets.select(
+    # Only the one or two partitions that hold a target rank are looked at again.
+    targets = targets.filter((F.col("_hi") >= F.col("_off")) & (F.col("_lo") < F.col("_off") + F.col("_c"))).select(
         *[F.col(k).alias("_t_" + k) for k in keys], F.col("_p").alias("_tp"),
         "_off", "_m0", "_q", "_pos", "_lo", "_hi",
     )

@@ -16,9 +16,10 @@ from bankpulse.functions.columns import (
     as_date,
     is_true,
     month_start,
-    months_crossed,
     monthly_revenue,
+    months_crossed,
     pct,
+    ratio,
     year_start,
 )
 from bankpulse.operators.quantiles import exact_median
@@ -111,7 +112,10 @@ def average_daily_balance(customer_days: DataFrame) -> DataFrame:
 
 
 def _with_cohort_types(df: DataFrame, open_col: str = "first_account_open_date") -> DataFrame:
-    """One copy of each row per cohort type: calendar month and calendar year."""
+    """One copy of each row per cohort type: calendar month and calendar year.
+
+    Meant for sums by month, not for daily rows: those would be doubled.
+    """
     kinds = F.array(
         F.struct(F.lit("month").alias("cohort_type"), month_start(open_col).alias("cohort")),
         F.struct(F.lit("year").alias("cohort_type"), year_start(open_col).alias("cohort")),
@@ -135,10 +139,13 @@ def balance_by_cohort(customer_days: DataFrame, users: DataFrame) -> DataFrame:
         "months_enrolled",
         F.floor(F.datediff("date", "first_account_open_date") / 30).cast("int"),
     )
+    monthly = rows.groupBy(month_start("first_account_open_date").alias("first_account_open_date"), "months_enrolled").agg(
+        F.sum("balance_eod").alias("balance"), F.count("balance_eod").alias("days")
+    )
     return (
-        _with_cohort_types(rows)
+        _with_cohort_types(monthly)
         .groupBy("cohort_type", "cohort", "months_enrolled")
-        .agg(F.avg(F.col("balance_eod").cast("double")).alias("adb"))
+        .agg(ratio(F.sum("balance"), F.sum("days")).alias("adb"))
         .withColumn("cohort_year", F.year("cohort"))
         .select("cohort_type", "cohort", "cohort_year", "months_enrolled", "adb")
     )
@@ -251,11 +258,10 @@ def ever_deposited(users: DataFrame, transactions: DataFrame, observed_through=S
             ).cast("int"),
         )
     )
-    counts = (
-        _with_cohort_types(per_user)
-        .groupBy("cohort_type", "cohort", "last_m", "dep_m")
-        .agg(F.count(F.lit(1)).alias("n"))
+    monthly = per_user.groupBy(month_start("first_account_open_date").alias("first_account_open_date"), "last_m", "dep_m").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    counts = _with_cohort_types(monthly)
     expanded = counts.withColumn("months_enrolled", F.explode(F.sequence(F.lit(0), F.col("last_m"))))
     return (
         expanded.groupBy("cohort_type", "cohort", "months_enrolled")
