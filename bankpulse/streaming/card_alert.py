@@ -161,8 +161,11 @@ class CardTestingAlertStream:
         return spark.read.schema(ALERTS).parquet(self.alerts_path)
 
 
-def run_card_testing_alert_stream(spark: SparkSession, source_dir: str, state_dir: str, **params) -> DataFrame:
-    """Process every authorization file present and return the hourly report."""
+def run_card_testing_alert_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int | None = 1, **params) -> DataFrame:
+    """Process every authorization file present and return the hourly report.
+
+    Each batch has a fixed cost, so ``files_per_batch`` should grow with the number of files.
+    """
     job = CardTestingAlertStream(state_dir, **params)
-    job.run(spark, source_dir)
+    job.run(spark, source_dir, files_per_batch)
     return job.report(spark)
