@@ -8,7 +8,8 @@ The job keeps one row per ``event_ref``:
   state store only until the watermark (max event time seen minus the allowed
   lateness) passes it, so state stays bounded by the lateness window, not by
   the size of the table. An event arriving within the lateness bound is never
-  older than the watermark, so none is lost.
+  older than the watermark, so none is lost. That needs batches in arrival order;
+  files written together are in none, so a batch takes all files present.
 * The parquet file sink and the checkpoint make the output exactly-once: a
   stop and restart resumes from the last committed batch.
 * Rows with no event time cannot be placed against the watermark; they go to
@@ -73,7 +74,7 @@ def ingest_client_events(
     table_path: str,
     checkpoint_dir: str,
     lateness: str = "4 days",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Run the ingest and return the event table.
@@ -81,6 +82,7 @@ def ingest_client_events(
     With ``available_now`` the stream processes every file present and stops
     (a scheduled incremental run); otherwise it keeps running and the started
     queries are left active. Quarantined rows go to ``<table_path>_quarantine``.
+    Limit ``files_per_batch`` only if each file holds later arrivals than the one before.
     """
     events = read_event_stream(spark, source_dir, files_per_batch)
     main = (

@@ -46,6 +46,15 @@ def test_ingest_drops_repeats_and_survives_restart(spark, scratch_dir):
     assert sorted(r.event_ref for r in after.collect()) == ["e1", "e2", "e3", "e4", "e5", "e6"]
 
 
+def test_ingest_keeps_events_of_one_delivery_in_any_order(spark, scratch_dir):
+    src = f"{scratch_dir}/events"
+    # Made-up delivery in two files; the later file holds events weeks older than those of the first.
+    for rows in ([_event("late", 900)], [_event("early", 0), _event("middle", 500)]):
+        spark.createDataFrame(rows, events.CLIENT_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{src}/drop_0")
+    out = events.ingest_client_events(spark, f"{src}/*/*.parquet", f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
+    assert sorted(r.event_ref for r in out.collect()) == ["early", "late", "middle"]
+
+
 def _auth(card, merchant, hours, code="approved"):
     return (card, "a1", merchant, "5999", T0 + dt.timedelta(hours=hours), code, "request", Decimal("1.00"))
 
