@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankpulse.plans import contacts, payouts, snapshots, visitors
 from tests.oracle import assert_matches
@@ -43,3 +44,13 @@ def test_visit_before_sign_up_dates_the_user(spark):
         ("user", "u2"): ("e4", None),
         ("device", "d9"): ("e5", None),
     }
+
+
+def test_days_of_few_accounts_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "DAYS_PER_TASK", 1000)
+    accounts = spark.createDataFrame([(f"a{i}", dt.date(2024, 1, 1), None) for i in range(40)], "account_ref string, open_date date, close_date date")
+    days = spark.createDataFrame([], "account_ref string, date date, ledger_balance_eod decimal(18,2)")
+    postings = spark.createDataFrame([], "transaction_id string, account_ref string, transaction_date date, amount decimal(18,2), is_deposit boolean, is_swipe boolean")
+    history = snapshots.account_history(accounts, days, postings)
+    by_task = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 40 * 366 and max(by_task) < 5000
