@@ -16,7 +16,7 @@ import numpy as np
 FANOUT = 8
 SIMILARITY = (75, 100)
 MAX_BITS = 1 << 17
-_CHUNK = 1 << 14
+_CHUNK_WORDS = 1 << 20  # of bitmaps compared at once, whatever the widest one
 
 
 @dataclass
@@ -63,8 +63,9 @@ def _possible(level: Level, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     share, whole = SIMILARITY
     keep = (whole * level.high[a] >= share * level.low[b]) & (whole * level.high[b] >= share * level.low[a])
     a, b, places = a[keep], b[keep], np.flatnonzero(keep)
+    chunk = max(1, _CHUNK_WORDS // level.bits.shape[1])
     common = np.concatenate(
-        [np.bitwise_count(level.bits[a[i : i + _CHUNK]] & level.bits[b[i : i + _CHUNK]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), _CHUNK)]
+        [np.bitwise_count(level.bits[a[i : i + chunk]] & level.bits[b[i : i + chunk]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), chunk)]
         or [np.zeros(0, np.int64)]
     )
     overlap = common + np.minimum(level.slack[a], level.slack[b])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from bankpulse.llm import hamming_join
+from bankpulse.llm import hamming_join, signature_tree
 
 SCHEMA = "doc_id long, text string, id string, set_key int"
 
@@ -79,3 +80,15 @@ def test_unlike_pages_of_one_template(spark):
 
 def test_empty_table(spark):
     assert hamming_join.classify_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_wide_bitmaps_are_compared_in_bounded_memory():
+    values = np.arange(40_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    levels = signature_tree.build_levels([signature_tree.bitmap(values)] * 256, np.full(256, len(values)))
+    tracemalloc.start()
+    try:
+        left, right = signature_tree.candidate_pairs(levels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(left) == len(right) == 256 * 255 // 2 and peak < 100 << 20
