@@ -12,13 +12,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node it knows."""
     both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return both.filter("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them (a > b in every row)."""
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = edges.join(lowest.hint("merge"), "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.unionAll(lowest.select("a", F.col("low").alias("b")))
 
 
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component). Null ends and loops are ignored; an empty table
     gives an empty result. Every step is a grouped minimum, combined before the
     shuffle, and a join of edges with one row per node, so a node with very many
-    links is split like any skewed join. Steps are stored in the shared folder.
+    links is split like any skewed join. No table of nodes is broadcast, as that would
+    gather it in the driver. Steps are stored in the shared folder.
     """
     now = edges.filter("a IS NOT NULL AND b IS NOT NULL AND a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")

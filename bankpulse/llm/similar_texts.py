@@ -12,6 +12,9 @@ clusters. Then each cluster's whole sets are compared in trees once. Large clust
 are dealt out in pages: first within each page and with a shared member, then what is
 not joined yet against all pages. Bitmaps go first there too, so pages of one template
 that are unlike each other never send their whole sets around.
+
+Tables of sets grow with the corpus, so they are joined by sorting: a broadcast would
+gather each of them in the driver. Only the ids that pick out texts may be broadcast.
 """
 
 from __future__ import annotations
@@ -156,7 +159,7 @@ def _meeting_sets(rows: DataFrame, tasks: int) -> DataFrame:
     # Copies that differ in a few words meet at very many shingles; one for each different group is enough.
     groups = met.groupBy("meeting").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
     groups = groups.filter("members > 1").groupBy("members", "who").agg(F.min("meeting").alias("meeting")).select("meeting", "members")
-    return store(met.join(groups, "meeting"), "groups")
+    return store(met.join(groups.hint("merge"), "meeting"), "groups")
 
 
 def _compared(members: DataFrame, tasks: int, exact: bool) -> DataFrame:
@@ -177,7 +180,7 @@ def _compared(members: DataFrame, tasks: int, exact: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, rows = None, []
-        for batch in batches:
+        for batch in slices(batches, "content"):
             for *now, key, known, wanted, n, content in zip(*[column.to_pylist() for column in batch.columns]):
                 if now != name:
                     yield from compare(rows)
@@ -191,27 +194,27 @@ def _compared(members: DataFrame, tasks: int, exact: bool) -> DataFrame:
 
 def _clusters(groups: DataFrame, bitmaps: DataFrame, tasks: int, page_sets: int) -> DataFrame:
     """Clusters outside which no set has a similar one: (meeting, set_key, members)."""
-    small = groups.filter(F.col("members") <= page_sets).drop("n").join(bitmaps, "set_key")
+    small = groups.filter(F.col("members") <= page_sets).drop("n").join(bitmaps.hint("merge"), "set_key")
     small = small.select("*", F.lit(0).alias("page"), F.lit(0).alias("other"), F.col("set_key").alias("known"), F.lit(True).alias("wanted"))
     large = groups.filter(F.col("members") > page_sets)
-    stars = large.join(large.groupBy("meeting").agg(F.min("set_key").alias("b")), "meeting").select(F.col("set_key").alias("a"), "b")
+    stars = large.join(large.groupBy("meeting").agg(F.min("set_key").alias("b")).hint("merge"), "meeting").select(F.col("set_key").alias("a"), "b")
     near = connected_components(_compared(small, tasks, exact=False).unionAll(stars))
     named = near.select(F.col("component").alias("meeting"), F.col("node").alias("set_key"))
-    return store(named.join(named.groupBy("meeting").agg(F.count("*").alias("members")), "meeting"), "clusters")
+    return store(named.join(named.groupBy("meeting").agg(F.count("*").alias("members")).hint("merge"), "meeting"), "clusters")
 
 
 def _not_joined(clusters: DataFrame, joined: DataFrame) -> DataFrame:
     """Sets of each cluster with their class so far; those outside its largest class are ``wanted``."""
-    now = clusters.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
+    now = clusters.join(joined.withColumnRenamed("node", "set_key").hint("merge"), "set_key", "left")
     now = now.withColumn("known", F.coalesce("component", "set_key")).drop("component")
     main = now.groupBy("meeting", "known").agg(F.count("*").alias("n")).groupBy("meeting").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
-    return store(now.join(main, "meeting").withColumn("wanted", F.col("known") != F.col("main")), "classes")
+    return store(now.join(main.hint("merge"), "meeting").withColumn("wanted", F.col("known") != F.col("main")), "classes")
 
 
 def _against_all(sets: DataFrame, page_sets: int) -> DataFrame:
     """Deal out sets so that every wanted one meets every other of its cluster: (meeting, page, other, set_key, known, wanted)."""
     sizes = sets.groupBy("meeting").agg(F.ceil(F.count("*") / page_sets).cast("int").alias("pages"), F.ceil(F.count_if("wanted") / page_sets).cast("int").alias("others"))
-    sets = sets.select("meeting", "set_key", "known", "wanted").join(sizes.filter("others > 0"), "meeting")
+    sets = sets.select("meeting", "set_key", "known", "wanted").join(sizes.filter("others > 0").hint("merge"), "meeting")
     page, other = (F.pmod(F.xxhash64("set_key", *salt), F.col(n)).cast("int") for salt, n in (([], "pages"), ([F.lit(1)], "others")))
     everyone = sets.select("meeting", page.alias("page"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"), "set_key", "known", F.lit(False).alias("wanted"))
     some = sets.filter("wanted").select("meeting", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page"), other.alias("other"), "set_key", "known", "wanted")
@@ -238,9 +241,9 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n", "content"])
 
-    bitmaps = measured.join(classes, ["set_key", "id"]).select("set_key", "n", F.col("bitmap").alias("content"))
+    bitmaps = measured.join(classes.hint("merge"), ["set_key", "id"]).select("set_key", "n", F.col("bitmap").alias("content"))
     clusters = _clusters(groups, bitmaps, tasks, page_sets)
-    needed = classes.join(clusters.select("set_key"), "set_key")
+    needed = classes.join(clusters.select("set_key").hint("merge"), "set_key")
     contents = store(rows.join(needed, "id").select("set_key", "text").mapInArrow(read_sets, "set_key long, n long, content binary"), "contents")
 
     pages = F.ceil(F.col("members") / page_sets).cast("int")
@@ -248,26 +251,26 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     leaders = large.groupBy("meeting", "members").agg(F.min("set_key").alias("set_key"))
     leaders = leaders.select("meeting", "set_key", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"))
     own = clusters.select("meeting", "set_key", F.pmod(F.xxhash64("set_key"), pages).cast("int").alias("page")).unionAll(leaders).distinct()
-    first_round = own.join(contents, "set_key").select("*", F.lit(0).alias("other"), F.col("set_key").alias("known"), F.lit(True).alias("wanted"))
+    first_round = own.join(contents.hint("merge"), "set_key").select("*", F.lit(0).alias("other"), F.col("set_key").alias("known"), F.lit(True).alias("wanted"))
     links = store(_compared(first_round, tasks, exact=True), "links")
 
     if large.limit(1).count():
         apart = _not_joined(large, connected_components(links))
-        possible = store(_compared(_against_all(apart, page_sets).join(bitmaps, "set_key"), tasks, exact=False), "possible")
+        possible = store(_compared(_against_all(apart, page_sets).join(bitmaps.hint("merge"), "set_key"), tasks, exact=False), "possible")
         # A class that may be similar to another one is an end of some link; all its sets go on.
         ends = possible.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        going_on = apart.join(apart.join(ends, "set_key").select("meeting", "known").distinct(), ["meeting", "known"], "left_semi")
-        links = store(links.unionAll(_compared(_against_all(going_on, page_sets).join(contents, "set_key"), tasks, exact=True)), "links")
+        going_on = apart.join(apart.join(ends.hint("merge"), "set_key").select("meeting", "known").distinct().hint("merge"), ["meeting", "known"], "left_semi")
+        links = store(links.unionAll(_compared(_against_all(going_on, page_sets).join(contents.hint("merge"), "set_key"), tasks, exact=True)), "links")
     joined = connected_components(links)
 
-    named = classes.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    named = classes.join(joined.withColumnRenamed("node", "set_key").hint("merge"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(lowest, "component").select("set_key", "component_id")
-    found = measured.join(named, "set_key", "left").select(
+    named = named.join(lowest.hint("merge"), "component").select("set_key", "component_id")
+    found = measured.join(named.hint("merge"), "set_key", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
     for end in ("a", "b"):
-        links = links.join(classes.select(F.col("set_key").alias(end), F.col("id").alias(f"id_{end}")), end)
+        links = links.join(classes.select(F.col("set_key").alias(end), F.col("id").alias(f"id_{end}")).hint("merge"), end)
     return found, links.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
 
 

@@ -8,7 +8,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from bankpulse.llm import hamming_join, signature_tree
+from bankpulse.llm import components, hamming_join, signature_tree
 
 SCHEMA = "doc_id long, text string, id string, set_key int"
 
@@ -82,6 +82,12 @@ def test_empty_table(spark):
     assert hamming_join.classify_copies(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_components_gather_no_table_in_the_driver(spark):
+    edges = spark.range(10).selectExpr("id + 1 AS a", "id AS b")
+    plan = components._small_star(components._large_star(edges))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_wide_bitmaps_are_compared_in_bounded_memory():
     values = np.arange(40_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     levels = signature_tree.build_levels([signature_tree.bitmap(values)] * 256, np.full(256, len(values)))
