@@ -11,6 +11,9 @@ the symbol there, and all pairs under the distance meet at a key.
 Sets that meet and are close form clusters, and inside these whole sets are compared.
 Clusters of more than a page are dealt out in pages: each page is compared in itself
 and with one shared member, then what is not joined yet is compared with all pages.
+
+Tables of sets grow with the corpus, so they are joined by sorting: a broadcast would
+gather each of them in the driver. Only the ids that pick out texts may be broadcast.
 """
 
 from __future__ import annotations
@@ -177,17 +180,17 @@ def _clusters(sets: DataFrame, tasks: int) -> DataFrame:
     """Clusters outside which no set has another within the distance: (cluster, set_key, members)."""
     keyed = store(sets.select("set_key", "signature").mapInArrow(_keyed, "place long, set_key long"), "chunk_keys")
     shared = keyed.groupBy("place").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low < high")
-    met = store(keyed.join(shared.select("place", "low"), "place"), "met")
+    met = store(keyed.join(shared.select("place", "low").hint("merge"), "place"), "met")
     # Copies that differ in a few words meet at most keys; one key for each different group is enough.
     groups = met.groupBy("place").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
     groups = groups.groupBy("members", "who").agg(F.min("place").alias("place")).select("place", "members")
-    met = store(met.join(groups, "place"), "groups")
+    met = store(met.join(groups.hint("merge"), "place"), "groups")
     plain = [F.col("set_key").alias("known"), F.lit(True).alias("wanted"), F.lit(None).cast("binary").alias("content")]
-    small = met.filter(F.col("members") <= GROUP_SETS).join(sets.select("set_key", "signature"), "set_key").select("*", *plain)
+    small = met.filter(F.col("members") <= GROUP_SETS).join(sets.select("set_key", "signature").hint("merge"), "set_key").select("*", *plain)
     stars = met.filter((F.col("members") > GROUP_SETS) & (F.col("low") != F.col("set_key"))).select(F.col("set_key").alias("a"), F.col("low").alias("b"))
     near = connected_components(_linked(small, tasks, "place").unionAll(stars))
     named = near.select(F.col("component").alias("cluster"), F.col("node").alias("set_key"))
-    return store(named.join(named.groupBy("cluster").agg(F.count("*").alias("members")), "cluster"), "clusters")
+    return store(named.join(named.groupBy("cluster").agg(F.count("*").alias("members")).hint("merge"), "cluster"), "clusters")
 
 
 def _exact_classes(clusters: DataFrame, contents: DataFrame, tasks: int, page_sets: int) -> DataFrame:
@@ -199,22 +202,22 @@ def _exact_classes(clusters: DataFrame, contents: DataFrame, tasks: int, page_se
     shared = shared.select("cluster", "set_key", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"))
     dealt = clusters.select("cluster", "set_key", page.alias("page")).unionAll(shared).distinct()
     alone = [F.col("set_key").alias("known"), F.lit(True).alias("wanted")]
-    links = store(_linked(dealt.join(contents, "set_key").select("*", *alone), tasks, "cluster", "page"), "links")
+    links = store(_linked(dealt.join(contents.hint("merge"), "set_key").select("*", *alone), tasks, "cluster", "page"), "links")
     if not large.limit(1).count():
         return connected_components(links)
 
     # What is not in a cluster's largest class yet meets all of the cluster.
     joined = connected_components(links).withColumnRenamed("node", "set_key")
-    now = large.join(joined, "set_key", "left").select("cluster", "set_key", "members", F.coalesce("component", "set_key").alias("known"))
+    now = large.join(joined.hint("merge"), "set_key", "left").select("cluster", "set_key", "members", F.coalesce("component", "set_key").alias("known"))
     main = now.groupBy("cluster", "known").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
-    now = now.join(main, "cluster").withColumn("wanted", F.col("known") != F.col("main"))
+    now = now.join(main.hint("merge"), "cluster").withColumn("wanted", F.col("known") != F.col("main"))
     loose = now.filter("wanted").groupBy("cluster").agg(F.ceil(F.count("*") / page_sets).cast("int").alias("others"))
-    now = store(now.join(loose, "cluster"), "loose")
+    now = store(now.join(loose.hint("merge"), "cluster"), "loose")
     other = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("others")).cast("int")
     all_sets = now.select("cluster", "set_key", "known", F.lit(False).alias("wanted"), page.alias("page"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"))
     apart = now.filter("wanted").select("cluster", "set_key", "known", "wanted", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"), other.alias("other"))
     again = all_sets.unionAll(apart).groupBy("cluster", "page", "other", "set_key", "known").agg(F.max("wanted").alias("wanted"))
-    more = _linked(again.join(contents, "set_key"), tasks, "cluster", "page", "other")
+    more = _linked(again.join(contents.hint("merge"), "set_key"), tasks, "cluster", "page", "other")
     return connected_components(links.unionAll(more))
 
 
@@ -237,16 +240,16 @@ def classify_copies(documents: DataFrame, key: str = "doc_id", text: str = "text
     sets = store(sets, "distinct_sets")
     clusters = _clusters(sets, tasks)
     # Texts are found again by their document; one key may have several texts, so each names its own set.
-    owners = sets.join(clusters.select("set_key"), "set_key").select(F.coalesce("id", F.lit(0)).alias("owner")).distinct()
+    owners = sets.join(clusters.select("set_key").hint("merge"), "set_key").select(F.coalesce("id", F.lit(0)).alias("owner")).distinct()
     texts = rows.join(owners, F.coalesce("id", F.lit(0)) == F.col("owner"), "left_semi")
     contents = texts.mapInArrow(lambda batches: _signed(batches, contents=True), _SIGNED + ", content binary")
     contents = store(contents.filter("set_key IS NOT NULL").select("set_key", "signature", "content"), "contents")
     classes = _exact_classes(clusters, contents, tasks, page_sets).withColumnRenamed("node", "set_key")
 
-    named = sets.select("set_key", "id").join(classes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    named = sets.select("set_key", "id").join(classes.hint("merge"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(lowest, "component").select("set_key", "component_id")
-    found = signed.join(named, "set_key", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    named = named.join(lowest.hint("merge"), "component").select("set_key", "component_id")
+    found = signed.join(named.hint("merge"), "set_key", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
